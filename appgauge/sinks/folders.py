@@ -1,0 +1,26 @@
+"""The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
+        return self._files.exists(self._to_path(self.path, name))
+
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The names of what lies in the folder or in one of its subfolders."""
+        if not self.has(subfolder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._to_path(self.path, subfolder)))
+
+    def mark(self, name: str) -> None:
+        """Leave an empty file of this name."""
+        self._files.create(self._to_path(self.path, name)).close()
