@@ -18,3 +18,17 @@ def top_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def first_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each group's first row in `order`."""
     return top_per_group(rows, key, order, 1).drop("place")
+
+
+def rank_all(rows: DataFrame, key: Sequence[str], score: str, tie_bin: Column, tie: str) -> DataFrame:
+    """Number all rows of each group in `place`, by descending whole-number `score` and then ascending `tie`.
+
+    No group is sorted in one task: rows are numbered within cells of equal score and `tie_bin`, and only
+    the cells' sizes are added up per group. `tie_bin` must not decrease as `tie` grows.
+    """
+    cell = [*key, score, "tie_bin"]
+    rows = rows.withColumn("tie_bin", tie_bin)
+    ahead = F.sum("count").over(Window.partitionBy(*key).orderBy(F.desc(score), "tie_bin")) - F.col("count")
+    offsets = rows.groupBy(*cell).count().select(*cell, ahead.alias("ahead"))
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*cell).orderBy(tie))
+    return rows.join(offsets, cell).withColumn("place", place).drop("tie_bin", "ahead")

@@ -1,10 +1,12 @@
 """The monitored metrics. Only the first aggregation sees events; all after it works on 96 rows a day."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appgauge.clock import BUCKET
 from appgauge.functions.periods import bucket_start, hour_minute
 from appgauge.functions.ratios import percent
 from appgauge.operators.audience import count_users
@@ -33,7 +35,9 @@ def bucket_counts(events: DataFrame) -> DataFrame:
     return count_users(events.withColumn("period", bucket_start()), ["product", "period"], BUCKET_COUNTS)
 
 
-def fill_empty_buckets(buckets: DataFrame, first: Column | None = None, last: Column | None = None) -> DataFrame:
+def fill_empty_buckets(
+    buckets: DataFrame, first: Column | None = None, last: Column | None = None, width: timedelta = BUCKET
+) -> DataFrame:
     """Give both products a row, of zeros if need be, for every bucket from `first` to `last`.
 
     The bounds default to the first and the last bucket in which either product has rows.
@@ -43,7 +47,7 @@ def fill_empty_buckets(buckets: DataFrame, first: Column | None = None, last: Co
         (F.min("period") if first is None else first).alias("first"),
         (F.max("period") if last is None else last).alias("last"),
     )
-    grid = explode_periods(span, F.col("first"), F.col("last")).select(
+    grid = explode_periods(span, F.col("first"), F.col("last"), width).select(
         F.explode(F.lit(list(PRODUCTS))).alias("product"), "period"
     )
     return grid.join(buckets, ["product", "period"], "left").fillna(0)

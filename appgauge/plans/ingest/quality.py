@@ -30,6 +30,7 @@ def validation_rules() -> dict[str, Column]:
 def event_log_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each day's faulty rows by rule, and quarantine them with the rules that they break."""
     check_tables(spark, data_dir)
+    output_dir = output_folder(spark, output_dir)
     feed, messages = read_logs(spark, data_dir)
     rows = feed.withColumn("product", F.lit(FEED)).unionByName(
         messages.withColumn("product", F.lit(MESSENGER)), allowMissingColumns=True
@@ -37,15 +38,13 @@ def event_log_validation(spark: SparkSession, data_dir: str, output_dir: str | N
     rules = validation_rules()
     is_faulty = F.greatest(*rules.values())
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
-    store(
-        rows.where(is_faulty).withColumn("broken_rules", broken).hint("rebalance"),
-        f"{output_folder(spark, output_dir)}/quarantine/log_rows",
-    )
-    return rows.groupBy("product", utc_day().alias("day")).agg(
+    store(rows.where(is_faulty).withColumn("broken_rules", broken).hint("rebalance"), f"{output_dir}/quarantine/log_rows")
+    counts = rows.groupBy("product", utc_day().alias("day")).agg(
         F.count("*").alias("total_rows"),
         *(F.count_if(breaks).alias(name) for name, breaks in rules.items()),
         F.count_if(~is_faulty).alias("clean_rows"),
     )
+    return store(counts, f"{output_dir}/log_validation")
 
 
 def arrival_lags(events: DataFrame) -> DataFrame:

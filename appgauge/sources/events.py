@@ -1,13 +1,13 @@
 """Both logs in one shape, so that a job over the whole app is one aggregation and needs no join.
 
-An event has `product`, `ts`, `arrived_at`, `user_id`, the user's attributes, and the counters `events`,
-`views`, `likes` and `messages`, each 0 or 1.
+An event has `product`, `ts`, `arrived_at` if its log does, `user_id`, the user's attributes, and the
+counters `events`, `views`, `likes` and `messages`, each 0 or 1.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.functions.counts import one_if
+from appgauge.functions.counts import named, one_if
 from appgauge.sources.logs import read_logs
 from appgauge.sources.schemas import ATTRIBUTES
 
@@ -68,10 +68,9 @@ def message_sides(messages: DataFrame) -> DataFrame:
 def _events(log: DataFrame, product: str, **counters: Column) -> DataFrame:
     return log.select(
         F.lit(product).alias("product"),
-        "ts",
-        "arrived_at",
+        *(name for name in ("ts", "arrived_at") if name in log.columns),
         "user_id",
         *ATTRIBUTES,
         F.lit(1).alias("events"),
-        *(counter.alias(name) for name, counter in counters.items()),
+        *named(counters),
     )

@@ -5,7 +5,7 @@ trimming, and the field `\\N` is null. Nothing in a body can make the parse fail
 fit is given a reason instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType, TimestampType
 
-from appgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT
+from appgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT, SOURCE_NAMES
 
 NULL_FIELD = "\\N"
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -25,24 +25,17 @@ INTEGER_PATTERN = r"\A-?\d+\z"
 class ExportLayout:
     """What one kind of export holds.
 
-    `header_names` lists the columns that the header spells differently. `required` columns must be in
-    the header. With `fixed_header`, it must list exactly the declared columns, in their order.
+    `required` columns must be in the header. With `fixed_header`, it must list exactly the declared
+    columns, in their order.
     """
 
     schema: str
-    header_names: Mapping[str, str]
-    required: tuple[str, ...] = ("ts", "user_id")
+    required: tuple[str, ...] = ()
     fixed_header: bool = False
 
-    def header_name(self, column: str) -> str:
-        """How the header spells a column."""
-        return self.header_names.get(column, column)
 
-
-FEED_LAYOUT = ExportLayout(FEED_EVENT, {"ts": "time"}, fixed_header=True)
-MESSAGE_LAYOUT = ExportLayout(
-    MESSAGE_EVENT, {"ts": "time", "receiver_id": "reciever_id"}, required=("ts", "user_id", "receiver_id")
-)
+FEED_LAYOUT = ExportLayout(FEED_EVENT, fixed_header=True)
+MESSAGE_LAYOUT = ExportLayout(MESSAGE_EVENT, required=("ts", "user_id", "receiver_id"))
 
 
 def parse_exports(exports: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -52,7 +45,7 @@ def parse_exports(exports: DataFrame, layout: ExportLayout) -> DataFrame:
     which is null for a valid line, else 'bad_header', 'field_count', 'bad_time' or 'bad_number'.
     """
     schema = StructType.fromDDL(layout.schema)
-    lines = _split_lines(exports, layout, [layout.header_name(name) for name in schema.names])
+    lines = _split_lines(exports, layout, _header_names(schema.names))
     texts = {
         field.name: F.nullif(F.get("fields", F.col("positions")[index]), F.lit(NULL_FIELD))
         for index, field in enumerate(schema)
@@ -84,13 +77,17 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("export_id", "line_no", "reason", "raw_line")
 
 
+def _header_names(columns: Sequence[str]) -> list[str]:
+    return [SOURCE_NAMES.get(column, column) for column in columns]
+
+
 def _split_lines(exports: DataFrame, layout: ExportLayout, names: list[str]) -> DataFrame:
     """Read each header once, then give every line its `fields` and the `positions` of the wanted ones."""
     header = F.col("header")
     if layout.fixed_header:
         accepted = header == F.lit(names)
     else:
-        lacking = F.array_except(F.lit([layout.header_name(name) for name in layout.required]), header)
+        lacking = F.array_except(F.lit(_header_names(layout.required)), header)
         accepted = (F.size(lacking) == 0) & (F.size(F.array_distinct(header)) == F.size(header))
 
     first_line = F.substring_index("body", "\n", 1)

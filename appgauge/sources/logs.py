@@ -1,5 +1,6 @@
 """The input tables, read from a folder in which each is a Parquet file or folder `<table>.parquet`."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return feed, messages
 
 
-def check_tables(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = LOGS) -> None:
+def check_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = LOGS) -> None:
     """Fail if a stored table lacks a declared column, which Spark would otherwise read as nulls."""
     for table in tables:
         require_columns(table, spark.read.parquet(table_path(data_dir, table)).schema)

@@ -12,6 +12,9 @@ MESSAGE_EVENT = f"ts timestamp, user_id bigint, receiver_id bigint, {ATTRIBUTE_C
 FEED_EVENT_FIELDS = ("ts", "user_id", "post_id", "action", *ATTRIBUTES)
 MESSAGE_EVENT_FIELDS = ("ts", "user_id", "receiver_id", *ATTRIBUTES)
 
+# Columns that the source database, and so its exports, spell differently.
+SOURCE_NAMES = {"ts": "time", "receiver_id": "reciever_id"}
+
 SEGMENT_COUNTS = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
 SEGMENTS = "event_date date, dimension string, dimension_value string, " + ", ".join(
     f"{name} bigint" for name in SEGMENT_COUNTS
