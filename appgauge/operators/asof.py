@@ -1,4 +1,8 @@
-"""As-of matching: for each event of one kind, the nearest event of another kind under the same key."""
+"""As-of matching: for each event of one kind, a probe, the nearest event of another, a target, under the same key.
+
+No pairs are formed. Copies are merged first, and a key's instants are then sorted in slices of time, so
+a very busy key is spread over the calendar. Keys must not be null.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,53 +11,71 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.clock import HOUR
-from appgauge.functions.periods import slot_number
-
-
-def match_nearest(
-    events: DataFrame,
-    key: Sequence[str],
-    is_probe: Column,
-    is_target: Column,
-    forward: bool,
-    strict: bool = False,
-    keep: Sequence[Column] = (),
-    slice_width: timedelta = HOUR,
-) -> DataFrame:
-    """One row per distinct key and `ts` of a probe, with `matched_ts`: when the nearest target happened.
-
-    The search looks ahead if `forward`, else back, without limit; with `strict` a target at the same
-    instant does not count. `matched_ts` is null where there is none. `keep` lists aggregates to take
-    over the rows of each instant. Keys must not be null.
-
-    No pairs are formed. A key's instants are sorted in slices of `slice_width`, and only one summary
-    row per slice meets the others of its key, to serve the probes that found nothing in their slice.
-    """
-    instants = (
+from appgauge.functions.periods import shifted, slot_number
+
+SLICE = 6 * HOUR
+
+
+def distinct_instants(events: DataFrame, key: Sequence[str], is_probe: Column, is_target: Column) -> DataFrame:
+    """One row per key and `ts` that holds a probe or a target, with the flags `is_probe` and `is_target`."""
+    return (
         events.where(is_probe | is_target)
         .groupBy(*key, "ts")
-        .agg(F.bool_or(is_probe).alias("is_probe"), F.min(F.when(is_target, F.col("ts"))).alias("target_ts"), *keep)
-        .withColumn("slice", slot_number("ts", slice_width))
-        .repartition(*key, "slice")
+        .agg(F.bool_or(is_probe).alias("is_probe"), F.bool_or(is_target).alias("is_target"))
     )
-    # Sorting against the direction of the search makes every frame a running one, which takes linear time.
-    nearest, order = (F.min, F.desc) if forward else (F.max, F.asc)
-    in_slice = Window.partitionBy(*key, "slice").orderBy(order("ts"))
-    over_slices = Window.partitionBy(*key).orderBy(order("slice"))
-
-    local = nearest("target_ts").over(in_slice.rowsBetween(Window.unboundedPreceding, -1 if strict else 0))
-    probes = instants.withColumn("matched_ts", local).where("is_probe")
-
-    carried = nearest("target_ts").over(over_slices.rowsBetween(Window.unboundedPreceding, -1))
-    beyond_slice = (
-        instants.groupBy(*key, "slice")
-        .agg(nearest("target_ts").alias("target_ts"), F.min(F.when(F.col("is_probe"), F.col("ts"))).alias("probe_ts"))
-        .withColumn("carried_ts", carried)
-        .dropna(subset=["probe_ts", "carried_ts"])
+
+
+def next_within(instants: DataFrame, key: Sequence[str], within: timedelta, strict: bool = False) -> DataFrame:
+    """The probes, each with `matched_ts`: the first target from its `ts` on and at most `within` later, or null.
+
+    With `strict`, a target at the same instant does not count. Targets that lie within reach of the slice
+    before theirs are lent to it, so each slice needs nothing from the others.
+    """
+    width = max(SLICE, 2 * within)
+    own, reached_from = slot_number("ts", width), slot_number(shifted("ts", -within), width)
+    slices = F.when(F.col("is_target") & (reached_from < own), F.array(own, reached_from)).otherwise(F.array(own))
+    # Sorting from late to early makes the frame a running one, which takes linear time.
+    later = (
+        Window.partitionBy(*key, "slice")
+        .orderBy(F.unix_micros("ts").desc())
+        .rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
+    )
+    return (
+        instants.withColumn("slice", F.explode(slices))
+        .withColumn("matched_ts", F.min(F.when(F.col("is_target"), F.col("ts"))).over(later))
+        .where(F.col("is_probe") & (F.col("slice") == own))
+        .withColumn("matched_ts", F.when(F.col("matched_ts") <= shifted("ts", within), F.col("matched_ts")))
+        .drop("slice", "is_probe", "is_target")
+    )
+
+
+def latest_before(instants: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The probes, each with `matched_ts`: the last target at or before its `ts`, however long ago, or null.
+
+    Only one summary row per slice meets the others of its key, to serve the probes that find nothing in
+    their own slice.
+    """
+    # Both uses of `sliced` share its shuffle only while they are the same plan, hence the explicit null filter.
+    sliced = instants.withColumn("slice", slot_number("ts", SLICE))
+    for name in (*key, "slice"):
+        sliced = sliced.where(F.col(name).isNotNull())
+    sliced = sliced.repartition(*key, "slice")
+    probe_ts, target_ts = (F.when(F.col(flag), F.col("ts")) for flag in ("is_probe", "is_target"))
+
+    in_slice = Window.partitionBy(*key, "slice").orderBy("ts")
+    probes = sliced.withColumn("matched_ts", F.max(target_ts).over(in_slice)).where("is_probe")
+
+    earlier_slices = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts_with_probe = F.coalesce(F.min(probe_ts) < F.min(target_ts), F.count(probe_ts) > 0)
+    carried = (
+        sliced.groupBy(*key, "slice")
+        .agg(F.max(target_ts).alias("last_target"), starts_with_probe.alias("starts_with_probe"))
+        .withColumn("carried_ts", F.max("last_target").over(earlier_slices))
+        .where(F.col("starts_with_probe") & F.col("carried_ts").isNotNull())
         .select(*key, "slice", "carried_ts")
     )
     return (
-        probes.join(beyond_slice, [*key, "slice"], "left")
+        probes.join(carried, [*key, "slice"], "left")
         .withColumn("matched_ts", F.coalesce("matched_ts", "carried_ts"))
-        .drop("slice", "is_probe", "target_ts", "carried_ts")
+        .drop("slice", "is_probe", "is_target", "carried_ts")
     )

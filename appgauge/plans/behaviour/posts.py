@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.periods import seconds_between, utc_day
 from appgauge.functions.ratios import ratio
-from appgauge.operators.asof import match_nearest
+from appgauge.operators.asof import distinct_instants, latest_before
 from appgauge.operators.ranking import top_per_group
 from appgauge.sources.events import is_like, is_view
 from appgauge.sources.logs import read_feed
@@ -15,9 +15,9 @@ from appgauge.workspace import materialize
 def like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each like to the same user's latest view of the post, which shows time to like and likes without a view."""
     on_posts = read_feed(spark, data_dir).dropna(subset="post_id")
-    return match_nearest(on_posts, ["user_id", "post_id"], is_like(), is_view(), forward=False).select(
-        "user_id",
-        "post_id",
+    pair = ["user_id", "post_id"]
+    return latest_before(distinct_instants(on_posts, pair, is_probe=is_like(), is_target=is_view()), pair).select(
+        *pair,
         F.col("ts").alias("liked_at"),
         F.col("matched_ts").alias("viewed_at"),
         seconds_between("matched_ts", "ts").alias("seconds_to_like"),

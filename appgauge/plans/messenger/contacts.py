@@ -9,7 +9,7 @@ from appgauge.clock import DAY
 from appgauge.functions.counts import sum_if, sums
 from appgauge.functions.periods import seconds_between, utc_day
 from appgauge.functions.ratios import ratio
-from appgauge.operators.asof import match_nearest
+from appgauge.operators.asof import next_within
 from appgauge.operators.quantiles import exact_quantiles, value_counts
 from appgauge.plans.segments.metrics import PROFILE
 from appgauge.sources.events import message_sides
@@ -66,11 +66,16 @@ def contact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_reply_times(spark: SparkSession, data_dir: str, *, patience: timedelta = DAY) -> DataFrame:
     """Per day, how many messages were answered within `patience`, and the exact median wait for an answer."""
     # Seen from the sender, the reply to a message is the next one received from the same peer.
-    sides = message_sides(between_users(read_messages(spark, data_dir)))
-    is_sent = F.col("messages_sent") == 1
-    sent = match_nearest(sides, ["user_id", "peer_id"], is_sent, ~is_sent, forward=True, strict=True)
-    wait = seconds_between("ts", "matched_ts")
-    waits = value_counts(sent.withColumn("day", utc_day()), ["day"], F.when(wait <= patience.total_seconds(), wait))
+    messages = between_users(read_messages(spark, data_dir)).select("user_id", "receiver_id", "ts").distinct()
+    sides = message_sides(messages).select(
+        "user_id",
+        "peer_id",
+        "ts",
+        (F.col("messages_sent") == 1).alias("is_probe"),
+        (F.col("messages_received") == 1).alias("is_target"),
+    )
+    sent = next_within(sides, ["user_id", "peer_id"], patience, strict=True).withColumn("day", utc_day())
+    waits = value_counts(sent, ["day"], seconds_between("ts", "matched_ts"))
     return (
         waits.groupBy("day")
         .agg(F.sum("weight").alias("messages"), sum_if(F.col("value").isNotNull(), "weight").alias("replied"))

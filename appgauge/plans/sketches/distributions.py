@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.counts import sums
 from appgauge.functions.periods import seconds_between, utc_day
-from appgauge.operators.asof import match_nearest
+from appgauge.operators.asof import next_within
 from appgauge.sources.events import is_view
 from appgauge.sources.logs import read_feed, read_logs
 
@@ -25,19 +25,18 @@ MERGE_GROUPS = 256
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles, per day and operating system, of the seconds from a view to the same user's next one."""
-    views = match_nearest(
-        read_feed(spark, data_dir),
-        ["user_id"],
-        is_probe=is_view(),
-        is_target=is_view(),
-        forward=True,
-        strict=True,
-        keep=[F.min("os").alias("os")],
+    views = (
+        read_feed(spark, data_dir)
+        .where(is_view())
+        .groupBy("user_id", "ts")
+        .agg(F.min("os").alias("os"))
+        .withColumns({"is_probe": F.lit(True), "is_target": F.lit(True)})
     )
     quantiles = F.percentile_approx("dwell", list(DWELL_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        views.withColumn("dwell", seconds_between("ts", "matched_ts"))
-        .where(F.col("dwell") <= LONGEST_DWELL.total_seconds())
+        next_within(views, ["user_id"], LONGEST_DWELL, strict=True)
+        .withColumn("dwell", seconds_between("ts", "matched_ts"))
+        .dropna(subset="dwell")
         .groupBy(utc_day().alias("day"), "os")
         .agg(F.count("*").alias("dwells"), *(quantiles[index].alias(name) for index, name in enumerate(DWELL_QUANTILES)))
     )

@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python line behind each column expression doubles the time to build a plan.
+    # Recording the Python line behind each column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,6 +32,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": str(1 << 20),
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from appgauge.clock import HOUR
 from appgauge.functions.periods import bucket_start, shifted, utc_day
 from appgauge.functions.ratios import percent
-from appgauge.operators.asof import match_nearest
+from appgauge.operators.asof import distinct_instants, next_within
 from appgauge.operators.spans import join_sessions, session_pieces
 from appgauge.plans.behaviour.journeys import SESSION_PAUSE
 from appgauge.sinks.tables import PartitionedTable
@@ -64,10 +64,11 @@ def stream_feed_sessions(
 
 def view_conversions(actions: DataFrame, window: timedelta = CONVERSION_WINDOW) -> DataFrame:
     """Per 15-minute bucket, its distinct views and how many the viewer followed with a like within `window`."""
-    views = match_nearest(actions, ["user_id", "post_id"], is_view(), is_like(), forward=True)
+    pair = ["user_id", "post_id"]
+    views = next_within(distinct_instants(actions, pair, is_probe=is_view(), is_target=is_like()), pair, window)
     return (
         views.groupBy(bucket_start().alias("period"))
-        .agg(F.count("*").alias("views"), F.count_if(F.col("matched_ts") <= shifted("ts", window)).alias("converted"))
+        .agg(F.count("*").alias("views"), F.count("matched_ts").alias("converted"))
         .withColumn("conversion_pct", percent("converted", "views"))
     )
 

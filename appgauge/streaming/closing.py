@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from appgauge.clock import BUCKET
 from appgauge.functions.counts import sums
-from appgauge.functions.periods import bucket_start, shifted, utc_day
+from appgauge.functions.periods import bucket_start, shifted, slot_number, slot_start, utc_day
 from appgauge.operators.fences import BASELINE_LENGTH, BORDER_FACTOR, is_outside, with_rolling_borders
 from appgauge.operators.ranking import top_per_group
 from appgauge.plans.alerts.metrics import SERIES, as_message_buckets, metric_points
@@ -44,10 +44,13 @@ def users_of_closed_buckets(events: DataFrame, grace: timedelta = GRACE) -> Data
     opens a session from its arrival to its bucket's closing time: a user's rows merge because they end
     together, the watermark releases them at exactly that time, and late rows open no session at all.
     """
-    seconds_left = (F.unix_micros(closes_at(grace)) - F.unix_micros("arrived_at")).cast("decimal(18,0)") / 1_000_000
-    until_closed = F.session_window("arrived_at", F.make_interval(secs=seconds_left))
+    # Buckets close only once a quarter hour, so a clock that ticks only then is as good, and makes rows alike.
+    ticks = slot_number(shifted("arrived_at", -grace), BUCKET)
+    ticks_left = (slot_number("ts", BUCKET) + 1 - ticks).cast("int")
+    until_closed = F.session_window("clock", F.make_interval(mins=ticks_left * (BUCKET // timedelta(minutes=1))))
     return (
-        events.withWatermark("arrived_at", "0 seconds")
+        events.withColumn("clock", shifted(slot_start(ticks, BUCKET), grace))
+        .withWatermark("clock", "0 seconds")
         .groupBy(until_closed, "product", bucket_start().alias("period"), "user_id")
         .agg(*sums(*ACTIVITY_COUNTS))
         .drop("session_window")

@@ -15,8 +15,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Merge a user's rows before the shuffle, so that a very active one costs no more than any other.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Hold the sketches of weeks of windows in memory, so that catching up does not sort the events.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 
