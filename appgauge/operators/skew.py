@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_LANE = 100_000
@@ -42,19 +42,22 @@ class HotKeys:
         return [self.column, "lane"] if self.values else [self.column]
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of hot keys into lanes. The lane follows from the row, so a retried task agrees."""
+        """Deal rows with a hot or null key into lanes. The lane follows from the row, so a retried task agrees."""
         if not self.values:
             return rows
         lane = F.pmod(F.xxhash64(*rows.columns), F.lit(self.lanes)).cast("int")
-        return rows.withColumn("lane", F.when(F.col(self.column).isin(*self.values), lane).otherwise(0))
+        return rows.withColumn("lane", F.when(self._is_hot() | F.isnull(self.column), lane).otherwise(0))
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
         """Copy the row of each hot key into every lane."""
         if not self.values:
             return lookup
-        last_lane = F.when(F.col(self.column).isin(*self.values), self.lanes - 1).otherwise(0)
+        last_lane = F.when(self._is_hot(), self.lanes - 1).otherwise(0)
         return lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of `rows` with a table that has one row per key."""
         return self.split(rows).join(self.repeat(lookup), self.join_key, how).drop("lane")
+
+    def _is_hot(self) -> Column:
+        return F.col(self.column).isin(*self.values)

@@ -1,13 +1,17 @@
 """Builders for small input tables, and comparison of results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 INSTANT = pa.timestamp("us", "UTC")
@@ -76,7 +80,9 @@ def land(folder: Path, **tables: Iterable[dict]) -> str:
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(list(tables.get(name, [])), pa.schema(columns))
-            pq.write_table(rows, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+            # Written under a hidden name first, so that a running stream never sees half a file.
+            pq.write_table(rows, table / ".landing")
+            (table / ".landing").rename(table / f"part-{len(files_in(table)):04d}.parquet")
     return str(folder)
 
 
@@ -115,6 +121,40 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ig
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_estimates(actual: DataFrame, exact: pa.Table) -> None:
+    """Each `approx_<name>` column is within 5%, or 2, of the exact `<name>`. All other columns are equal."""
+    estimated = [name for name in actual.columns if name.startswith("approx_")]
+    others = [name for name in actual.columns if name not in estimated]
+    actual_rows = values(actual, *others, *estimated)
+    exact_rows = values(exact, *others, *(name.removeprefix("approx_") for name in estimated))
+    for got, wanted in zip(actual_rows, exact_rows, strict=True):
+        assert got[: len(others)] == wanted[: len(others)]
+        assert got == wanted or got[len(others) :] == pytest.approx(wanted[len(others) :], rel=0.05, abs=2)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the enclosed job to be stopped just before it makes the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stop_or_go_on(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, stop_or_go_on), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def files_in(folder: str | Path) -> set[Path]:
+    """The data files below a folder. Each write names its files anew, so these show what was rewritten."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def _types(table: pa.Table) -> dict[str, pa.DataType]:
     return {field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
 
