@@ -6,8 +6,6 @@ short and lets a lost executor cost only the pass at hand. Users with very many
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,26 +51,6 @@ def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
     return HotKeys.find(roots, "component_id", size).join(members, sizes, "left").fillna(1, ["component_size"])
 
 
-def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
-    """For each user within reach of `origins`: the `hops` to the nearest, and the least such `origin_id`.
-
-    Every link must be given in both directions. The search goes outward one hop per pass, to any depth.
-    """
-    links, size = materialize_counted(links)
-    start = origins.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("origin_id"))
-    rings = [materialize_counted(start.distinct())[0]]
-    with sending_along(links, HotKeys.find(links, "user_id", size)) as send:
-        for hops in count(1):
-            # A neighbour of the outer ring is new unless it lies in that ring or in the one before it.
-            known = reduce(DataFrame.unionByName, rings[-2:])
-            reached = send(rings[-1]).withColumn("hops", F.col("hops") + 1).unionByName(known)
-            nearest = reached.groupBy("user_id").agg(F.min("hops").alias("hops"), F.min("origin_id").alias("origin_id"))
-            ring, found = materialize_counted(nearest.where(F.col("hops") == hops))
-            if not found:
-                return reduce(DataFrame.unionByName, rings)
-            rings.append(ring)
-
-
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each linked user's `score` after a fixed number of PageRank iterations over links with a `weight`.
 

@@ -6,11 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.workspace import materialize_counted
+
+MOST_BROADCAST_ROWS = 500_000
 ROWS_PER_LANE = 100_000
 # Any key that is not among this many largest holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows once, and mark it for broadcast only if its counted rows are few."""
+    lookup, size = materialize_counted(lookup)
+    return F.broadcast(lookup) if size <= MOST_BROADCAST_ROWS else lookup
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of `column` that are too frequent for one task, and into how many lanes to split each."""

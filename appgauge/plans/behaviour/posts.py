@@ -7,9 +7,9 @@ from appgauge.functions.periods import seconds_between, utc_day
 from appgauge.functions.ratios import ratio
 from appgauge.operators.asof import distinct_instants, latest_before
 from appgauge.operators.ranking import top_per_group
+from appgauge.operators.skew import broadcast_if_small
 from appgauge.sources.events import is_like, is_view
 from appgauge.sources.logs import read_feed
-from appgauge.workspace import materialize
 
 
 def like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def top_posts_daily(spark: SparkSession, data_dir: str, *, places: int = 10) ->
     feed = read_feed(spark, data_dir).dropna(subset="post_id").withColumn("day", utc_day())
     posts = feed.groupBy("day", "post_id").agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
     order = [F.desc("views"), F.desc("likes"), "post_id"]
-    winners = materialize(top_per_group(posts.where(F.col("views") > 0), ["day"], order, places))
+    winners = broadcast_if_small(top_per_group(posts.where(F.col("views") > 0), ["day"], order, places))
     return (
         feed.where(is_view())
         .join(winners, ["day", "post_id"])

@@ -6,29 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.functions.periods import slot_number, utc_day
+from appgauge.operators.skew import broadcast_if_small
 from appgauge.sinks.tables import PartitionedTable, store
 from appgauge.sources.exports import FEED_LAYOUT, parse_exports, rejected_lines, valid_lines
 from appgauge.sources.logs import read_feed, read_table
 from appgauge.sources.schemas import FEED_EVENT, FEED_EVENT_FIELDS, TABLES
-from appgauge.workspace import materialize, materialize_counted, output_folder
-
-# Two years of minutes, which is 8 MB when broadcast.
-MOST_BROADCAST_MINUTES = 1 << 20
+from appgauge.workspace import materialize, output_folder
 
 
 def missing_events(log: DataFrame, exported: DataFrame) -> DataFrame:
     """The distinct exported events that no log row equals, with their earliest `fetched_at` as `arrived_at`.
 
-    The two sides are grouped together and not joined: grouping treats nulls as equal, and shrinks a flood
-    of copies before the shuffle.
+    Only the log's minutes that some export covers are shuffled. The two sides are grouped together and not
+    joined: grouping treats nulls as equal, and shrinks a flood of copies before the shuffle.
     """
     exported = materialize(exported.select(*FEED_EVENT_FIELDS, "fetched_at"))
     minute = slot_number("ts", timedelta(minutes=1)).alias("minute")
-    minutes, minute_count = materialize_counted(exported.select(minute).distinct())
-    if minute_count <= MOST_BROADCAST_MINUTES:
-        log = log.select("*", minute).join(F.broadcast(minutes), "minute", "left_semi")
+    exported_minutes = broadcast_if_small(exported.select(minute).distinct())
     return (
-        log.select(*FEED_EVENT_FIELDS, F.lit(True).alias("is_logged"))
+        log.select(*FEED_EVENT_FIELDS, minute, F.lit(True).alias("is_logged"))
+        .join(exported_minutes, "minute", "left_semi")
         .unionByName(exported, allowMissingColumns=True)
         .groupBy(*FEED_EVENT_FIELDS)
         .agg(F.min("fetched_at").alias("arrived_at"), F.count("is_logged").alias("logged_copies"))
@@ -60,9 +57,8 @@ def feed_export_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     log = read_feed(spark, data_dir).select(*FEED_EVENT_FIELDS, "arrived_at")
     inserted = missing_events(log, valid_lines(_parse_feed_exports(spark, data_dir)))
-    log, inserted = (
-        rows.withColumns({"from_export": F.lit(rows is inserted), "event_date": utc_day()}) for rows in (log, inserted)
-    )
+    inserted = inserted.withColumns({"from_export": F.lit(True), "event_date": utc_day()})
+    existing = log.withColumns({"from_export": F.lit(False), "event_date": utc_day()})
     table = PartitionedTable(
         spark,
         f"{output_folder(spark, output_dir)}/merged/feed_actions.parquet",
@@ -70,7 +66,7 @@ def feed_export_merge(spark: SparkSession, data_dir: str, output_dir: str | None
         "event_date",
     )
     # The log lies in order of arrival, so it is written where it is read; only the new rows are regrouped.
-    table.overwrite(log.unionByName(inserted.hint("rebalance", "event_date")), regroup=False)
+    table.overwrite(existing.unionByName(inserted.hint("rebalance", "event_date")), regroup=False)
     return (
         table.read()
         .groupBy(F.col("event_date").alias("day"))

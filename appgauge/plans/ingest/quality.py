@@ -36,13 +36,20 @@ def event_log_validation(spark: SparkSession, data_dir: str, output_dir: str | N
         messages.withColumn("product", F.lit(MESSENGER)), allowMissingColumns=True
     )
     rules = validation_rules()
-    is_faulty = F.greatest(*rules.values())
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
-    store(rows.where(is_faulty).withColumn("broken_rules", broken).hint("rebalance"), f"{output_dir}/quarantine/log_rows")
-    counts = rows.groupBy("product", utc_day().alias("day")).agg(
-        F.count("*").alias("total_rows"),
-        *(F.count_if(breaks).alias(name) for name, breaks in rules.items()),
-        F.count_if(~is_faulty).alias("clean_rows"),
+    faulty = rows.where(F.greatest(*rules.values())).withColumn("broken_rules", broken)
+    faults = (
+        store(faulty.hint("rebalance"), f"{output_dir}/quarantine/log_rows")
+        .groupBy("product", utc_day().alias("day"))
+        .agg(*(F.count_if(breaks).alias(name) for name, breaks in rules.items()), F.count("*").alias("faulty_rows"))
+    )
+    counts = (
+        rows.groupBy("product", utc_day().alias("day"))
+        .agg(F.count("*").alias("total_rows"))
+        .join(faults, ["product", "day"], "left")
+        .fillna(0)
+        .withColumn("clean_rows", F.col("total_rows") - F.col("faulty_rows"))
+        .drop("faulty_rows")
     )
     return store(counts, f"{output_dir}/log_validation")
 

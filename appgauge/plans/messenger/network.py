@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.operators.communities import find_communities
-from appgauge.operators.graphs import connected_components, nearest_origins, page_rank
+from appgauge.operators.graphs import connected_components, page_rank
+from appgauge.operators.paths import nearest_origins
 from appgauge.plans.messenger.contacts import between_users
 from appgauge.sources.events import app_events, message_sides
 from appgauge.sources.logs import read_logs, read_messages

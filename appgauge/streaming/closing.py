@@ -5,7 +5,8 @@ grace period; rows that arrive from then on are late and leave it unchanged. Fil
 arrival: a row that is delivered after its bucket closed, though it is stamped as in time, is dropped.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from appgauge.operators.ranking import top_per_group
 from appgauge.plans.alerts.metrics import SERIES, as_message_buckets, metric_points
 from appgauge.plans.alerts.poll import describe_alerts
 from appgauge.sinks.outbox import Outbox
-from appgauge.sources.events import ACTIVITY_COUNTS, app_events, message_events
+from appgauge.sources.events import ACTIVITY_COUNTS, PRODUCTS, app_events, message_events
 from appgauge.sources.logs import stream_logs, stream_table
 from appgauge.streaming.journal import Journal
 from appgauge.streaming.runner import for_each_batch, run_streams
@@ -102,7 +103,7 @@ def stream_metric_alerts(
         closed, closed_count = materialize_counted(_sum_users(users))
         if not closed_count:
             return
-        baseline = top_per_group(buckets.read(before_batch=batch_id), ["product"], [F.desc("period")], baseline_length)
+        baseline = _last_buckets(buckets, batch_id, baseline_length)
         recent = closed.withColumn("is_new", F.lit(True)).unionByName(baseline, allowMissingColumns=True)
         points = with_rolling_borders(metric_points(recent, ["day", "is_new"]), SERIES, baseline_length, factor)
         raised, raised_count = materialize_counted(points.where(F.col("is_new") & is_outside()).drop("is_new"))
@@ -115,6 +116,18 @@ def stream_metric_alerts(
     return alerts.read().drop("day")
 
 
+def _last_buckets(buckets: Journal, batch_id: int, count: int) -> DataFrame:
+    """Each product's last buckets that earlier batches stored. Old days are opened only after a long silence."""
+
+    def among(days: Sequence[date]) -> DataFrame:
+        return top_per_group(buckets.read(days, F.col("batch_id") < batch_id), ["product"], [F.desc("period")], count)
+
+    days = buckets.days()
+    if len(days) > 2 and among(days[-2:]).count() == count * len(PRODUCTS):
+        return among(days[-2:])
+    return among(days)
+
+
 def _sum_users(users: DataFrame) -> DataFrame:
     buckets = users.groupBy("product", "period").agg(F.count("*").alias("active_users"), *sums(*ACTIVITY_COUNTS))
     return buckets.withColumn("day", utc_day("period"))

@@ -39,7 +39,7 @@ def stream_message_dedup(
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         messages, touched = materialize_measured(batch.distinct(), days=F.collect_set("day"))
-        known = clean.read(touched["days"], before_batch=batch_id)
+        known = clean.read(touched["days"], F.col("batch_id") < batch_id)
         is_copy = [messages[name].eqNullSafe(known[name]) for name in MESSAGE_EVENT_FIELDS]
         clean.add(messages.join(known, is_copy, "left_anti"), batch_id)
 

@@ -34,9 +34,7 @@ class Journal:
         """The days that have rows."""
         return self._table.days()
 
-    def read(self, days: Iterable[date] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The stored rows, or only those of some days, or only those that earlier batches added."""
+    def read(self, days: Iterable[date] | None = None, batches: Column | None = None) -> DataFrame:
+        """The stored rows, or only those of some days, or of the batches whose `batch_id` meets a condition."""
         rows = self._table.read(days)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.drop("batch_id")
+        return (rows if batches is None else rows.where(batches)).drop("batch_id")

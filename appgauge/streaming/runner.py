@@ -1,5 +1,6 @@
 """Start streaming queries and wait for them."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     # Hold the sketches of weeks of windows in memory, so that catching up does not sort the events.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
+# A query copies the session's settings as it starts, so only one thread at a time may lend it the above.
+_STARTING = threading.Lock()
 
 
 def run_streams(
@@ -27,7 +30,7 @@ def run_streams(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        with _settings(spark, STATE_SETTINGS):
+        with _STARTING, _settings(spark, STATE_SETTINGS):
             for name, writer in writers.items():
                 checkpoint = f"{job_dir}/checkpoints/{name}"
                 queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())

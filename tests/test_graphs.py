@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from appgauge.operators import skew
+from appgauge.operators import paths, skew
 from appgauge.operators.communities import find_communities
-from appgauge.operators.graphs import connected_components, nearest_origins, page_rank
+from appgauge.operators.graphs import connected_components, page_rank
+from appgauge.operators.paths import nearest_origins
 from appgauge.plans.messenger.network import contact_communities
 from appgauge.plans.messenger.sql import CONTACT_COMPONENTS_SQL, CONTACT_PAIRS_SQL
 from tests.support import run_sql, values
@@ -32,12 +33,15 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
 
 
 @pytest.mark.usefixtures("narrow_lanes")
-def test_the_nearest_origin_wins_and_ties_go_to_the_least(spark):
-    chain, hub = [(user, user + 1) for user in range(24)], [(12, user) for user in range(100, 160)]
-    origins = spark.range(0, 25, 24).toDF("user_id")
-    reached = nearest_origins(origins, both_ways(spark, [*chain, *hub, (900, 901)]))
-    on_chain = [(user, min(user, 24 - user), 0 if user <= 12 else 24) for user in range(25)]
-    assert values(reached, "user_id", "hops", "origin_id") == on_chain + [(user, 13, 0) for _, user in hub]
+@pytest.mark.parametrize(("middle", "piece_links"), [(12, 10), (1500, 100_000)])
+def test_the_nearest_origin_wins_at_any_depth_and_ties_go_to_the_least(spark, monkeypatch, middle, piece_links):
+    monkeypatch.setattr(paths, "MOST_PIECE_LINKS", piece_links)
+    end = 2 * middle
+    chain, hub = [(user, user + 1) for user in range(end)], [(middle, 2**62 + user) for user in range(60)]
+    origins = spark.range(0, end + 1, end).toDF("user_id")
+    reached = nearest_origins(origins, both_ways(spark, [*chain, *hub, (9000, 9001)]))
+    on_chain = [(user, min(user, end - user), 0 if user <= middle else end) for user in range(end + 1)]
+    assert values(reached, "user_id", "hops", "origin_id") == on_chain + [(user, middle + 1, 0) for _, user in hub]
 
 
 @pytest.mark.usefixtures("narrow_lanes")
