@@ -4,11 +4,11 @@ from appgauge.plans.alerts import backtest, causes, history, poll, replay
 from appgauge.plans.alerts import metrics as bucket_metrics
 from appgauge.plans.audience import engagement, lifecycle
 from appgauge.plans.behaviour import journeys, posts
-from appgauge.plans.ingest import exports, extract, profiles, quality, user_days
+from appgauge.plans.ingest import compaction, exports, extract, profiles, quality, user_days
 from appgauge.plans.learning import likes, monitoring, recommendations, users
 from appgauge.plans.messenger import contacts, network
-from appgauge.plans.reports import activity, comparison, feed, kpis, markets
-from appgauge.plans.segments import cube, load, sync, upkeep
+from appgauge.plans.reports import activity, comparison, distortions, feed, kpis, markets
+from appgauge.plans.segments import cube, flows, load, sync, upkeep
 from appgauge.plans.segments import metrics as segment_metrics
 from appgauge.plans.sketches import distributions, reach
 from appgauge.streaming import audience, behaviour, closing, ingest, totals
@@ -23,10 +23,13 @@ SUBJECTS = {
         upkeep.segment_table_reconciliation,
         segment_metrics.segment_metrics_all_users,
         cube.segment_cube,
+        flows.segment_message_flows,
     ),
     "Reports": (
         feed.feed_daily_report,
         feed.feed_weekly_trend,
+        distortions.feed_report_revisions,
+        distortions.automated_account_impact,
         activity.user_day_activity,
         kpis.app_daily_report,
         kpis.app_kpis_by_day,
@@ -61,7 +64,8 @@ SUBJECTS = {
         extract.feed_user_day_extract,
         quality.event_log_validation,
         quality.arrival_lag_report,
-        quality.feed_log_compaction,
+        compaction.feed_log_compaction,
+        compaction.message_log_compaction,
         user_days.user_day_incremental_merge,
         profiles.user_profile_upsert,
         profiles.user_profile_history,

@@ -17,6 +17,7 @@ from appgauge.sinks.folders import Folder
 from appgauge.sinks.tables import store
 from appgauge.sources.logs import check_tables
 from appgauge.sources.schemas import TABLES, SchemaError
+from appgauge.workspace import scratch_space
 
 Job = Callable[..., DataFrame]
 
@@ -54,10 +55,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run_job(spark: SparkSession, job: Job, source: str, output: str, options: Mapping[str, Any]) -> None:
     """Run a job. If it keeps no tables of its own, its result is stored under its name."""
     keeps_tables = len(inspect.signature(job).parameters) - len(_options_of(job)) > 2
-    if keeps_tables:
-        job(spark, source, output, **options)
-    else:
-        store(job(spark, source, **options), f"{output}/{job.__name__}")
+    with scratch_space(spark):
+        if keeps_tables:
+            job(spark, source, output, **options)
+        else:
+            store(job(spark, source, **options), f"{output}/{job.__name__}")
 
 
 def job_options(jobs: Sequence[Job], clock: datetime, settings: Mapping[str, str]) -> dict[Job, dict[str, Any]]:
@@ -67,7 +69,8 @@ def job_options(jobs: Sequence[Job], clock: datetime, settings: Mapping[str, str
         raise ValueError(f"none of the named jobs takes {', '.join(sorted(unknown))}")
     texts = {"clock": clock.isoformat(), "run_date": clock.date().isoformat(), **settings}
     return {
-        job: {name: _read(texts[name], kind) for name, kind in _options_of(job).items() if name in texts} for job in jobs
+        job: {name: _read(texts[name], kind) for name, kind in _options_of(job).items() if name in texts}
+        for job in jobs
     }
 
 

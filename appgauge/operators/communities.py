@@ -50,4 +50,5 @@ def _best_bridges(labelled: DataFrame, size: int) -> DataFrame:
     large = HotKeys.find(labelled, "circle", size)
     weighed = large.on("peer_circle").join(large.join(neighbours, volumes), volumes.toDF("peer_circle", "peer_volume"))
     gains = weighed.withColumn("gain", F.col("links") - F.col("volume") * F.col("peer_volume") / F.lit(size))
-    return first_per_group(gains.where(F.col("gain") > 0), ["circle"], [F.desc("gain"), "peer_circle"]).select("bridge.*")
+    best = first_per_group(gains.where(F.col("gain") > 0), ["circle"], [F.desc("gain"), "peer_circle"])
+    return best.select("bridge.*")

@@ -66,7 +66,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     scores = users.withColumn("score", F.lit(1 / user_count))
     with sending_along(links, hubs) as send:
         for _ in range(iterations):
-            passed = send(scores).select("user_id", (F.col("score") * F.col("weight") / F.col("outflow")).alias("inflow"))
+            inflow = F.col("score") * F.col("weight") / F.col("outflow")
+            passed = send(scores).select("user_id", inflow.alias("inflow"))
             totals = (
                 passed.unionByName(users.withColumn("inflow", F.lit(0.0)), allowMissingColumns=True)
                 .groupBy("user_id")

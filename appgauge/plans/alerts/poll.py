@@ -74,7 +74,8 @@ def chart_points(points: DataFrame, count: int = CHART_POINTS) -> DataFrame:
 
 def attach_charts(outbox: Outbox, points: DataFrame, clock: datetime) -> DataFrame:
     """Store `chart_points` as the attachment of the poll at `clock`."""
-    return outbox.attach("alert_charts", f"{open_bucket(clock):%Y-%m-%dT%H%M}", chart_points(points))
+    edition = f"{open_bucket(clock):%Y-%m-%dT%H%M}"
+    return outbox.attach("alert_charts", edition, chart_points(points), [*SERIES, "period"])
 
 
 def metric_alerts(

@@ -52,7 +52,9 @@ def _revisions(events: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("product", "bucket").orderBy("since")
     revision = F.struct(
-        "since", F.lead("since").over(in_order).alias("until"), *(F.sum(name).over(in_order).alias(name) for name in _TOTALS)
+        "since",
+        F.lead("since").over(in_order).alias("until"),
+        *(F.sum(name).over(in_order).alias(name) for name in _TOTALS),
     )
     return (
         count_additions(visible, ["product", "bucket"], "since", ACTIVITY_COUNTS)

@@ -164,7 +164,8 @@ trials AS (
 ),
 histories AS (
     SELECT product, metric, period, value,
-           list(value) OVER (PARTITION BY product, metric ORDER BY period DESC ROWS BETWEEN 1 FOLLOWING AND 17 FOLLOWING)
+           list(value)
+               OVER (PARTITION BY product, metric ORDER BY period DESC ROWS BETWEEN 1 FOLLOWING AND 17 FOLLOWING)
                AS earlier
     FROM points
 ),

@@ -45,7 +45,9 @@ GROUP BY product, week_start"""
 
 ENGAGEMENT_SPLIT_SQL = f"""
 WITH {APP_EVENTS},
-actors AS (SELECT day, user_id, bool_or(NOT is_message) AS reads, bool_or(is_message) AS sends FROM events GROUP BY ALL),
+actors AS (
+    SELECT day, user_id, bool_or(NOT is_message) AS reads, bool_or(is_message) AS sends FROM events GROUP BY ALL
+),
 receivers AS (SELECT DISTINCT day, target_id AS user_id FROM events WHERE is_message AND target_id IS NOT NULL)
 SELECT day, count(*) FILTER (reads AND NOT sends) AS read_only, count(*) FILTER (reads AND sends) AS feed_and_messenger,
        count(*) FILTER (NOT reads) AS send_only, count(*) FILTER (reads IS NULL) AS receive_only,

@@ -31,7 +31,9 @@ def top_posts_daily(spark: SparkSession, data_dir: str, *, places: int = 10) ->
     per day, so the viewers of all other posts are never shuffled.
     """
     feed = read_feed(spark, data_dir).dropna(subset="post_id").withColumn("day", utc_day())
-    posts = feed.groupBy("day", "post_id").agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
+    posts = feed.groupBy("day", "post_id").agg(
+        F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")
+    )
     order = [F.desc("views"), F.desc("likes"), "post_id"]
     winners = broadcast_if_small(top_per_group(posts.where(F.col("views") > 0), ["day"], order, places))
     return (

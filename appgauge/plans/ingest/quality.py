@@ -1,6 +1,4 @@
-"""How far the logs can be trusted: faulty rows, late rows and redelivered rows."""
-
-from datetime import date
+"""How far the logs can be trusted: faulty rows and late rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +7,9 @@ from appgauge.clock import BUCKET, DAY, LOAD_DELAY, REPORT_DELAY
 from appgauge.functions.counts import named, sums
 from appgauge.functions.periods import bucket_start, seconds_between, shifted, utc_day
 from appgauge.operators.quantiles import exact_quantiles, value_counts
-from appgauge.sinks.tables import PartitionedTable, store
+from appgauge.sinks.tables import store
 from appgauge.sources.events import FEED, MESSENGER, read_events
-from appgauge.sources.logs import between_days, check_tables, read_feed, read_logs
-from appgauge.sources.schemas import FEED_EVENT_FIELDS, TABLES
+from appgauge.sources.logs import check_tables, read_logs
 from appgauge.workspace import output_folder
 
 
@@ -73,33 +70,5 @@ def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lags(read_events(spark, data_dir))
 
 
-def compact_feed(feed: DataFrame) -> DataFrame:
-    """One row per event, with its earliest arrival and the number of `copies` that were delivered."""
-    events = feed.groupBy(*FEED_EVENT_FIELDS).agg(F.min("arrived_at").alias("arrived_at"), F.count("*").alias("copies"))
-    return events.select(utc_day().alias("event_date"), "*")
-
-
-def feed_log_compaction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, day: date | None = None
-) -> DataFrame:
-    """Rewrite the feed log by event date without redelivered rows; with `day`, rewrite only that day.
-
-    The new log is `compacted/feed_actions.parquet`. Jobs that read it open only the days they need.
-    """
-    table = PartitionedTable(
-        spark,
-        f"{output_folder(spark, output_dir)}/compacted/feed_actions.parquet",
-        f"event_date date, {TABLES['feed_actions']}, copies bigint",
-        "event_date",
-        sort_by=("ts",),
-    )
-    feed = read_feed(spark, data_dir)
-    if day:
-        table.replace(compact_feed(between_days(feed, day, day)), [day])
-    else:
-        table.overwrite(compact_feed(feed))
-    return table.read()
-
-
 def _is_none_of(column: str, *values: str) -> Column:
     return F.isnull(column) | ~F.col(column).isin(*values)

@@ -64,6 +64,12 @@ FEED_LOG_COMPACTION_SQL = f"""
 SELECT ts::DATE AS event_date, {_FEED_FIELDS}, min(arrived_at) AS arrived_at, count(*) AS copies
 FROM {_FEED} GROUP BY {_FEED_FIELDS}"""
 
+MESSAGE_LOG_COMPACTION_SQL = f"""
+WITH {APP_EVENTS}
+SELECT day AS event_date, ts, user_id, target_id AS receiver_id, {_ATTRIBUTES},
+       min(arrived_at) AS arrived_at, count(*) AS copies
+FROM events WHERE is_message GROUP BY ALL"""
+
 USER_DAY_INCREMENTAL_MERGE_SQL = f"""
 WITH {APP_EVENTS}
 SELECT day, user_id, count(*) FILTER (is_view) AS views, count(*) FILTER (is_like) AS likes,

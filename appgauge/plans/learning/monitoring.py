@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appgauge.clock import BUCKET, DAY, DEFAULT_RUN_DATE, HOUR, WEEK, midnight, monday_of
@@ -100,7 +100,8 @@ def incident_classifier(
         .join(disturbed, ["product", "period"], "left")
         .withColumn("in_incident", F.col("count").isNotNull())
     )
-    rises_and_falls = [F.greatest(sign * F.col(f"{name}_surprise"), F.lit(0)) for name in WATCHED_COUNTS for sign in (1, -1)]
+    surprises = [F.col(f"{name}_surprise") for name in WATCHED_COUNTS]
+    rises_and_falls = [F.greatest(sign * surprise, F.lit(0)) for surprise in surprises for sign in (1, -1)]
     is_held_out = F.col("period") >= held_out_from
     return learn_and_score(
         examples.where(~is_held_out),

@@ -74,7 +74,8 @@ def recommend(pairs: DataFrame, charts: DataFrame, places: int, personal: bool =
         .groupBy("user_id", "post_id")
         .agg(F.min("chart").alias("chart"), F.min_by("place", "chart").alias("chart_place"))
     )
-    return top_per_group(candidates, ["user_id"], ["chart", "chart_place"], places).select("user_id", "place", "post_id")
+    best = top_per_group(candidates, ["user_id"], ["chart", "chart_place"], places)
+    return best.select("user_id", "place", "post_id")
 
 
 def hit_rate(recommended: DataFrame, held_out: DataFrame) -> DataFrame:

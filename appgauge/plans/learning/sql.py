@@ -26,7 +26,9 @@ SELECT *, EXISTS (
     WHERE i.product = b.product AND greatest(period, started_at::TIMESTAMP)
         < least(period + INTERVAL 15 MINUTE, coalesce(ended_at, started_at + INTERVAL 15 MINUTE)::TIMESTAMP)
 ) AS in_incident
-FROM (SELECT product, period, count(ts) AS events FROM buckets LEFT JOIN events USING (product, period) GROUP BY ALL) b"""
+FROM (
+    SELECT product, period, count(ts) AS events FROM buckets LEFT JOIN events USING (product, period) GROUP BY ALL
+) b"""
 
 CHURN_LABELS_SQL = f"""
 WITH {APP_EVENTS}

@@ -51,7 +51,8 @@ def contact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pair of users who wrote to each other: how much, when, and whether both sides wrote."""
     return (
         between_users(read_messages(spark, data_dir))
-        .groupBy(F.least("user_id", "receiver_id").alias("user_a"), F.greatest("user_id", "receiver_id").alias("user_b"))
+        .withColumns({"user_a": F.least("user_id", "receiver_id"), "user_b": F.greatest("user_id", "receiver_id")})
+        .groupBy("user_a", "user_b")
         .agg(
             F.count_if(F.col("user_id") < F.col("receiver_id")).alias("a_to_b"),
             F.count_if(F.col("user_id") > F.col("receiver_id")).alias("b_to_a"),

@@ -19,7 +19,8 @@ FROM sent FULL JOIN received USING (event_date, user_id)"""
 
 RECEIVED_BY_SENDER_PROFILE_SQL = f"""
 WITH {_MESSAGES}
-SELECT event_date, receiver_id, gender, age, os, count(*) AS messages_received, count(DISTINCT user_id) AS users_received
+SELECT event_date, receiver_id, gender, age, os,
+       count(*) AS messages_received, count(DISTINCT user_id) AS users_received
 FROM messages WHERE receiver_id IS NOT NULL GROUP BY ALL"""
 
 CONTACT_PAIRS_SQL = f"""
@@ -45,7 +46,9 @@ FROM waits GROUP BY day"""
 _GRAPH = """
 wrote AS (SELECT DISTINCT user_id AS a, receiver_id AS b FROM message_actions WHERE user_id <> receiver_id),
 contacts AS (SELECT a, b FROM wrote INTERSECT SELECT b, a FROM wrote),
-users AS (SELECT user_id FROM message_actions UNION SELECT receiver_id FROM message_actions WHERE receiver_id NOTNULL)"""
+users AS (
+    SELECT user_id FROM message_actions UNION SELECT receiver_id FROM message_actions WHERE receiver_id IS NOT NULL
+)"""
 
 CONTACT_COMPONENTS_SQL = f"""
 WITH RECURSIVE {_GRAPH},
@@ -89,6 +92,8 @@ WITH shares AS MATERIALIZED (
     SELECT user_id AS a, receiver_id AS b, count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS share
     FROM message_actions WHERE user_id <> receiver_id GROUP BY user_id, receiver_id
 ),
-users AS MATERIALIZED (SELECT *, count(*) OVER () AS n FROM (SELECT a AS user_id FROM shares UNION SELECT b FROM shares)),
+users AS MATERIALIZED (
+    SELECT *, count(*) OVER () AS n FROM (SELECT a AS user_id FROM shares UNION SELECT b FROM shares)
+),
 scores_0 AS (SELECT user_id, 1 / n AS score FROM users), {_RANK_STEPS}
 SELECT * FROM scores_20"""

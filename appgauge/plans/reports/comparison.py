@@ -54,7 +54,7 @@ def week_over_week_export(
     day, edition = latest_feed_day(feed, run_date), run_date - DAY
     outbox = Outbox(spark, output_folder(spark, output_dir))
     comparison = outbox.attach_csv("week_comparison", edition, compare_weeks(feed, messages, day))
-    outbox.attach("week_changes", edition, relative_changes(comparison))
+    outbox.attach("week_changes", edition, relative_changes(comparison), ["metric"])
 
     title = F.lit(f"{monday_of(day)} to {day} against the same days a week earlier")
     text = labelled_lines(title, {label: percent_label(change) for label, change in _changes().items()})

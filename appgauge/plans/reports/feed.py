@@ -18,9 +18,9 @@ from appgauge.workspace import materialize, output_folder
 TREND_DAYS = 7
 
 
-def feed_ctr() -> Column:
+def feed_ctr(likes: str = "likes", views: str = "views") -> Column:
     """The feed report's click-through rate: all likes over all views, to three decimals."""
-    return round_half_even(ratio("likes", "views"), 3)
+    return round_half_even(ratio(likes, views), 3)
 
 
 def feed_figures_by_day(feed: DataFrame) -> DataFrame:
@@ -70,4 +70,4 @@ def feed_weekly_trend(
 ) -> DataFrame:
     """Attach the feed's figures for the last days to the feed report, as the data behind its charts."""
     trend = feed_figures_by_day(days_before(read_feed(spark, data_dir), run_date, days))
-    return Outbox(spark, output_folder(spark, output_dir)).attach("feed_trend", run_date - DAY, trend)
+    return Outbox(spark, output_folder(spark, output_dir)).attach("feed_trend", run_date - DAY, trend, ["day"])

@@ -18,6 +18,24 @@ WITH {APP_EVENTS}
 SELECT day, {_FEED_FIGURES}
 FROM events WHERE NOT is_message AND day BETWEEN {_RUN_DATE} - 7 AND {_RUN_DATE} - 1 GROUP BY day"""
 
+
+def _feed_figures_of(rows: str, prefix: str) -> str:
+    return f"""
+SELECT day, dau, views, likes, ctr, coalesce(d, 0) AS {prefix}_dau, coalesce(v, 0) AS {prefix}_views,
+       coalesce(l, 0) AS {prefix}_likes, c AS {prefix}_ctr
+FROM (SELECT day, {_FEED_FIGURES} FROM feed GROUP BY day)
+LEFT JOIN (SELECT day, {_FEED_FIGURES} FROM feed WHERE {rows} GROUP BY day) part(day, d, v, l, c) USING (day)"""
+
+
+FEED_REPORT_REVISIONS_SQL = f"""
+WITH {APP_EVENTS}, feed AS (FROM events WHERE NOT is_message)
+{_feed_figures_of("arrived_at < day + INTERVAL 35 HOUR", "reported")}"""
+
+AUTOMATED_ACCOUNT_IMPACT_SQL = f"""
+WITH {APP_EVENTS},
+feed AS (SELECT *, count(DISTINCT hour(ts)) OVER (PARTITION BY day, user_id) AS hours FROM events WHERE NOT is_message)
+{_feed_figures_of("hours < 20", "human")}"""
+
 _ACTIVITY = f"""{APP_EVENTS},
 entries AS (
     SELECT day, user_id, country, source,

@@ -19,7 +19,9 @@ from appgauge.plans.segments.load import segment_etl_daily
 from appgauge.session import side_by_side
 from appgauge.sinks.outbox import Outbox
 from appgauge.sources.logs import check_tables, read_logs
-from appgauge.workspace import materialize, output_folder
+from appgauge.workspace import materialize, output_folder, scratch_space
+
+Routine = Callable[[SparkSession, str, str, datetime], None]
 
 
 def _load_segments(spark: SparkSession, data_dir: str, output_dir: str, clock: datetime) -> None:
@@ -46,7 +48,7 @@ def _send_alerts(spark: SparkSession, data_dir: str, output_dir: str, clock: dat
     outbox.publish_alerts(current_alerts(points))
 
 
-ROUTINES: dict[str, Callable[[SparkSession, str, str, datetime], None]] = {
+ROUTINES: dict[str, Routine] = {
     "segments": _load_segments,
     "feed_report": _send_feed_report,
     "app_report": _send_app_report,
@@ -62,9 +64,13 @@ def run_routines(
 
     A routine stores its attachments before its message. If one fails, the others still finish.
     """
-    routines = [ROUTINES[name] for name in dict.fromkeys(names)]
+
+    def run(routine: Routine) -> None:
+        with scratch_space(spark):
+            routine(spark, data_dir, output_dir, as_utc(clock))
+
     check_tables(spark, data_dir)
-    side_by_side(spark, [partial(routine, spark, data_dir, output_dir, as_utc(clock)) for routine in routines])
+    side_by_side(spark, [partial(run, ROUTINES[name]) for name in dict.fromkeys(names)])
 
 
 def scheduled_run_outbox(

@@ -1,6 +1,7 @@
 """The segment jobs' results in DuckDB SQL."""
 
 from appgauge.clock import DEFAULT_RUN_DATE
+from appgauge.plans.ingest.sql import USER_PROFILE_HISTORY_SQL
 from appgauge.sources.schemas import SEGMENT_COUNTS
 from appgauge.sources.sql import APP_EVENTS
 
@@ -92,6 +93,19 @@ SELECT event_date, coalesce(stored, 0) AS stored_rows, coalesce(stored - segment
             WHEN NOT totals_agree THEN 'unbalanced' ELSE 'ok' END AS status
 FROM calendar LEFT JOIN sizes USING (event_date) LEFT JOIN balanced USING (event_date)"""
 
+SEGMENT_MESSAGE_FLOWS_SQL = f"""
+WITH {APP_EVENTS}, versions AS ({USER_PROFILE_HISTORY_SQL})
+SELECT event_date, dimension, sender_value, receiver_value, count(*) AS messages
+FROM (
+    SELECT day AS event_date, unnest(['gender', 'age', 'os']) AS dimension,
+           unnest([m.gender::VARCHAR, m.age::VARCHAR, m.os]) AS sender_value,
+           unnest([v.gender::VARCHAR, v.age::VARCHAR, v.os]) AS receiver_value
+    FROM events m
+    LEFT JOIN versions v ON v.user_id = target_id AND day >= valid_from AND day < coalesce(valid_to, 'infinity')
+    WHERE is_message AND target_id IS NOT NULL
+)
+GROUP BY ALL"""
+
 SEGMENT_CUBE_SQL = f"""
 WITH {APP_EVENTS}
 SELECT day AS event_date,

@@ -38,7 +38,10 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("dwell", seconds_between("ts", "matched_ts"))
         .dropna(subset="dwell")
         .groupBy(utc_day().alias("day"), "os")
-        .agg(F.count("*").alias("dwells"), *(quantiles[index].alias(name) for index, name in enumerate(DWELL_QUANTILES)))
+        .agg(
+            F.count("*").alias("dwells"),
+            *(quantiles[index].alias(name) for index, name in enumerate(DWELL_QUANTILES)),
+        )
     )
 
 

@@ -23,7 +23,7 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -32,9 +32,9 @@ def write_tsv(rows: DataFrame, path: str) -> None:
     _map_text(rows, _escape).write.mode("overwrite").options(**_FORMAT, extension="tsv").csv(path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what `write_tsv` wrote. A header or a value that does not fit the schema is an error."""
-    rows = spark.read.schema(schema).options(**_FORMAT, enforceSchema=False, mode="FAILFAST").csv(path)
+def read_tsv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read such files. What does not fit the schema is an error; without one, a first pass infers the types."""
+    rows = spark.read.options(**_FORMAT, enforceSchema=False, mode="FAILFAST").csv(path, schema, inferSchema=True)
     return _map_text(rows, _unescape)
 
 

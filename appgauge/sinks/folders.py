@@ -11,6 +11,10 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's absolute address, with its file system."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._to_path(self.path, name))
@@ -19,7 +23,8 @@ class Folder:
         """The names of what lies in the folder or in one of its subfolders."""
         if not self.has(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._to_path(self.path, subfolder)))
+        entries = self._files.listStatus(self._to_path(self.path, subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def mark(self, name: str) -> None:
         """Leave an empty file of this name."""

@@ -1,5 +1,6 @@
 """The table of ready-to-send messages. Whatever delivers them to a chat or a mailbox reads it."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -50,12 +51,12 @@ class Outbox:
         )
         self._tables["alert"].upsert(messages, ("period", "message_key"))
 
-    def attach(self, name: str, edition: date | str, rows: DataFrame) -> DataFrame:
-        """Store the data behind a chart in place of the same edition's earlier copy, and return it as stored."""
-        return store(rows, f"{self._attachments}/{name}/{edition}")
+    def attach(self, name: str, edition: date | str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Store the few points of a chart as one ordered file, in place of an earlier copy, and return them."""
+        return store(rows.coalesce(1).sortWithinPartitions(*order), f"{self._attachments}/{name}/{edition}")
 
     def attach_csv(self, name: str, edition: date | str, rows: DataFrame) -> DataFrame:
-        """Like `attach`, as one CSV file with a header. Only for a fixed, small number of rows."""
+        """Like `attach`, as a CSV file with a header and with the rows in their given order."""
         path = f"{self._attachments}/{name}/{edition}"
         rows.coalesce(1).write.mode("overwrite").csv(path, header=True)
         return rows.sparkSession.read.csv(path, rows.schema, header=True)

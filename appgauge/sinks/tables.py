@@ -36,6 +36,15 @@ class PartitionedTable:
         """Make an empty table unless there is one."""
         self._no_rows().write.mode("ignore").partitionBy(self.partition_by).parquet(self.path)
 
+    def register(self, name: str) -> None:
+        """Make the table and its current partitions known to Spark's catalog, for SQL to query by name."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema}) "
+            f"USING parquet PARTITIONED BY ({self.partition_by}) LOCATION :path",
+            {"name": name, "path": self._folder.uri()},
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions. What was never written reads as empty."""
         if partitions is None:
@@ -50,7 +59,8 @@ class PartitionedTable:
     def days(self) -> list[date]:
         """The stored partitions of a table that is partitioned by a date."""
         prefix = f"{self.partition_by}="
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix)]
+        folders = [name for name in self._folder.names() if name.startswith(prefix)]
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in folders]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Unlike the other changes, a retry adds them again."""

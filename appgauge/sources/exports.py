@@ -100,9 +100,7 @@ def _split_lines(exports: DataFrame, layout: ExportLayout, names: list[str]) ->
     )
     body_lines = F.when(F.col("accepted"), F.split("body", "\n")).otherwise(F.array(first_line))
     return (
-        described.select(
-            "export_id", "fetched_at", "accepted", "width", "positions", F.posexplode(body_lines).alias("index", "raw_line")
-        )
+        described.select("*", F.posexplode(body_lines).alias("index", "raw_line"))
         .where(~F.col("accepted") | ((F.col("index") > 0) & (F.col("raw_line") != "")))
         .withColumn("line_no", F.col("index").cast("long") + 1)
         .select("*", _evaluate_once(F.struct(F.split("raw_line", "\t").alias("fields"))))

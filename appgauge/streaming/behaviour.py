@@ -103,6 +103,7 @@ def stream_view_conversion(
         table.upsert(buckets.withColumn("day", utc_day("period")), ["period"])
 
     in_time = F.col("arrived_at") <= shifted("ts", greatest_lag)
-    feed = stream_table(spark, data_dir, "feed_actions").where(in_time & (is_view() | is_like())).dropna(subset="post_id")
+    is_usable = F.col("post_id").isNotNull() & (is_view() | is_like())
+    feed = stream_table(spark, data_dir, "feed_actions").where(in_time & is_usable)
     for_each_batch(feed.select("ts", "user_id", "post_id", "action", utc_day().alias("day")), job_dir, credit, every)
     return table.read().drop("day")

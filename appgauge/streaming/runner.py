@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from appgauge.workspace import scratch_space
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 STATE_SETTINGS = {
@@ -46,7 +48,12 @@ def for_each_batch(
     stream: DataFrame, job_dir: str, handle: BatchHandler, every: str | None = None, output_mode: str = "append"
 ) -> None:
     """Run one stream, handing each micro-batch and its number to `handle`."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
     run_streams(stream.sparkSession, job_dir, {"main": writer}, every)
 
 

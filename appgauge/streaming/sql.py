@@ -60,12 +60,14 @@ SELECT export_id, line_no, {strict_time(_field("time"))} AS ts,
 FROM lines
 WHERE list_has_all(header, ['time', 'user_id', 'reciever_id']) AND list_unique(header) = len(header)
   AND line_no > 1 AND len(f) = len(header) AND ts IS NOT NULL AND user_id IS NOT NULL
-  AND list_count([receiver_id, gender, age]) = list_count([{_field("reciever_id")}, {_field("gender")}, {_field("age")}])"""
+  AND list_count([receiver_id, gender, age])
+      = list_count([{_field("reciever_id")}, {_field("gender")}, {_field("age")}])"""
 
 EXACT_HOURLY_USERS_SQL = f"""
 WITH {APP_EVENTS}
 SELECT product, window_start, count(*) AS events, count(DISTINCT user_id) AS users
 FROM (
-    SELECT *, unnest(generate_series(period - INTERVAL 45 MINUTE, period, INTERVAL 15 MINUTE)) AS window_start FROM events
+    SELECT *, unnest(generate_series(period - INTERVAL 45 MINUTE, period, INTERVAL 15 MINUTE)) AS window_start
+    FROM events
 )
 GROUP BY ALL"""

@@ -5,12 +5,17 @@ Intermediate results are written there and not kept on executors, so losing an e
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.functions.counts import named
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may go without one."""
@@ -34,10 +39,28 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else new_folder(spark, "output")
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put what this thread materializes inside the block into one new folder, and remove that folder afterwards.
+
+    Use it around work whose results are stored by the end of the block. DataFrames made inside must not
+    be used later.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "scratch"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    token = _scratch.set(path.toString())
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        files.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them with no lineage and with their true size known."""
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = f"{_scratch.get()}/{uuid.uuid4().hex}" if _scratch.get() else new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

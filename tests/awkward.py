@@ -42,7 +42,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Rows for all six input tables."""
     chance = random.Random(seed)
     profiles = {user: {name: chance.choice(odd[:-1]) for name, odd in ODD_VALUES.items()} for user in USERS}
-    feed = _log(chance, profiles, 2500, lambda user: {"post_id": chance.choice(POSTS), "action": chance.choice(ACTIONS)})
+    feed = _log(chance, profiles, 2500, lambda _: {"post_id": chance.choice(POSTS), "action": chance.choice(ACTIONS)})
     messages = _log(chance, profiles, 1200, lambda user: {"receiver_id": _receiver(chance, user)})
     return {
         "feed_actions": feed,
@@ -104,7 +104,8 @@ def _segment_history(chance: random.Random) -> list[dict]:
     for day in (date(2023, 12, 10) + timedelta(days=chance.randrange(22)) for _ in range(20)):
         counts = {name: chance.randrange(3) for name in SEGMENT_COUNTS}
         for dimension in chance.choice([*[("gender", "age", "os")] * 3, ("gender", "age", "OS"), ("os",)]):
-            rows += [{"event_date": day, "dimension": dimension, "dimension_value": value, **counts} for value in ("", "1")]
+            for value in ("", "1"):
+                rows.append({"event_date": day, "dimension": dimension, "dimension_value": value, **counts})
         rows[-1]["users_sent"] += chance.random() < 0.2
     return rows
 

@@ -27,7 +27,13 @@ COLUMNS = {
         **ATTRIBUTES,
         "arrived_at": INSTANT,
     },
-    "message_actions": {"ts": INSTANT, "user_id": pa.int64(), "receiver_id": pa.int64(), **ATTRIBUTES, "arrived_at": INSTANT},
+    "message_actions": {
+        "ts": INSTANT,
+        "user_id": pa.int64(),
+        "receiver_id": pa.int64(),
+        **ATTRIBUTES,
+        "arrived_at": INSTANT,
+    },
     "feed_exports": EXPORTS,
     "message_exports": EXPORTS,
     "segment_history": {
@@ -109,7 +115,9 @@ def values(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Sequence[str] = ("text",)) -> None:
+def assert_same(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Sequence[str] = ("text",)
+) -> None:
     """Both results have the same columns, types and rows, in any order. Doubles may differ in the last digits."""
     tables = [result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected)]
     actual_types, expected_types = ({k: v for k, v in _types(table).items() if k not in ignore} for table in tables)
@@ -156,7 +164,8 @@ def files_in(folder: str | Path) -> set[Path]:
 
 
 def _types(table: pa.Table) -> dict[str, pa.DataType]:
-    return {field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
+    zoneless = pa.timestamp("us")
+    return {field.name: zoneless if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
 
 
 def _close(left: object, right: object) -> bool:

@@ -62,10 +62,12 @@ def test_retries_and_later_polls_publish_no_alert_twice_and_remove_none(spark, i
         feed_actions=buckets_of([2, 2, 2, 2, 2, 9, 2], lambda ts: view(1, ts)),
         message_actions=buckets_of([4, 4, 4, 4, 4, 1], lambda ts: message(1, 2, ts)),
     )
-    polls = [metric_alerts(spark, str(inbox), output, clock=at(f"2024-01-26 {hm}")) for hm in ("11:20", "11:25", "11:30")]
+    clocks = [at(f"2024-01-26 {hm}") for hm in ("11:20", "11:25", "11:30")]
+    polls = [metric_alerts(spark, str(inbox), output, clock=clock) for clock in clocks]
     assert [poll.count() for poll in polls] == [2, 2, 1]
     published = values(Outbox(spark, output).read(), "message_key", "period", "text")
-    assert [row[:2] for row in published] == [(key, at("2024-01-26 11:00")) for key in ("Feednews_views", "Messages_Messages")]
+    period = at("2024-01-26 11:00")
+    assert [row[:2] for row in published] == [("Feednews_views", period), ("Messages_Messages", period)]
     assert published[0][2].splitlines() == [
         "views in Feednews is outside its recent range",
         "Bucket: 2024-01-26 11:00 UTC",

@@ -21,7 +21,8 @@ from tests.support import assert_same, at, run_sql, stopping_at, values
 @pytest.fixture
 def run(spark, awkward_dir, output, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    return lambda *args: cli.main(["--input", awkward_dir, "--output", output, "--clock", "2024-01-26T14:20+03:00", *args])
+    common = ["--input", awkward_dir, "--output", output, "--clock", "2024-01-26T14:20+03:00"]
+    return lambda *args: cli.main([*common, *args])
 
 
 def test_a_restarted_run_completes_the_work_without_duplicates(spark, run, awkward_dir, output):
@@ -54,7 +55,9 @@ def test_a_log_with_wrong_columns_fails_before_anything_is_written(spark, run, a
     assert not Path(output).exists()
 
 
-@pytest.mark.parametrize("args", [["nonsense"], ["feed_buckets", "--set", "days=2"], ["metric_alerts", "--set", "factor=x"]])
+@pytest.mark.parametrize(
+    "args", [["nonsense"], ["feed_buckets", "--set", "days=2"], ["metric_alerts", "--set", "factor=x"]]
+)
 def test_wrong_arguments_are_refused(run, args):
     with pytest.raises(SystemExit, match="2"):
         run(*args)

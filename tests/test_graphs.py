@@ -29,7 +29,8 @@ def both_ways(spark, pairs):
 def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     chain, hub = [(user, user + 1) for user in range(299)], [(user, 499) for user in range(300, 499)]
     components = connected_components(spark.range(501).toDF("user_id"), both_ways(spark, chain + hub))
-    assert Counter(values(components, "component_id", "component_size")) == {(0, 300): 300, (300, 200): 200, (500, 1): 1}
+    members = Counter(values(components, "component_id", "component_size"))
+    assert members == {(0, 300): 300, (300, 200): 200, (500, 1): 1}
 
 
 @pytest.mark.usefixtures("narrow_lanes")

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from appgauge.plans.ingest.compaction import feed_log_compaction
 from appgauge.plans.ingest.exports import feed_export_merge, feed_tsv_ingest, missing_events
 from appgauge.plans.ingest.extract import feed_user_day_extract, query_logs
 from appgauge.plans.ingest.profiles import user_profile_upsert
-from appgauge.plans.ingest.quality import event_log_validation, feed_log_compaction
+from appgauge.plans.ingest.quality import event_log_validation
 from appgauge.plans.ingest.sql import USER_DAY_INCREMENTAL_MERGE_SQL, USER_PROFILE_UPSERT_SQL
 from appgauge.plans.ingest.user_days import user_day_incremental_merge
 from appgauge.plans.reports.feed import feed_daily_report
@@ -23,7 +23,8 @@ from tests.support import assert_same, at, files_in, land, message, run_sql, sto
 
 
 def export(export_id, *lines, fetched_at="2024-01-27"):
-    return {"export_id": export_id, "fetched_at": at(fetched_at), "body": "\n".join(["\t".join(FEED_HEADER), *lines, ""])}
+    body = "\n".join(["\t".join(FEED_HEADER), *lines, ""])
+    return {"export_id": export_id, "fetched_at": at(fetched_at), "body": body}
 
 
 def line(time="2024-01-25 12:00:00", user_id="1", age="20"):
@@ -45,9 +46,11 @@ def test_each_bad_line_is_quarantined_with_its_first_fault(spark, inbox, output)
         line(user_id="+1"): "bad_number",
         line(age="2147483648"): "bad_number",
     }
-    land(inbox, feed_exports=[export(1, line(age="\\N"), "", line(user_id="-007"), *faults), {**export(2), "body": None}])
+    exports = [export(1, line(age="\\N"), "", line(user_id="-007"), *faults), {**export(2), "body": None}]
+    land(inbox, feed_exports=exports)
     feed_tsv_ingest(spark, str(inbox), output)
-    assert values(feed_tsv_ingest(spark, str(inbox), output), "line_no", "user_id", "age") == [(2, 1, None), (4, -7, 20)]
+    rerun = feed_tsv_ingest(spark, str(inbox), output)
+    assert values(rerun, "line_no", "user_id", "age") == [(2, 1, None), (4, -7, 20)]
     quarantine = spark.read.parquet(f"{output}/quarantine/feed_exports")
     assert dict(values(quarantine, "raw_line", "reason")) == {**faults, None: "bad_header"}
 
@@ -78,12 +81,18 @@ def test_any_text_survives_tab_separated_files(spark, tmp_path_factory, texts):
         assert values(read_tsv(spark, path, rows.schema)) == values(rows)
 
 
+def test_types_are_inferred_when_no_schema_is_declared(spark, tmp_path):
+    tmp_path.joinpath("answer.tsv").write_text("time\tviews\tos\n2024-01-25 12:00:00\t3\t\\N\n")
+    assert values(read_tsv(spark, str(tmp_path))) == [(at("2024-01-25 12:00"), 3, None)]
+
+
 def test_a_callers_query_is_delivered(spark, awkward_dir, output):
     query = "SELECT * FROM {message_actions}"
     delivered = feed_user_day_extract(spark, awkward_dir, output, query=query, name="messages")
     assert_same(delivered, read_table(spark, awkward_dir, "message_actions"))
     assert all(file.read_text().startswith("ts\tuser_id\t") for file in files_in(output))
-    one_user = query_logs(spark, awkward_dir, "SELECT DISTINCT user_id FROM {feed_actions} WHERE user_id = :id", {"id": 3})
+    query = "SELECT DISTINCT user_id FROM {feed_actions} WHERE user_id = :id"
+    one_user = query_logs(spark, awkward_dir, query, {"id": 3})
     assert values(one_user) == [(3,)]
 
 
@@ -124,7 +133,8 @@ def test_the_user_day_merge_survives_a_stop_and_rows_that_arrive_meanwhile(spark
 
 
 def test_profiles_catch_up_after_missed_runs_and_ignore_repeats(spark, inbox, output):
-    user_profile_upsert(spark, land(inbox, **arrivals("2023-01-01", "2024-01-03 00:30")), output, run_date=date(2024, 1, 3))
+    land(inbox, **arrivals("2023-01-01", "2024-01-03 00:30"))
+    user_profile_upsert(spark, str(inbox), output, run_date=date(2024, 1, 3))
     data_dir = land(inbox, **arrivals("2024-01-03 00:30", "2024-03-01"))
     for _ in range(2):
         assert_same(user_profile_upsert(spark, data_dir, output), run_sql(data_dir, USER_PROFILE_UPSERT_SQL))

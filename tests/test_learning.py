@@ -69,7 +69,11 @@ def test_every_row_is_scored(request, learn, tables, name):
 
 @pytest.mark.parametrize(
     ("name", "label", "least_area"),
-    [("incident_classifier", "in_incident", 0.9), ("churn_prediction", "churned", 0.83), ("like_prediction", "liked", 0.63)],
+    [
+        ("incident_classifier", "in_incident", 0.9),
+        ("churn_prediction", "churned", 0.83),
+        ("like_prediction", "liked", 0.63),
+    ],
 )
 def test_classifiers_separate_held_out_rows_and_report_how_well(learn, large_sample_dir, name, label, least_area):
     run = learn(large_sample_dir)
@@ -96,7 +100,8 @@ def test_held_out_rows_and_incidents_do_not_affect_predictions(learn, awkward_di
     tables["incidents"] = [row for row in tables["incidents"] if row["started_at"] < at("2024-01-15")]
     runs = learn(awkward_dir).results, learn(land(inbox, **tables)).results
 
-    for name, observed in {"traffic_forecast": "actual", "churn_prediction": "churned", "like_prediction": "liked"}.items():
+    outcomes = {"traffic_forecast": "actual", "churn_prediction": "churned", "like_prediction": "liked"}
+    for name, observed in outcomes.items():
         assert_same(*(results[name] for results in runs), ignore=[observed])
     week_before = (results["incident_classifier"].sort_by("period").slice(0, 2 * 96 * 7) for results in runs)
     assert_same(*week_before, ignore=["in_incident"])

@@ -20,12 +20,14 @@ from tests.support import assert_same, values
 def marks():
     """A key, seconds since the epoch and whether the row is a probe. Times are half hours, so ties are common."""
     chance = random.Random(0)
-    return [(int(chance.expovariate(0.5)), 1800 * chance.randrange(-150, 150), chance.random() < 0.6) for _ in range(900)]
+    keys = [int(chance.expovariate(0.5)) for _ in range(900)]
+    return [(key, 1800 * chance.randrange(-150, 150), chance.random() < 0.6) for key in keys]
 
 
 @pytest.fixture(scope="module")
 def instants(spark, marks):
-    events = spark.createDataFrame(marks, "key int, ts bigint, probe boolean").withColumn("ts", F.timestamp_seconds("ts"))
+    events = spark.createDataFrame(marks, "key int, ts bigint, probe boolean")
+    events = events.withColumn("ts", F.timestamp_seconds("ts"))
     return distinct_instants(events, ["key"], F.col("probe"), ~F.col("probe"))
 
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from appgauge.catalog import JOBS
-from appgauge.plans.ingest.quality import feed_log_compaction
+from appgauge.plans.ingest.compaction import feed_log_compaction
 from appgauge.plans.reports.feed import feed_report
 from appgauge.sources.logs import read_feed
 

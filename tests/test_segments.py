@@ -25,7 +25,11 @@ def four_users(inbox):
     return land(
         inbox,
         feed_actions=[*[view(1, **one)] * 2, like(1, **one), view(2, **two), *[view(4, **four)] * 3],
-        message_actions=[message(1, 2, **one), message(1, 4, **one), *[message(2, 1, **two)] * 2, message(3, 1, **three)],
+        message_actions=[
+            *(message(1, receiver, **one) for receiver in (2, 4)),
+            *(message(2, receiver, **two) for receiver in (1, 1)),
+            message(3, 1, **three),
+        ],
     )
 
 
@@ -63,13 +67,20 @@ def test_a_rerun_replaces_its_day_and_no_other(spark, awkward_dir, empty_dir, ou
     assert other_day and files_in(f"{output}/segments/event_date=2024-01-24") == other_day
 
 
+def test_a_named_table_shows_every_loaded_day_to_sql(spark, awkward_dir, output):
+    for day in (25, 26, 26):
+        segment_etl_daily(spark, awkward_dir, output, run_date=date(2024, 1, day), table_name="daily_segments")
+        assert_same(spark.sql("SELECT * FROM daily_segments"), segment_table(spark, output).read())
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(spark, awkward_dir, output):
     with stopping_at(PartitionedTable, "replace", call=3):
         segment_backfill(spark, awkward_dir, output, days_per_step=20)
     finished_day = files_in(f"{output}/segments/event_date=2024-01-02")
     assert finished_day and date(2024, 1, 25) not in segment_table(spark, output).days()
 
-    assert_same(segment_backfill(spark, awkward_dir, output, days_per_step=20), run_sql(awkward_dir, SEGMENT_BACKFILL_SQL))
+    resumed = segment_backfill(spark, awkward_dir, output, days_per_step=20)
+    assert_same(resumed, run_sql(awkward_dir, SEGMENT_BACKFILL_SQL))
     stored = files_in(output)
     segment_backfill(spark, awkward_dir, output)
     assert finished_day <= stored == files_in(output)

@@ -3,11 +3,12 @@
 import shutil
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from appgauge.sinks.tables import PartitionedTable
-from appgauge.workspace import materialize, shared_folder
+from appgauge.workspace import materialize, scratch_space, shared_folder
 from tests.support import files_in, stopping_at, values
 
 
@@ -72,6 +73,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_scratch_space_removes_what_was_made_inside_it_and_nothing_else(spark):
+    kept = materialize(spark.range(3))
+    with scratch_space(spark):
+        files = [Path(urlparse(file).path) for file in materialize(kept).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == materialize(kept).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})

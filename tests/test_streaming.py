@@ -52,7 +52,9 @@ def delivered(spark, tmp_path_factory):
     tables, jobs = awkward_tables(), SUBJECTS["Streaming"]
     for start, end in pairwise(map(at, CUTS)):
         forget_last_commits(output)
-        rows = {name: [row for row in tables[name] if start <= row[column] < end] for name, column in DELIVERY_TIMES.items()}
+        rows = {
+            name: [row for row in tables[name] if start <= row[column] < end] for name, column in DELIVERY_TIMES.items()
+        }
         data_dir = land(inbox, **rows)
         results = side_by_side(spark, [partial(job, spark, data_dir, output) for job in jobs])
     return output, {job.__name__: result for job, result in zip(jobs, results)}
@@ -121,7 +123,7 @@ def test_messages_count_once_the_senders_feed_row_arrives_despite_a_stop(spark,
 def test_rejected_message_exports_are_quarantined(spark, inbox, output):
     # These faulty exports are made up for the test.
     bodies = ["time\tuser_id\n", "reciever_id\ttime\tuser_id\n2\t2024-01-25 12:00:00\t1\n\n2\tnoon\t1\n"]
-    exports = [{"export_id": number, "fetched_at": at("2024-01-26"), "body": body} for number, body in enumerate(bodies)]
+    exports = [{"export_id": index, "fetched_at": at("2024-01-26"), "body": body} for index, body in enumerate(bodies)]
     messages = stream_message_tsv_ingest(spark, land(inbox, message_exports=exports), output)
     assert values(messages, "user_id", "receiver_id", "os") == [(1, 2, None)]
     quarantine = spark.read.parquet(f"{output}/exported_messages/quarantine")
