@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.operators.graphs import connected_components, sending_along
+from appgauge.operators.graphs import Graph, connected_components
 from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import HotKeys
-from appgauge.workspace import materialize, materialize_counted
+from appgauge.workspace import materialize
 
 VOTING_PASSES = 3
 
@@ -18,18 +18,17 @@ def find_communities(links: DataFrame, voting_passes: int = VOTING_PASSES) -> Da
     neighbouring one with which it would raise modularity most. A community is a connected piece of the
     links that lie within a circle or between circles that joined.
     """
-    links, size = materialize_counted(links)
-    hubs = HotKeys.find(links, "user_id", size)
-    users = materialize(links.groupBy("user_id").agg(F.count("*").alias("degree")))
-    circles = users.select("user_id", F.col("user_id").alias("circle"), F.col("degree").alias("founder_degree"))
-    with sending_along(links, hubs) as send:
+    with Graph(links) as graph:
+        users = materialize(graph.links.groupBy("user_id").agg(F.count("*").alias("degree")))
+        circles = users.select("user_id", F.col("user_id").alias("circle"), F.col("degree").alias("founder_degree"))
         for _ in range(voting_passes):
-            circles = materialize(_most_voted(send(circles).unionByName(circles)))
-        peers = send(circles.select("user_id", F.col("user_id").alias("sender"), F.col("circle").alias("peer_circle")))
-        labelled = materialize(hubs.join(peers.withColumnRenamed("sender", "peer_id"), circles.drop("founder_degree")))
+            circles = materialize(_most_voted(graph.send(circles).unionByName(circles)))
+        as_peers = circles.select("user_id", F.struct("user_id", "circle").alias("peer"))
+        peers = graph.send(as_peers).select("user_id", "peer.*").toDF("user_id", "peer_id", "peer_circle")
+        labelled = materialize(graph.hubs.join(peers, circles.select("user_id", "circle")))
 
     inner = labelled.where(F.col("circle") == F.col("peer_circle")).select("user_id", "peer_id")
-    return connected_components(users, inner.unionByName(_best_bridges(labelled, size)))
+    return connected_components(users, inner.unionByName(_best_bridges(labelled, graph.size)))
 
 
 def _most_voted(votes: DataFrame) -> DataFrame:

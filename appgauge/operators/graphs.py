@@ -4,32 +4,40 @@ A link leads from `user_id` to `peer_id`. Each pass is written to the shared fol
 short and lets a lost executor cost only the pass at hand. Users with very many links are split into lanes.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.operators.skew import HotKeys
 from appgauge.workspace import materialize_counted, materialize_measured
 
+LEAST_LINKS_PER_TASK = 20_000
+
 
-@contextmanager
-def sending_along(links: DataFrame, hubs: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that delivers each user's row of a table to all their peers, as the new `user_id`.
+class Graph:
+    """Stored `links`, their number `size` and their `hubs`. Use it in a `with` block to `send` along the links.
 
-    The links are partitioned once, so only the table of users moves to meet them in each pass.
+    The links are partitioned once and cached, so only a table of users moves to meet them in each pass.
     """
-    placed = hubs.split(links).repartition(*hubs.join_key).sortWithinPartitions(*hubs.join_key).persist()
 
-    def send(users: DataFrame) -> DataFrame:
-        delivered = placed.join(hubs.repeat(users), hubs.join_key).drop(*hubs.join_key)
-        return delivered.withColumnRenamed("peer_id", "user_id")
+    def __init__(self, links: DataFrame):
+        self.links, self.size = materialize_counted(links)
+        self.hubs = HotKeys.find(self.links, "user_id", self.size)
+        # Spark does not merge small partitions of a cached table, so their number follows the size.
+        most = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        key, partitions = self.hubs.join_key, min(1 + self.size // LEAST_LINKS_PER_TASK, most)
+        self._placed = self.hubs.split(self.links).repartition(partitions, *key).sortWithinPartitions(*key)
 
-    try:
-        yield send
-    finally:
-        placed.unpersist()
+    def __enter__(self) -> "Graph":
+        self._placed.persist()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._placed.unpersist()
+
+    def send(self, users: DataFrame) -> DataFrame:
+        """Deliver each user's row to all their peers, who become its `user_id`."""
+        delivered = self._placed.join(self.hubs.repeat(users), self.hubs.join_key).drop(*self.hubs.join_key)
+        return delivered.withColumnRenamed("peer_id", "user_id")
 
 
 def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,18 +64,17 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Users without outgoing links spread their score over everyone, so the scores sum to 1.
     """
-    links, size = materialize_counted(links)
-    hubs = HotKeys.find(links, "user_id", size)
-    ends = links.select("user_id", "weight").union(links.select("peer_id", F.lit(0)))
+    graph = Graph(links)
+    ends = graph.links.select("user_id", "weight").union(graph.links.select("peer_id", F.lit(0)))
     users, user_count = materialize_counted(ends.groupBy("user_id").agg(F.sum("weight").alias("outflow")))
     if not user_count:
         return users.select("user_id", F.lit(0.0).alias("score"))
 
     scores = users.withColumn("score", F.lit(1 / user_count))
-    with sending_along(links, hubs) as send:
+    with graph:
         for _ in range(iterations):
             inflow = F.col("score") * F.col("weight") / F.col("outflow")
-            passed = send(scores).select("user_id", inflow.alias("inflow"))
+            passed = graph.send(scores).select("user_id", inflow.alias("inflow"))
             totals = (
                 passed.unionByName(users.withColumn("inflow", F.lit(0.0)), allowMissingColumns=True)
                 .groupBy("user_id")

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.operators.graphs import connected_components, sending_along
-from appgauge.operators.skew import HotKeys
+from appgauge.operators.graphs import Graph, connected_components
 from appgauge.workspace import materialize, materialize_counted
 
 # After this many hops, a social graph has only thin tails left.
@@ -23,21 +22,20 @@ def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
     So that a long chain does not cost a pass per user, a deep search checks now and then whether the
     rest of the graph has fallen into small pieces, and then finishes all of them at once.
     """
-    links, size = materialize_counted(links)
-    hubs = HotKeys.find(links, "user_id", size)
     start = origins.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("origin_id"))
     rings = [materialize(start.distinct())]
-    with sending_along(links, hubs) as send:
+    with Graph(links) as graph:
         for hops in count(1):
             # A neighbour of the outer ring is new unless it lies in that ring or in the one before it.
-            reached = _union([send(rings[-1]).withColumn("hops", F.col("hops") + 1), *rings[-2:]]).groupBy("user_id")
+            neighbours = graph.send(rings[-1]).withColumn("hops", F.col("hops") + 1)
+            reached = _union([neighbours, *rings[-2:]]).groupBy("user_id")
             nearest = reached.agg(F.min("hops").alias("hops"), F.min("origin_id").alias("origin_id"))
             ring, found = materialize_counted(nearest.where(F.col("hops") == hops))
             if not found:
                 return _union(rings)
             rings.append(ring)
             if hops % USUAL_DEPTH == 0:
-                pieces = _unreached_pieces(links, hubs, _union(rings))
+                pieces = _unreached_pieces(graph, _union(rings))
                 if pieces.groupBy("component_id").count().where(F.col("count") > MOST_PIECE_LINKS).isEmpty():
                     return _union([*rings, _search_pieces(pieces, hops)])
 
@@ -46,13 +44,13 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _unreached_pieces(links: DataFrame, hubs: HotKeys, reached: DataFrame) -> DataFrame:
+def _unreached_pieces(graph: Graph, reached: DataFrame) -> DataFrame:
     """The links to users not yet reached, by connected piece. Those from the outer ring have an `origin_id`."""
-    to_hubs = hubs.on("peer_id")
-    marked = to_hubs.join(links, reached.select(F.col("user_id").alias("peer_id"), "hops"), "left")
+    to_hubs = graph.hubs.on("peer_id")
+    marked = to_hubs.join(graph.links, reached.select(F.col("user_id").alias("peer_id"), "hops"), "left")
     remaining = materialize(marked.where(F.isnull("hops")).drop("hops"))
     pieces = connected_components(remaining.select(F.col("peer_id").alias("user_id")).distinct(), remaining)
-    seeded = hubs.join(remaining, reached.drop("hops"), "left")
+    seeded = graph.hubs.join(remaining, reached.drop("hops"), "left")
     return materialize(to_hubs.join(seeded, pieces.withColumnRenamed("user_id", "peer_id")))
 
 

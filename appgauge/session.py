@@ -41,6 +41,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
     """Run independent steps at the same time and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from appgauge.session import is_local
 from appgauge.workspace import scratch_space
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
     # Hold the sketches of weeks of windows in memory, so that catching up does not sort the events.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # A query copies the session's settings as it starts, so only one thread at a time may lend it the above.
 _STARTING = threading.Lock()
 
@@ -32,7 +34,7 @@ def run_streams(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        with _STARTING, _settings(spark, STATE_SETTINGS):
+        with _STARTING, _stream_settings(spark):
             for name, writer in writers.items():
                 checkpoint = f"{job_dir}/checkpoints/{name}"
                 queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -58,13 +60,23 @@ def for_each_batch(
 
 
 @contextmanager
-def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings that the session does not make itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `STATE_SETTINGS` for a while, except where the session makes its own choice."""
+    lent = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # Each shuffle partition is a state store that every batch commits; one machine gains nothing from more.
+        lent[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    before = {key: spark.conf.get(key, None) for key in lent}
     try:
+        _configure(spark, lent)
         yield
     finally:
-        for key in unset:
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
