@@ -10,6 +10,8 @@ from appgauge.clock import DAY, as_utc, midnight
 from appgauge.sources.schemas import TABLES, require_columns
 
 LOGS = ("feed_actions", "message_actions")
+# A stream works off a backlog in micro-batches of this size, so that a stop does not lose all progress.
+BATCH_BYTES = 256 << 30
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -37,15 +39,18 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table as a stream of the files that land in it."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, in_steps: bool = True) -> DataFrame:
+    """An input table as a stream of the files that land in it. Unless `in_steps`, a batch takes all that are there."""
+    reader = spark.readStream.schema(TABLES[table])
+    if in_steps:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream takes a folder or a pattern; as a pattern, the name may also match a single file.
-    return spark.readStream.schema(TABLES[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def stream_logs(spark: SparkSession, data_dir: str, in_steps: bool = True) -> tuple[DataFrame, DataFrame]:
     """The feed log and the message log as streams."""
-    feed, messages = (stream_table(spark, data_dir, log) for log in LOGS)
+    feed, messages = (stream_table(spark, data_dir, log, in_steps) for log in LOGS)
     return feed, messages
 
 

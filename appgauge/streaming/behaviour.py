@@ -1,14 +1,15 @@
 """Live feed visits and live conversion of views into likes."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.clock import HOUR
-from appgauge.functions.periods import bucket_start, shifted, utc_day
+from appgauge.clock import DAY, HOUR
+from appgauge.functions.periods import bucket_start, shifted, slot_number, utc_day
 from appgauge.functions.ratios import percent
 from appgauge.operators.asof import distinct_instants, next_within
+from appgauge.operators.calendar import explode_range
 from appgauge.operators.spans import join_sessions, session_pieces
 from appgauge.plans.behaviour.journeys import SESSION_PAUSE
 from appgauge.sinks.tables import PartitionedTable
@@ -16,7 +17,7 @@ from appgauge.sources.events import feed_events, is_like, is_view
 from appgauge.sources.logs import stream_table
 from appgauge.streaming.journal import Journal
 from appgauge.streaming.runner import for_each_batch
-from appgauge.workspace import materialize_measured, output_folder
+from appgauge.workspace import materialize, output_folder
 
 SESSIONS = (
     "user_id bigint, session_start timestamp, session_end timestamp, events bigint, views bigint, likes bigint, "
@@ -38,24 +39,21 @@ def stream_feed_sessions(
 ) -> DataFrame:
     """Maintain feed visits from the event stream, joining visits that a late event bridges.
 
-    Sessions are stored by the day on which they end, because an event cannot change a session that
-    ended more than a pause before it. Earlier days are never opened.
+    Sessions are stored by the day on which they end. A batch rewrites only the days that hold a session
+    within a pause of one of its events' days.
     """
     job_dir = f"{output_folder(spark, output_dir)}/live_feed_sessions"
     table = PartitionedTable(spark, f"{job_dir}/sessions", SESSIONS, "end_day")
     counts = ("events", "views", "likes")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        pieces, reach = materialize_measured(
-            session_pieces(batch, ["user_id"], pause, counts), day=F.min(utc_day(shifted("session_start", -pause)))
-        )
+        pieces = materialize(session_pieces(batch, ["user_id"], pause, counts))
 
         def joined_with(stored: DataFrame) -> DataFrame:
             sessions = join_sessions(stored.drop("end_day").unionByName(pieces), ["user_id"], pause, counts)
             return sessions.withColumn("end_day", utc_day("session_end"))
 
-        if reach["day"]:
-            table.merge_once(f"batch-{batch_id}", [day for day in table.days() if day >= reach["day"]], joined_with)
+        table.merge_once(f"batch-{batch_id}", _days_within_reach(table, pieces, pause), joined_with)
 
     events = feed_events(stream_table(spark, data_dir, "feed_actions")).select("ts", "user_id", *counts)
     for_each_batch(events, job_dir, extend, every)
@@ -94,7 +92,7 @@ def stream_view_conversion(
 
     def credit(batch: DataFrame, batch_id: int) -> None:
         earliest = F.min(F.unix_seconds(bucket_start(shifted("ts", -window))))
-        added = journal.add(batch, batch_id, since=earliest)
+        added = journal.add(batch, batch_id, regroup=False, since=earliest)
         if not added["days"]:
             return
         since = datetime.fromtimestamp(added["since"], timezone.utc)
@@ -107,3 +105,13 @@ def stream_view_conversion(
     feed = stream_table(spark, data_dir, "feed_actions").where(in_time & is_usable)
     for_each_batch(feed.select("ts", "user_id", "post_id", "action", utc_day().alias("day")), job_dir, credit, every)
     return table.read().drop("day")
+
+
+def _days_within_reach(table: PartitionedTable, pieces: DataFrame, pause: timedelta) -> list[date]:
+    """The days within a pause of any piece, and the later ones with a session that began by then."""
+    first, last = slot_number(shifted("session_start", -pause), DAY), slot_number(shifted("session_end", pause), DAY)
+    numbers = explode_range(pieces, "number", first, last).select(F.date_from_unix_date(F.col("number").cast("int")))
+    near = {day for (day,) in numbers.distinct().collect()}
+    later = table.read(day for day in table.days() if day not in near and day > min(near, default=day))
+    spans = later.groupBy("end_day").agg(utc_day(F.min("session_start"))).collect()
+    return sorted(near | {end for end, start in spans if any(start <= day <= end for day in near)})

@@ -69,7 +69,7 @@ def stream_closed_message_buckets(
     """Store each finished 15-minute messenger bucket once, never an open one, and set late rows aside."""
     job_dir = f"{output_folder(spark, output_dir)}/closed_message_buckets"
     buckets = Journal(spark, f"{job_dir}/buckets", BUCKETS)
-    messages = stream_table(spark, data_dir, "message_actions")
+    messages = stream_table(spark, data_dir, "message_actions", in_steps=False)
 
     def store_closed(users: DataFrame, batch_id: int) -> None:
         buckets.add(_sum_users(users), batch_id)
@@ -99,7 +99,7 @@ def stream_metric_alerts(
     buckets, alerts = Journal(spark, f"{job_dir}/buckets", BUCKETS), Journal(spark, f"{job_dir}/alerts", ALERTS)
     outbox = Outbox(spark, output_dir)
 
-    def judge(users: DataFrame, batch_id: int) -> None:
+    def raise_alerts(users: DataFrame, batch_id: int) -> None:
         closed, closed_count = materialize_counted(_sum_users(users))
         if not closed_count:
             return
@@ -112,7 +112,9 @@ def stream_metric_alerts(
             alerts.add(raised, batch_id)
             outbox.publish_alerts(describe_alerts(raised))
 
-    for_each_batch(users_of_closed_buckets(app_events(*stream_logs(spark, data_dir)), grace), job_dir, judge, every)
+    # Taken in steps, the smaller log would run ahead and close the other's buckets too early.
+    events = app_events(*stream_logs(spark, data_dir, in_steps=False))
+    for_each_batch(users_of_closed_buckets(events, grace), job_dir, raise_alerts, every)
     return alerts.read().drop("day")
 
 

@@ -16,13 +16,17 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str, schema: str, day: str = "day"):
         self._table = PartitionedTable(spark, path, f"{schema}, batch_id bigint", day)
 
-    def add(self, rows: DataFrame, batch_id: int, **measures: Column) -> dict:
-        """Store a batch's rows. Return the `days` on which they fall, and any other aggregates asked for."""
+    def add(self, rows: DataFrame, batch_id: int, regroup: bool = True, **measures: Column) -> dict:
+        """Store a batch's rows. Return the `days` on which they fall, and any other aggregates asked for.
+
+        Turn `regroup` off to spare the shuffle if the rows come nearly in order of time.
+        """
         day = self._table.partition_by
+        if regroup:
+            rows = rows.hint("rebalance", day)
         written = Observation()
         (
-            rows.hint("rebalance", day)
-            .observe(written, F.collect_set(day).alias("days"), *named(measures))
+            rows.observe(written, F.collect_set(day).alias("days"), *named(measures))
             .withColumn("batch_id", F.lit(batch_id))
             .write.partitionBy(day, "batch_id")
             .option("partitionOverwriteMode", "dynamic")

@@ -20,7 +20,8 @@ CLOSED_BUCKET_ALERTS_SQL = alerts_sql(_in_closed_bucket("true"))
 
 FEED_SESSIONS_SQL = f"SELECT * EXCLUDE (messages) FROM ({sessions_sql('NOT is_message')})"
 
-DISTINCT_MESSAGES_SQL = "SELECT DISTINCT * EXCLUDE (arrived_at) REPLACE (ts::TIMESTAMP AS ts) FROM message_actions"
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT ts::TIMESTAMP AS ts, user_id, receiver_id, gender, age, os, country, source FROM message_actions"""
 
 DAILY_KPIS_SQL = f"""
 WITH {APP_EVENTS},

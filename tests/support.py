@@ -98,8 +98,8 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in COLUMNS:
             path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
         return database.sql(query).to_arrow_table()
 
 

@@ -12,6 +12,7 @@ from appgauge.catalog import SUBJECTS
 from appgauge.session import side_by_side
 from appgauge.sinks.outbox import Outbox
 from appgauge.sinks.tables import PartitionedTable
+from appgauge.sources import logs
 from appgauge.streaming.behaviour import stream_feed_sessions, stream_view_conversion
 from appgauge.streaming.closing import stream_closed_message_buckets, stream_metric_alerts
 from appgauge.streaming.ingest import stream_message_dedup, stream_message_tsv_ingest
@@ -22,6 +23,7 @@ from tests.support import (
     assert_estimates,
     assert_same,
     at,
+    files_in,
     land,
     like,
     message,
@@ -106,6 +108,25 @@ def test_a_late_event_bridges_two_sessions_across_midnight_and_a_stop(spark, inb
     assert values(sessions) == [(1, at("2024-01-24 23:20"), at("2024-01-25 00:20"), 3, 2, 1)]
 
 
+def test_a_very_late_event_rewrites_only_the_days_of_sessions_that_it_can_touch(spark, inbox, output):
+    sleepless = [view(1, at("2024-01-10") + minutes(30 * index)) for index in range(5 * 48)]
+    stream_feed_sessions(spark, land(inbox, feed_actions=[*sleepless, view(2, "2024-01-12 12:00")]), output)
+    untouched = files_in(f"{output}/live_feed_sessions/sessions/end_day=2024-01-12")
+    sessions = stream_feed_sessions(spark, land(inbox, feed_actions=[like(1, "2024-01-10 12:10")]), output)
+    assert values(sessions, "user_id", "views", "likes") == [(1, 240, 1), (2, 1, 0)]
+    assert untouched and untouched <= files_in(output)
+
+
+def test_a_backlog_is_worked_off_in_steps_in_any_order(spark, inbox, output, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logs, "BATCH_BYTES", 1)
+    feed = awkward_tables()["feed_actions"]
+    for part in range(3):
+        land(inbox, feed_actions=feed[part::3])
+    for job in (stream_feed_sessions, stream_view_conversion):
+        assert_same(job(spark, str(inbox), output), run_sql(awkward_dir, STREAM_DEFINITIONS[job.__name__]))
+    assert len(list(Path(output).glob("*/checkpoints/main/commits/2"))) == 2
+
+
 def test_a_like_converts_a_view_of_the_day_before_whichever_comes_first(spark, inbox, output):
     viewed, liked = "2024-01-24 23:45", "2024-01-25 00:15"
     for delivery in ([view(1, viewed), like(2, liked), view(3, viewed)], [view(2, viewed)], [like(1, liked)]):
