@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from appgauge.catalog import JOBS, SUBJECTS
 from appgauge.clock import as_utc
+from appgauge.folders import Folder
 from appgauge.plans.schedule import ROUTINES, run_routines
 from appgauge.session import build_session
-from appgauge.sinks.folders import Folder
 from appgauge.sinks.tables import store
 from appgauge.sources.logs import check_tables
 from appgauge.sources.schemas import TABLES, SchemaError

@@ -15,6 +15,10 @@ class Folder:
         """The folder's absolute address, with its file system."""
         return self._files.makeQualified(self._to_path(self.path)).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a folder at this path, and not a file or nothing."""
+        return self.has(".") and self._files.getFileStatus(self._to_path(self.path)).isDirectory()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._to_path(self.path, name))

@@ -44,7 +44,7 @@ def describe_alerts(alerts: DataFrame) -> DataFrame:
     """Add `deviation_pct`, how far each value lies from the border it crossed, and the `text` to send."""
     crossed = F.when(F.col("value") > F.col("upper_border"), F.col("upper_border")).otherwise(F.col("lower_border"))
     text = labelled_lines(
-        F.format_string("%s in %s is outside its recent range", "metric", "product"),
+        F.format_string("Alert for %s: the metric %s is outside its recent range", "product", "metric"),
         {
             "Bucket": F.format_string("%s %s UTC", utc_day("period").cast("string"), hour_minute("period")),
             "Current value": number_label("value"),

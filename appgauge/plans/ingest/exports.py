@@ -9,7 +9,7 @@ from appgauge.functions.periods import slot_number, utc_day
 from appgauge.operators.skew import broadcast_if_small
 from appgauge.sinks.tables import PartitionedTable, store
 from appgauge.sources.exports import FEED_LAYOUT, parse_exports, rejected_lines, valid_lines
-from appgauge.sources.logs import read_feed, read_table
+from appgauge.sources.logs import read_feed, read_table, table_path
 from appgauge.sources.schemas import FEED_EVENT, FEED_EVENT_FIELDS, TABLES
 from appgauge.workspace import materialize, output_folder
 
@@ -59,23 +59,18 @@ def feed_export_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     inserted = missing_events(log, valid_lines(_parse_feed_exports(spark, data_dir)))
     inserted = inserted.withColumns({"from_export": F.lit(True), "event_date": utc_day()})
     existing = log.withColumns({"from_export": F.lit(False), "event_date": utc_day()})
-    table = PartitionedTable(
-        spark,
-        f"{output_folder(spark, output_dir)}/merged/feed_actions.parquet",
-        f"{TABLES['feed_actions']}, from_export boolean, event_date date",
-        "event_date",
-    )
+    job_dir = f"{output_folder(spark, output_dir)}/merged"
+    schema = f"{TABLES['feed_actions']}, from_export boolean, event_date date"
+    table = PartitionedTable(spark, table_path(job_dir, "feed_actions"), schema, "event_date")
     # The log lies in order of arrival, so it is written where it is read; only the new rows are regrouped.
     table.overwrite(existing.unionByName(inserted.hint("rebalance", "event_date")), regroup=False)
-    return (
-        table.read()
-        .groupBy(F.col("event_date").alias("day"))
-        .agg(
-            F.count_if(~F.col("from_export")).alias("existing_rows"),
-            F.count_if("from_export").alias("inserted_rows"),
-            F.count("*").alias("total_rows"),
-        )
+    days = table.read().groupBy(F.col("event_date").alias("day"))
+    counts = days.agg(
+        F.count_if(~F.col("from_export")).alias("existing_rows"),
+        F.count_if("from_export").alias("inserted_rows"),
+        F.count("*").alias("total_rows"),
     )
+    return store(counts, f"{job_dir}/daily_counts")
 
 
 def _parse_feed_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def user_behaviour_clusters(
 ) -> DataFrame:
     """Group users by k-means on the logarithms of their views, likes, messages and active days.
 
-    Each cluster's size and centre, on that logarithmic scale, is stored.
+    The members are stored, and each cluster's size and centre on that logarithmic scale.
     """
     users, user_count = materialize_counted(
         read_events(spark, data_dir)
@@ -92,8 +92,10 @@ def user_behaviour_clusters(
         members = model.transform(points).drop("features")
     else:
         members = users.withColumn("cluster", F.lit(0))
+    job_dir = f"{output_folder(spark, output_dir)}/behaviour_clusters"
+    members = store(members, f"{job_dir}/members")
     centres = members.groupBy("cluster").agg(
         F.count("*").alias("users"), *(F.avg(coordinate).alias(name) for name, coordinate in coordinates.items())
     )
-    store(centres, f"{output_folder(spark, output_dir)}/behaviour_clusters")
+    store(centres, f"{job_dir}/centres")
     return members

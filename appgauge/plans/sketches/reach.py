@@ -44,8 +44,9 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 
 def approx_segment_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small audience summary per day and segment, and answer days, weeks and months from those."""
-    sketches = daily_audience_sketches(read_events(spark, data_dir))
-    return reach_from_sketches(store(sketches, f"{output_folder(spark, output_dir)}/audience_sketches"))
+    job_dir = f"{output_folder(spark, output_dir)}/segment_reach"
+    sketches = store(daily_audience_sketches(read_events(spark, data_dir)), f"{job_dir}/daily_sketches")
+    return store(reach_from_sketches(sketches), f"{job_dir}/reach")
 
 
 def approx_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from appgauge.sinks.folders import Folder
+from appgauge.folders import Folder
 from appgauge.workspace import materialize_measured
 
 
@@ -48,7 +48,7 @@ class PartitionedTable:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions. What was never written reads as empty."""
         if partitions is None:
-            paths = [self.path] if self._folder.has(".") else []
+            paths = [self.path] if self._folder.exists() else []
         else:
             paths = [f"{self.path}/{name}" for name in self._stored(partitions)]
         if not paths:

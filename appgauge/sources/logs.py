@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.clock import DAY, as_utc, midnight
+from appgauge.folders import Folder
 from appgauge.sources.schemas import TABLES, require_columns
 
 LOGS = ("feed_actions", "message_actions")
@@ -44,8 +45,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, in_steps: bool
     reader = spark.readStream.schema(TABLES[table])
     if in_steps:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    # A file stream takes a folder or a pattern; as a pattern, the name may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    path = table_path(data_dir, table)
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
+    return reader.parquet(path if Folder(spark, path).exists() else f"{data_dir}/{{{table}.parquet}}")
 
 
 def stream_logs(spark: SparkSession, data_dir: str, in_steps: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -12,10 +12,11 @@ from tests.support import land
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC and off the hour, which no result may depend on."""
+    """A session and a JVM whose time zones are far from UTC and off the hour, which no result may depend on."""
     session = local_session(
         settings={
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

@@ -69,7 +69,7 @@ def test_retries_and_later_polls_publish_no_alert_twice_and_remove_none(spark, i
     period = at("2024-01-26 11:00")
     assert [row[:2] for row in published] == [("Feednews_views", period), ("Messages_Messages", period)]
     assert published[0][2].splitlines() == [
-        "views in Feednews is outside its recent range",
+        "Alert for Feednews: the metric views is outside its recent range",
         "Bucket: 2024-01-26 11:00 UTC",
         "Current value: 9",
         "Expected: 2 to 2",

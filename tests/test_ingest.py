@@ -1,6 +1,7 @@
 """Exports, extracts, compaction and the tables that are merged into."""
 
 from datetime import date
+from pathlib import Path
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,7 @@ from appgauge.sinks.delimited import read_tsv, write_tsv
 from appgauge.sinks.tables import PartitionedTable
 from appgauge.sources.exports import FEED_LAYOUT, parse_exports, valid_lines
 from appgauge.sources.logs import LOGS, read_feed, read_table
+from appgauge.streaming.totals import stream_daily_kpis
 from tests.awkward import FEED_HEADER, awkward_tables
 from tests.support import assert_same, at, files_in, land, message, run_sql, stopping_at, values, view
 
@@ -115,7 +117,8 @@ def test_one_day_of_the_compacted_log_is_rewritten_alone(spark, inbox, output):
     before = files_in(output)
     feed_log_compaction(spark, land(inbox, feed_actions=[view(2)]), output, day=date(2024, 1, 25))
     assert [file.parent.name for file in before & files_in(output)] == ["event_date=2024-01-24"]
-    assert values(feed_daily_report(spark, f"{output}/compacted"), "dau", "views") == [(2, 2)]
+    for job in (feed_daily_report, stream_daily_kpis):
+        assert values(job(spark, land(Path(output, "compacted"))), "dau", "views")[-1] == (2, 2)
 
 
 def test_the_user_day_merge_survives_a_stop_and_rows_that_arrive_meanwhile(spark, inbox, output):

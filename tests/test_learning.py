@@ -115,7 +115,7 @@ def test_clusters_are_tight_and_their_centres_are_stored(learn, large_sample_dir
     centres = np.array([points[own == cluster].mean(axis=0) for cluster in range(5)])
     assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == own).mean() > 0.98
     assert ((points - centres[own]) ** 2).sum() < 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
-    stored = pd.DataFrame(run.stored("behaviour_clusters")).sort_values("cluster")
+    stored = pd.DataFrame(run.stored("behaviour_clusters/centres")).sort_values("cluster")
     assert stored[[f"log_{name}" for name in counts]].to_numpy() == pytest.approx(centres)
     assert stored["users"].tolist() == np.bincount(own).tolist()
 

@@ -107,9 +107,10 @@ def database(spark, awkward_dir, tmp_path):
     """Both awkward logs in the embedded database that comes with Spark."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    utc_text = F.convert_timezone(None, F.lit("UTC"), "ts").cast("string")
     for log in LOGS:
-        rows = read_table(spark, awkward_dir, log).withColumn("ts", F.convert_timezone(None, F.lit("UTC"), "ts"))
-        rows.withColumnsRenamed(SOURCE_NAMES).write.jdbc(url, log)
+        rows = read_table(spark, awkward_dir, log).withColumn("ts", utc_text).withColumnsRenamed(SOURCE_NAMES)
+        rows.write.option("createTableColumnTypes", "time TIMESTAMP").jdbc(url, log)
     return Database(url)
 
 
