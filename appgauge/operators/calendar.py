@@ -11,13 +11,16 @@ from appgauge.functions.periods import slot_number, slot_start
 BLOCK = 10_000
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column, spread: bool = False) -> DataFrame:
     """Repeat each row for every integer from `first` through `last`, and drop it if there is none.
 
-    The range is unfolded in blocks, so a long one never has to fit into one array.
+    The range is unfolded in blocks, so a long one never has to fit into one array. With `spread` the
+    blocks are shuffled first, so it is not left to one task either.
     """
     first, last = first.cast("long"), last.cast("long")
     blocks = rows.where(first <= last).withColumn("block_start", F.explode(F.sequence(first, last, F.lit(BLOCK))))
+    if spread:
+        blocks = blocks.repartition(*blocks.columns)
     numbers = F.sequence("block_start", F.least(F.col("block_start") + (BLOCK - 1), last))
     return blocks.withColumn(name, F.explode(numbers)).drop("block_start")
 

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +23,15 @@ def train_classifier(examples: DataFrame, features: Sequence[Column], label: str
         feature_vector([F.lit(0)] * len(features)), F.col("id").alias("label")
     )
     training = examples.select(feature_vector(features), F.col(label).cast("long").alias("label")).union(prior)
-    LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(training).write().overwrite().save(model_path)
+    # With few features, reweighted least squares needs a handful of passes where gradient methods need dozens.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=12, tol=1e-3)
+    regression.fit(training).write().overwrite().save(model_path)
 
 
 def with_probability(rows: DataFrame, features: Sequence[Column], model_path: str) -> DataFrame:
     """Add the `probability` that a saved model gives each row."""
-    scored = LogisticRegressionModel.load(model_path).transform(rows.select("*", feature_vector(features)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    scored = GeneralizedLinearRegressionModel.load(model_path).transform(rows.select("*", feature_vector(features)))
+    return scored.select(*rows.columns, F.col("prediction").alias("probability"))
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:

@@ -66,7 +66,7 @@ def recommend(pairs: DataFrame, charts: DataFrame, places: int, personal: bool =
         .agg((F.count("*") + places).alias("depth"), F.array(*own_charts, F.lit(ALL_TIME)).alias("charts"))
         .select("user_id", "depth", F.explode("charts").alias("chart"))
     )
-    wanted = explode_range(users, "place", F.lit(1), F.col("depth")).select("user_id", _entry())
+    wanted = explode_range(users, "place", F.lit(1), F.col("depth"), spread=True).select("user_id", _entry())
     # All users ask for the same few top entries.
     offered = HotKeys.find(wanted, "entry").join(wanted, charts.select("*", _entry()))
     candidates = (

@@ -5,7 +5,7 @@ trimming, and the field `\\N` is null. Nothing in a body can make the parse fail
 fit is given a reason instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -45,13 +45,10 @@ def parse_exports(exports: DataFrame, layout: ExportLayout) -> DataFrame:
     which is null for a valid line, else 'bad_header', 'field_count', 'bad_time' or 'bad_number'.
     """
     schema = StructType.fromDDL(layout.schema)
-    lines = _split_lines(exports, layout, _header_names(schema.names))
-    texts = {
-        field.name: F.nullif(F.get("fields", F.col("positions")[index]), F.lit(NULL_FIELD))
-        for index, field in enumerate(schema)
-    }
+    lines = _split_lines(exports, layout, schema.names)
+    texts = {name: F.get("fields", F.col(f"{name}_position")) for name in schema.names}
     unreadable = [
-        texts[field.name].isNotNull() & F.col(field.name).isNull()
+        F.col(field.name).isNull() & (texts[field.name] != NULL_FIELD)
         for field in schema
         if isinstance(field.dataType, IntegralType)
     ]
@@ -61,10 +58,9 @@ def parse_exports(exports: DataFrame, layout: ExportLayout) -> DataFrame:
         .when(F.col("ts").isNull(), "bad_time")
         .when(reduce(or_, unreadable, F.col("user_id").isNull()), "bad_number")
     )
-    typed = F.struct(*(_typed(texts[field.name], field.dataType).alias(field.name) for field in schema))
-    return lines.select("*", _evaluate_once(typed)).select(
-        "export_id", "fetched_at", "line_no", *schema.names, reason.alias("reason"), "raw_line"
-    )
+    typed = {field.name: _typed(texts[field.name], field.dataType) for field in schema}
+    parsed = _with_columns_once(_with_columns_once(lines, typed), {"reason": reason})
+    return parsed.select("export_id", "fetched_at", "line_no", *schema.names, "reason", "raw_line")
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
@@ -81,41 +77,39 @@ def _header_names(columns: Sequence[str]) -> list[str]:
     return [SOURCE_NAMES.get(column, column) for column in columns]
 
 
-def _split_lines(exports: DataFrame, layout: ExportLayout, names: list[str]) -> DataFrame:
-    """Read each header once, then give every line its `fields` and the `positions` of the wanted ones."""
-    header = F.col("header")
+def _split_lines(exports: DataFrame, layout: ExportLayout, columns: Sequence[str]) -> DataFrame:
+    """Read each header once, then give every line its `fields` and each column's `<column>_position` among them."""
+    header, names = F.col("header"), _header_names(columns)
     if layout.fixed_header:
         accepted = header == F.lit(names)
     else:
         lacking = F.array_except(F.lit(_header_names(layout.required)), header)
         accepted = (F.size(lacking) == 0) & (F.size(F.array_distinct(header)) == F.size(header))
+    positions = {
+        f"{column}_position": (F.array_position(header, name) - 1).cast("int") for column, name in zip(columns, names)
+    }
 
     first_line = F.substring_index("body", "\n", 1)
-    described = exports.withColumn("header", F.split(first_line, "\t")).withColumns(
-        {
-            "accepted": F.coalesce(accepted, F.lit(False)),
-            "width": F.size(header),
-            "positions": F.array(*((F.array_position(header, name) - 1).cast("int") for name in names)),
-        }
-    )
     body_lines = F.when(F.col("accepted"), F.split("body", "\n")).otherwise(F.array(first_line))
-    return (
-        described.select("*", F.posexplode(body_lines).alias("index", "raw_line"))
+    lines = (
+        exports.withColumn("header", F.split(first_line, "\t"))
+        .withColumns({"accepted": F.coalesce(accepted, F.lit(False)), "width": F.size(header), **positions})
+        .select("*", F.posexplode(body_lines).alias("index", "raw_line"))
         .where(~F.col("accepted") | ((F.col("index") > 0) & (F.col("raw_line") != "")))
         .withColumn("line_no", F.col("index").cast("long") + 1)
-        .select("*", _evaluate_once(F.struct(F.split("raw_line", "\t").alias("fields"))))
     )
+    return _with_columns_once(lines, {"fields": F.split("raw_line", "\t")})
 
 
 def _typed(text: Column, kind: DataType) -> Column:
-    """The field's value, or null if it is not strictly of that type."""
+    """The field's value, or null if it is the null field or not strictly of that type."""
     if isinstance(kind, TimestampType):
         return F.when(text.rlike(TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast(kind))
     if isinstance(kind, IntegralType):
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(kind))
-    return text
+    return F.nullif(text, F.lit(NULL_FIELD))
 
 
-def _evaluate_once(columns: Column) -> Column:
-    """Unpack a struct through a generator, so that later filters reuse its values and do not parse again."""
-    return F.inline(F.array(columns))
+def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns through a generator, so that later filters reuse their values and do not parse again."""
+    return rows.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))

@@ -30,7 +30,9 @@ def stream_approx_active_users(
         .agg(F.count("*").alias("events"), F.hll_sketch_estimate(user_sketch()).alias("approx_users"))
         .withColumns({"window_start": F.col("window.start"), "day": utc_day("window.start")})
     )
-    for_each_batch(
-        windows, job_dir, lambda changed, _: table.upsert(changed, ["product", "window_start"]), every, "update"
-    )
+
+    def store_changed(changed: DataFrame, _: int) -> None:
+        table.upsert(changed.repartition("day"), ["product", "window_start"])
+
+    for_each_batch(windows, job_dir, store_changed, every, "update")
     return table.read().drop("day")

@@ -72,7 +72,7 @@ def stream_closed_message_buckets(
     messages = stream_table(spark, data_dir, "message_actions", in_steps=False)
 
     def store_closed(users: DataFrame, batch_id: int) -> None:
-        buckets.add(_sum_users(users), batch_id)
+        buckets.add(_sum_users(users), batch_id, regroup=False)
 
     late_rows = messages.where(F.col("arrived_at") >= closes_at(grace))
     writers = {
@@ -106,10 +106,12 @@ def stream_metric_alerts(
         baseline = _last_buckets(buckets, batch_id, baseline_length)
         recent = closed.withColumn("is_new", F.lit(True)).unionByName(baseline, allowMissingColumns=True)
         points = with_rolling_borders(metric_points(recent, ["day", "is_new"]), SERIES, baseline_length, factor)
-        raised, raised_count = materialize_counted(points.where(F.col("is_new") & is_outside()).drop("is_new"))
-        buckets.add(closed, batch_id)
+        raised, raised_count = materialize_counted(
+            points.where(F.col("is_new") & is_outside()).drop("is_new").repartition("day")
+        )
+        buckets.add(closed, batch_id, regroup=False)
         if raised_count:
-            alerts.add(raised, batch_id)
+            alerts.add(raised, batch_id, regroup=False)
             outbox.publish_alerts(describe_alerts(raised))
 
     # Taken in steps, the smaller log would run ahead and close the other's buckets too early.
@@ -131,5 +133,6 @@ def _last_buckets(buckets: Journal, batch_id: int, count: int) -> DataFrame:
 
 
 def _sum_users(users: DataFrame) -> DataFrame:
+    """The closed buckets, with each day's few rows brought together so that they make one file."""
     buckets = users.groupBy("product", "period").agg(F.count("*").alias("active_users"), *sums(*ACTIVITY_COUNTS))
-    return buckets.withColumn("day", utc_day("period"))
+    return buckets.withColumn("day", utc_day("period")).repartition("day")

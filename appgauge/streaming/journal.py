@@ -19,7 +19,7 @@ class Journal:
     def add(self, rows: DataFrame, batch_id: int, regroup: bool = True, **measures: Column) -> dict:
         """Store a batch's rows. Return the `days` on which they fall, and any other aggregates asked for.
 
-        Turn `regroup` off to spare the shuffle if the rows come nearly in order of time.
+        Turn `regroup` off to spare the shuffle if the rows already lie more or less by day.
         """
         day = self._table.partition_by
         if regroup:

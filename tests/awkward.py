@@ -15,8 +15,8 @@ ACTIONS = [*["view"] * 8, *["like"] * 5, "View", "like ", "", None]
 ODD_VALUES = {
     "gender": [0, 1, 9, None],
     "age": [-1, 9, 10, 147, None],
-    "os": ["iOS", "Android", "", " ", "unknown", '"Web" beta', "\\N", "a\\tb", "￮", "\U0001f600", None],
-    "country": ["Russia", "Russia ", "Türkiye", "Türkiye", "", None],
+    "os": ["iOS", "Android", "", " ", "unknown", '"Web" beta', "\\N", "a\\tb", "\uffee", "\U0001f600", None],
+    "country": ["Russia", "Russia ", "T\u00fcrkiye", "Tu\u0308rkiye", "", None],
     "source": ["ads", "organic", "organic", "organic", "Ads", None],
 }
 TICK = timedelta(microseconds=1)
@@ -31,7 +31,7 @@ MESSAGE_HEADERS = [
     ["time", "user_id", "reciever_id", "os", "os"],
 ]
 BAD_FIELDS = [
-    *("", "\\N", "-", "-0", "007", "+1", " 1", "1 ", "1\r", "1.0", "1e3", "٣", "2147483647", "2147483648"),
+    *("", "\\N", "-", "-0", "007", "+1", " 1", "1 ", "1\r", "1.0", "1e3", "\u0663", "2147483647", "2147483648"),
     *("-9223372036854775808", "9223372036854775808", "0" * 30 + "5"),
     *("2023-02-29 10:00:00", "2024-02-29 10:00:00", "2024-01-25 24:00:00", "2024-01-25 23:59:60"),
     *("2024-1-25 10:00:00", "2024-01-25T10:00:00", "2024-01-25 10:00:00.5", "0000-01-01 00:00:00"),

@@ -69,7 +69,8 @@ def test_a_missing_event_is_inserted_once_with_its_earliest_fetch(spark, inbox,
     assert missing_events(merged, exported).isEmpty()
 
 
-TEXTS = st.none() | st.text(st.sampled_from(' \t\n\r\0\\"#&Ntn0,﻿é') | st.characters(codec="utf-8"), max_size=5)
+TRICKY_CHARACTERS = st.sampled_from(' \t\n\r\0\\"#&Ntn0,\ufeff\u00e9')
+TEXTS = st.none() | st.text(TRICKY_CHARACTERS | st.characters(codec="utf-8"), max_size=5)
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -19,6 +19,7 @@ from appgauge.streaming.ingest import stream_message_dedup, stream_message_tsv_i
 from appgauge.streaming.sql import EXACT_HOURLY_USERS_SQL
 from appgauge.streaming.totals import stream_daily_kpis
 from tests.awkward import awkward_tables
+from tests.definitions import STREAM_DEFINITIONS
 from tests.support import (
     assert_estimates,
     assert_same,
@@ -33,7 +34,6 @@ from tests.support import (
     values,
     view,
 )
-from tests.test_definitions import STREAM_DEFINITIONS
 
 DELIVERY_TIMES = {"feed_actions": "arrived_at", "message_actions": "arrived_at", "message_exports": "fetched_at"}
 CUTS = ["2023-01-01", "2024-01-03 00:10", "2024-01-26 05:20", "2024-01-26 11:05", "2025-01-01"]
@@ -88,6 +88,7 @@ def test_a_bucket_closes_exactly_when_arrivals_reach_its_end_plus_grace(spark, i
     assert deliver(message(1, 9, arrived_at=last_moment), message(5, 9, "2024-01-27", arrived_at=last_moment)) == []
     assert deliver(message(2, 9, arrived_at=last_moment), message(3, 9, arrived_at=closing)) == [("12:00", 2)]
     assert values(spark.read.parquet(f"{output}/closed_message_buckets/late_rows"), "user_id") == [(3,)]
+    assert deliver(message(4, 9, arrived_at=last_moment)) == [("12:00", 2)]
 
 
 def test_an_alert_that_a_stop_held_up_is_published_after_the_restart(spark, inbox, output):
