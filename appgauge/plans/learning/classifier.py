@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.functions.ratios import round_half_even
 from appgauge.sinks.tables import store
 
 
@@ -31,7 +32,8 @@ def train_classifier(examples: DataFrame, features: Sequence[Column], label: str
 def with_probability(rows: DataFrame, features: Sequence[Column], model_path: str) -> DataFrame:
     """Add the `probability` that a saved model gives each row."""
     scored = GeneralizedLinearRegressionModel.load(model_path).transform(rows.select("*", feature_vector(features)))
-    return scored.select(*rows.columns, F.col("prediction").alias("probability"))
+    # The last digits depend on the order in which executors summed the fit.
+    return scored.select(*rows.columns, round_half_even(F.col("prediction"), 8).alias("probability"))
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:

@@ -13,7 +13,7 @@ from appgauge.functions.periods import slot_number
 from appgauge.functions.ratios import ratio
 from appgauge.operators.calendar import explode_range
 from appgauge.operators.ranking import rank_all, top_per_group
-from appgauge.operators.skew import HotKeys
+from appgauge.operators.skew import HotKeys, broadcast_if_small
 from appgauge.sinks.tables import store
 from appgauge.sources.events import is_like
 from appgauge.sources.logs import read_feed
@@ -60,12 +60,15 @@ def recommend(pairs: DataFrame, charts: DataFrame, places: int, personal: bool =
 
     A user who liked k posts finds all they need in a chart's first `places` + k entries, so this is exact.
     """
-    own_charts = [slot_number(F.max("ts"), DAY)] if personal else []
-    users = (
-        pairs.groupBy("user_id")
-        .agg((F.count("*") + places).alias("depth"), F.array(*own_charts, F.lit(ALL_TIME)).alias("charts"))
-        .select("user_id", "depth", F.explode("charts").alias("chart"))
+    users = pairs.groupBy("user_id").agg(
+        (F.count("*") + places).alias("depth"), slot_number(F.max("ts"), DAY).alias("chart")
     )
+    consulted = F.array(F.lit(ALL_TIME))
+    if personal:
+        users = users.join(broadcast_if_small(charts.groupBy("chart").agg(F.count("*").alias("length"))), "chart")
+        is_enough = F.col("length") >= F.col("depth")
+        consulted = F.when(is_enough, F.array("chart")).otherwise(F.array("chart", F.lit(ALL_TIME)))
+    users = users.select("user_id", "depth", F.explode(consulted).alias("chart"))
     wanted = explode_range(users, "place", F.lit(1), F.col("depth"), spread=True).select("user_id", _entry())
     # All users ask for the same few top entries.
     offered = HotKeys.find(wanted, "entry").join(wanted, charts.select("*", _entry()))

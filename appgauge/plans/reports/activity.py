@@ -56,10 +56,15 @@ def daily_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def read_report_logs(spark: SparkSession, data_dir: str, run_date: date, days: int = REPORT_DAYS) -> list[DataFrame]:
+    """The part of both logs that the app reports see: the last complete days before the run date."""
+    return [days_before(log, run_date, days) for log in read_logs(spark, data_dir)]
+
+
 def latest_feed_day(feed: DataFrame, run_date: date) -> date:
-    """The day that the app reports are about: the latest of the last 15 with feed rows, else yesterday."""
+    """The day that the app reports are about: the latest with rows in the report's feed, else yesterday."""
     if days_before(feed, run_date).isEmpty():
-        (latest,) = days_before(feed, run_date, REPORT_DAYS).agg(utc_day(F.max("ts"))).first()
+        (latest,) = feed.agg(utc_day(F.max("ts"))).first()
         if latest:
             return latest
     return run_date - DAY
@@ -69,4 +74,4 @@ def user_day_activity(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, days: int = REPORT_DAYS
 ) -> DataFrame:
     """Feed and messenger activity per feed user and day, for the days before the run date."""
-    return daily_activity(*(days_before(log, run_date, days) for log in read_logs(spark, data_dir)))
+    return daily_activity(*read_report_logs(spark, data_dir, run_date, days))

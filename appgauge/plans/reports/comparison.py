@@ -9,10 +9,10 @@ from appgauge.clock import DAY, DEFAULT_RUN_DATE, WEEK, monday_of
 from appgauge.functions.counts import named
 from appgauge.functions.ratios import ratio, round_half_even
 from appgauge.functions.text import labelled_lines, percent_label
-from appgauge.plans.reports.activity import daily_activity, latest_feed_day
+from appgauge.plans.reports.activity import daily_activity, latest_feed_day, read_report_logs
 from appgauge.plans.reports.kpis import key_figures
 from appgauge.sinks.outbox import Outbox
-from appgauge.sources.logs import between_days, read_logs
+from appgauge.sources.logs import between_days
 from appgauge.workspace import output_folder
 
 PREVIOUS, CURRENT, DIFFERENCE = "Previous_week", "This_week", "Difference"
@@ -50,7 +50,7 @@ def week_over_week_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish the weekly comparison, with a CSV file of its three rows and the data for its bar chart."""
-    feed, messages = read_logs(spark, data_dir)
+    feed, messages = read_report_logs(spark, data_dir, run_date)
     day, edition = latest_feed_day(feed, run_date), run_date - DAY
     outbox = Outbox(spark, output_folder(spark, output_dir))
     comparison = outbox.attach_csv("week_comparison", edition, compare_weeks(feed, messages, day))
@@ -64,7 +64,7 @@ def week_over_week_export(
 
 def week_over_week_pct(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The relative change of the eight figures against the same weekdays last week."""
-    feed, messages = read_logs(spark, data_dir)
+    feed, messages = read_report_logs(spark, data_dir, run_date)
     return relative_changes(compare_weeks(feed, messages, latest_feed_day(feed, run_date)))
 
 

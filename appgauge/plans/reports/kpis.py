@@ -10,7 +10,7 @@ from appgauge.functions.counts import count_small_numbers, named
 from appgauge.functions.periods import week_start
 from appgauge.functions.ratios import percent, ratio, round_half_even
 from appgauge.functions.text import grouped_label, labelled_lines, number_label, percent_label
-from appgauge.plans.reports.activity import daily_activity, latest_feed_day
+from appgauge.plans.reports.activity import daily_activity, latest_feed_day, read_report_logs
 from appgauge.sinks.outbox import Outbox
 from appgauge.sources.logs import between_days, read_logs
 from appgauge.workspace import materialize, output_folder
@@ -86,7 +86,7 @@ def app_daily_report(
     home_country: str = HOME_COUNTRY,
 ) -> DataFrame:
     """Publish activity, per-user means, audience shares and the messaging split for the latest day."""
-    feed, messages = read_logs(spark, data_dir)
+    feed, messages = read_report_logs(spark, data_dir, run_date)
     day = latest_feed_day(feed, run_date)
     activity = daily_activity(between_days(feed, day, day), between_days(messages, day, day))
     report = materialize(app_report(activity, home_country))

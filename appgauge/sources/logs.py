@@ -66,7 +66,7 @@ def between_instants(log: DataFrame, start: datetime, end: datetime) -> DataFram
     """Rows with `start <= ts < end`. In a log laid out by `event_date`, other days are not even opened."""
     start, end = as_utc(start), as_utc(end)
     if "event_date" in log.columns:
-        log = log.where(F.col("event_date").between(start.date(), end.date()))
+        log = log.where(F.col("event_date").between(start.date(), (end - datetime.resolution).date()))
     return log.where((F.col("ts") >= start) & (F.col("ts") < end))
 
 

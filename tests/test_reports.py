@@ -77,6 +77,12 @@ def test_weeks_are_compared_on_the_same_weekdays(spark, inbox, latest, weekdays)
     ]
 
 
+def test_the_comparison_sees_only_the_last_15_days_even_if_the_latest_is_old(spark, inbox):
+    land(inbox, feed_actions=[view(1, f"2024-01-{day}") for day in (10, 11, 17, 18)])
+    comparison = week_over_week_export(spark, str(inbox))
+    assert values(comparison, "period_label", "views") == [("Difference", 1), ("Previous_week", 1), ("This_week", 2)]
+
+
 def test_the_comparison_is_one_ordered_csv_file_even_without_a_previous_week(spark, five_users, output):
     week_over_week_export(spark, five_users, output)
     week_over_week_export(spark, five_users, output)
