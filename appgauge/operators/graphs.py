@@ -97,7 +97,7 @@ def _star_pass(stars: DataFrame, size: int) -> DataFrame:
         .groupBy("high", F.coalesce("parent", "low").alias("low"))
         .agg(F.bool_or(F.col("parent").isNotNull()).alias("moved"))
     )
-    # The least of one lane serves as well as the least of all: the next pass links the lanes.
+    # The least of one lane serves as well as the least of all, but another pass must then link the lanes.
     hubs = HotKeys.find(stars, "high", size)
     is_least = F.col("low") == F.col("least")
     return (
@@ -106,6 +106,6 @@ def _star_pass(stars: DataFrame, size: int) -> DataFrame:
         .select(
             F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("least").alias("low"),
-            (F.col("moved") | ~is_least).alias("moved"),
+            (F.col("moved") | ~is_least | bool(hubs.values)).alias("moved"),
         )
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.clock import DAY, DEFAULT_RUN_DATE, WEEK, monday_of
+from appgauge.clock import DAY, DEFAULT_RUN_DATE, WEEK, midnight, monday_of
 from appgauge.functions.counts import named
 from appgauge.functions.ratios import ratio, round_half_even
 from appgauge.functions.text import labelled_lines, percent_label
@@ -25,10 +25,8 @@ def compare_weeks(feed: DataFrame, messages: DataFrame, last_day: date) -> DataF
     null figures.
     """
     monday = monday_of(last_day)
-    both_weeks = (
-        between_days(log, monday - WEEK, last_day - WEEK).unionByName(between_days(log, monday, last_day))
-        for log in (feed, messages)
-    )
+    is_compared = (F.col("ts") < midnight(last_day + DAY - WEEK)) | (F.col("ts") >= midnight(monday))
+    both_weeks = (between_days(log, monday - WEEK, last_day).where(is_compared) for log in (feed, messages))
     figures = key_figures()
     weeks = (
         daily_activity(*both_weeks)

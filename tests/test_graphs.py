@@ -33,6 +33,13 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     assert members == {(0, 300): 300, (300, 200): 200, (500, 1): 1}
 
 
+@pytest.mark.usefixtures("narrow_lanes")
+def test_stars_that_meet_only_in_different_lanes_of_a_hub_are_joined(spark):
+    pairs = [(user, peer) for user in range(3, 203) for peer in (user % 2, 2)]
+    components = connected_components(spark.range(203).toDF("user_id"), both_ways(spark, pairs))
+    assert values(components, "component_id", "component_size") == [(0, 203)] * 203
+
+
 @pytest.mark.usefixtures("narrow_lanes")
 @pytest.mark.parametrize(("middle", "piece_links"), [(12, 10), (1500, 100_000)])
 def test_the_nearest_origin_wins_at_any_depth_and_ties_go_to_the_least(spark, monkeypatch, middle, piece_links):

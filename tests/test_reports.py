@@ -6,6 +6,7 @@ import pytest
 
 from appgauge.plans.reports.activity import user_day_activity
 from appgauge.plans.reports.comparison import week_over_week_export, week_over_week_pct
+from appgauge.plans.reports.distortions import automated_account_impact, feed_report_revisions
 from appgauge.plans.reports.feed import feed_daily_report, feed_weekly_trend
 from appgauge.plans.reports.kpis import app_daily_report, app_kpis_by_week
 from appgauge.plans.reports.markets import source_ctr_comparison
@@ -46,6 +47,18 @@ def test_a_rerun_replaces_the_trend(spark, awkward_dir, output):
     assert values(stored, "day") == [(date(2024, 1, 24),), (date(2024, 1, 25),)]
 
 
+def test_a_row_that_arrives_as_the_report_is_sent_is_a_revision(spark, inbox):
+    land(inbox, feed_actions=[view(1, arrived_at="2024-01-26 10:59:59"), like(2, arrived_at="2024-01-26 11:00")])
+    revisions = feed_report_revisions(spark, str(inbox))
+    assert values(revisions, "reported_dau", "dau", "reported_ctr", "ctr") == [(1, 2, 0.0, 1.0)]
+
+
+def test_an_account_is_automated_from_twenty_active_hours(spark, inbox):
+    feed = [view(hours, at("2024-01-25") + timedelta(hours=hour)) for hours in (19, 20) for hour in range(hours)]
+    impact = automated_account_impact(spark, land(inbox, feed_actions=feed * 2))
+    assert values(impact, "dau", "human_dau", "views", "human_views") == [(2, 1, 78, 38)]
+
+
 def test_a_tie_in_a_users_rate_goes_to_the_even_digit(spark, five_users):
     assert values(user_day_activity(spark, five_users), "user_id", "ctr") == [(1, 0.12), (2, 0.5), (3, 0.0), (4, None)]
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from appgauge.plans.segments.flows import segment_message_flows
 from appgauge.plans.segments.load import segment_backfill, segment_etl_daily, segment_late_restatement, segment_table
 from appgauge.plans.segments.metrics import segment_metrics
 from appgauge.plans.segments.sql import SEGMENT_BACKFILL_SQL, SEGMENT_ETL_DAILY_SQL, SEGMENT_METRICS_SQL
@@ -96,6 +97,16 @@ def test_a_late_row_can_move_received_messages_to_another_segment(spark, inbox):
     assert values(corrections, "dimension_value", "views", "messages_received") == [("Android", 1, 1), ("iOS", 0, -1)]
 
 
+def test_a_receiver_is_placed_by_their_latest_profile_up_to_that_day(spark, inbox):
+    land(
+        inbox,
+        feed_actions=[view(2, "2024-01-22 23:00", age=30), view(2, "2024-01-24 23:00", age=31)],
+        message_actions=[message(1, 2, f"2024-01-{day}") for day in (21, 22, 23, 24)],
+    )
+    flows = values(segment_message_flows(spark, str(inbox), dimensions=["age"]), "event_date", "receiver_value")
+    assert [age for _, age in flows] == [None, "30", "30", "31"]
+
+
 def test_repairing_the_repaired_table_changes_nothing(spark, awkward_dir, output):
     segment_table_repair(spark, awkward_dir, output)
     repaired = spark.read.parquet(f"{output}/segments_repaired")
