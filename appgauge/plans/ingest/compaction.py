@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.periods import utc_day
 from appgauge.sinks.tables import PartitionedTable
-from appgauge.sources.logs import between_days, read_table, table_path
+from appgauge.sources.logs import between_days, read_table, rewritten_path
 from appgauge.sources.schemas import FEED_EVENT_FIELDS, MESSAGE_EVENT_FIELDS, TABLES
 from appgauge.workspace import output_folder
 
@@ -41,7 +41,8 @@ def _compact(
 ) -> DataFrame:
     log = read_table(spark, data_dir, name)
     schema = f"event_date date, {TABLES[name]}, copies bigint"
-    table = PartitionedTable(spark, table_path(f"{output_dir}/compacted", name), schema, "event_date", sort_by=("ts",))
+    path = rewritten_path(spark, data_dir, f"{output_dir}/compacted", name)
+    table = PartitionedTable(spark, path, schema, "event_date", sort_by=("ts",))
     if day:
         table.replace(merge_copies(between_days(log, day, day), fields), [day])
     else:

@@ -9,7 +9,7 @@ from appgauge.functions.periods import slot_number, utc_day
 from appgauge.operators.skew import broadcast_if_small
 from appgauge.sinks.tables import PartitionedTable, store
 from appgauge.sources.exports import FEED_LAYOUT, parse_exports, rejected_lines, valid_lines
-from appgauge.sources.logs import read_feed, read_table, table_path
+from appgauge.sources.logs import read_feed, read_table, rewritten_path
 from appgauge.sources.schemas import FEED_EVENT, FEED_EVENT_FIELDS, TABLES
 from appgauge.workspace import materialize, output_folder
 
@@ -55,13 +55,14 @@ def feed_export_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The new log is `merged/feed_actions.parquet`; its `from_export` column marks the inserted rows.
     """
+    job_dir = f"{output_folder(spark, output_dir)}/merged"
+    schema = f"{TABLES['feed_actions']}, from_export boolean, event_date date"
+    table = PartitionedTable(spark, rewritten_path(spark, data_dir, job_dir, "feed_actions"), schema, "event_date")
+
     log = read_feed(spark, data_dir).select(*FEED_EVENT_FIELDS, "arrived_at")
     inserted = missing_events(log, valid_lines(_parse_feed_exports(spark, data_dir)))
     inserted = inserted.withColumns({"from_export": F.lit(True), "event_date": utc_day()})
     existing = log.withColumns({"from_export": F.lit(False), "event_date": utc_day()})
-    job_dir = f"{output_folder(spark, output_dir)}/merged"
-    schema = f"{TABLES['feed_actions']}, from_export boolean, event_date date"
-    table = PartitionedTable(spark, table_path(job_dir, "feed_actions"), schema, "event_date")
     # The log lies in order of arrival, so it is written where it is read; only the new rows are regrouped.
     table.overwrite(existing.unionByName(inserted.hint("rebalance", "event_date")), regroup=False)
     days = table.read().groupBy(F.col("event_date").alias("day"))

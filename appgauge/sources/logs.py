@@ -20,6 +20,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def rewritten_path(spark: SparkSession, data_dir: str, new_dir: str, table: str) -> str:
+    """Where to write a new version of an input table. Refuses the place from which that table is being read."""
+    old, new = (Folder(spark, table_path(folder, table)) for folder in (data_dir, new_dir))
+    if old.uri() == new.uri():
+        raise ValueError(f"{new.path} is this job's input. Choose another output folder.")
+    return new.path
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema."""
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -122,6 +123,15 @@ def test_one_day_of_the_compacted_log_is_rewritten_alone(spark, inbox, output):
         assert values(job(spark, land(Path(output, "compacted"))), "dau", "views")[-1] == (2, 2)
 
 
+@pytest.mark.parametrize(("job", "folder"), [(feed_log_compaction, "compacted"), (feed_export_merge, "merged")])
+def test_a_log_is_never_rewritten_onto_itself(spark, output, job, folder):
+    data_dir = land(Path(output, folder), feed_actions=[view(1)])
+    before = files_in(output)
+    with pytest.raises(ValueError, match="input"):
+        job(spark, f"{data_dir}/", output)
+    assert files_in(output) == before
+
+
 def test_the_user_day_merge_survives_a_stop_and_rows_that_arrive_meanwhile(spark, inbox, output):
     data_dir = land(inbox, **arrivals("2024-01-15", "2024-01-23 00:30"))
     user_day_incremental_merge(spark, data_dir, output)
