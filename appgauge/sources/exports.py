@@ -19,6 +19,7 @@ from appgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT, SOURCE_NAMES
 NULL_FIELD = "\\N"
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 INTEGER_PATTERN = r"\A-?\d+\z"
+LINES_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,8 @@ def _split_lines(exports: DataFrame, layout: ExportLayout, columns: Sequence[str
         .where(~F.col("accepted") | ((F.col("index") > 0) & (F.col("raw_line") != "")))
         .withColumn("line_no", F.col("index").cast("long") + 1)
     )
+    # Parsing a line costs far more than moving it, so long exports are dealt out in blocks first.
+    lines = lines.withColumn("block", F.floor(F.col("index") / LINES_PER_BLOCK)).hint("rebalance", "export_id", "block")
     return _with_columns_once(lines, {"fields": F.split("raw_line", "\t")})
 
 
