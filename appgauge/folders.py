@@ -32,4 +32,12 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty file of this name."""
-        self._files.create(self._to_path(self.path, name)).close()
+        self.put(name, b"")
+
+    def put(self, name: str, content: bytes) -> None:
+        """Write a small file."""
+        file = self._files.create(self._to_path(self.path, name))
+        try:
+            file.write(content)
+        finally:
+            file.close()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.operators.skew import HotKeys
-from appgauge.workspace import materialize_counted, materialize_measured
+from appgauge.workspace import materialize_counted, materialize_measured, release
 
 LEAST_LINKS_PER_TASK = 20_000
 
@@ -50,7 +50,9 @@ def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
     stars, size = materialize_counted(ends.where(F.col("high") > F.col("low")).distinct())
     moved = size
     while moved:
+        earlier = stars
         stars, measured = materialize_measured(_star_pass(stars, size), size=F.count("*"), moved=F.count_if("moved"))
+        release(earlier)
         size, moved = measured["size"], measured["moved"]
 
     roots = stars.select(F.col("high").alias("user_id"), F.col("low").alias("component_id"))
@@ -70,7 +72,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     if not user_count:
         return users.select("user_id", F.lit(0.0).alias("score"))
 
-    scores = users.withColumn("score", F.lit(1 / user_count))
+    earlier = scores = users.withColumn("score", F.lit(1 / user_count))
     with graph:
         for _ in range(iterations):
             inflow = F.col("score") * F.col("weight") / F.col("outflow")
@@ -81,6 +83,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
                 .agg(F.sum("inflow").alias("inflow"), F.max("outflow").alias("outflow"))
             )
             totals, measured = materialize_measured(totals, passed=F.sum("inflow"))
+            release(earlier)
+            earlier = totals
             # Whatever did not travel along a link is shared evenly.
             even_share = (1 - damping * measured["passed"]) / user_count
             scores = totals.select("user_id", "outflow", (damping * F.col("inflow") + even_share).alias("score"))
@@ -106,6 +110,6 @@ def _star_pass(stars: DataFrame, size: int) -> DataFrame:
         .select(
             F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("least").alias("low"),
-            (F.col("moved") | ~is_least | bool(hubs.values)).alias("moved"),
+            (F.col("moved") | ~is_least | bool(hubs)).alias("moved"),
         )
     )

@@ -3,15 +3,13 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.workspace import materialize_counted
+from appgauge.workspace import materialize_counted, release
 
 MOST_BROADCAST_ROWS = 500_000
 ROWS_PER_LANE = 100_000
-# Any key that is not among this many largest holds under a thousandth of the rows.
-MOST_HOT_KEYS = 1000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -22,51 +20,62 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `column` that are too frequent for one task, and into how many lanes to split each."""
+    """The values of `column` that are too frequent for one task.
+
+    `table` gives each such `hot_key` its own number of `lanes`. It is None if no key is hot.
+    """
 
     column: str
-    values: tuple = ()
-    lanes: int = 1
+    table: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, column: str, row_count: int | None = None) -> "HotKeys":
-        """Count the rows of each key. If `row_count` shows that all rows fit one lane, nothing is read."""
-        if row_count is not None and row_count <= ROWS_PER_LANE:
-            return cls(column)
-        sizes = rows.groupBy(column).count().where(F.col("count") > ROWS_PER_LANE)
-        largest = sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
-        if not largest:
+        """Count the rows of each key. If `row_count` shows that all rows fit one lane, nothing is read.
+
+        Every key that overflows a lane is split. A lane takes at least one `MOST_BROADCAST_ROWS`-th of all
+        rows, so fewer keys than that can overflow, and their table can always be broadcast.
+        """
+        row_count = rows.count() if row_count is None else row_count
+        if row_count <= ROWS_PER_LANE:
             return cls(column)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lanes = min(math.ceil(largest[0]["count"] / ROWS_PER_LANE), 4 * tasks)
-        return cls(column, tuple(row[column] for row in largest), lanes)
+        lanes = F.ceil(F.count("*") / max(ROWS_PER_LANE, math.ceil(row_count / MOST_BROADCAST_ROWS)))
+        needs = rows.groupBy(F.col(column).alias("hot_key")).agg(lanes.cast("int").alias("lanes"))
+        table, found = materialize_counted(needs.where(F.col("lanes") > 1))
+        if found:
+            return cls(column, table)
+        release(table)
+        return cls(column)
+
+    def __bool__(self) -> bool:
+        return self.table is not None
 
     def on(self, column: str) -> "HotKeys":
         """The same keys, looked for in another column."""
-        return HotKeys(column, self.values, self.lanes)
+        return HotKeys(column, self.table)
 
     @property
     def join_key(self) -> list[str]:
         """The columns on which the results of `split` and `repeat` join."""
-        return [self.column, "lane"] if self.values else [self.column]
+        return [self.column, "lane"] if self else [self.column]
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Deal rows with a hot or null key into lanes. The lane follows from the row, so a retried task agrees."""
-        if not self.values:
+        """Deal rows with a hot key, which may be null, into lanes. A lane follows from its row, so retries agree."""
+        if not self:
             return rows
-        lane = F.pmod(F.xxhash64(*rows.columns), F.lit(self.lanes)).cast("int")
-        return rows.withColumn("lane", F.when(self._is_hot() | F.isnull(self.column), lane).otherwise(0))
+        lane = F.pmod(F.xxhash64(*rows.columns), F.col("lanes")).cast("int")
+        return self._with_lanes(rows).withColumn("lane", lane).drop("lanes")
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
-        """Copy the row of each hot key into every lane."""
-        if not self.values:
+        """Copy the row of each hot key into each of its lanes."""
+        if not self:
             return lookup
-        last_lane = F.when(self._is_hot(), self.lanes - 1).otherwise(0)
-        return lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        return self._with_lanes(lookup).withColumn("lane", lane).drop("lanes")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of `rows` with a table that has one row per key."""
         return self.split(rows).join(self.repeat(lookup), self.join_key, how).drop("lane")
 
-    def _is_hot(self) -> Column:
-        return F.col(self.column).isin(*self.values)
+    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        is_hot = F.col(self.column).eqNullSafe(F.col("hot_key"))
+        return rows.join(F.broadcast(self.table), is_hot, "left").drop("hot_key").fillna(1, ["lanes"])

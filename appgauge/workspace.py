@@ -5,9 +5,10 @@ Intermediate results are written there and not kept on executors, so losing an e
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from appgauge.functions.counts import named
 from appgauge.session import is_local
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,18 +60,22 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         files.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and return them with no lineage and with their true size known."""
     spark = rows.sparkSession
     path = f"{_scratch.get()}/{uuid.uuid4().hex}" if _scratch.get() else new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate the given aggregates over all rows in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(measures)))
+    stored = materialize(rows.observe(observation, *named(measures)), partition_by)
     return stored, observation.get
 
 
@@ -77,3 +83,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows in the same pass."""
     stored, measured = materialize_measured(rows, count=F.count("*"))
     return stored, measured["count"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _stored_at:
+            spark = table.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(_stored_at.pop(table))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
