@@ -6,31 +6,50 @@ from pyspark.sql import functions as F
 from appgauge.operators.graphs import Graph, connected_components
 from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import HotKeys
-from appgauge.workspace import materialize
+from appgauge.workspace import materialize, release
 
-VOTING_PASSES = 3
 
-
-def find_communities(links: DataFrame, voting_passes: int = VOTING_PASSES) -> DataFrame:
+def find_communities(links: DataFrame) -> DataFrame:
     """Each linked user's `degree`, `component_id` and `component_size`. Links must be given in both directions.
 
-    Label propagation (Raghavan et al., 2007) finds small circles. Each circle then joins the
-    neighbouring one with which it would raise modularity most. A community is a connected piece of the
-    links that lie within a circle or between circles that joined.
+    Label propagation (Raghavan et al., 2007) finds small circles, for as long as a pass raises modularity.
+    Each circle then joins the neighbouring one with which it would raise modularity most. A community is a
+    connected piece of the links that lie within a circle or between circles that joined.
     """
     with Graph(links) as graph:
         users = materialize(graph.links.groupBy("user_id").agg(F.count("*").alias("degree")))
         circles = users.select("user_id", F.col("user_id").alias("circle"), F.col("degree").alias("founder_degree"))
-        for _ in range(voting_passes):
-            circles = materialize(_most_voted(graph.send(circles).unionByName(circles)))
-        as_peers = circles.select("user_id", F.struct("user_id", "circle").alias("peer"))
-        peers = graph.send(as_peers).select("user_id", "peer.*").toDF("user_id", "peer_id", "peer_circle")
-        labelled = materialize(graph.hubs.join(peers, circles.select("user_id", "circle")))
+        labelled = _label_links(graph, circles)
+        modularity = _scaled_modularity(labelled, graph.size)
+        while True:
+            votes = labelled.select("user_id", "peer_circle", "founder_degree").toDF(*circles.columns)
+            voted = materialize(_most_voted(votes.union(circles)))
+            relabelled = _label_links(graph, voted)
+            reached = _scaled_modularity(relabelled, graph.size)
+            if reached <= modularity:
+                break
+            release(circles, labelled)
+            circles, labelled, modularity = voted, relabelled, reached
+    release(circles, voted, relabelled)
 
     inner = labelled.where(F.col("circle") == F.col("peer_circle")).select("user_id", "peer_id")
     return connected_components(users, inner.unionByName(_best_bridges(labelled, graph.size)))
 
 
+def _label_links(graph: Graph, circles: DataFrame) -> DataFrame:
+    """Each link with the `circle` of its user, and the circle of its peer with that circle's `founder_degree`."""
+    peers = graph.send(circles.select("user_id", F.struct("*").alias("peer"))).select("user_id", "peer.*")
+    peers = peers.toDF("user_id", "peer_id", "peer_circle", "founder_degree")
+    return materialize(graph.hubs.join(peers, circles.select("user_id", "circle")))
+
+
+def _scaled_modularity(labelled: DataFrame, size: int) -> int:
+    """Modularity times the squared number of links: a whole number, which no order of summing can change."""
+    inner, volume = F.count_if(F.col("circle") == F.col("peer_circle")), F.count("*").cast("decimal(18)")
+    terms = labelled.groupBy("circle").agg((inner.cast("decimal(18)") * size - volume * volume).alias("term"))
+    return int(terms.agg(F.sum("term")).first()[0] or 0)
+
+
 def _most_voted(votes: DataFrame) -> DataFrame:
     """Ties go to the circle whose founder has the fewest links, so that a hub cannot absorb its contacts."""
     tally = votes.groupBy("user_id", "circle", "founder_degree").count()

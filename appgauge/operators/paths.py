@@ -1,74 +1,66 @@
 """Shortest chains of links to a set of users."""
 
-from functools import reduce
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.operators.graphs import Graph, connected_components
-from appgauge.workspace import materialize, materialize_counted
-
-# After this many hops, a social graph has only thin tails left.
-USUAL_DEPTH = 10
-MOST_PIECE_LINKS = 500_000
+from appgauge.operators.graphs import Graph
+from appgauge.workspace import materialize, materialize_measured, release
 
 
 def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
     """For each user within reach of `origins`: the `hops` to the nearest, and the least such `origin_id`.
 
-    Every link must be given in both directions. The search goes outward one ring per pass, to any depth.
-    So that a long chain does not cost a pass per user, a deep search checks now and then whether the
-    rest of the graph has fallen into small pieces, and then finishes all of them at once.
+    Every link must be given once in each direction. In each pass, the users whose best route improved offer it
+    to their neighbours, until none improves. Chains are bridged beforehand, so that crossing one takes two
+    passes however long it is.
     """
-    start = origins.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("origin_id"))
-    rings = [materialize(start.distinct())]
-    with Graph(links) as graph:
-        for hops in count(1):
-            # A neighbour of the outer ring is new unless it lies in that ring or in the one before it.
-            neighbours = graph.send(rings[-1]).withColumn("hops", F.col("hops") + 1)
-            reached = _union([neighbours, *rings[-2:]]).groupBy("user_id")
-            nearest = reached.agg(F.min("hops").alias("hops"), F.min("origin_id").alias("origin_id"))
-            ring, found = materialize_counted(nearest.where(F.col("hops") == hops))
-            if not found:
-                return _union(rings)
-            rings.append(ring)
-            if hops % USUAL_DEPTH == 0:
-                pieces = _unreached_pieces(graph, _union(rings))
-                if pieces.groupBy("component_id").count().where(F.col("count") > MOST_PIECE_LINKS).isEmpty():
-                    return _union([*rings, _search_pieces(pieces, hops)])
-
+    links, origins = materialize(links.select("user_id", "peer_id")), materialize(origins.select("user_id").distinct())
+    shortcuts = _chain_shortcuts(links, origins)
+    both_ways = shortcuts.union(shortcuts.select("peer_id", "user_id", "length"))
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+    route = F.struct(F.lit(0).alias("hops"), F.col("user_id").alias("origin_id"))
+    reached, improving = origins.withColumns({"route": route, "improved": F.lit(True)}), True
+    with Graph(links.withColumn("length", F.lit(1)).union(both_ways)) as graph:
+        while improving:
+            longer = F.col("route").withField("hops", F.col("route.hops") + F.col("length"))
+            offers = graph.send(reached.where("improved")).select("user_id", longer.alias("route"))
+            best = (
+                offers.unionByName(reached.withColumn("known", F.col("route")), allowMissingColumns=True)
+                .groupBy("user_id")
+                .agg(F.min("route").alias("route"), (~F.min("route").eqNullSafe(F.min("known"))).alias("improved"))
+            )
+            earlier, (reached, measured) = reached, materialize_measured(best, improving=F.count_if("improved"))
+            improving = measured["improving"]
+            release(earlier)
+    release(links, origins, graph.links)
+    return reached.select("user_id", "route.*")
 
 
-def _unreached_pieces(graph: Graph, reached: DataFrame) -> DataFrame:
-    """The links to users not yet reached, by connected piece. Those from the outer ring have an `origin_id`."""
-    to_hubs = graph.hubs.on("peer_id")
-    marked = to_hubs.join(graph.links, reached.select(F.col("user_id").alias("peer_id"), "hops"), "left")
-    remaining = materialize(marked.where(F.isnull("hops")).drop("hops"))
-    pieces = connected_components(remaining.select(F.col("peer_id").alias("user_id")).distinct(), remaining)
-    seeded = graph.hubs.join(remaining, reached.drop("hops"), "left")
-    return materialize(to_hubs.join(seeded, pieces.withColumnRenamed("user_id", "peer_id")))
+def _chain_shortcuts(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Links with a `length` from each user inside a chain to both of its ends, found by pointer doubling.
 
-
-def _search_pieces(pieces: DataFrame, hops_so_far: int) -> DataFrame:
-    def search(piece: pa.Table) -> pa.Table:
-        peers, ring, found = {}, {}, {}
-        for link in piece.to_pylist():
-            peers.setdefault(link["user_id"], []).append(link["peer_id"])
-            if link["origin_id"] is not None:
-                ring[link["user_id"]] = link["origin_id"]
-        # The queue starts in order of origin and stays so within each ring, so the least origin comes first.
-        queue = [(user, hops_so_far, ring[user]) for user in sorted(ring, key=ring.get)]
-        for user, hops, origin in queue:
-            for peer in peers.get(user, ()):
-                if peer not in found:
-                    found[peer] = {"user_id": peer, "hops": hops + 1, "origin_id": origin}
-                    queue.append((peer, hops + 1, origin))
-        schema = pa.schema({"user_id": pa.int64(), "hops": pa.int32(), "origin_id": pa.int64()})
-        return pa.Table.from_pylist(list(found.values()), schema)
-
-    return pieces.groupBy("component_id").applyInArrow(search, "user_id bigint, hops int, origin_id bigint")
+    Such a user has exactly two links and is no origin. A walk enters at one link and leaves by another, and each
+    pass appends the walk that enters there. Once the same number of walks keeps growing, these run in circles.
+    """
+    inner = (
+        links.groupBy("user_id")
+        .agg(F.count("*").alias("degree"), F.min("peer_id").alias("left"), F.max("peer_id").alias("right"))
+        .where(F.col("degree") == 2)
+        .join(origins, "user_id", "left_anti")
+    )
+    directions = (
+        F.struct(F.array(before, "user_id").alias("entry"), F.array("user_id", after).alias("exit"))
+        for before, after in (("left", "right"), ("right", "left"))
+    )
+    walks, counts = materialize(inner.select(F.inline(F.array(*directions)), F.lit(1).alias("length"))), {0}
+    while True:
+        onward = walks.select("entry", "exit", "length").toDF("exit", "next_exit", "added")
+        doubled = walks.drop("added").join(onward, "exit", "left").withColumns(
+            {"exit": F.coalesce("next_exit", "exit"), "length": F.col("length") + F.zeroifnull("added")}
+        )
+        earlier, (walks, measured) = walks, materialize_measured(doubled.drop("next_exit"), growing=F.count("added"))
+        release(earlier)
+        if measured["growing"] in counts:
+            ends = F.col("entry")[1].alias("user_id"), F.col("exit")[1].alias("peer_id")
+            return walks.where(F.col("length") > 1).select(*ends, "length")
+        counts.add(measured["growing"])

@@ -2,16 +2,19 @@
 
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from appgauge.operators import paths, skew
+from appgauge.operators import skew
 from appgauge.operators.communities import find_communities
 from appgauge.operators.graphs import connected_components, page_rank
 from appgauge.operators.paths import nearest_origins
 from appgauge.plans.messenger.network import contact_communities
 from appgauge.plans.messenger.sql import CONTACT_COMPONENTS_SQL, CONTACT_PAIRS_SQL
+from appgauge.workspace import new_folder
 from tests.support import run_sql, values
 
 
@@ -41,9 +44,8 @@ def test_stars_that_meet_only_in_different_lanes_of_a_hub_are_joined(spark):
 
 
 @pytest.mark.usefixtures("narrow_lanes")
-@pytest.mark.parametrize(("middle", "piece_links"), [(12, 10), (1500, 100_000)])
-def test_the_nearest_origin_wins_at_any_depth_and_ties_go_to_the_least(spark, monkeypatch, middle, piece_links):
-    monkeypatch.setattr(paths, "MOST_PIECE_LINKS", piece_links)
+@pytest.mark.parametrize("middle", [12, 1500])
+def test_the_nearest_origin_wins_at_any_depth_and_ties_go_to_the_least(spark, middle):
     end = 2 * middle
     chain, hub = [(user, user + 1) for user in range(end)], [(middle, 2**62 + user) for user in range(60)]
     origins = spark.range(0, end + 1, end).toDF("user_id")
@@ -52,6 +54,26 @@ def test_the_nearest_origin_wins_at_any_depth_and_ties_go_to_the_least(spark, mo
     assert values(reached, "user_id", "hops", "origin_id") == on_chain + [(user, middle + 1, 0) for _, user in hub]
 
 
+def test_rings_end_the_search_whether_or_not_they_hold_an_origin(spark):
+    rings = [(start + user, start + (user + 1) % 9) for start in (0, 100) for user in range(9)]
+    reached = nearest_origins(spark.range(1).toDF("user_id"), both_ways(spark, rings))
+    assert values(reached, "user_id", "hops") == [(user, min(user, 9 - user)) for user in range(9)]
+
+
+def test_finished_passes_leave_no_tables_behind(spark):
+    steps = Path(urlparse(new_folder(spark, "step")).path).parent
+    before = len(list(steps.glob("step-*")))
+    page_rank(both_ways(spark, [(1, 2), (2, 3)]).selectExpr("*", "1 AS weight"), 8, 0.85)
+    assert len(list(steps.glob("step-*"))) - before == 3
+
+
+@pytest.mark.usefixtures("narrow_lanes")
+def test_every_hot_key_gets_its_own_number_of_lanes_however_many_there_are(spark):
+    rows = spark.range(60_000).selectExpr("id", "if(id < 45000, id % 1500, -1) AS key")
+    lanes = skew.HotKeys.find(rows, "key").repeat(spark.range(-1, 1501).toDF("key")).groupBy("key").count()
+    assert Counter(values(lanes, "count")) == {(750,): 1, (2,): 1500, (1,): 1}
+
+
 @pytest.mark.usefixtures("narrow_lanes")
 def test_page_rank_equals_the_power_iteration(spark):
     links = [*((0, user, user % 4 + 1) for user in range(1, 80)), *((user, user // 2, 2) for user in range(1, 40))]
