@@ -1,5 +1,6 @@
 """Logistic regression as the classifiers use it: fit, save, score from the saved copy, measure."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,22 +12,33 @@ from pyspark.sql import functions as F
 from appgauge.functions.ratios import round_half_even
 from appgauge.sinks.tables import store
 
+MOST_ITERATIONS = 200
+
+
+def fit_record(iterations: int) -> dict[str, Column]:
+    """Columns that say how many `iterations` a solver took and whether it `converged`. Warns if it did not."""
+    if iterations >= MOST_ITERATIONS:
+        warnings.warn(f"The fit did not converge in {iterations} iterations.", RuntimeWarning, stacklevel=2)
+    return {"iterations": F.lit(iterations), "converged": F.lit(iterations < MOST_ITERATIONS)}
+
 
 def feature_vector(features: Sequence[Column]) -> Column:
     """The features as the `features` column that MLlib expects."""
     return array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
 
 
-def train_classifier(examples: DataFrame, features: Sequence[Column], label: str, model_path: str) -> None:
-    """Fit the probability of a boolean `label` and save the model."""
+def train_classifier(examples: DataFrame, features: Sequence[Column], label: str, model_path: str) -> int:
+    """Fit the probability of a boolean `label`, save the model, and return the number of iterations."""
     # One neutral example of each class is a weak prior, which keeps the fit defined if a class never occurs.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         feature_vector([F.lit(0)] * len(features)), F.col("id").alias("label")
     )
     training = examples.select(feature_vector(features), F.col(label).cast("long").alias("label")).union(prior)
     # With few features, reweighted least squares needs a handful of passes where gradient methods need dozens.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=12, tol=1e-3)
-    regression.fit(training).write().overwrite().save(model_path)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=MOST_ITERATIONS, tol=1e-3)
+    model = regression.fit(training)
+    model.write().overwrite().save(model_path)
+    return model.summary.numIterations
 
 
 def with_probability(rows: DataFrame, features: Sequence[Column], model_path: str) -> DataFrame:
@@ -52,8 +64,8 @@ def learn_and_score(
     examples: DataFrame, held_out: DataFrame, features: Sequence[Column], label: str, keep: Sequence[str], job_dir: str
 ) -> DataFrame:
     """Train on `examples` and return the scores of `held_out`. `job_dir` gets `model`, `scores` and `quality`."""
-    train_classifier(examples, features, label, f"{job_dir}/model")
+    iterations = train_classifier(examples, features, label, f"{job_dir}/model")
     scored = with_probability(held_out, features, f"{job_dir}/model").select(*keep, label, "probability")
     scores = store(scored, f"{job_dir}/scores")
-    store(classifier_quality(scores, label), f"{job_dir}/quality")
+    store(classifier_quality(scores, label).withColumns(fit_record(iterations)), f"{job_dir}/quality")
     return scores

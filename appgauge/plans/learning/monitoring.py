@@ -1,22 +1,25 @@
 """Learned expectations for monitoring: next week's traffic, and which buckets are really disturbed."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from appgauge.clock import BUCKET, DAY, DEFAULT_RUN_DATE, HOUR, WEEK, midnight, monday_of
-from appgauge.functions.periods import bucket_start, minute_of_day, utc_day
+from appgauge.functions.counts import sum_if
+from appgauge.functions.periods import bucket_start, day_start, minute_of_day, shifted, utc_day
 from appgauge.functions.ratios import ratio
+from appgauge.operators.calendar import explode_periods
 from appgauge.plans.alerts.backtest import incident_buckets
 from appgauge.plans.alerts.metrics import bucket_counts, fill_empty_buckets
 from appgauge.plans.learning.classifier import learn_and_score
 from appgauge.sinks.tables import store
-from appgauge.sources.events import app_events, read_events
-from appgauge.sources.logs import between_instants, read_logs, read_table
+from appgauge.sources.events import PRODUCTS, app_events, read_events
+from appgauge.sources.logs import read_logs, read_table
 from appgauge.workspace import materialize, output_folder
 
-FORECAST_HISTORY = 4 * WEEK
+RHYTHM_HALF_LIFE, LEVEL_HALF_LIFE = 4 * WEEK, WEEK
+BASELINE_SPAN = 4 * WEEK
 
 WATCHED_COUNTS = ("events", "active_users", "likes")
 USUAL_DAYS = 14
@@ -28,25 +31,35 @@ QUIET_COUNT = 5
 def forecast_week(feed: DataFrame, messages: DataFrame, week: date) -> DataFrame:
     """Per product and hour of the week from `week`: its `actual` rows, a `forecast`, and a constant `baseline`.
 
-    The forecast is the hour's usual count, times its weekday's factor, times the recent level. It uses
-    the four weeks before only, with each hour's extremes clipped so that spikes and outages teach nothing.
+    The forecast is the hour's usual count, times its weekday's factor, times the recent level. It learns from
+    every earlier day with rows, weighted by age, with each hour's extremes clipped so that spikes and outages
+    teach nothing. The baseline is the mean hour of the four weeks before.
     """
     start = midnight(week)
-    events = app_events(*(between_instants(log, start - FORECAST_HISTORY, start + WEEK) for log in (feed, messages)))
-    counted = events.groupBy("product", bucket_start("ts", HOUR).alias("period")).agg(F.count("*").alias("actual"))
-    hours = fill_empty_buckets(counted, F.lit(start - FORECAST_HISTORY), F.lit(start + WEEK - HOUR), HOUR)
+    events = app_events(feed, messages).where(F.col("ts") < start + WEEK)
+    counted = materialize(events.groupBy("product", bucket_start("ts", HOUR).alias("period")).count())
+    coming_days = F.lit([week + offset * DAY for offset in range(7)])
+    days = counted.agg(F.array_union(F.collect_set(utc_day("period")), coming_days).alias("days"))
+    days = days.select(F.explode("days").alias("day")).withColumn("product", F.explode(F.lit(list(PRODUCTS))))
+    grid = explode_periods(days, day_start("day"), shifted(day_start("day"), DAY - HOUR), HOUR)
+    hours = grid.join(counted, ["product", "period"], "left").withColumn("actual", F.zeroifnull("count"))
 
     product = Window.partitionBy("product")
     same_hour = Window.partitionBy("product", minute_of_day("period"))
-    same_weekday = Window.partitionBy("product", F.weekday(utc_day("period")))
-    is_past = F.col("period") < start
+    same_weekday = Window.partitionBy("product", F.weekday("day"))
+    is_past, age = F.col("period") < start, F.datediff(F.lit(week), "day")
+
+    def mean(among: WindowSpec, half_life: timedelta = RHYTHM_HALF_LIFE) -> Column:
+        weight = F.when(is_past, F.pow(0.5, age / half_life.days))
+        in_order = among.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return ratio(F.sum(weight * F.col("clipped")).over(in_order), F.sum(weight).over(in_order))
+
     low, high = (F.percentile_approx("past", share).over(same_hour) for share in (0.1, 0.9))
-    overall = F.avg("clipped").over(product)
-    recent = F.avg(F.when(F.col("period") >= start - FORECAST_HISTORY / 2, F.col("clipped"))).over(product)
-    forecast = F.avg("clipped").over(same_hour) * ratio(F.avg("clipped").over(same_weekday) * recent, overall**2)
+    weekday = F.coalesce(mean(same_weekday), mean(product))
+    forecast = mean(same_hour) * ratio(weekday * mean(product, LEVEL_HALF_LIFE), mean(product) ** 2)
+    baseline = sum_if(age.between(1, BASELINE_SPAN.days), "actual").over(product) / (BASELINE_SPAN // HOUR)
     return (
-        hours.withColumn("past", F.when(is_past, F.col("actual")))
-        .withColumn("baseline", F.avg("past").over(product))
+        hours.withColumns({"past": F.when(is_past, F.col("actual")), "baseline": baseline})
         .withColumn("clipped", F.when(is_past, F.greatest(low, F.least("past", high))))
         .withColumn("forecast", F.coalesce(forecast, F.lit(0.0)))
         .where(~is_past)

@@ -1,11 +1,14 @@
 """Which posts to show each user next.
 
 Posts live for a few days, so what counts most is when a user was last engaged. Each day gets a chart of
-the posts liked around and after it, and a user is given the best of their last day's chart that they
-have not liked. The all-time chart fills any places left. Users and posts are never paired at large.
+the posts liked on and after it, weighted by how soon users come back to like again. A user is given the best
+of their last day's chart that they have not liked, and the all-time chart fills any places left. Users and
+posts are never paired at large.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appgauge.clock import DAY
@@ -19,8 +22,6 @@ from appgauge.sources.events import is_like
 from appgauge.sources.logs import read_feed
 from appgauge.workspace import materialize, materialize_measured, output_folder
 
-# The weight of a like in a day's chart, by how many days after that day it was given.
-LIKE_WEIGHTS = {-2: 9, -1: 30, 0: 100, 1: 70, 2: 49, 3: 34, 4: 24, 5: 17, 6: 12, 7: 8}
 # Daily charts are numbered in days since the epoch; this lies far outside that range.
 ALL_TIME = 1 << 40
 TIE_BINS = 256
@@ -37,10 +38,23 @@ def hold_out_latest(pairs: DataFrame) -> DataFrame:
     return last_two.agg(F.when(F.count("*") == 2, F.min_by("post_id", "place")).alias("post_id")).dropna()
 
 
-def build_charts(pairs: DataFrame) -> DataFrame:
-    """Every post's `place` in the all-time `chart`, and in the chart of each day near which it was liked."""
+def learn_gap_weights(pairs: DataFrame) -> dict[int, int]:
+    """For each number of days, the whole percentage of likes that follow their user's previous one by so many.
+
+    That leaves at most a hundred gaps with any weight, and whole weights sum alike in any order.
+    """
+    days = pairs.groupBy("user_id", slot_number("ts", DAY).alias("day")).count()
+    gap = F.col("day") - F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    tallies = days.withColumn("gap", gap).groupBy("gap").agg(F.count("*"), F.sum(F.col("count") - 1)).collect()
+    likes = {gap: first_of_day for gap, first_of_day, _ in tallies if gap} | {0: 1 + sum(row[2] for row in tallies)}
+    percentages = {gap: 100 * count // sum(likes.values()) for gap, count in likes.items()}
+    return {0: 1} | {gap: weight for gap, weight in percentages.items() if weight}
+
+
+def build_charts(pairs: DataFrame, gap_weights: Mapping[int, int]) -> DataFrame:
+    """Every post's `place` in the all-time `chart`, and in the chart of each day soon after which it was liked."""
     day = F.col("day")
-    votes = [(F.lit(ALL_TIME), 1), *((day - after, weight) for after, weight in LIKE_WEIGHTS.items())]
+    votes = [(F.lit(ALL_TIME), 1), *((day - after, weight) for after, weight in gap_weights.items())]
     ballot = F.array(*(F.struct(chart.alias("chart"), F.lit(weight).alias("weight")) for chart, weight in votes))
     scores, ids = materialize_measured(
         pairs.groupBy("post_id", slot_number("ts", DAY).alias("day"))
@@ -96,7 +110,7 @@ def post_recommendations(
     pairs = materialize(liked_pairs(read_feed(spark, data_dir)))
     held_out = materialize(hold_out_latest(pairs))
     known = materialize(pairs.join(held_out, ["user_id", "post_id"], "left_anti"))
-    charts = materialize(build_charts(known))
+    charts = materialize(build_charts(known, learn_gap_weights(known)))
     recommended = store(recommend(known, charts, places), f"{job_dir}/recommendations")
     model, baseline = (
         hit_rate(rows, held_out).select(F.lit(method).alias("method"), "*")

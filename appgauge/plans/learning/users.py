@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from appgauge.clock import DAY, DEFAULT_RUN_DATE, WEEK, monday_of
 from appgauge.functions.counts import sum_if, sums
 from appgauge.functions.periods import utc_day
-from appgauge.plans.learning.classifier import feature_vector, learn_and_score
+from appgauge.plans.learning.classifier import MOST_ITERATIONS, feature_vector, fit_record, learn_and_score
 from appgauge.sinks.tables import store
 from appgauge.sources.events import ACTIVITY_COUNTS, app_events, read_events
 from appgauge.sources.logs import between_days, read_logs
@@ -61,7 +61,10 @@ def churn_prediction(
     run_date: date = DEFAULT_RUN_DATE,
     training_weeks: int = 3,
 ) -> DataFrame:
-    """The probability that each recently active user stays away in the run date's week, learned from earlier weeks."""
+    """The probability that each recently active user stays away in the run date's week.
+
+    `training_weeks` bounds the labelled examples: there is one per user for each of so many weeks before.
+    """
     examples = materialize(churn_examples(*read_logs(spark, data_dir), monday_of(run_date), training_weeks))
     return learn_and_score(
         examples.where(F.col("weeks_back") > 0),
@@ -88,14 +91,14 @@ def user_behaviour_clusters(
     coordinates = {f"log_{name}": F.log1p(name) for name in (*ACTIVITY_COUNTS, "active_days")}
     if user_count:
         points = users.select("*", feature_vector(list(coordinates.values())))
-        model = KMeans(k=clusters, seed=1, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
-        members = model.transform(points).drop("features")
+        model = KMeans(k=clusters, seed=1, maxIter=MOST_ITERATIONS, tol=0.01, predictionCol="cluster").fit(points)
+        members, iterations = model.transform(points).drop("features"), model.summary.numIter
     else:
-        members = users.withColumn("cluster", F.lit(0))
+        members, iterations = users.withColumn("cluster", F.lit(0)), 0
     job_dir = f"{output_folder(spark, output_dir)}/behaviour_clusters"
     members = store(members, f"{job_dir}/members")
     centres = members.groupBy("cluster").agg(
         F.count("*").alias("users"), *(F.avg(coordinate).alias(name) for name, coordinate in coordinates.items())
     )
-    store(centres, f"{job_dir}/centres")
+    store(centres.withColumns(fit_record(iterations)), f"{job_dir}/centres")
     return members

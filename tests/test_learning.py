@@ -9,7 +9,11 @@ import pytest
 
 from appgauge.catalog import SUBJECTS
 from appgauge.plans.learning import sql
+from appgauge.plans.learning.classifier import MOST_ITERATIONS, fit_record
+from appgauge.plans.learning.monitoring import traffic_forecast
+from appgauge.plans.learning.recommendations import learn_gap_weights, liked_pairs
 from appgauge.session import side_by_side
+from appgauge.sources.logs import read_feed
 from tests.awkward import awkward_tables
 from tests.support import assert_same, at, land, like, records, run_sql, values, view
 
@@ -142,3 +146,23 @@ def test_recommendations_beat_popularity_and_report_both_hit_counts(learn, large
     assert hits > 3 * popular_hits
     reported = {row["method"]: row["hits"] for row in run.stored("post_recommendations/quality")}
     assert reported == {"model": hits, "popularity": popular_hits}
+
+
+def test_the_weights_of_likes_follow_the_gaps_between_a_users_likes(spark, inbox):
+    days = {1: [10, 10, 13], 2: [5, 8, 11]}
+    likes = [like(user, f"2024-01-{day:02d}", post_id=post) for user in days for post, day in enumerate(days[user])]
+    assert learn_gap_weights(liked_pairs(read_feed(spark, land(inbox, feed_actions=likes)))) == {0: 40, 3: 60}
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark, inbox):
+    forecast = traffic_forecast(spark, land(inbox, feed_actions=[view(1, "2023-06-01 09:30")] * 6))
+    busy = values(forecast.where("forecast > 0"), "hour_start", "forecast")
+    assert [(hour.hour, count) for hour, count in busy] == [(9, pytest.approx(6))] * 7
+
+
+def test_solvers_converge_and_would_say_so_if_they_did_not(learn, large_sample_dir):
+    tables = ("churn_prediction/quality", "like_prediction/quality", "incident_classifier/quality")
+    run = learn(large_sample_dir)
+    assert all(row["converged"] for table in (*tables, "behaviour_clusters/centres") for row in run.stored(table))
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        fit_record(MOST_ITERATIONS)
