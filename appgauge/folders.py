@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +44,19 @@ class Folder:
             file.write(content)
         finally:
             file.close()
+
+    def put_json(self, name: str, value: Any) -> None:
+        """Write a small JSON file."""
+        self.put(name, json.dumps(value).encode())
+
+    def get_json(self, name: str) -> Any:
+        """What `put_json` wrote; None if it never began or a stop cut it short."""
+        if not self.has(name):
+            return None
+        file = self._files.open(self._to_path(self.path, name))
+        try:
+            return json.loads(file.readAllBytes())
+        except json.JSONDecodeError:
+            return None
+        finally:
+            file.close()

@@ -9,6 +9,7 @@ from appgauge.clock import DEFAULT_RUN_DATE, midnight
 from appgauge.functions.periods import utc_day
 from appgauge.operators.ranking import first_per_group
 from appgauge.sinks.tables import PartitionedTable, store
+from appgauge.sources.deliveries import pending_deliveries
 from appgauge.sources.events import read_events
 from appgauge.sources.schemas import ATTRIBUTE_COLUMNS, ATTRIBUTES
 from appgauge.workspace import output_folder
@@ -24,18 +25,27 @@ PROFILES = ", ".join(
 
 
 def profile_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """The table of current profiles."""
+    """The table of profiles. It may hold several rows of a user, which `current_profiles` resolves."""
     return PartitionedTable(spark, f"{output_dir}/user_profiles", PROFILES, "shard")
 
 
 def upsert_profiles(events: DataFrame, table: PartitionedTable) -> None:
-    """Give each attribute of each user its latest non-null value. Order and repeats of events do not matter."""
+    """Append what the events say of their users. Order and repeats of events do not matter.
+
+    Stored files are left alone, until a shard has gathered enough changes to be compacted.
+    """
     sightings = (
         events.groupBy("user_id", *ATTRIBUTES)
         .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
         .withColumns({f"{name}_at": F.col("last_seen") for name in ATTRIBUTES})
     )
-    table.merge(_latest_values(sightings), lambda stored, new: _latest_values(stored.unionByName(new)))
+    table.compact(range(PROFILE_SHARDS), _latest_values)
+    table.append(_latest_values(sightings))
+
+
+def current_profiles(table: PartitionedTable) -> DataFrame:
+    """One row per user, with each attribute's latest non-null value."""
+    return _latest_values(table.read()).select("user_id", *ATTRIBUTES, "first_seen", "last_seen")
 
 
 def profile_versions(events: DataFrame) -> DataFrame:
@@ -56,16 +66,14 @@ def user_profile_upsert(
 ) -> DataFrame:
     """Keep one current profile per user: load what arrived before the run date, then upsert the rest.
 
-    The table remembers up to which date it is loaded, so a later run reads only arrivals from then on.
+    The table remembers which log files it has taken in, so a later run upserts just those that are new.
     """
-    events = read_events(spark, data_dir)
     table = profile_table(spark, output_folder(spark, output_dir))
-    loaded_until = max(map(date.fromisoformat, table.applied_changes()), default=None)
-    if loaded_until is None:
-        upsert_profiles(events.where(F.col("arrived_at") < midnight(run_date)), table)
-    upsert_profiles(events.where(F.col("arrived_at") >= midnight(loaded_until or run_date)), table)
-    table.record(str(run_date))
-    return table.read().select("user_id", *ATTRIBUTES, "first_seen", "last_seen")
+    is_initial_load = F.col("arrived_at") < midnight(run_date)
+    for delivery in pending_deliveries(data_dir, table):
+        for part in (is_initial_load, ~is_initial_load) if delivery.number == 1 else (F.lit(True),):
+            upsert_profiles(delivery.events.where(part), table)
+    return current_profiles(table)
 
 
 def user_profile_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,47 +8,38 @@ from pyspark.sql import functions as F
 from appgauge.functions.counts import sums
 from appgauge.functions.periods import utc_day, week_start
 from appgauge.sinks.tables import PartitionedTable
-from appgauge.sources.events import read_events
-from appgauge.workspace import materialize, output_folder
+from appgauge.sources.deliveries import pending_deliveries
+from appgauge.workspace import materialize, output_folder, release
 
 USER_DAYS = "day date, user_id bigint, views bigint, likes bigint, messages_sent bigint, last_arrived_at timestamp"
 
 
-def merge_new_arrivals(events: DataFrame, table: PartitionedTable) -> None:
-    """Merge the events that arrived after all that the table holds, in one batch per week of arrival.
+def merge_arrivals(events: DataFrame, table: PartitionedTable, name: str) -> None:
+    """Add events to the table, in one batch per week of arrival. Only the days that a batch touches are rewritten.
 
-    A batch is recorded under its week and its last arrival, so a week that was still open goes on in
-    the next run. Only the days that a batch touches are rewritten.
+    A batch is recorded under `name` and its week, so a retry with the same events adds none of them twice.
     """
-    interrupted = table.interrupted_change()
-    if interrupted:
-        _merge_weeks(events.where(F.col("arrived_at") <= F.timestamp_micros(F.lit(_last_arrival(interrupted)))), table)
-    _merge_weeks(events, table)
-
-
-def user_day_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the user-day table up to date, late rows included, and return it."""
-    table = PartitionedTable(spark, f"{output_folder(spark, output_dir)}/user_days", USER_DAYS, "day")
-    merge_new_arrivals(read_events(spark, data_dir), table)
-    return table.read()
-
-
-def _merge_weeks(events: DataFrame, table: PartitionedTable) -> None:
-    merged_through = max(map(_last_arrival, table.applied_changes()), default=None)
-    if merged_through is not None:
-        events = events.where(F.col("arrived_at") > F.timestamp_micros(F.lit(merged_through)))
     rows = events.withColumns({"week": week_start(utc_day("arrived_at")), "day": utc_day()}).withColumnsRenamed(
         {"messages": "messages_sent", "arrived_at": "last_arrived_at"}
     )
     additions = materialize(_sum_user_days(rows, "week").sortWithinPartitions("week"))
-    batches = additions.groupBy("week").agg(F.unix_micros(F.max("last_arrived_at")), F.collect_set("day"))
-    for week, last_arrival, days in sorted(batches.collect()):
+    for week, days in sorted(additions.groupBy("week").agg(F.collect_set("day")).collect()):
         batch = additions.where(F.col("week") == week).drop("week")
-        table.merge_once(f"{week}_{last_arrival}", days, partial(_add, batch))
+        table.merge_once(f"{name}_{week}", days, partial(_add, batch))
+    release(additions)
+
 
+def user_day_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the log files that are new since the last run into the user-day table, and return it.
 
-def _last_arrival(batch_name: str) -> int:
-    return int(batch_name.rpartition("_")[2])
+    If files were rewritten, the days that they hold are emptied and counted afresh.
+    """
+    table = PartitionedTable(spark, f"{output_folder(spark, output_dir)}/user_days", USER_DAYS, "day")
+    for delivery in pending_deliveries(data_dir, table):
+        if delivery.may_repeat:
+            table.merge_once(f"{delivery.name}_emptied", delivery.days, lambda stored: stored.limit(0))
+        merge_arrivals(delivery.whole_days if delivery.may_repeat else delivery.events, table, delivery.name)
+    return table.read()
 
 
 def _add(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from appgauge.functions.counts import sums
 from appgauge.functions.periods import month_start, utc_day, week_start
 from appgauge.operators.reshape import by_dimension
-from appgauge.sinks.tables import store
-from appgauge.sources.events import message_sides, read_events
+from appgauge.sinks.tables import PartitionedTable, store
+from appgauge.sources.deliveries import pending_deliveries
+from appgauge.sources.events import message_sides
 from appgauge.sources.logs import read_messages
 from appgauge.sources.schemas import ATTRIBUTES
 from appgauge.workspace import output_folder
 
 # 2^14 registers: at most 16 KB and a standard error of 0.8%. Small sets take a few bytes per member.
 SKETCH_BITS = 14
+DAILY_SKETCHES = "day date, dimension string, dimension_value string, events bigint, users binary"
 
 
 def user_sketch(user_id: Column | str = "user_id") -> Column:
@@ -43,10 +45,15 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_segment_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a small audience summary per day and segment, and answer days, weeks and months from those."""
+    """Store a small audience summary per day and segment, and answer days, weeks and months from those.
+
+    A later run rebuilds only the summaries of the days that new log files touch.
+    """
     job_dir = f"{output_folder(spark, output_dir)}/segment_reach"
-    sketches = store(daily_audience_sketches(read_events(spark, data_dir)), f"{job_dir}/daily_sketches")
-    return store(reach_from_sketches(sketches), f"{job_dir}/reach")
+    sketches = PartitionedTable(spark, f"{job_dir}/daily_sketches", DAILY_SKETCHES, "day")
+    for delivery in pending_deliveries(data_dir, sketches):
+        sketches.replace(daily_audience_sketches(delivery.whole_days))
+    return store(reach_from_sketches(sketches.read()), f"{job_dir}/reach")
 
 
 def approx_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

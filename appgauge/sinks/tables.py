@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appgauge.folders import Folder
-from appgauge.workspace import materialize_measured
+from appgauge.workspace import materialize_measured, release
+
+MOST_APPENDS = 24
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -83,20 +85,39 @@ class PartitionedTable:
         self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `rows` touch by `combine(stored, rows)`, which must be safe to repeat.
+        """Replace the partitions that `rows` touch by `combine(stored, rows)`, which must be safe to repeat."""
+        rows, touched = materialize_measured(rows.to(self._columns), partitions=F.collect_set(self.partition_by))
+        self.rewrite(touched["partitions"], lambda stored: combine(stored, rows))
+        release(rows)
+
+    def rewrite(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the given partitions by `change(their stored rows)`, which must be safe to repeat.
 
-        The stored rows are first set aside. If a stop interrupts the swap, the next merge puts them back.
+        The stored rows are first set aside. If a stop interrupts the swap, the next rewrite puts them back.
         """
+        self.recover()
+        if self._stored(partitions):
+            self._set_aside(partitions, "_merging")
+            self.replace(change(self._rows_aside()), partitions)
+            self._aside.mark("_merged")
+        elif partitions:
+            self.replace(change(self._no_rows()))
+
+    def recover(self) -> None:
+        """Undo a `rewrite` that a stop interrupted."""
         if self._aside.has("_merging") and not self._aside.has("_merged"):
             self.replace(self._rows_aside())
             self._aside.mark("_merged")
-        rows, touched = materialize_measured(rows.to(self._columns), partitions=F.collect_set(self.partition_by))
-        if not self._stored(touched["partitions"]):
-            self.replace(rows)
-            return
-        self._set_aside(touched["partitions"], "_merging")
-        self.replace(combine(self._rows_aside(), rows))
-        self._aside.mark("_merged")
+
+    def compact(self, partitions: Iterable, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """For a table of appended changes: `rewrite` those partitions that hold over `MOST_APPENDS` of them."""
+
+        def appends(value: object) -> int:
+            # After the task's number, Spark's file names hold an id of the write.
+            names = self._folder.names(f"{self.partition_by}={value}")
+            return len({name.split("-")[2] for name in names if name.startswith("part-")})
+
+        self.rewrite([value for value in partitions if appends(value) > MOST_APPENDS], resolve)
 
     def merge_once(self, change: str, partitions: Sequence, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the given partitions by `combine(their stored rows)`, unless this change is already applied.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.clock import DAY, as_utc, midnight
@@ -48,19 +48,36 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, in_steps: bool = True) -> DataFrame:
-    """An input table as a stream of the files that land in it. Unless `in_steps`, a batch takes all that are there."""
-    reader = spark.readStream.schema(TABLES[table])
-    if in_steps:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+def file_name(table: str) -> Column:
+    """The path of a row's file from its table on; empty if the table is one file."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"^.*/{table}\.parquet(?=/)|^.*/{table}\.parquet$", "")
+
+
+def table_files(spark: SparkSession, data_dir: str, table: str) -> dict[str, int]:
+    """The size of each of a table's files by its `file_name`. No file is opened."""
+    files = spark.read.load(table_path(data_dir, table), "binaryFile").select(file_name(table), "length")
+    return dict(sorted(files.collect()))
+
+
+def read_files(spark: SparkSession, data_dir: str, table: str, names: Sequence[str]) -> DataFrame:
+    """The rows of some of a table's files."""
+    if not names:
+        return read_table(spark, data_dir, table).limit(0)
+    return spark.read.schema(TABLES[table]).parquet(*(table_path(data_dir, table) + name for name in names))
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table as a stream of the files that land in it."""
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_path(data_dir, table)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     return reader.parquet(path if Folder(spark, path).exists() else f"{data_dir}/{{{table}.parquet}}")
 
 
-def stream_logs(spark: SparkSession, data_dir: str, in_steps: bool = True) -> tuple[DataFrame, DataFrame]:
+def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The feed log and the message log as streams."""
-    feed, messages = (stream_table(spark, data_dir, log, in_steps) for log in LOGS)
+    feed, messages = (stream_table(spark, data_dir, log) for log in LOGS)
     return feed, messages
 
 

@@ -22,7 +22,7 @@ from appgauge.sources.exports import FEED_LAYOUT, parse_exports, valid_lines
 from appgauge.sources.logs import LOGS, read_feed, read_table
 from appgauge.streaming.totals import stream_daily_kpis
 from tests.awkward import FEED_HEADER, awkward_tables
-from tests.support import assert_same, at, files_in, land, message, run_sql, stopping_at, values, view
+from tests.support import assert_same, at, files_in, land, like, message, run_sql, stopping_at, values, view
 
 
 def export(export_id, *lines, fetched_at="2024-01-27"):
@@ -152,3 +152,32 @@ def test_profiles_catch_up_after_missed_runs_and_ignore_repeats(spark, inbox, ou
     data_dir = land(inbox, **arrivals("2024-01-03 00:30", "2024-03-01"))
     for _ in range(2):
         assert_same(user_profile_upsert(spark, data_dir, output), run_sql(data_dir, USER_PROFILE_UPSERT_SQL))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(user_day_incremental_merge, USER_DAY_INCREMENTAL_MERGE_SQL, id="user days"),
+        pytest.param(user_profile_upsert, USER_PROFILE_UPSERT_SQL, id="profiles"),
+    ],
+)
+def test_tied_lagging_and_backdated_arrivals_and_renamed_files_equal_a_fresh_run(spark, tmp_path, output, job, sql):
+    inbox = tmp_path / "in put+%20"
+    job(spark, land(inbox, feed_actions=[view(1)]), output)
+    land(inbox, feed_actions=[view(2), like(1, "2024-01-02")], message_actions=[message(3, 1, "2024-01-25 11:59")])
+    assert_same(job(spark, str(inbox), output), run_sql(str(inbox), sql))
+
+    first = min(files_in(inbox / "feed_actions.parquet"))
+    first.rename(first.with_name("part-compacted.parquet"))
+    assert_same(job(spark, str(inbox), output), run_sql(str(inbox), sql))
+
+
+def test_an_upsert_leaves_stored_profiles_untouched_until_they_are_compacted(spark, inbox, output, monkeypatch):
+    user_profile_upsert(spark, land(inbox, feed_actions=[view(user) for user in range(40)]), output)
+    stored = files_in(output)
+    user_profile_upsert(spark, land(inbox, feed_actions=[view(1, "2024-01-27", age=21)]), output)
+    assert stored < files_in(output) and len(files_in(output) - stored) == 1
+
+    monkeypatch.setattr("appgauge.sinks.tables.MOST_APPENDS", 1)
+    profiles = user_profile_upsert(spark, land(inbox, feed_actions=[view(1, "2024-01-26", age=99)]), output)
+    assert len(stored - files_in(output)) == 1 and values(profiles, "age") == [(20,)] * 39 + [(21,)]

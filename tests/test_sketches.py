@@ -11,7 +11,7 @@ from appgauge.plans.sketches.reach import approx_contacts, approx_segment_reach,
 from appgauge.plans.sketches.sql import EXACT_SEGMENT_REACH_SQL, ROWS_PER_ID_SQL, SORTED_DWELLS_SQL
 from appgauge.streaming.audience import stream_approx_active_users
 from appgauge.streaming.sql import EXACT_HOURLY_USERS_SQL
-from tests.support import assert_estimates, run_sql, values
+from tests.support import assert_estimates, files_in, land, run_sql, values, view
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
@@ -58,3 +58,11 @@ def test_heavy_hitters_are_found_among_far_more_ids_than_counters(spark):
         "'post' AS role", "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS id"
     )
     assert values(heavy_hitters(ids, 0.01), "id", "approx_rows") == [(-1, pytest.approx(10_000, abs=500))]
+
+
+def test_new_files_rebuild_only_the_sketches_of_their_own_days(spark, inbox, output):
+    approx_segment_reach(spark, land(inbox, feed_actions=[view(1, "2024-01-24"), view(1)]), output)
+    untouched = files_in(f"{output}/segment_reach/daily_sketches/day=2024-01-24")
+    data_dir = land(inbox, feed_actions=[view(1), view(2)])
+    assert_estimates(approx_segment_reach(spark, data_dir, output), run_sql(data_dir, EXACT_SEGMENT_REACH_SQL))
+    assert untouched and untouched <= files_in(output)
