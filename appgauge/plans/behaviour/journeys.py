@@ -2,12 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.functions.periods import seconds_between, utc_day
+from appgauge.operators.skew import HotKeys
 from appgauge.operators.spans import join_sessions, session_pieces
 from appgauge.sources.events import ACTIVITY_COUNTS, read_events
+from appgauge.workspace import materialize_counted
 
 SESSION_PAUSE = timedelta(minutes=30)
 
@@ -22,25 +24,32 @@ def user_sessions(spark: SparkSession, data_dir: str, *, pause: timedelta = SESS
 def feed_to_messenger_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the users who viewed, then liked, then sent a message, and how long that took them.
 
-    Only a user's first view of the day matters, and only the distinct times of their likes and messages.
-    The logs are reduced to those before any user's day is brought together.
+    Each step is the least time among the events that follow the step before. A busy user's day meets that time
+    in lanes and is reduced again at once, so it is never brought together in one task.
     """
-    moments = (
+    user_day = F.struct(utc_day().alias("day"), "user_id").alias("user_day")
+    moments, moment_count = materialize_counted(
         read_events(spark, data_dir)
         .where(F.greatest(*ACTIVITY_COUNTS) > 0)
-        .groupBy(utc_day().alias("day"), "user_id", *ACTIVITY_COUNTS, F.when(F.col("views") == 0, F.col("ts")))
+        .groupBy(user_day, *ACTIVITY_COUNTS, F.when(F.col("views") == 0, F.col("ts")).alias("unless_view"))
         .agg(F.min("ts").alias("ts"))
+        .drop("unless_view")
     )
-    user_day = Window.partitionBy("day", "user_id")
-    in_turn = F.lit(True)
-    for step, count in (("viewed_at", "views"), ("liked_at", "likes"), ("messaged_at", "messages")):
-        moments = moments.withColumn(step, F.min(F.when((F.col(count) > 0) & in_turn, F.col("ts"))).over(user_day))
-        in_turn = F.col("ts") >= F.col(step)
+    busy = HotKeys.find(moments, "user_day", moment_count)
+
+    def next_step(reached: DataFrame, count: str, after: str, name: str) -> DataFrame:
+        following = busy.join(moments.where(F.col(count) > 0), reached).where(F.col("ts") >= F.col(after))
+        return following.groupBy("user_day", "viewed_at").agg(F.min("ts").alias(name))
+
+    viewed = moments.where(F.col("views") > 0).select("user_day", F.col("ts").alias("viewed_at"))
+    liked = next_step(viewed, "likes", "viewed_at", "liked_at")
+    messaged = next_step(liked, "messages", "liked_at", "messaged_at")
     return (
-        moments.where(F.col("views") > 0)
-        .groupBy("day")
+        viewed.unionByName(liked, allowMissingColumns=True)
+        .unionByName(messaged, allowMissingColumns=True)
+        .groupBy("user_day.day")
         .agg(
-            F.count("viewed_at").alias("viewed"),
+            F.count_if(F.isnull(F.coalesce("liked_at", "messaged_at"))).alias("viewed"),
             F.count("liked_at").alias("liked"),
             F.count("messaged_at").alias("messaged"),
             F.avg(seconds_between("viewed_at", "messaged_at")).alias("mean_seconds"),

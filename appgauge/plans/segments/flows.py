@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.counts import sums
 from appgauge.functions.periods import utc_day
+from appgauge.operators.skew import HotKeys
 from appgauge.plans.ingest.profiles import profile_versions
 from appgauge.plans.segments.metrics import PROFILE
 from appgauge.sources.events import app_events
 from appgauge.sources.logs import read_logs
+from appgauge.workspace import materialize_counted
 
 
 def segment_message_flows(spark: SparkSession, data_dir: str, *, dimensions: Sequence[str] = PROFILE) -> DataFrame:
@@ -25,12 +27,19 @@ def segment_message_flows(spark: SparkSession, data_dir: str, *, dimensions: Seq
         F.col("valid_from").alias("event_date"),
         F.struct(*dimensions).alias("receiver"),
     )
-    received = (
+    received, row_count = materialize_counted(
         messages.dropna(subset="receiver_id")
-        .groupBy("receiver_id", utc_day().alias("event_date"), *dimensions)
+        .groupBy(F.struct("receiver_id", utc_day().alias("event_date")).alias("receiver_day"), *dimensions)
         .agg(F.count("*").alias("messages"))
     )
     latest_version = F.last("receiver", ignorenulls=True).over(Window.partitionBy("receiver_id").orderBy("event_date"))
+    receivers = (
+        received.select("receiver_day", "receiver_day.*")
+        .distinct()
+        .unionByName(versions, allowMissingColumns=True)
+        .select("receiver_day", latest_version.alias("receiver"))
+        .dropna(subset="receiver_day")
+    )
     ends = (
         F.struct(
             F.lit(name).alias("dimension"),
@@ -40,10 +49,9 @@ def segment_message_flows(spark: SparkSession, data_dir: str, *, dimensions: Seq
         for name in dimensions
     )
     return (
-        received.unionByName(versions, allowMissingColumns=True)
-        .withColumn("receiver", latest_version)
-        .dropna(subset="messages")
-        .select("event_date", F.inline(F.array(*ends)), "messages")
+        HotKeys.find(received, "receiver_day", row_count)
+        .join(received, receivers)
+        .select("receiver_day.event_date", F.inline(F.array(*ends)), "messages")
         .groupBy("event_date", "dimension", "sender_value", "receiver_value")
         .agg(*sums("messages"))
     )

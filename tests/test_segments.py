@@ -53,6 +53,13 @@ def test_other_attributes_can_be_dimensions(spark, four_users):
         segment_etl_daily(spark, four_users, dimensions=["user_id"])
 
 
+def test_a_further_dimension_slices_the_same_population(spark, awkward_dir):
+    logs = read_logs(spark, awkward_dir)
+    wider = segment_metrics(*logs, ["gender", "age", "os", "country"])
+    assert values(wider.where("dimension != 'country'")) == values(segment_metrics(*logs))
+    assert wider.groupBy("dimension").sum(*SEGMENT_COUNTS).drop("dimension").distinct().count() == 1
+
+
 def test_every_dimension_has_the_same_totals(spark, awkward_dir):
     audit = reconcile_segments(segment_metrics(*read_logs(spark, awkward_dir)))
     assert set(values(audit, "status")) == {("ok",), ("missing",)}
