@@ -4,7 +4,6 @@ Each job takes in what has landed since its checkpoint and returns its table. Wi
 '1 minute', it keeps running instead. Every write of a micro-batch can be repeated, so a job that is
 restarted after a stop loses no row and counts none twice.
 
-State that stays small lives in Spark's state store: open buckets, and fixed-size sketches. Jobs that
-accept rows however late would have to keep all history there, so they keep it in tables by day, and a
-micro-batch opens only the days that it touches.
+Jobs that accept rows however late keep their keys in Spark's RocksDB state store, without a watermark, so a
+micro-batch reads and shuffles only what belongs to its own keys. That state grows with the history.
 """

@@ -10,6 +10,8 @@ from appgauge.functions.periods import bucket_start, shifted, slot_number, utc_d
 from appgauge.functions.ratios import percent
 from appgauge.operators.asof import distinct_instants, next_within
 from appgauge.operators.calendar import explode_range
+from appgauge.operators.ranking import first_per_group
+from appgauge.operators.skew import broadcast_if_small
 from appgauge.operators.spans import join_sessions, session_pieces
 from appgauge.plans.behaviour.journeys import SESSION_PAUSE
 from appgauge.sinks.tables import PartitionedTable
@@ -21,7 +23,7 @@ from appgauge.workspace import materialize, output_folder
 
 SESSIONS = (
     "user_id bigint, session_start timestamp, session_end timestamp, events bigint, views bigint, likes bigint, "
-    "end_day date"
+    "is_current boolean, batch_id bigint, end_day date"
 )
 ACTIONS = "ts timestamp, user_id bigint, post_id bigint, action string, day date"
 CONVERSIONS = "period timestamp, views bigint, converted bigint, conversion_pct double, day date"
@@ -39,25 +41,43 @@ def stream_feed_sessions(
 ) -> DataFrame:
     """Maintain feed visits from the event stream, joining visits that a late event bridges.
 
-    Sessions are stored by the day on which they end. A batch rewrites only the days that hold a session
-    within a pause of one of its events' days.
+    The table holds versions of sessions by the day on which they end; `current_sessions` reads it. A batch joins
+    its events with the nearby sessions of its own users alone. It appends the new sessions and marks those
+    that they supersede. A day is compacted once it has gathered many such changes.
     """
     job_dir = f"{output_folder(spark, output_dir)}/live_feed_sessions"
-    table = PartitionedTable(spark, f"{job_dir}/sessions", SESSIONS, "end_day")
+    table = PartitionedTable(spark, f"{job_dir}/sessions", SESSIONS, "end_day", ("user_id",))
     counts = ("events", "views", "likes")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        pieces = materialize(session_pieces(batch, ["user_id"], pause, counts))
-
-        def joined_with(stored: DataFrame) -> DataFrame:
-            sessions = join_sessions(stored.drop("end_day").unionByName(pieces), ["user_id"], pause, counts)
-            return sessions.withColumn("end_day", utc_day("session_end"))
+        def before_this_batch(versions: DataFrame) -> DataFrame:
+            return _latest_versions(versions.where(F.col("batch_id") < batch_id))
 
-        table.merge_once(f"batch-{batch_id}", _days_within_reach(table, pieces, pause), joined_with)
+        pieces = materialize(session_pieces(batch, ["user_id"], pause, counts))
+        table.recover()
+        days = _days_within_reach(table, pieces, pause)
+        table.compact(days, before_this_batch)
+        theirs = table.read(days).join(broadcast_if_small(pieces.select("user_id").distinct()), "user_id", "left_semi")
+        known = materialize(before_this_batch(theirs).select(*pieces.columns))
+        joined = join_sessions(known.unionByName(pieces), ["user_id"], pause, counts)
+        changes = (
+            joined.withColumn("sign", F.lit(1))
+            .unionByName(known.withColumn("sign", F.lit(-1)))
+            .groupBy(*pieces.columns)
+            .agg(F.sum("sign").alias("sign"))
+            .where(F.col("sign") != 0)
+        )
+        marks = {"is_current": F.col("sign") > 0, "batch_id": F.lit(batch_id), "end_day": utc_day("session_end")}
+        table.append(changes.withColumns(marks))
 
     events = feed_events(stream_table(spark, data_dir, "feed_actions")).select("ts", "user_id", *counts)
     for_each_batch(events, job_dir, extend, every)
-    return table.read().drop("end_day")
+    return current_sessions(table.read())
+
+
+def current_sessions(versions: DataFrame) -> DataFrame:
+    """The sessions that the stored versions stand for."""
+    return _latest_versions(versions).drop("is_current", "batch_id", "end_day")
 
 
 def view_conversions(actions: DataFrame, window: timedelta = CONVERSION_WINDOW) -> DataFrame:
@@ -107,6 +127,12 @@ def stream_view_conversion(
     return table.read().drop("day")
 
 
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """A replayed batch appends the same versions again, which changes nothing here."""
+    newest_first = [F.desc("batch_id"), F.desc("is_current")]
+    return first_per_group(versions, ["user_id", "session_start", "session_end"], newest_first).where("is_current")
+
+
 def _days_within_reach(table: PartitionedTable, pieces: DataFrame, pause: timedelta) -> list[date]:
     """The days within a pause of any piece, and the later ones with a session that began by then."""
     first, last = slot_number(shifted("session_start", -pause), DAY), slot_number(shifted("session_end", pause), DAY)

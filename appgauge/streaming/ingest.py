@@ -1,7 +1,6 @@
 """Messages on their way in: parsed from exports, and freed of redeliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from appgauge.functions.periods import utc_day
 from appgauge.sources.exports import MESSAGE_LAYOUT, parse_exports, rejected_lines, valid_lines
@@ -9,7 +8,7 @@ from appgauge.sources.logs import stream_table
 from appgauge.sources.schemas import MESSAGE_EVENT, MESSAGE_EVENT_FIELDS
 from appgauge.streaming.journal import Journal
 from appgauge.streaming.runner import for_each_batch, run_streams
-from appgauge.workspace import materialize_measured, output_folder
+from appgauge.workspace import output_folder
 
 
 def stream_message_tsv_ingest(
@@ -31,18 +30,10 @@ def stream_message_dedup(
 ) -> DataFrame:
     """Pass each message on once, although the transport redelivers some, even days later.
 
-    A copy falls on the same day as its original, so the clean table itself is the memory: a batch is
-    compared with the stored days that it touches.
+    The state store remembers every message, so a batch looks up only its own.
     """
     job_dir = f"{output_folder(spark, output_dir)}/clean_messages"
     clean = Journal(spark, f"{job_dir}/messages", f"{MESSAGE_EVENT}, day date")
-
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        messages, touched = materialize_measured(batch.distinct(), days=F.collect_set("day"))
-        known = clean.read(touched["days"], F.col("batch_id") < batch_id)
-        is_copy = [messages[name].eqNullSafe(known[name]) for name in MESSAGE_EVENT_FIELDS]
-        clean.add(messages.join(known, is_copy, "left_anti"), batch_id)
-
-    stream = stream_table(spark, data_dir, "message_actions").select(*MESSAGE_EVENT_FIELDS, utc_day().alias("day"))
-    for_each_batch(stream, job_dir, pass_on, every)
+    messages = stream_table(spark, data_dir, "message_actions").select(*MESSAGE_EVENT_FIELDS).dropDuplicates()
+    for_each_batch(messages.withColumn("day", utc_day()), job_dir, clean.add, every)
     return clean.read().drop("day")
