@@ -1,6 +1,6 @@
 """Every job that the command line can run, by subject."""
 
-from appgauge.plans.alerts import backtest, causes, history, poll, replay
+from appgauge.plans.alerts import backtest, causes, custom, history, impact, poll, replay
 from appgauge.plans.alerts import metrics as bucket_metrics
 from appgauge.plans.audience import engagement, lifecycle
 from appgauge.plans.behaviour import journeys, posts
@@ -11,7 +11,7 @@ from appgauge.plans.reports import activity, comparison, distortions, feed, kpis
 from appgauge.plans.segments import cube, flows, load, sync, upkeep
 from appgauge.plans.segments import metrics as segment_metrics
 from appgauge.plans.sketches import distributions, reach
-from appgauge.streaming import audience, behaviour, closing, ingest, totals
+from appgauge.streaming import alerts, audience, behaviour, closing, ingest, totals
 
 SUBJECTS = {
     "Segments": (
@@ -32,6 +32,7 @@ SUBJECTS = {
         distortions.automated_account_impact,
         activity.user_day_activity,
         kpis.app_daily_report,
+        kpis.localized_app_report,
         kpis.app_kpis_by_day,
         kpis.app_kpis_by_week,
         comparison.week_over_week_export,
@@ -45,6 +46,7 @@ SUBJECTS = {
     "Alerts": (
         poll.metric_alerts,
         poll.alert_chart_data,
+        custom.custom_metric_alerts,
         bucket_metrics.feed_buckets,
         bucket_metrics.message_buckets,
         history.metric_fence_history,
@@ -56,6 +58,7 @@ SUBJECTS = {
         causes.alert_root_cause,
         replay.alert_poll_replay,
         backtest.alert_threshold_backtest,
+        impact.incident_impact,
     ),
     "Ingest": (
         exports.feed_tsv_ingest,
@@ -112,7 +115,9 @@ SUBJECTS = {
         totals.stream_daily_kpis,
         totals.stream_segment_metrics,
         closing.stream_closed_message_buckets,
-        closing.stream_metric_alerts,
+        alerts.stream_metric_alerts,
+        alerts.stream_alert_attachments,
+        alerts.stream_outage_alerts,
         ingest.stream_message_tsv_ingest,
         ingest.stream_message_dedup,
         behaviour.stream_feed_sessions,

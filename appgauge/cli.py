@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 from types import UnionType
@@ -84,6 +85,8 @@ def _read(text: str, kind: Any) -> Any:
         return _read(text, get_args(kind)[0]) if text else None
     if get_origin(kind) is Sequence:
         return [_read(part, get_args(kind)[0]) for part in text.split(",")]
+    if get_origin(kind) is Mapping:
+        return json.loads(text)
     try:
         return _READERS.get(kind, kind)(text)
     except (KeyError, ValueError):
@@ -124,6 +127,6 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="an option of the named jobs; lists are comma-separated and durations are minutes",
+        help="an option of the named jobs; lists are comma-separated, mappings are JSON and durations are minutes",
     )
     return parser

@@ -64,3 +64,8 @@ def hour_minute(ts: Column | str) -> Column:
     """The UTC time of day as HH:mm."""
     minute = minute_of_day(ts)
     return F.format_string("%02d:%02d", F.floor(minute / 60), minute % 60)
+
+
+def utc_label(ts: Column | str) -> Column:
+    """An instant as it is shown in messages, to the minute."""
+    return F.format_string("%s %s UTC", utc_day(ts).cast("string"), hour_minute(ts))

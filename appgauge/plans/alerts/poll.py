@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appgauge.clock import BUCKET, DAY, DEFAULT_CLOCK, midnight, open_bucket
-from appgauge.functions.periods import hour_minute, utc_day
+from appgauge.functions.periods import hour_minute, utc_label
 from appgauge.functions.ratios import ratio, round_half_even
 from appgauge.functions.text import labelled_lines, number_label, percent_label
 from appgauge.operators.fences import BASELINE_LENGTH, BORDER_FACTOR, is_outside, with_rolling_borders
-from appgauge.operators.ranking import first_per_group, top_per_group
+from appgauge.operators.ranking import first_per_group
 from appgauge.plans.alerts.metrics import SERIES, bucket_counts, fill_empty_buckets, metric_points
-from appgauge.sinks.outbox import Outbox
+from appgauge.sinks.outbox import Attachment, Outbox, alert_chart
 from appgauge.sources.events import app_events
 from appgauge.sources.logs import between_instants, read_logs
 from appgauge.workspace import materialize, output_folder
 
 CHART_POINTS = 28
+CHARTS = (
+    "chart string, product string, metric string, alert_period timestamp, period timestamp, value double, "
+    "lower_border double, upper_border double"
+)
 
 
 def poll_points(
@@ -46,7 +50,7 @@ def describe_alerts(alerts: DataFrame) -> DataFrame:
     text = labelled_lines(
         F.format_string("Alert for %s: the metric %s is outside its recent range", "product", "metric"),
         {
-            "Bucket": F.format_string("%s %s UTC", utc_day("period").cast("string"), hour_minute("period")),
+            "Bucket": utc_label("period"),
             "Current value": number_label("value"),
             "Expected": F.concat_ws(" to ", number_label("lower_border"), number_label("upper_border")),
             "Deviation": percent_label("deviation_pct"),
@@ -56,26 +60,35 @@ def describe_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("deviation_pct", deviation).withColumn("text", text)
 
 
+def latest_points(points: DataFrame) -> DataFrame:
+    """The last point of each metric."""
+    return first_per_group(points, SERIES, [F.desc("period")])
+
+
 def current_alerts(points: DataFrame) -> DataFrame:
     """The metrics whose last point lies outside its borders."""
-    return describe_alerts(first_per_group(points, SERIES, [F.desc("period")]).where(is_outside()))
+    return describe_alerts(latest_points(points).where(is_outside()))
+
+
+def with_charts(points: DataFrame, count: int = CHART_POINTS) -> DataFrame:
+    """Give each point that lies outside its borders the last `count` of its metric's `points`, its own included."""
+    recent = Window.partitionBy(*SERIES).orderBy("period").rowsBetween(1 - count, 0)
+    chart = F.collect_list(F.struct("period", "value", "lower_border", "upper_border")).over(recent)
+    return points.withColumn("points", F.when(is_outside(), chart))
 
 
-def chart_points(points: DataFrame, count: int = CHART_POINTS) -> DataFrame:
-    """The last `count` points of each metric whose last point lies outside its borders."""
-    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("period"))
-    return (
-        top_per_group(points, SERIES, [F.desc("period")], count)
-        .withColumn("is_alerting", F.first(is_outside()).over(newest_first))
-        .where("is_alerting")
-        .select(*SERIES, "period", hour_minute("period").alias("hm"), "value", "lower_border", "upper_border")
+def attach_charts(outbox: Outbox, judged: DataFrame, edition: str, kind: str = "alert") -> Attachment:
+    """Store the charts that `with_charts` made."""
+    charts = judged.select(
+        alert_chart().alias("chart"), *SERIES, F.col("period").alias("alert_period"), F.inline("points")
     )
+    return outbox.attach(kind, f"{kind}_charts", edition, charts, ["chart", "period"])
 
 
-def attach_charts(outbox: Outbox, points: DataFrame, clock: datetime) -> DataFrame:
-    """Store `chart_points` as the attachment of the poll at `clock`."""
-    edition = f"{open_bucket(clock):%Y-%m-%dT%H%M}"
-    return outbox.attach("alert_charts", edition, chart_points(points), [*SERIES, "period"])
+def publish_verdicts(outbox: Outbox, judged: DataFrame, edition: str, kind: str = "alert") -> None:
+    """Publish the outliers among points that come from `with_charts`, and withdraw any alerts on the others."""
+    verdicts = describe_alerts(judged).withColumn("text", F.when(is_outside(), F.col("text")))
+    outbox.publish_alerts(kind, verdicts, attach_charts(outbox, judged, edition, kind).folder)
 
 
 def metric_alerts(
@@ -88,11 +101,14 @@ def metric_alerts(
     factor: float = BORDER_FACTOR,
     fill_gaps: bool = False,
 ) -> DataFrame:
-    """Publish an alert for each metric whose latest bucket lies outside its recent range."""
+    """Publish an alert, with its chart's points, for each metric whose latest bucket lies outside its recent range.
+
+    An earlier alert on the same bucket that no longer fires, as after late rows, is withdrawn.
+    """
     points = poll_points(*read_logs(spark, data_dir), clock, baseline_length, factor, fill_gaps)
-    alerts = materialize(current_alerts(points))
-    Outbox(spark, output_folder(spark, output_dir)).publish_alerts(alerts)
-    return alerts
+    latest = materialize(latest_points(with_charts(points)))
+    publish_verdicts(Outbox(spark, output_folder(spark, output_dir)), latest, _edition(clock))
+    return describe_alerts(latest.drop("points").where(is_outside()))
 
 
 def alert_chart_data(
@@ -107,4 +123,10 @@ def alert_chart_data(
 ) -> DataFrame:
     """Attach to each current alert the last 28 points of its metric with both borders."""
     points = poll_points(*read_logs(spark, data_dir), clock, baseline_length, factor, fill_gaps)
-    return attach_charts(Outbox(spark, output_folder(spark, output_dir)), points, clock)
+    outbox = Outbox(spark, output_folder(spark, output_dir))
+    charts = attach_charts(outbox, latest_points(with_charts(points)), _edition(clock)).rows
+    return charts.select(*SERIES, "period", hour_minute("period").alias("hm"), "value", "lower_border", "upper_border")
+
+
+def _edition(clock: datetime) -> str:
+    return f"{open_bucket(clock):%Y-%m-%dT%H%M}"

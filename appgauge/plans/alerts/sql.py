@@ -50,6 +50,15 @@ def alerts_sql(rows: str = "true") -> str:
     return f"WITH {_buckets(rows)}, {_POINTS}, {_scored()} SELECT {_POINT} FROM scored WHERE {_OUTSIDE}"
 
 
+def alert_charts_sql(rows: str = "true") -> str:
+    """The last 28 points up to every alert, over the events that meet a condition."""
+    return f"""
+WITH {_buckets(rows)}, {_POINTS}, {_scored()},
+alerts AS (SELECT product, metric, period AS alert_period, from_end AS newest FROM scored WHERE {_OUTSIDE})
+SELECT {_POINT}, alert_period FROM scored JOIN alerts USING (product, metric)
+WHERE from_end BETWEEN newest AND newest + 27"""
+
+
 FEED_BUCKETS_SQL = f"""
 WITH {_buckets()}
 SELECT period, strftime(period, '%H:%M') AS hm, views, likes, active_users, likes / nullif(views, 0) * 100 AS ctr
@@ -196,3 +205,37 @@ points AS (SELECT product, user_id, day AS period, count(*) AS value FROM events
 {_scored("product, user_id")}
 SELECT product, user_id, period AS day, value AS events, upper_border::DOUBLE AS upper_border
 FROM scored WHERE value > upper_border"""
+
+CUSTOM_METRIC_ALERTS_SQL = f"""
+WITH {APP_EVENTS},
+points(product, period, metric, value) AS (
+    SELECT product, period, unnest(['posts_viewed', 'views_per_user']),
+           unnest([count(DISTINCT target_id) FILTER (is_view),
+                   count(*) FILTER (is_view) / nullif(count(DISTINCT user_id) FILTER (is_view), 0)])
+    FROM events WHERE NOT is_message GROUP BY product, period
+    UNION ALL
+    SELECT product, period, unnest(['receivers', 'messages_per_user']),
+           unnest([count(DISTINCT target_id), count(*) / count(DISTINCT user_id)])
+    FROM events WHERE is_message GROUP BY product, period
+    UNION ALL
+    SELECT 'App', period, 'active_users', count(DISTINCT user_id) FROM events GROUP BY period
+), {_scored()}
+SELECT {_POINT} FROM scored WHERE {_OUTSIDE}"""
+
+INCIDENT_IMPACT_SQL = f"""
+WITH {APP_EVENTS},
+spans AS (
+    SELECT incident_id, product, back, started_at::TIMESTAMP - to_days(back) AS since,
+           coalesce(ended_at, started_at + INTERVAL 15 MINUTE)::TIMESTAMP - to_days(back) AS until
+    FROM (SELECT *, unnest([0, 1, 2, 3, 4, 5]) AS back FROM incidents)
+),
+counted AS (
+    SELECT incident_id, s.product, back, since, count(ts) AS happened, count(DISTINCT user_id) AS users
+    FROM spans s LEFT JOIN events e ON e.product = s.product AND ts >= since AND ts < until GROUP BY ALL
+)
+SELECT incident_id, product, max(happened) FILTER (back = 0) AS events, max(users) FILTER (back = 0) AS active_users,
+       if(min(first_ts) <= min(since), median(happened) FILTER (back > 0), NULL)::BIGINT AS usual_events,
+       if(min(first_ts) <= min(since), median(users) FILTER (back > 0), NULL)::BIGINT AS usual_users,
+       events - usual_events AS excess_events, active_users - usual_users AS excess_users
+FROM counted LEFT JOIN (SELECT product, min(ts) AS first_ts FROM events GROUP BY product) USING (product)
+GROUP BY incident_id, product"""

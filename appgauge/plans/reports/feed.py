@@ -16,6 +16,7 @@ from appgauge.sources.logs import days_before, read_feed
 from appgauge.workspace import materialize, output_folder
 
 TREND_DAYS = 7
+CHARTED = {"Views": "views", "Likes": "likes", "DAU": "dau", "CTR": "ctr"}
 
 
 def feed_ctr(likes: str = "likes", views: str = "views") -> Column:
@@ -52,11 +53,26 @@ def feed_report(feed: DataFrame, run_date: date) -> DataFrame:
 
 
 def feed_daily_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    with_charts: bool = False,
 ) -> DataFrame:
-    """Publish yesterday's daily active users, views, likes and click-through rate."""
-    report = materialize(feed_report(read_feed(spark, data_dir), run_date))
-    Outbox(spark, output_folder(spark, output_dir)).publish_report("feed_report", run_date - DAY, report)
+    """Publish yesterday's daily active users, views, likes and click-through rate.
+
+    `with_charts` attaches each figure's series of the last week, for which a week is read and not only a day.
+    """
+    feed, outbox, charts = read_feed(spark, data_dir), Outbox(spark, output_folder(spark, output_dir)), {}
+    if with_charts:
+        trend = feed_figures_by_day(days_before(feed, run_date, TREND_DAYS))
+        figures = [F.col(column).cast("double").alias(name) for name, column in CHARTED.items()]
+        series = trend.unpivot("day", figures, "chart", "value")
+        folder, _ = outbox.attach("feed_report", "feed_charts", run_date - DAY, series, ["chart", "day"])
+        charts = {name: f"{folder}#{name}" for name in CHARTED}
+    report = materialize(feed_report(feed, run_date))
+    outbox.publish_report("feed_report", run_date - DAY, report, charts)
     return report
 
 
@@ -68,6 +84,7 @@ def feed_weekly_trend(
     run_date: date = DEFAULT_RUN_DATE,
     days: int = TREND_DAYS,
 ) -> DataFrame:
-    """Attach the feed's figures for the last days to the feed report, as the data behind its charts."""
+    """Store the feed's figures for the last days, the data behind the feed report's charts, as one table."""
     trend = feed_figures_by_day(days_before(read_feed(spark, data_dir), run_date, days))
-    return Outbox(spark, output_folder(spark, output_dir)).attach("feed_trend", run_date - DAY, trend, ["day"])
+    outbox = Outbox(spark, output_folder(spark, output_dir))
+    return outbox.attach("feed_report", "feed_trend", run_date - DAY, trend, ["day"]).rows

@@ -1,5 +1,6 @@
 """The app's eight key figures, for one day as a report and for every day and week of history."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from appgauge.clock import DAY, DEFAULT_RUN_DATE
 from appgauge.functions.counts import count_small_numbers, named
 from appgauge.functions.periods import week_start
 from appgauge.functions.ratios import percent, ratio, round_half_even
-from appgauge.functions.text import grouped_label, labelled_lines, number_label, percent_label
+from appgauge.functions.text import grouped_label, number_label, percent_label
 from appgauge.plans.reports.activity import daily_activity, latest_feed_day, read_report_logs
 from appgauge.sinks.outbox import Outbox
 from appgauge.sources.logs import between_days, read_logs
@@ -17,6 +18,24 @@ from appgauge.workspace import materialize, output_folder
 
 HOME_COUNTRY = "Russia"
 
+HEADING, RUSSIAN_HEADING = "App report for {day}", "Отчёт по приложению за {day}"
+# The label of each of the report's figures, in English and in Russian.
+LABELS, RUSSIAN_LABELS = zip(
+    ("DAU", "DAU"),
+    ("Views", "Просмотры"),
+    ("Likes", "Лайки"),
+    ("Mean CTR", "CTR"),
+    ("Views per viewer", "Просмотры в среднем"),
+    ("Likes per liker", "Лайки в среднем"),
+    ("Messages", "Сообщений всего"),
+    ("Messages per user", "Сообщений в среднем"),
+    ("From {country}", "Пользователей из России"),
+    ("Organic", "Органических пользователей"),
+    ("Won by ads", "Рекламных пользователей"),
+    ("Also messaging", "Активных пользователей"),
+    ("Reading only", "Только читающих ленту"),
+)
+
 
 def key_figures() -> dict[str, Column]:
     """The eight figures as aggregates over `daily_activity`. `active_users` counts entries, not people."""
@@ -34,47 +53,38 @@ def key_figures() -> dict[str, Column]:
     }
 
 
-def app_report(activity: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
-    """For each day of `daily_activity`, the report's 13 figures and the message that states them."""
+def report_figures(activity: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """For each day of `daily_activity`, the report's 13 figures, unrounded."""
 
     def share(condition: Column) -> Column:
-        return round_half_even(percent(F.count_if(condition), F.count("*")), 2)
+        return percent(F.count_if(condition), F.count("*"))
 
     figures = key_figures()
-    report = activity.groupBy("day").agg(
+    return activity.groupBy("day").agg(
         figures["active_users"].alias("dau"),
         figures["views"].alias("views"),
         figures["likes"].alias("likes"),
-        round_half_even(figures["ctr"] * 100, 2).alias("ctr_pct"),
-        round_half_even(figures["views_per_user"], 2).alias("views_per_user"),
-        round_half_even(figures["likes_per_user"], 2).alias("likes_per_user"),
+        (figures["ctr"] * 100).alias("ctr_pct"),
+        figures["views_per_user"].alias("views_per_user"),
+        figures["likes_per_user"].alias("likes_per_user"),
         figures["messages"].alias("messages"),
-        round_half_even(figures["messages_per_user"], 2).alias("messages_per_user"),
+        figures["messages_per_user"].alias("messages_per_user"),
         share(F.col("country") == home_country).alias("home_country_pct"),
         share(F.col("source") == "organic").alias("organic_pct"),
         share(F.col("source") == "ads").alias("ads_pct"),
         share(F.col("messages") > 0).alias("messaging_pct"),
         share(F.col("messages") == 0).alias("read_only_pct"),
     )
-    text = labelled_lines(
-        F.concat(F.lit("App report for "), F.col("day").cast("string")),
-        {
-            "DAU": grouped_label("dau"),
-            "Views": grouped_label("views"),
-            "Likes": grouped_label("likes"),
-            "Mean CTR": percent_label("ctr_pct"),
-            "Views per viewer": number_label("views_per_user"),
-            "Likes per liker": number_label("likes_per_user"),
-            "Messages": number_label("messages"),
-            "Messages per user": number_label("messages_per_user"),
-            f"From {home_country}": percent_label("home_country_pct"),
-            "Organic": percent_label("organic_pct"),
-            "Won by ads": percent_label("ads_pct"),
-            "Also messaging": percent_label("messaging_pct"),
-            "Reading only": percent_label("read_only_pct"),
-        },
-    )
-    return report.withColumn("text", text)
+
+
+def app_report(
+    activity: DataFrame, home_country: str = HOME_COUNTRY, heading: str = HEADING, labels: Sequence[str] = LABELS
+) -> DataFrame:
+    """For each day of `daily_activity`, the report's 13 figures to two decimals and the message that states them."""
+    report = report_figures(activity, home_country)
+    text = _message(heading, _lines(report, labels, home_country))
+    rounded = {name: round_half_even(F.col(name), 2) for name, kind in report.dtypes if kind == "double"}
+    return report.withColumn("text", text).withColumns(rounded)
 
 
 def app_daily_report(
@@ -84,16 +94,38 @@ def app_daily_report(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     home_country: str = HOME_COUNTRY,
+    heading: str = HEADING,
+    labels: Sequence[str] = LABELS,
 ) -> DataFrame:
-    """Publish activity, per-user means, audience shares and the messaging split for the latest day."""
-    feed, messages = read_report_logs(spark, data_dir, run_date)
-    day = latest_feed_day(feed, run_date)
-    activity = daily_activity(between_days(feed, day, day), between_days(messages, day, day))
-    report = materialize(app_report(activity, home_country))
+    """Publish activity, per-user means, audience shares and the messaging split for the latest day.
+
+    `{day}` in the heading and `{country}` in a label are filled in.
+    """
+    report = materialize(app_report(_latest_activity(spark, data_dir, run_date), home_country, heading, labels))
     Outbox(spark, output_folder(spark, output_dir)).publish_report("app_report", run_date - DAY, report)
     return report
 
 
+def localized_app_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    home_country: str = HOME_COUNTRY,
+    language: str = "ru",
+    heading: str = RUSSIAN_HEADING,
+    labels: Sequence[str] = RUSSIAN_LABELS,
+) -> DataFrame:
+    """Publish the app report in another language, beside the usual one, and return its lines with exact values."""
+    figures = report_figures(_latest_activity(spark, data_dir, run_date), home_country)
+    report = materialize(figures.select("day", _lines(figures, labels, home_country).alias("lines")))
+    message = report.select(_message(heading, F.col("lines")).alias("text"))
+    outbox = Outbox(spark, output_folder(spark, output_dir))
+    outbox.publish_report("app_report", run_date - DAY, message, key=f"app_report_{language}")
+    return report.select("day", F.inline("lines"))
+
+
 def app_kpis_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight figures for every day, with all likes over all views beside the mean of per-user rates."""
     days = daily_activity(*read_logs(spark, data_dir)).groupBy("day").agg(*named(key_figures()))
@@ -109,3 +141,26 @@ def app_kpis_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
         count_small_numbers(F.weekday("day")).alias("days_present"),
         *named(key_figures()),
     )
+
+
+def _latest_activity(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+    feed, messages = read_report_logs(spark, data_dir, run_date)
+    day = latest_feed_day(feed, run_date)
+    return daily_activity(between_days(feed, day, day), between_days(messages, day, day))
+
+
+def _lines(figures: DataFrame, labels: Sequence[str], home_country: str) -> Column:
+    """An array with the `line_no`, `label`, `value` and finished `line` of each of the `report_figures`."""
+    names, lines = figures.drop("day").columns, []
+    if len(labels) != len(names):
+        raise ValueError(f"The report needs {len(names)} labels, not {len(labels)}.")
+    for number, (name, label) in enumerate(zip(names, labels), 1):
+        label, value = label.replace("{country}", home_country), F.col(name).cast("double")
+        show = grouped_label if number <= 3 else percent_label if name.endswith("_pct") else number_label
+        line = F.concat(F.lit(f"{label}: "), show(round_half_even(value, 2)))
+        lines.append(F.struct(*named({"line_no": F.lit(number), "label": F.lit(label), "value": value, "line": line})))
+    return F.array(*lines)
+
+
+def _message(heading: str, lines: Column) -> Column:
+    return F.concat_ws("\n", F.replace(F.lit(heading), F.lit("{day}"), F.col("day").cast("string")), lines["line"])

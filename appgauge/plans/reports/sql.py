@@ -1,6 +1,7 @@
 """The reports' figures in DuckDB SQL. Message texts are left out."""
 
 from appgauge.clock import DEFAULT_RUN_DATE
+from appgauge.plans.reports.kpis import RUSSIAN_LABELS
 from appgauge.sources.sql import APP_EVENTS, rounded
 
 _RUN_DATE = f"DATE '{DEFAULT_RUN_DATE}'"
@@ -177,3 +178,13 @@ SELECT day, country, source, metric,
        100 * (this_week - previous_week) / nullif(previous_week, 0) AS change_pct
 FROM (SELECT *, unnest(['active_users', 'views', 'likes', 'messages']) AS metric, unnest(figures) AS value FROM ranges)
 GROUP BY day, country, source, metric"""
+
+LOCALIZED_APP_REPORT_SQL = f"""
+WITH {_ACTIVITY}
+SELECT day, unnest(range(1, 14))::INT AS line_no, unnest({list(RUSSIAN_LABELS)}) AS label,
+       unnest([count(*), sum(views), sum(likes), avg(ctr) * 100, avg(views_per_user), avg(likes_per_user),
+               sum(messages), sum(messages) / count(*), count(*) FILTER (country = 'Russia') / count(*) * 100,
+               count(*) FILTER (source = 'organic') / count(*) * 100, count(*) FILTER (source = 'ads') / count(*) * 100,
+               count(*) FILTER (messages > 0) / count(*) * 100, 100 - count(*) FILTER (messages > 0) / count(*) * 100
+       ]) AS value
+FROM recent WHERE day = (SELECT max(day) FROM recent) GROUP BY day"""

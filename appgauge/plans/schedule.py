@@ -11,15 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from appgauge.clock import DEFAULT_CLOCK, as_utc
-from appgauge.plans.alerts.poll import attach_charts, current_alerts, poll_points
+from appgauge.plans.alerts.poll import metric_alerts
 from appgauge.plans.reports.comparison import week_over_week_export
-from appgauge.plans.reports.feed import feed_daily_report, feed_weekly_trend
+from appgauge.plans.reports.feed import feed_daily_report
 from appgauge.plans.reports.kpis import app_daily_report
 from appgauge.plans.segments.load import segment_etl_daily
 from appgauge.session import side_by_side
 from appgauge.sinks.outbox import Outbox
-from appgauge.sources.logs import check_tables, read_logs
-from appgauge.workspace import materialize, output_folder, scratch_space
+from appgauge.sources.logs import check_tables
+from appgauge.workspace import output_folder, scratch_space
 
 Routine = Callable[[SparkSession, str, str, datetime], None]
 
@@ -29,8 +29,7 @@ def _load_segments(spark: SparkSession, data_dir: str, output_dir: str, clock: d
 
 
 def _send_feed_report(spark: SparkSession, data_dir: str, output_dir: str, clock: datetime) -> None:
-    feed_weekly_trend(spark, data_dir, output_dir, run_date=clock.date())
-    feed_daily_report(spark, data_dir, output_dir, run_date=clock.date())
+    feed_daily_report(spark, data_dir, output_dir, run_date=clock.date(), with_charts=True)
 
 
 def _send_app_report(spark: SparkSession, data_dir: str, output_dir: str, clock: datetime) -> None:
@@ -42,10 +41,7 @@ def _send_week_comparison(spark: SparkSession, data_dir: str, output_dir: str, c
 
 
 def _send_alerts(spark: SparkSession, data_dir: str, output_dir: str, clock: datetime) -> None:
-    points = materialize(poll_points(*read_logs(spark, data_dir), clock))
-    outbox = Outbox(spark, output_dir)
-    attach_charts(outbox, points, clock)
-    outbox.publish_alerts(current_alerts(points))
+    metric_alerts(spark, data_dir, output_dir, clock=clock)
 
 
 ROUTINES: dict[str, Routine] = {
@@ -81,3 +77,12 @@ def scheduled_run_outbox(
     for _ in range(runs):
         run_routines(spark, data_dir, output_dir, clock)
     return Outbox(spark, output_dir).read()
+
+
+def outbox_attachments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Publish the reports and alerts, then follow every message to its attachments and count the points there."""
+    output_dir = output_folder(spark, output_dir)
+    run_routines(spark, data_dir, output_dir, clock, [name for name in ROUTINES if name != "segments"])
+    return Outbox(spark, output_dir).attachment_sizes()

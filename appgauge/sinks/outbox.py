@@ -1,70 +1,167 @@
 """The table of ready-to-send messages. Whatever delivers them to a chat or a mailbox reads it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import chain, count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.clock import midnight
+from appgauge.folders import Folder
 from appgauge.functions.periods import utc_day
 from appgauge.sinks.tables import PartitionedTable, store
+from appgauge.workspace import materialize_measured, release
 
-CHANNELS = {"feed_report": "reports", "app_report": "reports", "week_comparison": "reports", "alert": "alerts"}
+CHANNELS = {
+    **dict.fromkeys(["feed_report", "app_report", "week_comparison"], "reports"),
+    **dict.fromkeys(["alert", "custom_alert", "outage"], "alerts"),
+}
 
-_MESSAGES = "channel string, period timestamp, message_key string, text string, day date"
+_MESSAGES = (
+    "channel string, period timestamp, message_key string, text string, attachments map<string, string>, day date"
+)
+
+
+class Attachment(NamedTuple):
+    """A stored attachment's folder and rows."""
+
+    folder: str
+    rows: DataFrame
+
+
+def alert_key() -> Column:
+    """The message key of an alert."""
+    return F.concat_ws("_", "product", "metric")
+
+
+def alert_chart() -> Column:
+    """The name of an alert's chart."""
+    return F.concat_ws("_", alert_key(), F.unix_seconds("period"))
 
 
 class Outbox:
     """Holds at most one message per `kind`, `period` and `message_key`; publishing again replaces it.
 
-    Each kind has its own folder, so jobs that publish different kinds can run at the same time. The data
-    that goes with a message lies in `attachments/<name>/<edition>`; an edition is a day or a poll.
+    Each kind has its own folder, so jobs that publish different kinds can run at the same time.
+
+    A message's `attachments` map names to locations. A location is a folder with one Parquet or CSV file. If
+    several charts share the file, `#name` follows, and the attachment is the rows whose `chart` is that name.
+    Attachments are stored before their message, and never over a folder to which a message points.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._attachments = f"{output_dir}/attachments"
+        self._spark, self._attachments = spark, Folder(spark, f"{output_dir}/attachments")
         self._tables = {
             kind: PartitionedTable(spark, f"{output_dir}/outbox/kind={kind}", _MESSAGES, "day") for kind in CHANNELS
         }
 
-    def publish_report(self, kind: str, day: date, report: DataFrame) -> None:
-        """Publish the `text` of a one-row report as this kind's message for `day`. An empty report says so."""
+    def publish_report(
+        self, kind: str, day: date, report: DataFrame, attachments: Mapping[str, str] | None = None, key: str = ""
+    ) -> None:
+        """Publish the `text` of a one-row report for `day`, by default under its kind. An empty report says so."""
+        locations = (F.lit(part) for entry in (attachments or {}).items() for part in entry)
         message = report.agg(
             F.lit(CHANNELS[kind]).alias("channel"),
             F.lit(midnight(day)).alias("period"),
-            F.lit(kind).alias("message_key"),
+            F.lit(key or kind).alias("message_key"),
             F.coalesce(F.first("text"), F.lit(f"There is no activity to report for {day}.")).alias("text"),
+            F.create_map(*locations).cast("map<string, string>").alias("attachments"),
             F.lit(day).alias("day"),
         )
-        self._tables[kind].replace(message)
-
-    def publish_alerts(self, alerts: DataFrame) -> None:
-        """Publish each alert's `text` under its `period`, `product` and `metric`."""
-        messages = alerts.select(
-            F.lit(CHANNELS["alert"]).alias("channel"),
-            "period",
-            F.concat_ws("_", "product", "metric").alias("message_key"),
-            "text",
-            utc_day("period").alias("day"),
+        is_other = F.col("message_key") != (key or kind)
+        self._tables[kind].rewrite([day], lambda stored: stored.where(is_other).unionByName(message))
+
+    def publish_alerts(self, kind: str, verdicts: DataFrame, chart_folder: str | None = None) -> None:
+        """Publish each `text` under its `period`, `product` and `metric`. A null text withdraws that alert."""
+        location = F.concat(F.lit(f"{chart_folder}#"), alert_chart())
+        attachments = F.create_map(F.lit("chart"), location) if chart_folder else F.create_map()
+        messages, touched = materialize_measured(
+            verdicts.select(
+                F.lit(CHANNELS[kind]).alias("channel"),
+                "period",
+                alert_key().alias("message_key"),
+                "text",
+                attachments.cast("map<string, string>").alias("attachments"),
+                utc_day("period").alias("day"),
+            ),
+            days=F.collect_set("day"),
         )
-        self._tables["alert"].upsert(messages, ("period", "message_key"))
 
-    def attach(self, name: str, edition: date | str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Store the few points of a chart as one ordered file, in place of an earlier copy, and return them."""
-        return store(rows.coalesce(1).sortWithinPartitions(*order), f"{self._attachments}/{name}/{edition}")
+        def replaced(stored: DataFrame) -> DataFrame:
+            others = stored.join(messages, ["period", "message_key"], "left_anti")
+            return others.unionByName(messages.dropna(subset="text"))
 
-    def attach_csv(self, name: str, edition: date | str, rows: DataFrame) -> DataFrame:
+        self._tables[kind].rewrite(touched["days"], replaced)
+        release(messages)
+
+    def attach(self, kind: str, name: str, edition: date | str, rows: DataFrame, order: Sequence[str]) -> Attachment:
+        """Store the few points of some charts, for messages of this kind, as one ordered file."""
+        folder = self._free_folder(kind, name, edition)
+        return Attachment(folder, store(rows.coalesce(1).sortWithinPartitions(*order), folder))
+
+    def attach_csv(self, kind: str, name: str, edition: date | str, rows: DataFrame) -> Attachment:
         """Like `attach`, as a CSV file with a header and with the rows in their given order."""
-        path = f"{self._attachments}/{name}/{edition}"
-        rows.coalesce(1).write.mode("overwrite").csv(path, header=True)
-        return rows.sparkSession.read.csv(path, rows.schema, header=True)
+        folder = self._free_folder(kind, name, edition)
+        rows.coalesce(1).write.mode("overwrite").csv(folder, header=True)
+        return Attachment(folder, self._spark.read.csv(folder, rows.schema, header=True))
 
     def read(self) -> DataFrame:
-        """All messages."""
-        kinds = (
-            table.read().select("channel", F.lit(kind).alias("kind"), "period", "message_key", "text")
-            for kind, table in self._tables.items()
+        """All messages, without their attachments."""
+        return self._messages(CHANNELS).select("channel", "kind", "period", "message_key", "text")
+
+    def links(self, kinds: Sequence[str] = tuple(CHANNELS)) -> DataFrame:
+        """One row per message and `attachment`, with its `location`, and that taken apart as `folder` and `chart`."""
+        entries = F.explode("attachments").alias("attachment", "location")
+        parts = {"folder": 1, "chart": 2}
+        return (
+            self._messages(kinds)
+            .select("kind", "period", "message_key", entries)
+            .withColumns({name: F.split_part("location", F.lit("#"), F.lit(part)) for name, part in parts.items()})
         )
-        return reduce(DataFrame.unionByName, kinds)
+
+    def charts(self, kind: str, schema: str) -> DataFrame:
+        """The points of the named charts to which messages of one kind lead."""
+        links = self.links([kind]).select("chart", F.substring_index("folder", "/", -1).alias("edition"))
+        folders = self._folders(kind)
+        if not folders:
+            return self._spark.createDataFrame([], schema)
+        edition = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        points = self._spark.read.schema(schema).parquet(*folders).withColumn("edition", edition)
+        return points.join(links, ["chart", "edition"], "left_semi").drop("edition")
+
+    def attachment_sizes(self) -> DataFrame:
+        """Every link, with the number of data rows, or `points`, that are found at its location."""
+        found = [self._spark.createDataFrame([], "folder string, chart string")]
+        for folder in self._folders(*CHANNELS):
+            is_csv = any(name.endswith(".csv") for name in Folder(self._spark, folder).names())
+            rows = self._spark.read.csv(folder, header=True) if is_csv else self._spark.read.parquet(folder)
+            found.append(rows.select(F.lit(folder), "chart" if "chart" in rows.columns else F.lit("")))
+        sizes = reduce(DataFrame.union, found).groupBy("folder", "chart").agg(F.count("*").alias("points"))
+        return self.links().join(sizes, ["folder", "chart"], "left").drop("folder", "chart").fillna(0, ["points"])
+
+    def _messages(self, kinds: Sequence[str]) -> DataFrame:
+        return reduce(DataFrame.union, (self._tables[kind].read().withColumn("kind", F.lit(kind)) for kind in kinds))
+
+    def _folders(self, *kinds: str) -> list[str]:
+        return [folder for (folder,) in self.links(kinds).select("folder").distinct().collect()]
+
+    def _free_folder(self, kind: str, name: str, edition: date | str) -> str:
+        """A folder for an edition to which no message points.
+
+        A day's report is withdrawn until it is published again with its new attachments. Alerts may outlive a
+        rerun of their poll, so their charts go to a numbered folder beside the one in use.
+        """
+        first, table = f"{self._attachments.uri()}/{name}/{edition}", self._tables[kind]
+        if not self._attachments.has(f"{name}/{edition}"):
+            return first
+        table.recover()
+        taken = self._folders(kind)
+        if CHANNELS[kind] == "alerts":
+            candidates = chain([first], (f"{first}.{number}" for number in count(2)))
+            return next(folder for folder in candidates if folder not in taken)
+        if first in taken:
+            table.rewrite([edition], lambda stored: stored.where(F.size("attachments") == 0))
+        return first

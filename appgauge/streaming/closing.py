@@ -1,138 +1,154 @@
-"""Buckets that close once, and alerts on them.
+"""Buckets that close once.
 
-The stream's clock is its greatest `arrived_at`. A bucket closes when that clock reaches its end plus a
-grace period; rows that arrive from then on are late and leave it unchanged. Files must land in order of
-arrival: a row that is delivered after its bucket closed, though it is stamped as in time, is dropped.
+The stream's clock is its greatest `arrived_at`. A bucket closes when that clock reaches its end plus a grace
+period. Rows that arrive from then on, or whose file lands only after their bucket closed, go to a side table.
+
+A backlog is read in batches of bounded size, in which one log or file may run ahead of another. The clock is
+therefore held at the first arrival of the files that are still waiting, and the steps change no result.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.clock import BUCKET
-from appgauge.functions.counts import sums
+from appgauge.folders import Folder
+from appgauge.functions.counts import one_if, sums
 from appgauge.functions.periods import bucket_start, shifted, slot_number, slot_start, utc_day
-from appgauge.operators.fences import BASELINE_LENGTH, BORDER_FACTOR, is_outside, with_rolling_borders
-from appgauge.operators.ranking import top_per_group
-from appgauge.plans.alerts.metrics import SERIES, as_message_buckets, metric_points
-from appgauge.plans.alerts.poll import describe_alerts
-from appgauge.sinks.outbox import Outbox
-from appgauge.sources.events import ACTIVITY_COUNTS, PRODUCTS, app_events, message_events
-from appgauge.sources.logs import stream_logs, stream_table
+from appgauge.plans.alerts.metrics import BUCKET_COUNTS, as_message_buckets
+from appgauge.sources.events import FEED, MESSENGER, PRODUCTS, is_like, is_view
+from appgauge.sources.logs import LOGS, file_name, read_files, stream_table, table_files
 from appgauge.streaming.journal import Journal
-from appgauge.streaming.runner import for_each_batch, run_streams
-from appgauge.workspace import materialize_counted, output_folder
+from appgauge.streaming.runner import for_each_batch
+from appgauge.workspace import materialize, output_folder
 
 GRACE = timedelta(minutes=10)
 
-BUCKETS = "product string, period timestamp, active_users bigint, views bigint, likes bigint, messages bigint, day date"
-ALERTS = (
-    "product string, metric string, period timestamp, value double, lower_border double, upper_border double, day date"
-)
+_COUNTS = "events bigint, views bigint, likes bigint, messages bigint"
+BUCKETS = f"product string, period timestamp, active_users bigint, {_COUNTS}, day date"
+_OPEN_USERS = f"product string, period timestamp, user_id bigint, {_COUNTS}"
+_LOG_OF = dict(zip(PRODUCTS, LOGS))
+# The number of a bucket some 250,000 years ago.
+_BEFORE_ALL = -(1 << 33)
+
 
+@dataclass(frozen=True)
+class Closing:
+    """What one batch closed: the buckets from `start` up to `end`. Those with rows are in `buckets` by now."""
 
-def closes_at(grace: timedelta = GRACE) -> Column:
-    """When the bucket of a row closes."""
-    return shifted(bucket_start(), BUCKET + grace)
+    buckets: Journal
+    batch_id: int
+    start: Column
+    end: Column
 
+    def recent_buckets(self, count: int) -> DataFrame:
+        """The newly closed buckets, and the days before them as far back as each product's last `count` lie."""
+        days = self.buckets.days()
+        first_new = next((place for place, day in enumerate(days) if self.buckets.has(day, self.batch_id)), len(days))
+        if first_new > 2:
+            recent = self.buckets.read(days[first_new - 2 :])
+            earlier = recent.where(F.col("period") < self.start).groupBy("product").count()
+            if earlier.where(F.col("count") >= count).count() == len(PRODUCTS):
+                return recent
+        return self.buckets.read()
 
-def users_of_closed_buckets(events: DataFrame, grace: timedelta = GRACE) -> DataFrame:
-    """A stream of counts per product, bucket and user. All rows of a bucket come in the batch that closes it.
 
-    Buckets follow `ts` but close by `arrived_at`, which a tumbling window cannot express. So each row
-    opens a session from its arrival to its bucket's closing time: a user's rows merge because they end
-    together, the watermark releases them at exactly that time, and late rows open no session at all.
+@dataclass(frozen=True)
+class _Progress:
+    """Where a stream stands after a batch. A time is given as the number of the first bucket then still open.
+
+    `first_arrivals` has that of the first arrival of each waiting file, and None for a file with nothing to come.
     """
-    # Buckets close only once a quarter hour, so a clock that ticks only then is as good, and makes rows alike.
-    ticks = slot_number(shifted("arrived_at", -grace), BUCKET)
-    ticks_left = (slot_number("ts", BUCKET) + 1 - ticks).cast("int")
-    until_closed = F.session_window("clock", F.make_interval(mins=ticks_left * (BUCKET // timedelta(minutes=1))))
-    return (
-        events.withColumn("clock", shifted(slot_start(ticks, BUCKET), grace))
-        .withWatermark("clock", "0 seconds")
-        .groupBy(until_closed, "product", bucket_start().alias("period"), "user_id")
-        .agg(*sums(*ACTIVITY_COUNTS))
-        .drop("session_window")
-    )
 
+    batch_id: int = -1
+    last_arrival: int = _BEFORE_ALL
+    first_open: int = _BEFORE_ALL
+    first_arrivals: dict[str, dict[str, int | None]] = field(default_factory=dict)
 
-def stream_closed_message_buckets(
+
+def close_buckets(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
-    *,
-    grace: timedelta = GRACE,
-    every: str | None = None,
+    job_dir: str,
+    products: Sequence[str],
+    grace: timedelta,
+    every: str | None,
+    on_closing: Callable[[Closing], None] | None = None,
 ) -> DataFrame:
-    """Store each finished 15-minute messenger bucket once, never an open one, and set late rows aside."""
-    job_dir = f"{output_folder(spark, output_dir)}/closed_message_buckets"
-    buckets = Journal(spark, f"{job_dir}/buckets", BUCKETS)
-    messages = stream_table(spark, data_dir, "message_actions", in_steps=False)
-
-    def store_closed(users: DataFrame, batch_id: int) -> None:
-        buckets.add(_sum_users(users), batch_id, regroup=False)
+    """Follow the products' logs, and return their closed buckets. `on_closing` must be safe to repeat.
 
-    late_rows = messages.where(F.col("arrived_at") >= closes_at(grace))
-    writers = {
-        "buckets": users_of_closed_buckets(message_events(messages), grace).writeStream.foreachBatch(store_closed),
-        "late_rows": late_rows.writeStream.format("parquet").option("path", f"{job_dir}/late_rows"),
-    }
-    run_streams(spark, job_dir, writers, every)
-    return as_message_buckets(buckets.read())
+    `job_dir` gets the tables `buckets` and `late_rows`. The only state is the counts per user of the buckets
+    that are still open. Batches write it to two places in turn, so a replay finds its predecessor's intact.
+    """
+    logs = (
+        stream_table(spark, data_dir, _LOG_OF[product]).withColumns(
+            {"product": F.lit(product), "file": file_name(_LOG_OF[product])}
+        )
+        for product in products
+    )
+    stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), logs)
+    buckets, states = Journal(spark, f"{job_dir}/buckets", BUCKETS), Folder(spark, f"{job_dir}/state")
+    late_rows = Journal(spark, f"{job_dir}/late_rows", f"{stream.schema.toNullable().toDDL()}, day date")
+    open_at_arrival = slot_number(shifted("arrived_at", -grace), BUCKET)
+    views, likes = (is_view(), is_like()) if FEED in products else (F.lit(False), F.lit(False))
+    counted = {"events": F.lit(True), "views": views, "likes": likes, "messages": F.col("product") == MESSENGER}
+    counters = [one_if(condition).alias(name) for name, condition in counted.items()]
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        ours, theirs = batch_id % 2, (batch_id - 1) % 2
+        before = _Progress(**states.get_json(f"{theirs}.json")) if batch_id else _Progress()
+        is_late = slot_number("ts", BUCKET) < F.greatest(open_at_arrival, F.lit(before.first_open))
+        now = _Progress(**states.get_json(f"{ours}.json") or {})
+        if now.batch_id != batch_id:
+            now = _advance(before, batch, data_dir, products, open_at_arrival)
+            states.put_json(f"{ours}.json", asdict(now))
+        late_rows.add(batch.where(is_late).withColumn("day", utc_day("arrived_at")), batch_id, regroup=False)
+
+        users = batch.where(~is_late).select("product", bucket_start().alias("period"), "user_id", *counters)
+        if batch_id:
+            users = users.unionByName(spark.read.schema(_OPEN_USERS).parquet(f"{states.path}/open_{theirs}"))
+        users = materialize(users.groupBy("product", "period", "user_id").agg(*sums(*BUCKET_COUNTS)))
+        start, end = (slot_start(F.lit(progress.first_open), BUCKET) for progress in (before, now))
+        users.where(F.col("period") >= end).write.parquet(f"{states.path}/open_{ours}", "overwrite")
+        if now.first_open > before.first_open:
+            closed = users.where(F.col("period") < end).groupBy("product", "period", utc_day("period").alias("day"))
+            buckets.add(closed.agg(F.count("*").alias("active_users"), *sums(*BUCKET_COUNTS)), batch_id)
+            if on_closing:
+                on_closing(Closing(buckets, batch_id, start, end))
+
+    for_each_batch(stream, job_dir, take_in, every)
+    return buckets.read()
 
 
-def stream_metric_alerts(
+def stream_closed_message_buckets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     grace: timedelta = GRACE,
-    baseline_length: int = BASELINE_LENGTH,
-    factor: float = BORDER_FACTOR,
     every: str | None = None,
 ) -> DataFrame:
-    """Judge every bucket of both products once, as it closes, and publish the outliers to the outbox."""
-    output_dir = output_folder(spark, output_dir)
-    job_dir = f"{output_dir}/live_alerts"
-    buckets, alerts = Journal(spark, f"{job_dir}/buckets", BUCKETS), Journal(spark, f"{job_dir}/alerts", ALERTS)
-    outbox = Outbox(spark, output_dir)
-
-    def raise_alerts(users: DataFrame, batch_id: int) -> None:
-        closed, closed_count = materialize_counted(_sum_users(users))
-        if not closed_count:
-            return
-        baseline = _last_buckets(buckets, batch_id, baseline_length)
-        recent = closed.withColumn("is_new", F.lit(True)).unionByName(baseline, allowMissingColumns=True)
-        points = with_rolling_borders(metric_points(recent, ["day", "is_new"]), SERIES, baseline_length, factor)
-        raised, raised_count = materialize_counted(
-            points.where(F.col("is_new") & is_outside()).drop("is_new").repartition("day")
-        )
-        buckets.add(closed, batch_id, regroup=False)
-        if raised_count:
-            alerts.add(raised, batch_id, regroup=False)
-            outbox.publish_alerts(describe_alerts(raised))
-
-    # Taken in steps, the smaller log would run ahead and close the other's buckets too early.
-    events = app_events(*stream_logs(spark, data_dir, in_steps=False))
-    for_each_batch(users_of_closed_buckets(events, grace), job_dir, raise_alerts, every)
-    return alerts.read().drop("day")
-
-
-def _last_buckets(buckets: Journal, batch_id: int, count: int) -> DataFrame:
-    """Each product's last buckets that earlier batches stored. Old days are opened only after a long silence."""
-
-    def among(days: Sequence[date]) -> DataFrame:
-        return top_per_group(buckets.read(days, F.col("batch_id") < batch_id), ["product"], [F.desc("period")], count)
-
-    days = buckets.days()
-    if len(days) > 2 and among(days[-2:]).count() == count * len(PRODUCTS):
-        return among(days[-2:])
-    return among(days)
-
-
-def _sum_users(users: DataFrame) -> DataFrame:
-    """The closed buckets, with each day's few rows brought together so that they make one file."""
-    buckets = users.groupBy("product", "period").agg(F.count("*").alias("active_users"), *sums(*ACTIVITY_COUNTS))
-    return buckets.withColumn("day", utc_day("period")).repartition("day")
+    """Store each finished 15-minute messenger bucket once, never an open one, and set late rows aside."""
+    job_dir = f"{output_folder(spark, output_dir)}/closed_message_buckets"
+    return as_message_buckets(close_buckets(spark, data_dir, job_dir, [MESSENGER], grace, every))
+
+
+def _advance(before: _Progress, batch: DataFrame, data_dir: str, products: Sequence[str], arrival: Column) -> _Progress:
+    """Move the clock over a batch. A file that has landed but is not in a batch yet is looked at once."""
+    spark, first_arrivals = batch.sparkSession, {}
+    read = batch.groupBy("product", "file").agg(F.max(arrival).alias("last")).collect()
+    for product in products:
+        log = _LOG_OF[product]
+        known = before.first_arrivals.get(product, {}) | {row.file: None for row in read if row.product == product}
+        landed = table_files(spark, data_dir, log)
+        if unknown := [name for name in landed if name not in known]:
+            known |= read_files(spark, data_dir, log, unknown).groupBy(file_name(log)).agg(F.min(arrival)).collect()
+        first_arrivals[product] = {name: known.get(name) for name in landed}
+    last_arrival = max([before.last_arrival, *(row.last for row in read)])
+    waiting = [first for files in first_arrivals.values() for first in files.values() if first is not None]
+    first_open = max(before.first_open, min([last_arrival, *waiting]))
+    return _Progress(before.batch_id + 1, last_arrival, first_open, first_arrivals)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from appgauge.folders import Folder
 from appgauge.functions.counts import named
 from appgauge.sinks.tables import PartitionedTable
 
@@ -38,6 +39,10 @@ class Journal:
         """The days that have rows."""
         return self._table.days()
 
+    def has(self, day: date, batch_id: int) -> bool:
+        """Whether a batch stored rows on this day."""
+        return Folder(self._table.spark, self._table.path).has(f"{self._table.partition_by}={day}/batch_id={batch_id}")
+
     def read(self, days: Iterable[date] | None = None, batches: Column | None = None) -> DataFrame:
         """The stored rows, or only those of some days, or of the batches whose `batch_id` meets a condition."""
         rows = self._table.read(days)

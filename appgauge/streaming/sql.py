@@ -1,6 +1,6 @@
 """The streaming jobs' final tables in DuckDB SQL, where no batch job already states them."""
 
-from appgauge.plans.alerts.sql import alerts_sql, message_buckets_sql
+from appgauge.plans.alerts.sql import alert_charts_sql, alerts_sql, message_buckets_sql
 from appgauge.plans.behaviour.sql import sessions_sql
 from appgauge.sources.sql import APP_EVENTS, export_lines, rounded, strict_integer, strict_time
 
@@ -18,6 +18,26 @@ CLOSED_MESSAGE_BUCKETS_SQL = message_buckets_sql(_in_closed_bucket("is_message")
 
 CLOSED_BUCKET_ALERTS_SQL = alerts_sql(_in_closed_bucket("true"))
 
+CLOSED_BUCKET_CHARTS_SQL = alert_charts_sql(_in_closed_bucket("true"))
+
+OUTAGES_SQL = f"""
+WITH {APP_EVENTS},
+kept AS (SELECT product, period, count(*) AS own FROM events WHERE {_in_closed_bucket("true")} GROUP BY ALL),
+grid AS (
+    SELECT product, unnest(generate_series(
+        min(period), (SELECT max(arrived_at) FROM events) - INTERVAL 25 MINUTE, INTERVAL 15 MINUTE
+    )) AS period
+    FROM kept GROUP BY product
+),
+runs AS (
+    SELECT *, count(own) OVER (PARTITION BY product ORDER BY period) AS run, max(period) OVER () AS last_closed
+    FROM grid LEFT JOIN kept USING (product, period)
+    LEFT JOIN (SELECT period, sum(own) AS total FROM kept GROUP BY period) USING (period)
+)
+SELECT product, min(period) AS first_period, max(period) AS last_period, count(*) AS silent_buckets,
+       coalesce(sum(total), 0)::BIGINT AS other_events, max(period) < max(last_closed) AS recovered
+FROM runs WHERE own IS NULL GROUP BY product, run"""
+
 FEED_SESSIONS_SQL = f"SELECT * EXCLUDE (messages) FROM ({sessions_sql('NOT is_message')})"
 
 DISTINCT_MESSAGES_SQL = """

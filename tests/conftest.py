@@ -10,6 +10,12 @@ from tests.awkward import awkward_tables
 from tests.support import land
 
 
+def samples_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session and a JVM whose time zones are far from UTC and off the hour, which no result may depend on."""
@@ -28,12 +34,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(samples_folder() / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,11 +8,11 @@ from appgauge.plans.behaviour import sql as behaviour_sql
 from appgauge.plans.ingest import sql as ingest_sql
 from appgauge.plans.messenger import sql as messenger_sql
 from appgauge.plans.reports import sql as reports_sql
-from appgauge.plans.schedule import scheduled_run_outbox
+from appgauge.plans.schedule import outbox_attachments, scheduled_run_outbox
 from appgauge.plans.segments import sql as segments_sql
 from appgauge.streaming import sql as streaming_sql
 
-ALL_JOBS = {**JOBS, "scheduled_run_outbox": scheduled_run_outbox}
+ALL_JOBS = {**JOBS, "scheduled_run_outbox": scheduled_run_outbox, "outbox_attachments": outbox_attachments}
 
 BATCH_DEFINITIONS = {
     "metric_alerts": alerts_sql.METRIC_ALERTS_SQL,
@@ -71,6 +71,10 @@ BATCH_DEFINITIONS = {
     "feed_report_revisions": reports_sql.FEED_REPORT_REVISIONS_SQL,
     "automated_account_impact": reports_sql.AUTOMATED_ACCOUNT_IMPACT_SQL,
     "scheduled_run_outbox": schedule_sql.SCHEDULED_RUN_OUTBOX_SQL,
+    "outbox_attachments": schedule_sql.OUTBOX_ATTACHMENTS_SQL,
+    "custom_metric_alerts": alerts_sql.CUSTOM_METRIC_ALERTS_SQL,
+    "localized_app_report": reports_sql.LOCALIZED_APP_REPORT_SQL,
+    "incident_impact": alerts_sql.INCIDENT_IMPACT_SQL,
     "segment_etl_daily": segments_sql.SEGMENT_ETL_DAILY_SQL,
     "segment_backfill": segments_sql.SEGMENT_BACKFILL_SQL,
     "segment_late_restatement": segments_sql.SEGMENT_LATE_RESTATEMENT_SQL,
@@ -86,6 +90,8 @@ STREAM_DEFINITIONS = {
     "stream_segment_metrics": segments_sql.SEGMENT_METRICS_SQL,
     "stream_closed_message_buckets": streaming_sql.CLOSED_MESSAGE_BUCKETS_SQL,
     "stream_metric_alerts": streaming_sql.CLOSED_BUCKET_ALERTS_SQL,
+    "stream_alert_attachments": streaming_sql.CLOSED_BUCKET_CHARTS_SQL,
+    "stream_outage_alerts": streaming_sql.OUTAGES_SQL,
     "stream_daily_kpis": streaming_sql.DAILY_KPIS_SQL,
     "stream_message_tsv_ingest": streaming_sql.EXPORTED_MESSAGES_SQL,
     "stream_message_dedup": streaming_sql.DISTINCT_MESSAGES_SQL,

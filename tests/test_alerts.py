@@ -1,15 +1,17 @@
 """The alert rule on hand-worked series, and the poll's use of the outbox."""
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from appgauge.operators.fences import is_outside, with_rolling_borders
 from appgauge.operators.ranking import first_per_group
+from appgauge.plans.alerts.custom import custom_metric_alerts
 from appgauge.plans.alerts.poll import alert_chart_data, current_alerts, metric_alerts
 from appgauge.plans.alerts.replay import alert_poll_replay
 from appgauge.sinks.outbox import Outbox
-from tests.support import at, land, message, minutes, values, view
+from tests.support import at, land, like, message, minutes, values, view
 
 POINTS = "product string, metric string, period timestamp, value double"
 START = at("2024-01-26 09:45")
@@ -94,3 +96,37 @@ def test_a_late_row_does_not_change_an_earlier_verdict(spark, inbox):
     land(inbox, message_actions=[*on_time, message(1, 2, "2024-01-26 11:05", arrived_at="2024-01-26 11:30")])
     replay = alert_poll_replay(spark, str(inbox))
     assert values(replay, "poll_at", "value") == [(at("2024-01-26 11:15"), 1.0), (at("2024-01-26 11:30"), 1.0)]
+
+
+def test_a_rerun_withdraws_alerts_that_no_longer_fire_even_the_last(spark, inbox, output):
+    def poll_after(**rows):
+        metric_alerts(spark, land(inbox, **rows), output)
+        return values(Outbox(spark, output).read(), "message_key")
+
+    counts, last = [2, 2, 2, 2, 2, 1], "2024-01-26 11:00"
+    feed, messages = buckets_of(counts, lambda ts: view(1, ts)), buckets_of(counts, lambda ts: message(1, 2, ts))
+    assert poll_after(feed_actions=feed, message_actions=messages) == [("Feednews_views",), ("Messages_Messages",)]
+    assert poll_after(feed_actions=[view(1, last)]) == [("Messages_Messages",)]
+    assert poll_after(message_actions=[message(1, 2, last)]) == []
+
+
+def test_each_alert_keeps_its_own_chart_in_order_of_time_across_reruns(spark, inbox, output):
+    start = START - minutes(15)
+    land(inbox, message_actions=buckets_of([2, 3, 2, 3, 2, 9], lambda ts: message(1, 2, ts), start)[::-1])
+    metric_alerts(spark, str(inbox), output)
+    metric_alerts(spark, land(inbox, message_actions=[message(1, 2, "2024-01-26 11:00")] * 20), output)
+    charts = [
+        pq.read_table(folder, filters=[("chart", "=", chart)])["value"].to_pylist()
+        for _, folder, chart in values(Outbox(spark, output).links(), "period", "folder", "chart")
+    ]
+    assert charts == [[2, 3, 2, 3, 2, 9], [2, 3, 2, 3, 2, 9, 20]]
+
+
+def test_a_callers_metric_is_published_once_and_beside_the_usual_ones(spark, inbox, output):
+    land(inbox, feed_actions=[*buckets_of([1] * 6, lambda ts: like(1, ts)), like(1, "2024-01-26 11:00", age=70)])
+    products = {"Feednews": {"logs": ["feed_actions"], "metrics": {"oldest": "max(age)", "youngest": "min(age)"}}}
+    for _ in range(2):
+        alerts = custom_metric_alerts(spark, str(inbox), output, products=products)
+        metric_alerts(spark, str(inbox), output)
+    assert values(alerts, "metric", "value", "upper_border") == [("oldest", 70.0, 20.0)]
+    assert values(Outbox(spark, output).read(), "message_key") == [("Feednews_likes",), ("Feednews_oldest",)]

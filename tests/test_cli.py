@@ -34,7 +34,7 @@ def test_a_restarted_run_completes_the_work_without_duplicates(spark, run, awkwa
     assert_same(spark.read.parquet(f"{output}/outbox").drop("day"), Outbox(spark, output).read(), ignore=[])
     assert_same(segment_table(spark, output).read(), run_sql(awkward_dir, SEGMENT_ETL_DAILY_SQL))
     attachments = {folder.name for folder in Path(output, "attachments").iterdir()}
-    assert attachments == {"feed_trend", "week_comparison", "week_changes", "alert_charts"}
+    assert attachments == {"feed_charts", "week_comparison", "week_changes", "alert_charts"}
 
 
 def test_a_job_without_tables_of_its_own_is_stored_under_its_name(spark, run, output):

@@ -8,7 +8,7 @@ from appgauge.plans.reports.activity import user_day_activity
 from appgauge.plans.reports.comparison import week_over_week_export, week_over_week_pct
 from appgauge.plans.reports.distortions import automated_account_impact, feed_report_revisions
 from appgauge.plans.reports.feed import feed_daily_report, feed_weekly_trend
-from appgauge.plans.reports.kpis import app_daily_report, app_kpis_by_week
+from appgauge.plans.reports.kpis import app_daily_report, app_kpis_by_week, localized_app_report
 from appgauge.plans.reports.markets import source_ctr_comparison
 from appgauge.sinks.outbox import Outbox
 from tests.support import at, files_in, land, like, message, records, values, view
@@ -122,3 +122,16 @@ def test_equal_rates_give_no_t_statistic(spark, inbox):
         source, views = ("ads", 10) if user % 2 else ("organic", 3)
         feed += [like(user, source=source), *[view(user, source=source)] * views]
     assert values(source_ctr_comparison(spark, land(inbox, feed_actions=feed)), "t_statistic") == [(None,)]
+
+
+def test_a_report_in_another_language_goes_beside_the_usual_one(spark, inbox, output):
+    land(inbox, feed_actions=[*[view(1)] * 1200, view(2, source="ads"), like(2, source="ads"), view(3)])
+    app_daily_report(spark, str(inbox), output, heading="{day} at a glance")
+    for _ in range(2):
+        lines = values(localized_app_report(spark, str(inbox), output), "line_no", "line", "value")
+    assert lines[1] == (2, "Просмотры: 1,202", 1202) and lines[3] == (4, "CTR: 33.33%", pytest.approx(100 / 3))
+    (_, usual), (key, translated) = values(Outbox(spark, output).read(), "message_key", "text")
+    assert usual.startswith("2024-01-25 at a glance\nDAU: 3\n") and key == "app_report_ru"
+    assert translated.splitlines() == ["Отчёт по приложению за 2024-01-25", *(line for _, line, _ in lines)]
+    with pytest.raises(ValueError, match="13 labels"):
+        localized_app_report(spark, str(inbox), output, labels=["one"])

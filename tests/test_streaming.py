@@ -10,14 +10,16 @@ import pytest
 
 from appgauge.catalog import SUBJECTS
 from appgauge.session import side_by_side
+from appgauge.sinks import tables as table_sinks
 from appgauge.sinks.outbox import Outbox
 from appgauge.sinks.tables import PartitionedTable
 from appgauge.sources import logs
+from appgauge.streaming.alerts import stream_alert_attachments, stream_metric_alerts, stream_outage_alerts
 from appgauge.streaming.behaviour import stream_feed_sessions, stream_view_conversion
-from appgauge.streaming.closing import stream_closed_message_buckets, stream_metric_alerts
+from appgauge.streaming.closing import stream_closed_message_buckets
 from appgauge.streaming.ingest import stream_message_dedup, stream_message_tsv_ingest
 from appgauge.streaming.sql import EXACT_HOURLY_USERS_SQL
-from appgauge.streaming.totals import stream_daily_kpis
+from appgauge.streaming.totals import stream_daily_kpis, stream_feed_buckets, stream_segment_metrics
 from tests.awkward import awkward_tables
 from tests.definitions import STREAM_DEFINITIONS
 from tests.support import (
@@ -41,7 +43,7 @@ CUTS = ["2023-01-01", "2024-01-03 00:10", "2024-01-26 05:20", "2024-01-26 11:05"
 
 def forget_last_commits(output):
     """Make every stream replay its last batch, as after a stop between its writes and its commit."""
-    for commits in Path(output).glob("*/checkpoints/*/commits"):
+    for commits in Path(output).glob("**/checkpoints/*/commits"):
         last = max(int(file.name) for file in commits.glob("[0-9]*"))
         for file in (commits / str(last), commits / f".{last}.crc"):
             file.unlink(missing_ok=True)
@@ -52,13 +54,15 @@ def delivered(spark, tmp_path_factory):
     """The output folder and every stream's table after the awkward tables came in four deliveries."""
     inbox, output = tmp_path_factory.mktemp("inbox"), str(tmp_path_factory.mktemp("streams"))
     tables, jobs = awkward_tables(), SUBJECTS["Streaming"]
+    # This job runs the stream of another, so the two cannot share a checkpoint at the same time.
+    outputs = {job: f"{output}/charts" if job is stream_alert_attachments else output for job in jobs}
     for start, end in pairwise(map(at, CUTS)):
         forget_last_commits(output)
         rows = {
             name: [row for row in tables[name] if start <= row[column] < end] for name, column in DELIVERY_TIMES.items()
         }
         data_dir = land(inbox, **rows)
-        results = side_by_side(spark, [partial(job, spark, data_dir, output) for job in jobs])
+        results = side_by_side(spark, [partial(job, spark, data_dir, outputs[job]) for job in jobs])
     return output, {job.__name__: result for job, result in zip(jobs, results)}
 
 
@@ -76,7 +80,9 @@ def test_batching_and_replays_do_not_change_the_audience(delivered, awkward_dir)
 def test_each_alert_reaches_the_outbox_once(spark, delivered):
     output, tables = delivered
     alerts = tables["stream_metric_alerts"].selectExpr("period", "concat(product, '_', metric)")
-    assert values(Outbox(spark, output).read(), "period", "message_key") == values(alerts) != []
+    outages = tables["stream_outage_alerts"].selectExpr("first_period", "concat(product, '_outage')")
+    assert not alerts.isEmpty() and not outages.isEmpty()
+    assert values(Outbox(spark, output).read(), "period", "message_key") == values(alerts.union(outages))
 
 
 def test_a_bucket_closes_exactly_when_arrivals_reach_its_end_plus_grace(spark, inbox, output):
@@ -89,6 +95,92 @@ def test_a_bucket_closes_exactly_when_arrivals_reach_its_end_plus_grace(spark, i
     assert deliver(message(2, 9, arrived_at=last_moment), message(3, 9, arrived_at=closing)) == [("12:00", 2)]
     assert values(spark.read.parquet(f"{output}/closed_message_buckets/late_rows"), "user_id") == [(3,)]
     assert deliver(message(4, 9, arrived_at=last_moment)) == [("12:00", 2)]
+    assert values(spark.read.parquet(f"{output}/closed_message_buckets/late_rows"), "user_id") == [(3,), (4,)]
+
+
+def test_a_row_from_the_year_9999_just_waits_for_its_bucket(spark, inbox, output):
+    rows = [
+        message(1, 9, "9999-01-01", arrived_at="2024-01-25 12:00"), message(2, 9), message(3, 9, "2024-01-25 13:00")
+    ]
+    data_dir = land(inbox, message_actions=rows)
+    assert values(stream_closed_message_buckets(spark, data_dir, output), "hm", "messages") == [("12:00", 1)]
+    assert stream_metric_alerts(spark, data_dir, output).isEmpty()
+
+
+def test_a_backlog_in_steps_closes_no_bucket_before_all_its_files_are_read(
+    spark, inbox, output, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(logs, "BATCH_BYTES", 1)
+    tables = awkward_tables()
+    for start, end in reversed(list(pairwise(map(at, CUTS)))):
+        land(inbox, feed_actions=[row for row in tables["feed_actions"] if start <= row["arrived_at"] < end])
+    alerts = stream_metric_alerts(spark, land(inbox, message_actions=tables["message_actions"]), output)
+    assert_same(alerts, run_sql(awkward_dir, STREAM_DEFINITIONS["stream_metric_alerts"]))
+    assert Path(output, "live_alerts/checkpoints/main/commits/3").exists()
+
+
+def test_an_outage_is_announced_once_while_it_lasts_and_late_rows_do_not_undo_it(spark, inbox, output):
+    def deliver(feed_times, message_times):
+        feed, messages = ([f"2024-01-25 {hm}" for hm in times.split()] for times in (feed_times, message_times))
+        land(inbox, feed_actions=[view(1, ts) for ts in feed], message_actions=[message(1, 2, ts) for ts in messages])
+        outages = stream_outage_alerts(spark, str(inbox), output)
+        assert values(Outbox(spark, output).read(), "text") == [
+            ("Alert for Messages: no events since 2024-01-25 12:15 UTC",)
+        ]
+        return values(outages, "silent_buckets", "other_events", "recovered")
+
+    assert deliver("12:00 12:15 12:20 12:40", "12:00") == [(1, 2, False)]
+    assert deliver("12:45 13:00 13:25", "12:20 13:00") == [(3, 4, True)]
+    assert values(spark.read.parquet(f"{output}/live_outages/late_rows"), "ts") == [(at("2024-01-25 12:20"),)]
+
+
+def shuffled_rows(spark):
+    """How many rows each stage so far has written to a shuffle, as Spark's listener recorded it."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList()).take(200)
+    stages = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+
+@pytest.mark.parametrize(
+    "job", [stream_feed_buckets, stream_daily_kpis, stream_segment_metrics, stream_message_dedup, stream_feed_sessions]
+)
+def test_a_small_batch_after_a_full_day_shuffles_only_its_own_keys(spark, inbox, output, job):
+    def deliver(users):
+        land(inbox, feed_actions=[view(user) for user in users], message_actions=[message(user, 0) for user in users])
+        job(spark, str(inbox), output)
+        return shuffled_rows(spark)
+
+    last_stage = max(deliver(range(20_000)))
+    assert 0 < sum(rows for stage, rows in deliver(range(50)).items() if stage > last_stage) < 2000
+
+
+def test_sessions_are_appended_and_compacted_without_changing_them(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(table_sinks, "MOST_APPENDS", 1)
+    file_counts = []
+    for hm in ("12:00", "13:00", "12:30"):
+        sessions = stream_feed_sessions(spark, land(inbox, feed_actions=[view(1, f"2024-01-25 {hm}")]), output)
+        file_counts.append(len(files_in(f"{output}/live_feed_sessions/sessions/end_day=2024-01-25")))
+    assert values(sessions, "events") == [(3,)] and file_counts == [1, 2, 2]
+
+
+def test_received_messages_move_to_a_profile_that_a_late_row_puts_first(spark, inbox, output):
+    def deliver(**rows):
+        segments = stream_segment_metrics(spark, land(inbox, **rows), output).where("dimension = 'os'")
+        return values(segments, "dimension_value", "views", "users_sent", "messages_received", "users_received")
+
+    messages = [message(1, 2), message(1, 2, os="Android"), message(3, 1), message(3, 1)]
+    assert deliver(feed_actions=[view(1)], message_actions=messages) == [("iOS", 1, 1, 2, 1)]
+    late = deliver(feed_actions=[view(1, os="Android")], message_actions=[message(1, 2), message(3, 1)])
+    assert late == [("Android", 1, 1, 3, 1), ("iOS", 1, 1, 0, 0)]
+
+
+def test_a_late_row_of_a_known_user_adds_to_the_buckets_counts_but_not_to_its_users(spark, inbox, output):
+    stream_feed_buckets(spark, land(inbox, feed_actions=[like(1)]), output)
+    buckets = stream_feed_buckets(spark, land(inbox, feed_actions=[view(1, arrived_at="2024-03-01"), view(2)]), output)
+    assert values(buckets, "hm", "views", "likes", "active_users", "ctr") == [("12:00", 2, 1, 2, 50.0)]
 
 
 def test_an_alert_that_a_stop_held_up_is_published_after_the_restart(spark, inbox, output):
@@ -103,8 +195,10 @@ def test_an_alert_that_a_stop_held_up_is_published_after_the_restart(spark, inbo
 def test_a_late_event_bridges_two_sessions_across_midnight_and_a_stop(spark, inbox, output):
     land(inbox, feed_actions=[view(1, "2024-01-24 23:20"), view(1, "2024-01-25 00:20")])
     assert stream_feed_sessions(spark, str(inbox), output).count() == 2
-    with stopping_at(PartitionedTable, "record"):
+    with stopping_at(PartitionedTable, "append"):
         stream_feed_sessions(spark, land(inbox, feed_actions=[like(1, "2024-01-24 23:50")]), output)
+    stream_feed_sessions(spark, str(inbox), output)
+    forget_last_commits(output)
     sessions = stream_feed_sessions(spark, str(inbox), output)
     assert values(sessions) == [(1, at("2024-01-24 23:20"), at("2024-01-25 00:20"), 3, 2, 1)]
 
