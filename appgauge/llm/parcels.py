@@ -112,4 +112,8 @@ def deliver(mail: list[DataFrame], handle: Callable[[Inbox], Iterable[Parcel]])
     """Bring each shard's parcels together, and return the parcels that `handle` sends in turn."""
     schema = StructType.fromDDL(PARCEL_COLUMNS)
     row_type = to_arrow_type(schema)
-    return for_each_shard(mail, lambda inbox: pa.Table.from_struct_array(pa.array(list(handle(inbox)), row_type)), schema)
+
+    def sent(inbox: Inbox) -> pa.Table:
+        return pa.Table.from_struct_array(pa.array(list(handle(inbox)), row_type))
+
+    return for_each_shard(mail, sent, schema)

@@ -92,7 +92,8 @@ def _judge_fragments(
 
     def pack(words):
         def with_text(order):
-            return order.withField("text", F.array_join(F.slice(words, order.start + 1, order.windows + window - 1), " "))
+            covered = F.slice(words, order.start + 1, order.windows + window - 1)
+            return order.withField("text", F.array_join(covered, " "))
 
         return F.transform("orders", with_text)
 

@@ -36,6 +36,7 @@ CALIBRATION_FOLDS = 3
 LEAST_RATE_RATIO = 20
 # What a frame takes whose whole content is one match.
 _LEAST_FRAME_BYTES = 15
+_DICTIONARY_WINDOWS = DICTIONARY_BYTES // 24
 _COMPRESSION = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "min_match": 6,
@@ -81,8 +82,9 @@ class _Windows:
         _, first = np.unique(self._text[places] << 32 | self._word[places], return_index=True)
         places = places[np.sort(first)]
         spaced = places + self._text[places] * PASSAGE_WORDS
+        in_passage = np.searchsorted(spaced, spaced + PASSAGE_WORDS) - np.arange(len(places))
         most = np.zeros(self.text_count, np.int64)
-        np.maximum.at(most, self._text[places], np.searchsorted(spaced, spaced + PASSAGE_WORDS) - np.arange(len(places)))
+        np.maximum.at(most, self._text[places], in_passage)
         return most
 
 
@@ -170,7 +172,8 @@ def _framed(windows: pa.Array) -> list[bytes]:
 
 @lru_cache(maxsize=2)
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
-    parameters, prepared = zstandard.ZstdCompressionParameters(**_COMPRESSION), zstandard.ZstdCompressionDict(dictionary)
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
 
@@ -191,7 +194,7 @@ def _train_dictionaries(windows: _Windows, toxic_texts: np.ndarray, ordinary_tex
     is_evidence = is_far_higher & (surprise >= np.log1p(np.count_nonzero(toxic > 1)))
     dictionaries = []
     for frequencies in (toxic * is_evidence, ordinary * ~is_evidence):
-        commonest = np.argsort(-frequencies, kind="stable")[: min(np.count_nonzero(frequencies), DICTIONARY_BYTES // 24)]
+        commonest = np.argsort(-frequencies, kind="stable")[: min(np.count_nonzero(frequencies), _DICTIONARY_WINDOWS)]
         dictionaries.append(_train_dictionary(_framed(windows.distinct.take(commonest))))
     return dictionaries
 

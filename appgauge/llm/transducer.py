@@ -93,7 +93,10 @@ class Transducer:
         if label not in self._arcs:
             state, symbol = divmod(label, _SYMBOLS)
             pending, trail = self._states[state]
-            target, agreed = (_START, len(pending)) if symbol == _END else self._follow(pending + bytes([symbol]), trail)
+            if symbol == _END:
+                target, agreed = _START, len(pending)
+            else:
+                target, agreed = self._follow(pending + bytes([symbol]), trail)
             ids = []
             while agreed:
                 end, agreed = agreed, agreed - trail[agreed - 1]

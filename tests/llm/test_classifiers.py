@@ -22,13 +22,16 @@ def held_out_answers(result, prediction, truths):
 
 
 def test_held_out_languages_are_right(spark, sample_dir):
-    result, truths = records(document_languages(spark, sample_dir)), stored_rows(sample_dir, "documents", "doc_id", "lang")
+    result = records(document_languages(spark, sample_dir))
+    truths = stored_rows(sample_dir, "documents", "doc_id", "lang")
     assert len(result) == len(truths)
     assert all(row["held_out"] == (crc32(b"%d" % row["doc_id"]) % 3 == 1) and 0 <= row["score"] <= 1 for row in result)
     assert np.mean([said == true for said, true in held_out_answers(result, "lang_pred", dict(truths))]) > 0.98
 
 
-@pytest.mark.parametrize(("job", "label", "least_f1"), [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.99)])
+@pytest.mark.parametrize(
+    ("job", "label", "least_f1"), [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.99)]
+)
 def test_held_out_labels_are_predicted(spark, large_sample_dir, job, label, least_f1):
     truths = dict(stored_rows(large_sample_dir, "labels", "doc_id", label))
     said, true = np.array(held_out_answers(records(job(spark, large_sample_dir)), "predicted", truths)).T
@@ -47,8 +50,12 @@ def test_held_out_truths_sources_and_file_layout_have_no_influence(spark, sample
 
 def test_languages_of_odd_rows_whole_texts_and_unknown_scripts(spark):
     syllables = {"aa": "ba ko ri mu te sa lo ni ve du", "bb": "sch ütz eng pf ach", None: "qq xx"}
-    rows = [(3 * n + k, prose(n, 60, parts), lang) for n in range(40) for k, (lang, parts) in enumerate(syllables.items())]
-    training = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12", "cc")], "doc_id long, text string, lang string")
+    rows = [
+        (3 * n + k, prose(n, 60, parts), lang) for n in range(40) for k, (lang, parts) in enumerate(syllables.items())
+    ]
+    training = spark.createDataFrame(
+        [*rows, (900, None, "aa"), (901, "12", "cc")], "doc_id long, text string, lang string"
+    )
     model = train_language_identifier(with_clashing_columns(training), steps=3000)
     assert model.languages == ["aa", "bb"]
 
@@ -66,11 +73,15 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
     insults = [stem + ending for stem in ("grux", "zolp") for ending in ("ard", "ling", "ish", "o", "face")]
     toxic = [(n, f"{prose(n, 40)} {' '.join(insults[n % 8 : n % 8 + 3])} {prose(-n, 40)}") for n in range(60)]
     docs = documents(spark, [*toxic, *((n, prose(n, 80)) for n in range(60, 240)), (240, None)])
-    labels = spark.createDataFrame([*((n, int(n < 60)) for n in range(250)), (1, None), (None, 1)], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [*((n, int(n < 60)) for n in range(250)), (1, None), (None, 1)], "doc_id long, toxic int"
+    )
     model = train_toxicity_classifier(with_clashing_columns(docs), labels.union(labels))
 
     planted = [(20, f"{prose(500, 50_000)} GRUXARD, Zolpish! gruxo"), (21, f"gruxy {prose(501, 30)} zolpen gruxum")]
-    scores = values(score_toxicity(with_clashing_columns(documents(spark, ODD_ROWS + planted)), model), "doc_id", "score")
+    scores = values(
+        score_toxicity(with_clashing_columns(documents(spark, ODD_ROWS + planted)), model), "doc_id", "score"
+    )
     assert len(scores) == len(ODD_ROWS) + 2 and all(0 <= score <= 1 for _, score in scores)
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [20, 21]
 
@@ -97,4 +108,6 @@ def test_quality_of_odd_rows(spark, machine):
 def test_a_sample_is_bounded_and_keeps_a_rare_label(spark):
     docs = spark.range(3000).select((F.col("id") % 2000).alias("doc_id"), F.lit("text").alias("text"))
     sample = balanced_sample(docs, docs.withColumn("kind", F.col("doc_id") < 7), "kind", 100)
-    assert values(sample.groupBy("label").agg(F.count("*"), F.count_distinct("doc_id"))) == [(False, 50, 50), (True, 7, 7)]
+    assert values(sample.groupBy("label").agg(F.count("*"), F.count_distinct("doc_id"))) == [
+        (False, 50, 50), (True, 7, 7)
+    ]

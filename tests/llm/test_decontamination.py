@@ -42,7 +42,9 @@ def test_altered_fragments_are_found_as_by_brute_force_in_any_number_of_blocks(s
         texts.append(f"{prose(100 + number, number % 5)} {altered} {prose(300 + number, number % 3)}")
     docs, rows = documents(spark, enumerate(texts)), items(spark, enumerate(benchmark))
     found = records(find_benchmark_overlaps(docs, rows, block_bytes=block_bytes))
-    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(benchmark) if overlaps_somewhere(text, item)}
+    expected = {
+        (d, i) for d, text in enumerate(texts) for i, item in enumerate(benchmark) if overlaps_somewhere(text, item)
+    }
     assert {(row["doc_id"], overlap["item_id"]) for row in found for overlap in row["overlaps"]} == expected
     assert 30 < len(expected) < 110
 
@@ -50,7 +52,9 @@ def test_altered_fragments_are_found_as_by_brute_force_in_any_number_of_blocks(s
 def test_an_overlap_is_placed_in_words_whatever_the_case_and_punctuation(spark):
     item = [f"mötß{place}" for place in range(20)]
     quoted = "Two words: “" + ",\n".join(word.upper() for word in [*item[:9], "other", *item[10:]]) + "”, and more"
-    (found,) = records(find_benchmark_overlaps(documents(spark, [(1, quoted)]), items(spark, [(5, " ".join(item))] * 2)))
+    (found,) = records(
+        find_benchmark_overlaps(documents(spark, [(1, quoted)]), items(spark, [(5, " ".join(item))] * 2))
+    )
     assert found["overlaps"] == [{"item_id": 5, "start": 2, "end": 22, "matched": 19}]
 
 

@@ -26,7 +26,8 @@ def unigram_figures(text, counts, total):
 
 
 def test_the_sample_is_counted_exactly_and_held_out_texts_beat_the_unigram_model(spark, sample_dir):
-    texts, result = dict(stored_rows(sample_dir, "documents", "doc_id", "text")), records(document_perplexities(spark, sample_dir))
+    texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
+    result = records(document_perplexities(spark, sample_dir))
     counts = Counter(token for row in result if not row["held_out"] for token in tokens_of(texts[row["doc_id"]]))
     assert len(result) == len(texts) and {row["train_tokens"] for row in result} == {counts.total()}
     for row in result:

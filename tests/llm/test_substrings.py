@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from appgauge.llm.queries import passage_deduplication
 from appgauge.llm.sql import PASSAGE_DEDUPLICATION_SQL
 from appgauge.llm.substrings import remove_repeated_passages
