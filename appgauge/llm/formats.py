@@ -185,12 +185,13 @@ def _date(pattern: str, notation: str) -> Format:
 
 
 def _email() -> Format:
-    """Before the @, letters become letters of the same case and digits become digits. The domain stays."""
-    local_sign = r"[A-Za-z\d](?=.*@)"
+    """Before the @, digits, letters and accented letters each become their like, in the same case. The domain stays."""
+    local_sign = r"[A-Za-z\dÀ-ÖØ-Þà-öø-þ](?=.*@)"
+    ranges = [(ord(low), ord(high) - ord(low) + 1) for low, high in ("09", "az", "àö", "øþ")]
 
     def field(sign):
         code = F.ascii(F.lower(sign))
-        return F.when(code >= ord("a"), _field(code, ord("a"), 26)).otherwise(_field(code, ord("0"), 10))
+        return F.coalesce(*(F.when(code < low + size, _field(code, low, size)) for low, size in ranges))
 
     def in_case_of(sign, code):
         return F.char(code + F.ascii(sign) - F.ascii(F.lower(sign)))
@@ -200,7 +201,7 @@ def _email() -> Format:
 
     return Format(
         "email",
-        r"\w[\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        r"[\wÀ-ÿ][\wÀ-ÿ.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
         lambda _: F.lit(True),
         lambda value: F.transform(_each(value, local_sign), field),
         write,
