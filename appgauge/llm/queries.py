@@ -41,7 +41,7 @@ def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, data_dir: str, *, key: str | None = None) -> DataFrame:
     """Each text with pseudonyms for its personal data, and what was put in.
 
     The key defaults to the session's `spark.appgauge.pseudonyms.secret`. Without either, the job warns and uses
@@ -54,7 +54,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None
     return replaced.select("doc_id", "text", F.size("replacements").alias("n_replaced"), "replacements")
 
 
-def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trips(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text that they decode to."""
     return tokenised(_texts(spark, data_dir), tokenizer_dir).drop("token_ids")
 
@@ -100,6 +100,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, quality_model(spark, data_dir)), LEAST_QUALITY_SCORE)
 
 
+JOBS = (
+    benchmark_overlaps,
+    passage_deduplication,
+    pseudonymised_documents,
+    token_round_trips,
+    document_languages,
+    toxicity_scores,
+    near_copy_groups,
+    document_perplexities,
+    exact_copy_groups,
+    quality_scores,
+)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> FactorisationMachine:
     """The quality classifier of a data folder. Its only metadata is the stated length, not language or source."""
     docs = read_corpus_table(spark, data_dir, "documents")

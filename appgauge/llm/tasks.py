@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from importlib.util import find_spec
 from pathlib import Path
 from weakref import WeakSet
 
@@ -112,16 +113,21 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def supply_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, so that it need not be installed there."""
+    """Send the library's source to the executors, once per application, unless it is installed there."""
     if spark.sparkContext in _supplied_contexts:
         return
-    package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in sorted(package.rglob("*.py")):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, new_folder(spark, "code"))
-    folder.put("appgauge-source.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri()}/appgauge-source.zip")
+
+    def if_missing(batches):
+        return (batch for batch in batches if find_spec("appgauge") is None)
+
+    if spark.range(1, numPartitions=1).mapInArrow(if_missing, "id long").collect():
+        package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as files:
+            for source in sorted(package.rglob("*.py")):
+                files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder, _, name = f"{new_folder(spark, 'source')}.zip".rpartition("/")
+        Folder(spark, folder).put(name, archive.getvalue())
+        spark.sparkContext.addPyFile(f"{Folder(spark, folder).uri()}/{name}")
     _supplied_contexts.add(spark.sparkContext)
 
 

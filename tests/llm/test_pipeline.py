@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from appgauge.llm import queries
+from appgauge.llm import __main__ as command_line
 from appgauge.llm.corpus import read_corpus_table
+from appgauge.llm.queries import JOBS
 from tests.llm.support import ODD_ROWS, documents, stored_rows, with_clashing_columns
 from tests.support import values
 
@@ -53,22 +54,14 @@ def test_a_filtering_stage_returns_odd_rows_unchanged(spark, sample_dir, name):
     assert kept.dtypes == docs.dtypes and set(values(kept.drop("tags"))) <= set(values(docs.drop("tags")))
 
 
+def test_the_command_line_stores_a_result_under_the_jobs_name(spark, sample_dir, output, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["exact_copy_groups", "--input", sample_dir, "--output", output])
+    stored = spark.read.parquet(f"{output}/exact_copy_groups")
+    assert values(stored, "doc_id") == sorted(stored_rows(sample_dir, "documents", "doc_id"))
+
+
 @pytest.mark.filterwarnings("ignore:.*anyone can undo")
-@pytest.mark.parametrize(
-    "job",
-    [
-        queries.benchmark_overlaps,
-        queries.passage_deduplication,
-        queries.pseudonymised_documents,
-        queries.token_round_trips,
-        queries.document_languages,
-        queries.toxicity_scores,
-        queries.near_copy_groups,
-        queries.document_perplexities,
-        queries.exact_copy_groups,
-        queries.quality_scores,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, empty_corpus_dir, job):
     assert values(job(spark, empty_corpus_dir)) == []

@@ -18,7 +18,7 @@ VALUES = {
     "phone": ["+1 (848) 555-0173", "212-555-0100", "+12125550100", "+49 30 1234567", "+380441234567"],
     "ip_address": ["192.0.2.17", "10.255.100.9"],
     "date": ["1984-02-29", "1984/02/29", "29.02.1984", "02/29/1984", "February 29, 1984", "29 February 1984"],
-    "email": ["Jane.Doe+7@mail.example.com", "x1@example.org"],
+    "email": ["Jane.Doe+7@mail.example.com", "x1@example.org", "Émile.müller@example.org"],
 }
 LOOK_ALIKES = (
     "4111111111111112 DE88370400440532013000 666-12-3456 123-00-4567 012-555-0100 256.1.1.1 1.2.3.4.5 01.2.3.4 "
@@ -47,7 +47,9 @@ def pseudonyms(spark):
 
 def test_every_value_changes_and_keeps_its_layout(pseudonyms):
     def layout(value):
-        return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", value)))
+        for signs in ("0-9", "a-z", "A-Z", "à-þ", "À-Þ"):
+            value = re.sub(f"[{signs}]", signs[0], value)
+        return value
 
     assert all(new != value for value, new in pseudonyms.items())
     assert all(layout(new) == layout(value) for value, new in pseudonyms.items() if "February" not in value)
@@ -84,7 +86,7 @@ def test_look_alikes_and_odd_rows_stay_as_they_are(spark):
 
 
 def test_the_sample_is_restored_exactly_and_needs_neither_python_nor_a_shuffle(spark, sample_dir, capsys):
-    replaced = pseudonymised_documents(spark, sample_dir, KEY)
+    replaced = pseudonymised_documents(spark, sample_dir, key=KEY)
     replaced.explain()
     plan = capsys.readouterr().out
     assert not re.search("Python|Pandas|Arrow|Exchange", plan) and KEY not in plan
