@@ -54,9 +54,10 @@ def file_name(table: str) -> Column:
     return F.regexp_replace(path, rf"^.*/{table}\.parquet(?=/)|^.*/{table}\.parquet$", "")
 
 
-def table_files(spark: SparkSession, data_dir: str, table: str) -> dict[str, int]:
-    """The size of each of a table's files by its `file_name`. No file is opened."""
-    files = spark.read.load(table_path(data_dir, table), "binaryFile").select(file_name(table), "length")
+def table_files(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
+    """The version, by size and time, of each of a table's files under its `file_name`. No file is opened."""
+    version = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
+    files = spark.read.load(table_path(data_dir, table), "binaryFile").select(file_name(table), version)
     return dict(sorted(files.collect()))
 
 
