@@ -1,6 +1,7 @@
 """The segment table: hand-worked figures, reruns, the backfill and the database sync."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from appgauge.sinks.tables import PartitionedTable
 from appgauge.sources.database import Database
 from appgauge.sources.logs import LOGS, read_logs, read_table
 from appgauge.sources.schemas import SEGMENT_COUNTS, SOURCE_NAMES
-from tests.support import assert_same, files_in, land, like, message, run_sql, stopping_at, values, view
+from tests.support import assert_same, at, files_in, land, like, message, run_sql, stopping_at, values, view
 
 
 @pytest.fixture
@@ -139,6 +140,13 @@ def test_the_database_sync_replaces_the_days_that_it_loads(spark, database, awkw
     assert_same(database_sync(spark, database.url, run_date=run_date), run_sql(awkward_dir, SEGMENT_METRICS_SQL))
 
 
+def test_the_database_is_read_in_slices_of_about_equal_rows(spark, database, awkward_dir):
+    times = [ts for (ts,) in values(read_table(spark, awkward_dir, "feed_actions"), "ts")]
+    edges = database.slice_edges(spark, "feed_actions", at("2020-01-01"), at("2030-01-01"), 4)
+    sizes = [sum(start <= ts < end for ts in times) for start, end in pairwise(edges)]
+    assert sum(sizes) == len(times) and max(sizes) < 0.3 * len(times)
+
+
 def test_a_failed_transaction_leaves_the_database_unchanged(spark, database):
     with pytest.raises(Exception, match="NOWHERE"):
         database.execute(spark, "DELETE FROM feed_actions", "DELETE FROM nowhere")
