@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.llm.corpus import text_bytes
+from appgauge.llm.prefilter import split_candidates
 from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import HotKeys
 from appgauge.workspace import materialize, materialize_counted
@@ -23,43 +24,48 @@ def content_hash(content: Column) -> Column:
 def exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """For every row: `doc_id`, the `keep_id` and `group_size` of its identical texts, `kept` and `text_sha256`.
 
-    Rows are grouped by hash and, within a hash, by their bytes. Each task first reduces its own copies to one,
-    so a text is shuffled at most once per task. Rows then find their group by the hash alone, except under
-    a hash that turned out to cover different texts, where the bytes decide.
+    Rows are grouped by hash and, within a hash that occurs more than once, by their bytes. Only those texts are
+    shuffled, each at most once per task. Rows then find their group by the hash alone, except under a hash that
+    turned out to cover different texts, where the bytes decide.
 
     Null and empty texts are equal. A repeated row counts each time and gets the same result each time.
     A row without an id is kept only if no copy has one. Other columns are ignored.
     """
-    hashed = docs.select("doc_id", text_bytes().alias("content")).withColumn("hash", content_hash(F.col("content")))
-    figures = ["keep_id", "group_size", F.sha2("content", 256).alias("text_sha256")]
+    hashed = _with_hash(docs.select("doc_id", text_bytes().alias("content")))
+    digest = F.sha2("content", 256).alias("text_sha256")
 
     def grouped(rows: DataFrame) -> DataFrame:
         kept_id = _KEPT_ID[keep]("doc_id")
         return rows.groupBy("hash", "content").agg(kept_id.alias("keep_id"), F.count("*").alias("group_size"))
 
-    groups = materialize(grouped(hashed).select("hash", *figures))
-    members, row_count = materialize_counted(hashed.drop("content"))
+    members, row_count = materialize_counted(hashed.select("doc_id", "hash", digest))
     large = HotKeys.find(members, "hash", row_count)
-    collisions, found = materialize_counted(groups.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    if found:
-        contested = materialize(large.join(hashed, collisions))
-        their_groups = large.repeat(grouped(contested).select("hash", "content", *figures))
-        by_bytes = large.split(contested).join(their_groups, [*large.join_key, "content"]).drop("lane", "content")
-        placed = large.join(members, groups.join(collisions, "hash", "left_anti")).unionByName(by_bytes)
+    candidates, _ = split_candidates(hashed, "hash", _repeated_hashes(members))
+    groups = materialize(grouped(candidates).drop("content"))
+    collisions = _repeated_hashes(groups)
+    if collisions.isEmpty():
+        placed = large.join(members, groups, "left")
     else:
-        placed = large.join(members, groups)
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return placed.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+        contested = materialize(large.join(candidates, collisions.drop("count")))
+        by_bytes = large.split(contested).join(large.repeat(grouped(contested)), [*large.join_key, "content"])
+        others = large.join(members, collisions, "left").where(F.isnull("count")).drop("count")
+        placed = large.join(others, groups, "left").unionByName(by_bytes.select("*", digest).drop("lane", "content"))
+    keep_id, size = F.coalesce("keep_id", "doc_id"), F.coalesce("group_size", F.lit(1))
+    kept = F.col("doc_id").eqNullSafe(keep_id).alias("kept")
+    return placed.select("doc_id", keep_id.alias("keep_id"), size.alias("group_size"), kept, "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """One whole row for each distinct text: the one that `exact_copies` keeps, and only once if it is repeated."""
-    hashed = docs.select(F.struct("*").alias("row"), text_bytes().alias("content"), F.isnull("text").alias("is_null"))
-    # The text travels once, as part of the key, and is put back into its row afterwards.
-    light = hashed.withColumns(
-        {"hash": content_hash(F.col("content")), "row": F.col("row").withField("text", F.lit(""))}
-    )
-    order = [_ID_ORDER[keep]("row.doc_id"), "is_null", F.col("row").cast("string")]
-    text = F.when(~F.col("is_null"), F.col("content").cast("string"))
-    first = first_per_group(light, ["hash", "content"], order)
-    return first.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    hashed = _with_hash(docs.select(F.struct("*").alias("row"), text_bytes().alias("content")))
+    candidates, unique = split_candidates(hashed, "hash", _repeated_hashes(hashed))
+    order = [_ID_ORDER[keep]("row.doc_id"), F.xxhash64(F.col("row").cast("string"))]
+    return first_per_group(candidates, ["hash", "content"], order).union(unique).select("row.*")
+
+
+def _with_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hash", content_hash(F.col("content")))
+
+
+def _repeated_hashes(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("hash").count().where(F.col("count") > 1))
