@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from appgauge.llm.corpus import document_key
 from appgauge.llm.gray_index import spanning_links
+from appgauge.llm.prefilter import split_candidates
 from appgauge.llm.tasks import add_text_columns
 from appgauge.operators.graphs import connected_components
 from appgauge.operators.ranking import first_per_group
@@ -59,10 +60,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> D
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """One whole row for each group of `near_copies`: that with the smallest id, and only once if it is repeated."""
     members, _ = _group_members(docs, shingle_words, distance)
-    kept = first_per_group(members, ["group"], [F.asc_nulls_last("key.doc_id"), "key"]).select("key")
+    kept = materialize(first_per_group(members, ["group"], [F.asc_nulls_last("key.doc_id"), "key"]).select("key"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    distinct = first_per_group(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))])
-    return distinct.join(kept, "key", "left_semi").select("row.*")
+    doubtful, staying = split_candidates(keyed, "key", materialize(members.select("key").exceptAll(kept)))
+    distinct = first_per_group(doubtful, ["key"], [F.xxhash64(F.col("row").cast("string"))])
+    return distinct.join(kept, "key", "left_semi").unionByName(staying).select("row.*")
 
 
 def _group_members(docs: DataFrame, shingle_words: int, distance: int) -> tuple[DataFrame, int]:
