@@ -44,6 +44,31 @@ def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = end
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of 64-bit integers, for hashes in less than half its time.
+
+    Sorting values is much faster than sorting indices, so each key's last bits make way for its position.
+    That leaves the keys almost in order, which a merge sort finishes in one pass.
+    """
+    largest = max(int(keys.max(initial=0)), ~int(keys.min(initial=0)))
+    positions = (1 << len(keys).bit_length()) - 1
+    order = keys << 63 - largest.bit_length()
+    order &= ~positions
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= positions
+    return order[np.argsort(keys[order], kind="stable")]
+
+
+def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of 64-bit integers in ascending order, and each key's index among them."""
+    order, numbers = sort_order(keys), np.empty(len(keys), np.int64)
+    ordered = keys[order]
+    starts = run_starts(ordered)
+    numbers[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return ordered[starts], numbers
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one. The shifts and multipliers are those of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from appgauge.llm.arrays import bounds_of, mix, run_sums
+from appgauge.llm.arrays import bounds_of, mix, number_distinct, run_starts, run_sums, sort_order
 from appgauge.llm.corpus import text_bytes
 from appgauge.llm.parcels import PARCEL_COLUMNS, Inbox, Parcel, Topic, deliver, for_each_shard, report
 from appgauge.llm.seating import sample_tables
 from appgauge.llm.tasks import map_batches, pieces, quoted, short_lived_shuffles
-from appgauge.llm.words import Words, pattern_hashes
+from appgauge.llm.words import Words
 from appgauge.workspace import materialize, materialize_measured, release
 
 # A task needs about twenty times the text of its shard in memory.
@@ -105,25 +105,9 @@ def train_language_model(
         counted, pair_figures = _store(deliver([counts], partial(_merge_pairs, shards=shards, samples=samples)), 3)
         vocabulary, word_figures = _store(deliver([_TALLIES.among(counted)], _merge_words), 3)
         (tokens, *rare_pairs), (distinct, *rare_words) = pair_figures, word_figures
-        franchise = Franchise(shards, int(tokens), int(distinct), _discount(*rare_pairs), _discount(*rare_words), strength)
-
-        seated, parent_tables, retained, parents = counted, distinct, [], []
-        for sweep in range(burn_in + samples + 1):
-            seat_parent = partial(_seat_parent, franchise=franchise, sweep=sweep, earlier_tables=parent_tables)
-            drawn, figures = _store(deliver([_VOCABULARY.among(vocabulary), _TABLES.among(seated)], seat_parent), 3)
-            parent_customers, parent_tables, total_mass = figures
-            if sweep < burn_in + samples:
-                seat = partial(_seat_contexts, franchise=franchise, sweep=sweep, mass=total_mass, retain=sweep >= burn_in)
-                earlier, (seated, _) = seated, _store(deliver([_DISHES.among(seated), _DRAWS.among(drawn)], seat))
-                if sweep:
-                    release(earlier)
-            if sweep > burn_in:
-                retained.append(drawn)
-                parents.append((int(parent_customers), int(parent_tables)))
-            else:
-                release(drawn)
-
-        franchise = replace(franchise, parents=tuple(parents))
+        discounts = _discount(*rare_pairs), _discount(*rare_words)
+        franchise = Franchise(shards, int(tokens), int(distinct), *discounts, strength)
+        franchise, seated, retained = _sample_seatings(franchise, counted, vocabulary, burn_in, samples)
         state = [_VOCABULARY.among(vocabulary), _DISHES.among(seated), *map(_SAMPLE.among, retained)]
         parcels, _ = _store(deliver(state, partial(_summarise, franchise=franchise)).unionByName(_PAIRS.among(counted)))
     release(counted, vocabulary, seated, *retained)
@@ -149,12 +133,39 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None
     with short_lived_shuffles(docs.sparkSession):
         for records in (_PAIRS, franchise.words):
             keys = map_batches(blocks, PARCEL_COLUMNS, partial(_ask, shards=franchise.shards, records=records))
-            answers.append(materialize(deliver([keys, records.among(model.parcels)], partial(_answer, records=records))))
+            replies = deliver([keys, records.among(model.parcels)], partial(_answer, records=records))
+            answers.append(materialize(replies))
     schema = StructType([*rows.drop("text").schema.toNullable(), *scores])
     scored = for_each_shard([blocks, *answers], partial(_score_block, franchise=franchise), schema)
     return scored.toDF(*carried, *scores.names).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+def _sample_seatings(
+    franchise: Franchise, seated: DataFrame, vocabulary: DataFrame, burn_in: int, samples: int
+) -> tuple[Franchise, DataFrame, list[DataFrame]]:
+    """Run the sweeps. Returns the totals with their `parents`, the last seating, and each sample's word records."""
+
+    def seat_parent(sweep: int, earlier_tables: float) -> tuple[DataFrame, list[float]]:
+        seat = partial(_seat_parent, franchise=franchise, sweep=sweep, earlier_tables=earlier_tables)
+        return _store(deliver([_VOCABULARY.among(vocabulary), _TABLES.among(seated)], seat), 3)
+
+    retained, parents = [], []
+    drawn, (_, tables, mass) = seat_parent(0, franchise.distinct_tokens)
+    for sweep in range(burn_in + samples):
+        seat = partial(_seat_contexts, franchise=franchise, sweep=sweep, mass=mass, retain=sweep >= burn_in)
+        reseated, _ = _store(deliver([_DISHES.among(seated), _DRAWS.among(drawn)], seat))
+        if sweep:
+            release(seated)
+        if not retained:
+            release(drawn)
+        seated = reseated
+        drawn, (customers, tables, mass) = seat_parent(sweep + 1, tables)
+        if sweep >= burn_in:
+            retained.append(drawn)
+            parents.append((int(customers), int(tables)))
+    return replace(franchise, parents=tuple(parents)), seated, retained
+
+
 def _shard_bytes(corpus_bytes: int) -> int:
     """Every block writes to every shard. So that parcels keep a useful size, shards grow with the corpus's root."""
     return min(max(math.isqrt(1024 * corpus_bytes), LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
@@ -196,9 +207,9 @@ def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(counts)
 
 
-def _pair_keys(tokens: np.ndarray, shards: int) -> np.ndarray:
-    """For every two neighbouring tokens, their shard's number followed by a fingerprint."""
-    return (mix(pattern_hashes(tokens.view(np.uint64), (0, 1))) % (shards << _FINGERPRINT_BITS)).view(np.int64)
+def _pair_keys(context: np.ndarray, word: np.ndarray, shards: int) -> np.ndarray:
+    """For each pair, its shard's number followed by a fingerprint."""
+    return (mix((3 * context + word).view(np.uint64)) % (shards << _FINGERPRINT_BITS)).view(np.int64)
 
 
 def _word_shards(words: np.ndarray, shards: int) -> np.ndarray:
@@ -206,10 +217,6 @@ def _word_shards(words: np.ndarray, shards: int) -> np.ndarray:
     return ((words >> 32) + (1 << 31)) * shards >> 32
 
 
-def _dish_keys(context: np.ndarray, word: np.ndarray, shards: int) -> np.ndarray:
-    return _pair_keys(np.column_stack([context, word]).ravel(), shards)[::2]
-
-
 def _sum_by(number: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(size, np.int64)
     np.add.at(sums, number, amounts.astype(np.int64, copy=False))
@@ -218,16 +225,18 @@ def _sum_by(number: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
 
 def _add_up_pairs(keys: np.ndarray, context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in order, with their context, word and total count."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return [*(field[order[starts]] for field in (keys, context, word)), np.add.reduceat(counts[order], starts)]
+    order = sort_order(keys)
+    ordered = keys[order]
+    starts = run_starts(ordered)
+    first, totals = order[starts], bounds_of(counts[order])
+    return [ordered[starts], context[first], word[first], np.diff(totals[starts], append=totals[-1])]
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], shards: int, block_bytes: int) -> Iterator:
     for block in _blocks(batches, block_bytes):
         tokens, _ = _tokens(block)
-        ones = np.broadcast_to(1, len(tokens) - 1)
-        keys, *counted = _add_up_pairs(_pair_keys(tokens, shards), tokens[:-1], tokens[1:], ones)
+        pairs = tokens[:-1], tokens[1:]
+        keys, *counted = _add_up_pairs(_pair_keys(*pairs, shards), *pairs, np.broadcast_to(1, len(tokens) - 1))
         yield zip(*_COUNTS.deal(0, keys >> _FINGERPRINT_BITS, *counted))
 
 
@@ -235,7 +244,7 @@ class _Menu:
     """The distinct `words` of some pairs, and the number of each pair's `context` and `word` among them."""
 
     def __init__(self, context: np.ndarray, word: np.ndarray):
-        self.words, numbers = np.unique(np.concatenate([context, word]), return_inverse=True)
+        self.words, numbers = number_distinct(np.concatenate([context, word]))
         self.context, self.word = numbers[: len(context)], numbers[len(context) :]
 
     def totals(self, amounts: np.ndarray) -> list[np.ndarray]:
@@ -249,7 +258,7 @@ class _Menu:
 
 def _merge_pairs(inbox: Inbox, shards: int, samples: int) -> Iterator[Parcel]:
     shard, (context, word, counts) = inbox.address, inbox.read(_COUNTS)
-    keys, context, word, counts = _add_up_pairs(_dish_keys(context, word, shards), context, word, counts)
+    keys, context, word, counts = _add_up_pairs(_pair_keys(context, word, shards), context, word, counts)
     once, menu = counts == 1, _Menu(context, word)
     yield report(shard, counts.sum(), once.sum(), (counts == 2).sum())
     yield _PAIRS.pack(shard, shard, keys[once], counts[once], counts[once] * samples)
@@ -302,18 +311,40 @@ def _seat_contexts(inbox: Inbox, franchise: Franchise, sweep: int, mass: float,
 
 def _summarise(inbox: Inbox, franchise: Franchise) -> Iterator[Parcel]:
     shard, (context, word, *seating) = inbox.address, inbox.read(_DISHES)
-    yield _PAIRS.pack(shard, shard, _dish_keys(context, word, franchise.shards), *seating)
+    yield _PAIRS.pack(shard, shard, _pair_keys(context, word, franchise.shards), *seating)
     if inbox.parcels(_VOCABULARY):
         samples = np.vstack([_SAMPLE.unpack(parcel) for parcel in inbox.parcels(_SAMPLE)])
         yield franchise.words.pack(shard, shard, *inbox.read(_VOCABULARY)[:2], *samples)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator:
-    for number, block in enumerate(_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
-        stream = pa.BufferOutputStream()
-        with pa.ipc.new_stream(stream, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_table(block.combine_chunks())
-        yield zip(Parcel(number, number, len(block), stream.getvalue().to_pybytes(), None, _BLOCK.name))
+    """A parcel per block, with its `size` distinct words and then its rows, whose tokens are numbers of those."""
+    for address, block in enumerate(_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        tokens, counts = _tokens(block)
+        words, numbers = number_distinct(tokens[1:])
+        lists = pa.ListArray.from_arrays(bounds_of(counts), numbers.astype(np.int32))
+        rows, stream = block.drop_columns("text").append_column("tokens", lists), pa.BufferOutputStream()
+        stream.write(words)
+        with pa.ipc.new_stream(stream, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(rows.combine_chunks())
+        yield zip(Parcel(address, address, len(words), stream.getvalue().to_pybytes(), None, _BLOCK.name))
+
+
+class _Block:
+    """A stored block: its `words`, its `rows`, and the number of each token's `context` and `word`."""
+
+    def __init__(self, payload: bytes, size: int):
+        self.words = np.frombuffer(payload, np.int64, size)
+        rows = pa.ipc.open_stream(pa.py_buffer(payload)[self.words.nbytes :]).read_all()
+        tokens = rows["tokens"].combine_chunks()
+        self.rows = rows.drop_columns("tokens").append_column("n_tokens", tokens.value_lengths().cast(pa.int64()))
+        self.word = tokens.flatten().to_numpy().astype(np.int64)
+        # The last token is an end, which is also the context of the first.
+        self.context = np.roll(self.word, 1)
+
+    def pair_keys(self, shards: int) -> np.ndarray:
+        """The key of each token with its context."""
+        return _pair_keys(self.words[self.context], self.words[self.word], shards)
 
 
 def _answers(records: Topic) -> Topic:
@@ -323,26 +354,30 @@ def _answers(records: Topic) -> Topic:
 def _ask(batches: Iterator[pa.RecordBatch], shards: int, records: Topic) -> Iterator:
     """Send each block's distinct keys, in ascending order, to the shards that hold these records."""
     for batch in batches:
-        for block, payload in zip(batch["address"].to_pylist(), batch["payload"]):
-            tokens, _ = _tokens(pa.ipc.open_stream(payload.as_buffer()).read_all())
-            keys, _ = np.unique(_pair_keys(tokens, shards) if records == _PAIRS else tokens, return_counts=True)
-            addresses = keys >> _FINGERPRINT_BITS if records == _PAIRS else _word_shards(keys, shards)
-            yield zip(*_KEYS.deal(block, addresses, keys))
+        for block, size, payload in zip(batch["address"].to_pylist(), batch["size"].to_pylist(), batch["payload"]):
+            if records == _PAIRS:
+                keys = np.sort(_Block(payload.as_buffer(), size).pair_keys(shards))
+                keys = keys[run_starts(keys)]
+                yield zip(*_KEYS.deal(block, keys >> _FINGERPRINT_BITS, keys))
+            else:
+                words = np.frombuffer(payload.as_buffer(), np.int64, size)
+                yield zip(*_KEYS.deal(block, _word_shards(words, shards), words))
 
 
 def _answer(inbox: Inbox, records: Topic) -> Iterator[Parcel]:
     """Reply to each key with the other fields of its record, or with zeros."""
     (keys, *fields), (asked,) = inbox.read(records), inbox.read(_KEYS)
-    found = pc.index_in(asked, pa.array(keys)).fill_null(len(keys)).to_numpy()
+    # Both the records and each block's keys come in long ascending runs, which makes this cheaper than hashing.
+    order = np.argsort(keys, kind="stable")
+    nearest = np.append(order, len(keys))[np.searchsorted(keys[order], asked)]
+    found = np.where(np.append(keys, 0)[nearest] == asked, nearest, len(keys))
     return inbox.reply(_KEYS, _answers(records), *(np.append(field, 0)[found] for field in fields))
 
 
 def _score_block(inbox: Inbox, franchise: Franchise) -> pa.Table:
-    block = pa.ipc.open_stream(inbox.parcels(_BLOCK)[0].payload).read_all()
-    tokens, token_counts = _tokens(block)
-    pair = np.unique(_pair_keys(tokens, franchise.shards), return_inverse=True)[1]
-    number = np.unique(tokens, return_inverse=True)[1]
-    context, word = number[:-1], number[1:]
+    (parcel,) = inbox.parcels(_BLOCK)
+    block = _Block(parcel.payload, parcel.size)
+    context, word, (_, pair) = block.context, block.word, number_distinct(block.pair_keys(franchise.shards))
     (customers, table_sums), (counts, *samples) = (inbox.read(_answers(kind)) for kind in (_PAIRS, franchise.words))
 
     strength, uniform = franchise.strength, 1 / (franchise.distinct_tokens + 1)
@@ -356,9 +391,8 @@ def _score_block(inbox: Inbox, franchise: Franchise) -> pa.Table:
     predicted = np.minimum(weight_sums / len(franchise.parents) / (strength + counts[context]), 1)
     unigram = (counts + UNIGRAM_SMOOTHING) / (franchise.tokens + UNIGRAM_SMOOTHING / uniform)
 
-    bounds = bounds_of(token_counts)
+    scored, bounds = block.rows, bounds_of(block.rows["n_tokens"].to_numpy())
     per_token = {"n_known": np.sign(counts)[word], "base_score": np.log10(unigram)[word], "score": np.log10(predicted)}
-    scored = block.drop_columns("text").append_column("n_tokens", pa.array(token_counts))
     for name, values in per_token.items():
         scored = scored.append_column(name, pa.array(run_sums(values, bounds)))
     return scored
