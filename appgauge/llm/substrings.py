@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from appgauge.llm.arrays import bounds_of, expand, mix, run_starts
 from appgauge.llm.corpus import document_key, let, text_bytes
+from appgauge.llm.prefilter import split_candidates
 from appgauge.llm.tasks import add_text_columns, map_batches, pieces, short_lived_shuffles, whole_groups
 from appgauge.llm.words import WORD_PATTERN, Words, pattern_hashes
 from appgauge.operators.ranking import first_per_group
@@ -64,7 +65,8 @@ def remove_repeated_passages(
         marks = materialize(by_document.agg(F.collect_list(F.struct("offset", "repeats")).alias("marks")))
     release(*verdicts)
 
-    marked = keyed.join(marks, "key", "left").select("key.doc_id", "text", "marks")
+    touched, untouched = split_candidates(keyed, "key", marks)
+    marked = touched.join(marks, "key", "left").unionByName(untouched, True).select("key.doc_id", "text", "marks")
     columns = "n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>, kept_text string"
     return add_text_columns(marked, columns, partial(_cut_texts, window=window), F.col("marks")).drop("text", "marks")
 
@@ -97,8 +99,9 @@ def _judge_fragments(
 
         return F.transform("orders", with_text)
 
+    senders, _ = split_candidates(fragments, "text_hash", orders)
     super_kmers = (
-        first_per_group(fragments, _FRAGMENT, ["offset"])
+        first_per_group(senders, _FRAGMENT, ["offset"])
         .join(orders, _FRAGMENT)
         .select(*_FRAGMENT, F.inline(let(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), pack)))
         .withColumns({"offset": F.col("offset") + F.col("start"), "text": text_bytes()})
