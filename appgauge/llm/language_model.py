@@ -31,10 +31,10 @@ from appgauge.llm.parcels import PARCEL_COLUMNS, Inbox, Parcel, Topic, deliver,
 from appgauge.llm.seating import sample_tables
 from appgauge.llm.tasks import map_batches, pieces, quoted, short_lived_shuffles
 from appgauge.llm.words import Words
-from appgauge.workspace import materialize, materialize_measured, release
+from appgauge.workspace import materialize, materialize_counted, materialize_measured, release
 
 # A task needs about twenty times the text of its shard in memory.
-LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 8 << 20, 128 << 20
+LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 8 << 20, 32 << 20
 UNIGRAM_SMOOTHING = 0.1
 # The token that ends a text. It is also the context of a text's first token.
 _END = 0
@@ -102,8 +102,9 @@ def train_language_model(
 
     with short_lived_shuffles(docs.sparkSession):
         counts = map_batches(texts, PARCEL_COLUMNS, partial(_count_pairs, shards=shards, block_bytes=shard_bytes))
-        counted, pair_figures = _store(deliver([counts], partial(_merge_pairs, shards=shards, samples=samples)), 3)
-        vocabulary, word_figures = _store(deliver([_TALLIES.among(counted)], _merge_words), 3)
+        merge_pairs = partial(_merge_pairs, shards=shards, samples=samples)
+        counted, pair_figures = _store(deliver([_COUNTS.forwarded(counts, shards)], merge_pairs), 3)
+        vocabulary, word_figures = _store(deliver([_TALLIES.forwarded(counted, shards)], _merge_words), 3)
         (tokens, *rare_pairs), (distinct, *rare_words) = pair_figures, word_figures
         discounts = _discount(*rare_pairs), _discount(*rare_words)
         franchise = Franchise(shards, int(tokens), int(distinct), *discounts, strength)
@@ -127,14 +128,15 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None
     carried = [name for name in docs.columns if name.lower() not in ("text", *scores.names)]
     rows = docs.select(*map(quoted, carried), text_bytes()).toDF(*(f"carried_{n}" for n in range(len(carried))), "text")
     pack = partial(_pack_blocks, block_bytes=block_bytes or _shard_bytes(6 * franchise.tokens))
-    blocks = materialize(map_batches(rows, PARCEL_COLUMNS, pack))
+    blocks, block_count = materialize_counted(map_batches(rows, PARCEL_COLUMNS, pack))
 
-    answers = []
+    answers, parties = [], max(block_count, franchise.shards)
     with short_lived_shuffles(docs.sparkSession):
         for records in (_PAIRS, franchise.words):
             keys = map_batches(blocks, PARCEL_COLUMNS, partial(_ask, shards=franchise.shards, records=records))
-            replies = deliver([keys, records.among(model.parcels)], partial(_answer, records=records))
-            answers.append(materialize(replies))
+            mail = [_KEYS.forwarded(keys, parties), records.among(model.parcels)]
+            replies = materialize(deliver(mail, partial(_answer, records=records)))
+            answers.append(_answers(records).forwarded(replies, parties))
     schema = StructType([*rows.drop("text").schema.toNullable(), *scores])
     scored = for_each_shard([blocks, *answers], partial(_score_block, franchise=franchise), schema)
     return scored.toDF(*carried, *scores.names).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -147,13 +149,13 @@ def _sample_seatings(
 
     def seat_parent(sweep: int, earlier_tables: float) -> tuple[DataFrame, list[float]]:
         seat = partial(_seat_parent, franchise=franchise, sweep=sweep, earlier_tables=earlier_tables)
-        return _store(deliver([_VOCABULARY.among(vocabulary), _TABLES.among(seated)], seat), 3)
+        return _store(deliver([_VOCABULARY.among(vocabulary), _TABLES.forwarded(seated, franchise.shards)], seat), 3)
 
     retained, parents = [], []
     drawn, (_, tables, mass) = seat_parent(0, franchise.distinct_tokens)
     for sweep in range(burn_in + samples):
         seat = partial(_seat_contexts, franchise=franchise, sweep=sweep, mass=mass, retain=sweep >= burn_in)
-        reseated, _ = _store(deliver([_DISHES.among(seated), _DRAWS.among(drawn)], seat))
+        reseated, _ = _store(deliver([_DISHES.among(seated), _DRAWS.forwarded(drawn, franchise.shards)], seat))
         if sweep:
             release(seated)
         if not retained:
@@ -167,8 +169,8 @@ def _sample_seatings(
 
 
 def _shard_bytes(corpus_bytes: int) -> int:
-    """Every block writes to every shard. So that parcels keep a useful size, shards grow with the corpus's root."""
-    return min(max(math.isqrt(1024 * corpus_bytes), LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
+    """From some terabytes on, shards grow with the corpus's root, so that parcels keep a useful size."""
+    return min(max(math.isqrt(16 * corpus_bytes), LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
 
 
 def _discount(seen_once: float, seen_twice: float) -> float:

@@ -3,29 +3,35 @@
 A Spark row for each word pair of a corpus would cost several times the text in shuffle space. Here the records
 that one shard sends to another on one topic travel as a single row: a compressed numpy array. A step of an
 algorithm groups such rows by `address` and handles each shard's records with array code.
+
+Among thousands of shards, the parcels from each to each would shrink to a few records. A sender with that many
+addresses makes bundles instead, and depots resort the bundles of many senders into one parcel per address.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from appgauge.llm.arrays import run_starts
+from appgauge.llm.arrays import mix, run_starts
 from appgauge.llm.tasks import supply_package
 
 PARCEL_COLUMNS = "address long, origin long, size long, payload binary, figures array<double>, topic string"
+MOST_DIRECT_PARCELS = 512
+# The origin of a parcel from a depot. Each of its records then ends with its own origin.
+_MIXED = -1
 
 
 class Parcel(NamedTuple):
-    """`size` records for the shard `address`, or `figures` to be summed over all shards."""
+    """`size` records for the shard `address`, or `figures` to be summed. A bundle has a negative address."""
 
     address: int
     origin: int
@@ -55,10 +61,31 @@ class Topic:
         return Parcel(int(address), int(origin), data.shape[1], payload, None, self.name)
 
     def deal(self, origin: int, addresses: np.ndarray, *fields: np.ndarray) -> Iterator[Parcel]:
-        """A parcel for each address of records that are sorted by address."""
-        cuts = [*run_starts(addresses).tolist(), len(addresses)]
-        for start, end in zip(cuts, cuts[1:]):
-            yield self.pack(origin, addresses[start], *(field[start:end] for field in fields))
+        """Send records that are sorted by address. What this yields must pass through `forwarded`."""
+        if len(run_starts(addresses)) <= MOST_DIRECT_PARCELS:
+            return self._cut(origin, addresses, fields)
+        depots = -1 - (mix(addresses.view(np.uint64)) % MOST_DIRECT_PARCELS).view(np.int64)
+        order, labelled = np.argsort(depots, kind="stable"), [*fields, np.full(len(addresses), origin), addresses]
+        return self.widened(2)._cut(origin, depots[order], [field[order] for field in labelled])
+
+    def forwarded(self, parcels: DataFrame, parties: int) -> DataFrame:
+        """What at most `parties` senders dealt to at most as many addresses on this topic, with no bundles left."""
+        if parties <= MOST_DIRECT_PARCELS:
+            return self.among(parcels)
+
+        def resort(inbox: Inbox) -> Iterable[Parcel]:
+            if inbox.address >= 0:
+                return inbox.parcels(self)
+            records = inbox.read(self.widened(2))
+            *fields, addresses = records[:, np.argsort(records[-1], kind="stable")]
+            return self.widened(1)._cut(_MIXED, addresses, fields)
+
+        # A depot serves as many senders as a sender has bundles, so it gets about one shard's worth of records.
+        return deliver([self.among(parcels)], resort, F.pmod(F.xxhash64("origin"), parties // MOST_DIRECT_PARCELS + 1))
+
+    def widened(self, more_fields: int) -> "Topic":
+        """The same topic with further fields at the end."""
+        return replace(self, fields=self.fields + more_fields)
 
     def unpack(self, parcel: Parcel) -> np.ndarray:
         """The records of a parcel, with one row per field."""
@@ -71,6 +98,11 @@ class Topic:
         """The parcels of this topic."""
         return parcels.where(F.col("topic") == self.name)
 
+    def _cut(self, origin: int, addresses: np.ndarray, fields: Sequence[np.ndarray]) -> Iterator[Parcel]:
+        cuts = [*run_starts(addresses).tolist(), len(addresses)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield self.pack(origin, addresses[start], *(field[start:end] for field in fields))
+
 
 def report(origin: int, *figures: float) -> Parcel:
     """A shard's part of some totals."""
@@ -81,7 +113,7 @@ class Inbox:
     """The parcels for the shard `address`, in the order of their origins."""
 
     def __init__(self, parcels: pa.Table):
-        self.address, self._by_topic = parcels["address"][0].as_py(), defaultdict(list)
+        self.address, self._by_topic, self._opened = parcels["address"][0].as_py(), defaultdict(list), {}
         for parcel in sorted(map(Parcel, *(parcels[name].to_pylist() for name in Parcel._fields)), key=lambda p: p[:4]):
             self._by_topic[parcel.topic].append(parcel)
 
@@ -90,30 +122,42 @@ class Inbox:
         return self._by_topic[topic.name]
 
     def read(self, topic: Topic) -> np.ndarray:
-        """All records of a topic, with one row per field."""
-        return np.hstack([np.zeros((topic.fields, 0), np.int64), *map(topic.unpack, self.parcels(topic))])
+        """All records of a topic, with one row per field, by origin and then in the order in which they were sent."""
+        return self._read_with_origins(topic)[0]
 
     def reply(self, question: Topic, answer: Topic, *fields: np.ndarray) -> Iterator[Parcel]:
         """Answer each record of `read(question)`. Every asker reads its answers in the order in which it asked."""
-        start = 0
-        for asked in self.parcels(question):
-            yield answer.pack(self.address, asked.origin, *(field[start : start + asked.size] for field in fields))
-            start += asked.size
-
-
-def for_each_shard(mail: Iterable[DataFrame], handle: Callable[[Inbox], pa.Table], schema: StructType) -> DataFrame:
-    """Bring each shard's parcels together, and return the rows that `handle` makes of them."""
+        return answer.deal(self.address, self._read_with_origins(question)[1], *fields)
+
+    def _read_with_origins(self, topic: Topic) -> tuple[np.ndarray, np.ndarray]:
+        if topic not in self._opened:
+            direct = [parcel for parcel in self.parcels(topic) if parcel.origin != _MIXED]
+            mixed = [topic.widened(1).unpack(parcel) for parcel in self.parcels(topic) if parcel.origin == _MIXED]
+            records = np.hstack([np.zeros((topic.fields, 0), np.int64), *map(topic.unpack, direct)])
+            origins = np.repeat(*np.array([(p.origin, p.size) for p in direct], np.int64).reshape(-1, 2).T)
+            if mixed:
+                labelled = np.hstack([np.vstack([records, origins]), *mixed])
+                labelled = labelled.take(np.argsort(labelled[-1], kind="stable"), axis=1)
+                records, origins = labelled[:-1], labelled[-1]
+            self._opened[topic] = records, origins
+        return self._opened[topic]
+
+
+def for_each_shard(
+    mail: Iterable[DataFrame], handle: Callable[[Inbox], pa.Table], schema: StructType, *split_by: Column
+) -> DataFrame:
+    """Bring each address's parcels together, and return the rows that `handle` makes of them."""
     parcels = reduce(DataFrame.unionByName, mail)
     supply_package(parcels.sparkSession)
-    return parcels.groupBy("address").applyInArrow(lambda table: handle(Inbox(table)), schema)
+    return parcels.groupBy("address", *split_by).applyInArrow(lambda table: handle(Inbox(table)), schema)
 
 
-def deliver(mail: list[DataFrame], handle: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:
-    """Bring each shard's parcels together, and return the parcels that `handle` sends in turn."""
+def deliver(mail: list[DataFrame], handle: Callable[[Inbox], Iterable[Parcel]], *split_by: Column) -> DataFrame:
+    """Bring each address's parcels together, and return the parcels that `handle` sends in turn."""
     schema = StructType.fromDDL(PARCEL_COLUMNS)
     row_type = to_arrow_type(schema)
 
     def sent(inbox: Inbox) -> pa.Table:
         return pa.Table.from_struct_array(pa.array(list(handle(inbox)), row_type))
 
-    return for_each_shard(mail, sent, schema)
+    return for_each_shard(mail, sent, schema, *split_by)

@@ -166,7 +166,7 @@ def _judge(texts: list[bytes], model: Broadcast) -> tuple[np.ndarray, np.ndarray
 
 
 def _framed(windows: pa.Array) -> list[bytes]:
-    """Marks at both ends make a whole match cheaper than a partial one. The long one lets so little compress at all."""
+    """Marks at both ends make a whole match cheaper than a partial one. Without the padding, a word is stored raw."""
     return [b"\1\2\3%b \0\0\0\0\0\0\0\0\0\0\0\0" % window for window in windows.to_pylist()]
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from appgauge.llm import seating
 from appgauge.llm.language_model import score_texts, train_language_model
+from appgauge.llm.parcels import MOST_DIRECT_PARCELS, PARCEL_COLUMNS, Topic, deliver, report
 from appgauge.llm.queries import document_perplexities
 from appgauge.llm.seating import sample_tables
 from tests.llm.support import ODD_ROWS, documents, ordered, stored_rows, with_clashing_columns
@@ -47,6 +48,28 @@ def test_odd_rows_over_many_shards(spark, training):
     assert all(-math.inf < score <= 0 and extra == "extra" for score, extra in values(scored, "score", "a.b"))
 
 
+def test_more_shards_than_can_be_written_to_directly_give_the_same_scores(spark):
+    # No pair or word occurs twice, so there is only one seating and nothing is left to chance.
+    words = [f"w{number}" for number in range(9000)]
+    training = documents(spark, [(0, " ".join(words))])
+    docs = documents(spark, [(0, " ".join(words[::-1] + words)), (1, " ".join(words[:9])), (2, " ".join(words[::2]))])
+    few, many = (train_language_model(training, burn_in=0, samples=1, shard_bytes=size) for size in (10**6, 90))
+    assert many.franchise.shards > MOST_DIRECT_PARCELS
+    assert values(score_texts(docs, many, block_bytes=90)) == values(score_texts(docs, few))
+
+
+def test_answers_return_through_depots_in_the_order_of_the_questions(spark):
+    parties, asked, answered = MOST_DIRECT_PARCELS + 20, Topic("asked", 1), Topic("answered", 1)
+    addresses = [np.arange(2 * parties if origin < 3 else 4) // 2 for origin in range(parties)]
+    questions = [10_000 * origin + np.arange(len(to)) for origin, to in enumerate(addresses)]
+    sent = [parcel for origin in range(parties) for parcel in asked.deal(origin, addresses[origin], questions[origin])]
+
+    mail = asked.forwarded(spark.createDataFrame(sent, PARCEL_COLUMNS), parties)
+    replies = deliver([mail], lambda inbox: inbox.reply(asked, answered, -inbox.read(asked)[0]))
+    read = deliver([answered.forwarded(replies, parties)], lambda box: [report(box.address, *box.read(answered)[0])])
+    assert values(read, "address", "figures") == [(origin, list(-each)) for origin, each in enumerate(questions)]
+
+
 class Restaurant:
     """Explicit tables, at which customers sit down and stand up one at a time."""
 
