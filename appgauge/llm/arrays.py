@@ -62,11 +62,11 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
 
 def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of 64-bit integers in ascending order, and each key's index among them."""
-    order, numbers = sort_order(keys), np.empty(len(keys), np.int64)
-    ordered = keys[order]
-    starts = run_starts(ordered)
-    numbers[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-    return ordered[starts], numbers
+    order, is_new = sort_order(keys), np.ones(len(keys), bool)
+    ordered, numbers = keys[order], np.empty(len(keys), np.int32)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    numbers[order] = is_new.cumsum(dtype=np.int32) - 1
+    return ordered[is_new], numbers
 
 
 def mix(values: np.ndarray) -> np.ndarray:

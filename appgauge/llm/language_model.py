@@ -29,7 +29,7 @@ from appgauge.llm.arrays import bounds_of, mix, number_distinct, run_starts, run
 from appgauge.llm.corpus import text_bytes
 from appgauge.llm.parcels import PARCEL_COLUMNS, Inbox, Parcel, Topic, deliver, for_each_shard, report
 from appgauge.llm.seating import sample_tables
-from appgauge.llm.tasks import map_batches, pieces, quoted, short_lived_shuffles
+from appgauge.llm.tasks import frugal_steps, map_batches, pieces, quoted
 from appgauge.llm.words import Words
 from appgauge.workspace import materialize, materialize_counted, materialize_measured, release
 
@@ -100,7 +100,7 @@ def train_language_model(
     shard_bytes = shard_bytes or _shard_bytes(size)
     shards = math.ceil(size / shard_bytes)
 
-    with short_lived_shuffles(docs.sparkSession):
+    with frugal_steps(docs.sparkSession):
         counts = map_batches(texts, PARCEL_COLUMNS, partial(_count_pairs, shards=shards, block_bytes=shard_bytes))
         merge_pairs = partial(_merge_pairs, shards=shards, samples=samples)
         counted, pair_figures = _store(deliver([_COUNTS.forwarded(counts, shards)], merge_pairs), 3)
@@ -122,7 +122,7 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None
     score is that of a smoothed unigram model, for comparison. A null text is scored as its end token alone.
 
     Texts are stored in blocks. A block asks the shards once for each distinct word and pair in it, so that no
-    shard's work follows a word's frequency.
+    shard's work follows a word's frequency. The answers are stored too, so the result no longer needs the model.
     """
     franchise, scores = model.franchise, StructType.fromDDL(_SCORES)
     carried = [name for name in docs.columns if name.lower() not in ("text", *scores.names)]
@@ -131,7 +131,7 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None
     blocks, block_count = materialize_counted(map_batches(rows, PARCEL_COLUMNS, pack))
 
     answers, parties = [], max(block_count, franchise.shards)
-    with short_lived_shuffles(docs.sparkSession):
+    with frugal_steps(docs.sparkSession):
         for records in (_PAIRS, franchise.words):
             keys = map_batches(blocks, PARCEL_COLUMNS, partial(_ask, shards=franchise.shards, records=records))
             mail = [_KEYS.forwarded(keys, parties), records.among(model.parcels)]
@@ -225,21 +225,23 @@ def _sum_by(number: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def _add_up_pairs(keys: np.ndarray, context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The distinct keys in order, with their context, word and total count."""
+def _add_up_pairs(shards: int, context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys of some pairs in order, with their context, word and total count."""
+    keys = _pair_keys(context, word, shards)
     order = sort_order(keys)
-    ordered = keys[order]
-    starts = run_starts(ordered)
-    first, totals = order[starts], bounds_of(counts[order])
-    return [ordered[starts], context[first], word[first], np.diff(totals[starts], append=totals[-1])]
+    starts = run_starts(keys[order])
+    counts = run_sums(counts[order], np.append(starts, len(keys)))
+    order = order[starts]
+    return [keys[order], context[order], word[order], counts]
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], shards: int, block_bytes: int) -> Iterator:
-    for block in _blocks(batches, block_bytes):
+    def parcels(block: pa.Table) -> Iterator[Parcel]:
         tokens, _ = _tokens(block)
-        pairs = tokens[:-1], tokens[1:]
-        keys, *counted = _add_up_pairs(_pair_keys(*pairs, shards), *pairs, np.broadcast_to(1, len(tokens) - 1))
-        yield zip(*_COUNTS.deal(0, keys >> _FINGERPRINT_BITS, *counted))
+        keys, *counted = _add_up_pairs(shards, tokens[:-1], tokens[1:], np.broadcast_to(1, len(tokens) - 1))
+        return _COUNTS.deal(TaskContext.get().partitionId(), keys >> _FINGERPRINT_BITS, *counted)
+
+    return (zip(*parcels(block)) for block in _blocks(batches, block_bytes))
 
 
 class _Menu:
@@ -259,8 +261,7 @@ class _Menu:
 
 
 def _merge_pairs(inbox: Inbox, shards: int, samples: int) -> Iterator[Parcel]:
-    shard, (context, word, counts) = inbox.address, inbox.read(_COUNTS)
-    keys, context, word, counts = _add_up_pairs(_pair_keys(context, word, shards), context, word, counts)
+    shard, (keys, context, word, counts) = inbox.address, _add_up_pairs(shards, *inbox.read(_COUNTS))
     once, menu = counts == 1, _Menu(context, word)
     yield report(shard, counts.sum(), once.sum(), (counts == 2).sum())
     yield _PAIRS.pack(shard, shard, keys[once], counts[once], counts[once] * samples)
@@ -324,7 +325,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
     for address, block in enumerate(_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
         tokens, counts = _tokens(block)
         words, numbers = number_distinct(tokens[1:])
-        lists = pa.ListArray.from_arrays(bounds_of(counts), numbers.astype(np.int32))
+        lists = pa.ListArray.from_arrays(bounds_of(counts), numbers)
         rows, stream = block.drop_columns("text").append_column("tokens", lists), pa.BufferOutputStream()
         stream.write(words)
         with pa.ipc.new_stream(stream, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
@@ -340,7 +341,7 @@ class _Block:
         rows = pa.ipc.open_stream(pa.py_buffer(payload)[self.words.nbytes :]).read_all()
         tokens = rows["tokens"].combine_chunks()
         self.rows = rows.drop_columns("tokens").append_column("n_tokens", tokens.value_lengths().cast(pa.int64()))
-        self.word = tokens.flatten().to_numpy().astype(np.int64)
+        self.word = tokens.flatten().to_numpy()
         # The last token is an end, which is also the context of the first.
         self.context = np.roll(self.word, 1)
 
@@ -368,33 +369,44 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int, records: Topic) -> Iter
 
 def _answer(inbox: Inbox, records: Topic) -> Iterator[Parcel]:
     """Reply to each key with the other fields of its record, or with zeros."""
-    (keys, *fields), (asked,) = inbox.read(records), inbox.read(_KEYS)
+    known = np.pad(inbox.read(records), [(0, 0), (0, 1)])
+    return inbox.reply(_KEYS, _answers(records), *known[1:].take(_find(known[0], *inbox.read(_KEYS)), axis=1))
+
+
+def _find(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where each asked key lies among all but the last of `keys`; at that last place if it is absent."""
     # Both the records and each block's keys come in long ascending runs, which makes this cheaper than hashing.
-    order = np.argsort(keys, kind="stable")
-    nearest = np.append(order, len(keys))[np.searchsorted(keys[order], asked)]
-    found = np.where(np.append(keys, 0)[nearest] == asked, nearest, len(keys))
-    return inbox.reply(_KEYS, _answers(records), *(np.append(field, 0)[found] for field in fields))
+    order = np.argsort(keys[:-1], kind="stable")
+    found = np.append(order, len(order))[np.searchsorted(keys[order], asked)]
+    found[keys[found] != asked] = len(order)
+    return found
 
 
 def _score_block(inbox: Inbox, franchise: Franchise) -> pa.Table:
     (parcel,) = inbox.parcels(_BLOCK)
-    block = _Block(parcel.payload, parcel.size)
-    context, word, (_, pair) = block.context, block.word, number_distinct(block.pair_keys(franchise.shards))
-    (customers, table_sums), (counts, *samples) = (inbox.read(_answers(kind)) for kind in (_PAIRS, franchise.words))
-
+    block, sample_count = _Block(parcel.payload, parcel.size), len(franchise.parents)
     strength, uniform = franchise.strength, 1 / (franchise.distinct_tokens + 1)
-    weight_sums = (customers * len(franchise.parents) - franchise.discount * table_sums)[pair]
+
+    def at_own_tables(customers: np.ndarray, table_sums: np.ndarray) -> np.ndarray:
+        return customers * sample_count - franchise.discount * table_sums
+
+    pair = number_distinct(block.pair_keys(franchise.shards))[1]
+    predicted = at_own_tables(*inbox.read(_answers(_PAIRS)))[pair]
+    counts, *samples = inbox.read(_answers(franchise.words))
     for sample, (all_customers, all_tables) in enumerate(franchise.parents):
         own_tables, parent_customers, parent_tables = samples[_SAMPLE.fields * sample :][: _SAMPLE.fields]
         from_base = (strength + franchise.parent_discount * all_tables) * uniform
         parent = (parent_customers - franchise.parent_discount * parent_tables + from_base) / (strength + all_customers)
-        weight_sums += (strength + franchise.discount * own_tables)[context] * parent[word]
+        predicted += (strength + franchise.discount * own_tables)[block.context] * parent[block.word]
     # Every token is followed by one token, so a word's count is also the number of its restaurant's customers.
-    predicted = np.minimum(weight_sums / len(franchise.parents) / (strength + counts[context]), 1)
+    predicted /= (sample_count * (strength + counts))[block.context]
     unigram = (counts + UNIGRAM_SMOOTHING) / (franchise.tokens + UNIGRAM_SMOOTHING / uniform)
 
-    scored, bounds = block.rows, bounds_of(block.rows["n_tokens"].to_numpy())
-    per_token = {"n_known": np.sign(counts)[word], "base_score": np.log10(unigram)[word], "score": np.log10(predicted)}
-    for name, values in per_token.items():
-        scored = scored.append_column(name, pa.array(run_sums(values, bounds)))
-    return scored
+    def per_text(values: np.ndarray) -> pa.Array:
+        return pa.array(run_sums(values, bounds_of(block.rows["n_tokens"].to_numpy())))
+
+    return (
+        block.rows.append_column("n_known", per_text(np.sign(counts)[block.word]))
+        .append_column("base_score", per_text(np.log10(unigram)[block.word]))
+        .append_column("score", per_text(np.log10(predicted.clip(max=1))))
+    )

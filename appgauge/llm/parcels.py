@@ -113,7 +113,7 @@ class Inbox:
     """The parcels for the shard `address`, in the order of their origins."""
 
     def __init__(self, parcels: pa.Table):
-        self.address, self._by_topic, self._opened = parcels["address"][0].as_py(), defaultdict(list), {}
+        self.address, self._by_topic = parcels["address"][0].as_py(), defaultdict(list)
         for parcel in sorted(map(Parcel, *(parcels[name].to_pylist() for name in Parcel._fields)), key=lambda p: p[:4]):
             self._by_topic[parcel.topic].append(parcel)
 
@@ -123,24 +123,24 @@ class Inbox:
 
     def read(self, topic: Topic) -> np.ndarray:
         """All records of a topic, with one row per field, by origin and then in the order in which they were sent."""
-        return self._read_with_origins(topic)[0]
+        origins, start = self._origins(topic), 0
+        records = np.empty((topic.fields, len(origins)), np.int64)
+        for parcel in self.parcels(topic):
+            unpacked = topic.widened(parcel.origin == _MIXED).unpack(parcel)
+            records[:, start : start + parcel.size] = unpacked[: topic.fields]
+            start += parcel.size
+        return records if (origins[:-1] <= origins[1:]).all() else records.take(origins.argsort(kind="stable"), axis=1)
 
     def reply(self, question: Topic, answer: Topic, *fields: np.ndarray) -> Iterator[Parcel]:
         """Answer each record of `read(question)`. Every asker reads its answers in the order in which it asked."""
-        return answer.deal(self.address, self._read_with_origins(question)[1], *fields)
-
-    def _read_with_origins(self, topic: Topic) -> tuple[np.ndarray, np.ndarray]:
-        if topic not in self._opened:
-            direct = [parcel for parcel in self.parcels(topic) if parcel.origin != _MIXED]
-            mixed = [topic.widened(1).unpack(parcel) for parcel in self.parcels(topic) if parcel.origin == _MIXED]
-            records = np.hstack([np.zeros((topic.fields, 0), np.int64), *map(topic.unpack, direct)])
-            origins = np.repeat(*np.array([(p.origin, p.size) for p in direct], np.int64).reshape(-1, 2).T)
-            if mixed:
-                labelled = np.hstack([np.vstack([records, origins]), *mixed])
-                labelled = labelled.take(np.argsort(labelled[-1], kind="stable"), axis=1)
-                records, origins = labelled[:-1], labelled[-1]
-            self._opened[topic] = records, origins
-        return self._opened[topic]
+        return answer.deal(self.address, np.sort(self._origins(question), kind="stable"), *fields)
+
+    def _origins(self, topic: Topic) -> np.ndarray:
+        each = (
+            topic.widened(1).unpack(parcel)[-1] if parcel.origin == _MIXED else np.full(parcel.size, parcel.origin)
+            for parcel in self.parcels(topic)
+        )
+        return np.concatenate([np.zeros(0, np.int64), *each])
 
 
 def for_each_shard(
@@ -149,7 +149,13 @@ def for_each_shard(
     """Bring each address's parcels together, and return the rows that `handle` makes of them."""
     parcels = reduce(DataFrame.unionByName, mail)
     supply_package(parcels.sparkSession)
-    return parcels.groupBy("address", *split_by).applyInArrow(lambda table: handle(Inbox(table)), schema)
+
+    def open_and_handle(table: pa.Table) -> pa.Table:
+        # Arrow keeps what it has freed for itself, while the handler's arrays come from another allocator.
+        pa.default_memory_pool().release_unused()
+        return handle(Inbox(table))
+
+    return parcels.groupBy("address", *split_by).applyInArrow(open_and_handle, schema)
 
 
 def deliver(mail: list[DataFrame], handle: Callable[[Inbox], Iterable[Parcel]], *split_by: Column) -> DataFrame:

@@ -21,6 +21,7 @@ from appgauge.llm.quality import FactorisationMachine, score_quality, train_qual
 from appgauge.llm.simhash import near_copies
 from appgauge.llm.substrings import remove_repeated_passages
 from appgauge.llm.toxicity import score_toxicity, train_toxicity_classifier
+from appgauge.workspace import release
 
 LEAST_QUALITY_SCORE = 0.3
 LEAST_TOXIC_SCORE = 0.5
@@ -86,7 +87,9 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.franchise.tokens).cast("long").alias("train_tokens")
     counts = ["doc_id", "held_out", "n_tokens", "n_known", train_tokens]
-    return score_texts(docs, model).select(*counts, "base_score", "score", "perplexity")
+    scored = score_texts(docs, model)
+    release(model.parcels)
+    return scored.select(*counts, "base_score", "score", "perplexity")
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from appgauge.llm.arrays import bounds_of, expand, mix, run_starts
 from appgauge.llm.corpus import document_key, let, text_bytes
 from appgauge.llm.prefilter import split_candidates
-from appgauge.llm.tasks import add_text_columns, map_batches, pieces, short_lived_shuffles, whole_groups
+from appgauge.llm.tasks import add_text_columns, frugal_steps, map_batches, pieces, whole_groups
 from appgauge.llm.words import WORD_PATTERN, Words, pattern_hashes
 from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import HotKeys
@@ -52,7 +52,7 @@ def remove_repeated_passages(
     keyed = docs.select(document_key().alias("key"), "text")
     fragments = keyed.select("key.*", F.lit(0).alias("offset"), "text").where(F.isnotnull("doc_id"))
     verdicts = []
-    with short_lived_shuffles(docs.sparkSession):
+    with frugal_steps(docs.sparkSession):
         for attempt in count():
             length = window if attempt else min(minimiser_words, window)
             judged, open_count = _judge_fragments(fragments, window, length, lane_size, seed=attempt)

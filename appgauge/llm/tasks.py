@@ -23,7 +23,12 @@ from appgauge.workspace import new_folder
 
 # Array code needs some tens of bytes per byte of text, and is fastest while that fits the processor's cache.
 PIECE_BYTES = 1 << 19
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # Free a step's shuffle files when its result is stored, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 _supplied_contexts = WeakSet()
 
 
@@ -102,14 +107,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each table stored in the block at once, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal_steps(spark: SparkSession) -> Iterator[None]:
+    """Apply `FRUGAL_SETTINGS` to the tables that are stored inside the block."""
+    before = {key: spark.conf.get(key) for key in FRUGAL_SETTINGS}
     try:
+        for key, value in FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def supply_package(spark: SparkSession) -> None:
