@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from appgauge.llm.arrays import mix, run_starts
-from appgauge.llm.tasks import supply_package
+from appgauge.llm.tasks import prepare_session
 
 PARCEL_COLUMNS = "address long, origin long, size long, payload binary, figures array<double>, topic string"
 MOST_DIRECT_PARCELS = 512
@@ -148,7 +148,7 @@ def for_each_shard(
 ) -> DataFrame:
     """Bring each address's parcels together, and return the rows that `handle` makes of them."""
     parcels = reduce(DataFrame.unionByName, mail)
-    supply_package(parcels.sparkSession)
+    prepare_session(parcels.sparkSession)
 
     def open_and_handle(table: pa.Table) -> pa.Table:
         # Arrow keeps what it has freed for itself, while the handler's arrays come from another allocator.

@@ -23,12 +23,8 @@ from appgauge.workspace import new_folder
 
 # Array code needs some tens of bytes per byte of text, and is fastest while that fits the processor's cache.
 PIECE_BYTES = 1 << 19
-FRUGAL_SETTINGS = {
-    # Free a step's shuffle files when its result is stored, and not at some later garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch on its way to Python is held several times, outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
-}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = WeakSet()
 
 
@@ -51,7 +47,7 @@ def add_columns(
     rows: DataFrame, columns: str, compute: Callable[..., Sequence], inputs: Sequence[Column], piece_size: int
 ) -> DataFrame:
     """Add the `columns` that `compute` makes of Arrow arrays. Pieces are measured by the first input's lengths."""
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
@@ -62,6 +58,8 @@ def add_columns(
                 values = compute(*(array[piece] for array in arrays))
                 typed = [pa.array(column, field.type) for column, field in zip(values, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+        # The worker lives on, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     numbered = (column.alias(f"input_{number}") for number, column in enumerate(inputs))
     computed = F.arrow_udf(compute_pieces, schema)(F.struct(*numbered))
@@ -72,7 +70,7 @@ def add_columns(
 
 def map_batches(rows: DataFrame, columns: str, produce: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> DataFrame:
     """Replace each partition by rows of `columns`. `produce` takes its batches and yields the columns' values."""
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = pa.schema(to_arrow_type(StructType.fromDDL(columns)))
 
     def produce_batches(batches):
@@ -107,19 +105,32 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
 
 
 @contextmanager
-def frugal_steps(spark: SparkSession) -> Iterator[None]:
-    """Apply `FRUGAL_SETTINGS` to the tables that are stored inside the block."""
-    before = {key: spark.conf.get(key) for key in FRUGAL_SETTINGS}
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each table stored in the block at once, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        for key, value in FRUGAL_SETTINGS.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make the package available to tasks, and choose small Arrow batches unless the session has chosen a size.
+
+    A batch on its way to Python is held several times outside the executor's heap, and by default it is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
+    _supply_package(spark)
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, unless it is installed there."""
     if spark.sparkContext in _supplied_contexts:
         return
@@ -136,8 +147,3 @@ def supply_package(spark: SparkSession) -> None:
         Folder(spark, folder).put(name, archive.getvalue())
         spark.sparkContext.addPyFile(f"{Folder(spark, folder).uri()}/{name}")
     _supplied_contexts.add(spark.sparkContext)
-
-
-def quoted(name: str) -> Column:
-    """The column of exactly this name, whatever characters it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")

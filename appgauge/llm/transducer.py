@@ -62,7 +62,8 @@ class Transducer:
         return max(map(len, self._numbers))
 
     def _reset(self) -> None:
-        self._states, self._numbers, self._neighbours = [(b"", ())], {b"": _START}, {}
+        self._pending, self._numbers = [b""], {b"": _START}
+        self._trails, self._trail_bounds = array("H"), array("i", [0, 0])
         # An arc's label is its state and symbol in one number. The arrays are indexed by the arc's own number.
         self._arcs, self._slots = {}, np.zeros(_SLOTS, np.int32)
         self._labels, self._targets = array("q"), array("q")
@@ -92,7 +93,7 @@ class Transducer:
     def _arc(self, label: int) -> int:
         if label not in self._arcs:
             state, symbol = divmod(label, _SYMBOLS)
-            pending, trail = self._states[state]
+            pending, trail = self._pending[state], self._trails[slice(*self._trail_bounds[state : state + 2])]
             if symbol == _END:
                 target, agreed = _START, len(pending)
             else:
@@ -108,7 +109,7 @@ class Transducer:
             self._arcs[label] = len(self._arcs)
         return self._arcs[label]
 
-    def _follow(self, pending: bytes, trail: tuple) -> tuple[int, int]:
+    def _follow(self, pending: bytes, trail: array) -> tuple[int, int]:
         """The state after the last byte of `pending`, and how many of the bytes before can now be emitted."""
         # Each guess is a place where the current token may have begun. They agree up to where their trails meet.
         guesses = [start for start in range(len(pending)) if pending[start:] in self._prefixes]
@@ -121,18 +122,18 @@ class Transducer:
         rest = pending[agreed:]
         if rest not in self._numbers:
             last_start = next(start for start in guesses if self._may_end(pending, trail, start))
-            self._numbers[rest] = len(self._states)
-            self._states.append((rest, (*trail[agreed:], len(pending) - last_start)))
+            self._numbers[rest] = len(self._pending)
+            self._pending.append(rest)
+            self._trails.extend([*trail[agreed:], len(pending) - last_start])
+            self._trail_bounds.append(len(self._trails))
         return self._numbers[rest], agreed
 
-    def _may_end(self, pending: bytes, trail: tuple, start: int) -> bool:
+    def _may_end(self, pending: bytes, trail: array, start: int) -> bool:
         """Whether the encoding of `pending` ends with one token that begins at `start`."""
         if pending[start:] not in self._ranks:
             return False
         pair = (pending[start - trail[start - 1] : start], pending[start:]) if start else (pending,)
-        if pair not in self._neighbours:
-            self._neighbours[pair] = self._merged(b"".join(pair)) == pair
-        return self._neighbours[pair]
+        return self._merged(b"".join(pair)) == pair
 
     def _merged(self, data: bytes) -> tuple[bytes, ...]:
         """What the merges, lowest rank and leftmost first, leave of the bytes of one or two tokens."""
