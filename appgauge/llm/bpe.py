@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding of a table of texts, with a vocabulary in tiktoken's rank format."""
 
 import base64
+import re
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from hashlib import sha256
@@ -22,6 +23,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MOST_VOCABULARY_BYTES = 64 << 20
 _PIECE_BYTES = 2 << 20
 _TOKENS_AT_ONCE = 1 << 14
+# The letters and digits that were assigned after Unicode 16.0. To tiktoken, which stops there, they are signs.
+_LATER_CHARACTERS = (
+    "՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱꭬-꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
+# Testing one range first spares most characters the comparison with all the others.
+_LATER_CHARACTER = re.compile(f"[{_LATER_CHARACTERS[0]}-{_LATER_CHARACTERS[-1]}](?<=[{_LATER_CHARACTERS}])")
 
 
 @dataclass(frozen=True)
@@ -51,7 +66,10 @@ class Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the `token_ids` of each whole text, without special tokens. A null or empty text has none."""
+    """Add the `token_ids` of each whole text, without special tokens. A null or empty text has none.
+
+    The split pattern's letters and digits are those of Unicode 16.0, as in tiktoken.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     encode_texts = partial(_encode_texts, vocabulary=shared)
     return add_text_columns(docs, "token_ids array<int>", encode_texts, piece_bytes=_PIECE_BYTES)
@@ -84,14 +102,19 @@ class _Encoder:
         self._token_ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        split = (self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts)
-        by_text = [pa.array(pieces, pa.large_binary()) for pieces in split]
+        by_text = [pa.array(self._split(text.decode(errors="replace")), pa.large_binary()) for text in texts]
         pieces = pa.concat_arrays(by_text).dictionary_encode()
         # A piece that is itself in the vocabulary is that token, even if no merges lead to it.
         whole = self._token_ids.take(pc.index_in(pieces.dictionary, self._tokens))
         ids = pc.coalesce(whole, self._transducer.encode(pieces.dictionary)).take(pieces.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds_of(list(map(len, by_text)))), ids.values)
 
+    def _split(self, text: str) -> list[str]:
+        masked, replaced = (text, 0) if text.isascii() else _LATER_CHARACTER.subn("\N{REPLACEMENT CHARACTER}", text)
+        if replaced:
+            return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+        return self._pattern.findall(text, concurrent=False)
+
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> _Encoder:

@@ -49,6 +49,17 @@ def test_odd_rows_and_other_scripts(spark, name):
     assert values(decoded, "doc_id", "decoded_text", "token_ids") == expected
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(spark):
+    vocabulary = read_vocabulary(VOCABULARY_FILE)
+    # A contraction is a piece of its own after a letter, a digit or white space, but not after a sign.
+    probes = [f"{chr(code)}'s" for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    rows = [(start, "".join(probes[start : start + 4096])) for start in range(0, len(probes), 4096)]
+    ids_of = library_encoder(vocabulary.ranks(), vocabulary.pattern)
+    encoded = encode(documents(spark, rows), vocabulary).toArrow().to_pylist()
+    assert len(encoded) == len(rows)
+    assert [row["doc_id"] for row in encoded if row["token_ids"] != ids_of(row["text"])] == []
+
+
 @settings(deadline=None, max_examples=60)
 @given(
     st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=30),
