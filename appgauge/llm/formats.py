@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +12,18 @@ from appgauge.llm.corpus import let
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 # Two factors of the 73,049 days from the first date through the last.
 _DATE_ROWS, _DATE_COLUMNS = 17, 4297
+# The first of the seven times seven leap years between the two dates.
+_FIRST_LEAP_YEAR = 1904
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# The countries whose IBANs end with a full group of four signs, by the length of their IBANs.
+_EVEN_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 # The calling codes of one and of two digits outside North America. All others have three.
 _CALLING_CODE = r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
@@ -73,17 +84,17 @@ def _with_luhn_digit(body: Column) -> Column:
 
 
 def _card() -> Format:
-    """The first digit, which names the network, stays. The Luhn check digit is computed anew."""
+    """The first two digits, which name the network, stay. The Luhn check digit is computed anew."""
 
     def body(value):
         return F.regexp_replace(_digits(value), r"\d$", "")
 
     return Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"(?:2[2-7]|[3-6]\d)\d{2}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         lambda value: _with_luhn_digit(body(value)) == _digits(value),
-        lambda value: _digit_fields(body(value).substr(2, 18)),
-        lambda value, new: _with_last_digits(value, _with_luhn_digit(F.concat(value.substr(1, 1), _joined(new)))),
+        lambda value: _digit_fields(body(value).substr(3, 18)),
+        lambda value, new: _with_last_digits(value, _with_luhn_digit(F.concat(value.substr(1, 2), _joined(new)))),
     )
 
 
@@ -96,9 +107,12 @@ def _iban() -> Format:
         rest = F.aggregate(numbers, F.lit(0), lambda a, b: (a * F.when(b > 9, 100).otherwise(10) + b) % 97)
         return F.concat(country, F.format_string("%02d", 98 - rest * 100 % 97), account)
 
+    # After a full last group, only the country's length tells that a word such as EUR is no further group.
+    even = (rf"(?:{codes})\d\d(?: [A-Z\d]{{4}}){{{size // 4 - 1}}}" for size, codes in _EVEN_IBAN_COUNTRIES.items())
+    of_any_length = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
     return Format(
         "iban",
-        r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+        rf"(?=[A-Z]{{2}}\d)(?:{'|'.join([*even, of_any_length])})",
         lambda value: with_check_digits(value) == value,
         lambda value: _digit_fields(value.substr(5, 60)),
         lambda value, new: let(_with_last_digits(value, _joined(new)), with_check_digits),
@@ -184,6 +198,36 @@ def _date(pattern: str, notation: str) -> Format:
     return Format("date", pattern, is_valid, fields, write)
 
 
+def _day_first_date() -> Format:
+    """A date with slashes whose day, being over 12, cannot be a month. Its pseudonym is such a date too.
+
+    It is therefore not linked with the same day in other notations. A leap day becomes another leap day.
+    """
+    common_year = (FIRST_DATE + timedelta(passed) for passed in range(365))
+    late_days = [f"{day:%d/%m}" for day in common_year if day.day > 12]
+    written = _date(r"\d{2}/\d{2}/\d{4}", "dd/MM/yyyy")
+
+    def listed():
+        return F.split(F.lit(" ".join(late_days)), " ")
+
+    def fields(value):
+        year = value.substr(7, 4).cast("int")
+        leap_years = F.floor((year - _FIRST_LEAP_YEAR) / 4)
+        of_leap_day = F.array(_field(leap_years % 7, 0, 7), _field(F.floor(leap_years / 7), 0, 7))
+        day = _field(F.array_position(listed(), value.substr(1, 5)), 1, len(late_days))
+        years = LAST_DATE.year - FIRST_DATE.year + 1
+        return F.when(value.startswith("29/02"), of_leap_day).otherwise(
+            F.array(day, _field(year, FIRST_DATE.year, years))
+        )
+
+    def write(value, new):
+        leap_day = F.format_string("29/02/%d", _FIRST_LEAP_YEAR + 4 * (new[0] + 7 * new[1]))
+        other_day = F.format_string("%s/%d", F.element_at(listed(), new[0]), new[1])
+        return F.when(value.startswith("29/02"), leap_day).otherwise(other_day)
+
+    return Format("date", r"(?:1[3-9]|[23]\d)/\d{2}/\d{4}", written.is_valid, fields, write)
+
+
 def _email() -> Format:
     """Before the @, digits, letters and accented letters each become their like, in the same case. The domain stays."""
     local_sign = r"[A-Za-z\dÀ-ÖØ-Þà-öø-þ](?=.*@)"
@@ -220,6 +264,10 @@ NUMBERS_AND_DATES = (
     _date(r"\d{4}/\d{2}/\d{2}", "yyyy/MM/dd"),
     _date(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
     _date(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
+    _date(r"\d{1,2}/\d{1,2}/\d{4}", "M/d/yyyy"),
+    _day_first_date(),
     _date(_MONTH + r" \d{1,2}, \d{4}", "MMMM d, yyyy"),
     _date(r"\d{1,2} " + _MONTH + r" \d{4}", "d MMMM yyyy"),
+    _date(_SHORT_MONTH + r" \d{1,2}, \d{4}", "MMM d, yyyy"),
+    _date(r"\d{1,2} " + _SHORT_MONTH + r" \d{4}", "d MMM yyyy"),
 )

@@ -33,7 +33,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo `pseudonymise` with the same key."""
+    """Undo `pseudonymise` with the same key.
+
+    A pseudonym such as 5 May 1950 or 12/25/1950 does not show that its date was written in a short form. That date
+    comes back in the long form, with the month in full or with leading zeros.
+    """
     return _replace_values(docs, key, direction=-1)
 
 

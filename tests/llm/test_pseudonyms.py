@@ -22,6 +22,7 @@ VALUES = {
 }
 LOOK_ALIKES = (
     "4111111111111112 DE88370400440532013000 666-12-3456 123-00-4567 012-555-0100 256.1.1.1 1.2.3.4.5 01.2.3.4 "
+    "29/02/2023 31/04/2020 13/13/2020 2/30/2020 Feb 30, 2020 "
     "2023-02-29 1899-12-31 31.04.2020 v192.0.2.17 a4111111111111111f 3.4111111111111111 12345 name@host"
 )
 
@@ -56,7 +57,7 @@ def test_every_value_changes_and_keeps_its_layout(pseudonyms):
 
 
 def test_check_digits_and_ranges_hold(pseudonyms):
-    assert all(passes_luhn(pseudonyms[card]) and pseudonyms[card][0] == card[0] for card in VALUES["card"])
+    assert all(passes_luhn(pseudonyms[card]) and pseudonyms[card][:2] == card[:2] for card in VALUES["card"])
     for iban in (pseudonyms[value].replace(" ", "") for value in VALUES["iban"]):
         assert int("".join(str(int(sign, 36)) for sign in iban[4:] + iban[:4])) % 97 == 1
     assert all(int(octet) < 256 for value in VALUES["ip_address"] for octet in pseudonyms[value].split("."))
@@ -79,6 +80,38 @@ def test_a_whole_format_is_permuted_and_the_key_decides_how(spark):
     assert sum(a == b for a, b in zip(first, second)) < 10
 
 
+def test_a_neighbouring_word_or_year_does_not_hide_a_value(spark):
+    settings = {
+        "BE68 5390 0754 7034": "{} BIC GKCCBEBB",
+        "AT61 1904 3002 3457 3201": "{} 2500 EUR",
+        "ES91 2100 0418 4502 0005 1332": "{} EUR",
+        "4111 1111 1111 1111": "since 2024 {}",
+        "2221 0000 0000 0009": "{} 2027",
+    }
+    rows = [(0, value) for value in settings] + [(1, setting.format(value)) for value, setting in settings.items()]
+    texts = [row["text"] for row in records(pseudonymise(documents(spark, rows), KEY))]
+    alone, surrounded = texts[: len(settings)], texts[len(settings) :]
+    assert not set(alone) & set(settings)
+    assert surrounded == [setting.format(new) for new, setting in zip(alone, settings.values())]
+
+
+def test_short_dates_are_linked_with_the_long_ones(spark):
+    notations = {"1984-02-09": "%Y-%m-%d", "2/9/1984": "%m/%d/%Y", "Feb 9, 1984": "%b %d, %Y", "9 Feb 1984": "%d %b %Y"}
+    replaced = values(pseudonymise(documents(spark, enumerate(notations)), KEY), "doc_id", "text")
+    (day,) = {datetime.strptime(text, form) for (_, text), form in zip(replaced, notations.values())}
+    assert day != datetime(1984, 2, 9)
+
+
+def test_day_first_dates_stay_day_first_and_are_restored(spark):
+    every_day = (date(1900, 1, 1) + timedelta(passed) for passed in range(73_049))
+    days = [day for day in every_day if day.day > 12 and day.toordinal() % 31 == 0 or (day.month, day.day) == (2, 29)]
+    docs = documents(spark, enumerate(f"{day:%d/%m/%Y}" for day in days))
+    replaced = values(pseudonymise(docs, KEY), "doc_id", "text")
+    new_days = [datetime.strptime(text, "%d/%m/%Y").date() for _, text in replaced]
+    assert all(day.day > 12 for day in new_days) and sum(a == b for a, b in zip(days, new_days)) < 10
+    assert values(restore(documents(spark, replaced), KEY), "doc_id", "text") == values(docs)
+
+
 def test_look_alikes_and_odd_rows_stay_as_they_are(spark):
     rows = [*ODD_ROWS, (20, LOOK_ALIKES), (21, "1" * 50_000), (22, "a." * 50_000 + "@")]
     replaced = pseudonymise(with_clashing_columns(documents(spark, rows)), KEY)
