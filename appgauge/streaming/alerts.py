@@ -14,7 +14,7 @@ from appgauge.plans.alerts.poll import CHART_POINTS, CHARTS, publish_verdicts, w
 from appgauge.sinks.outbox import Outbox
 from appgauge.sinks.tables import PartitionedTable
 from appgauge.sources.events import PRODUCTS
-from appgauge.streaming.closing import GRACE, Closing, close_buckets
+from appgauge.streaming.closing import GRACE, NO_LAG, Closing, close_buckets
 from appgauge.streaming.journal import Journal
 from appgauge.workspace import materialize_counted, output_folder
 
@@ -33,11 +33,15 @@ def stream_metric_alerts(
     output_dir: str | None = None,
     *,
     grace: timedelta = GRACE,
+    max_lag: timedelta = NO_LAG,
     baseline_length: int = BASELINE_LENGTH,
     factor: float = BORDER_FACTOR,
     every: str | None = None,
 ) -> DataFrame:
-    """Judge every bucket of both products once, as it closes, and publish each outlier with its chart's points."""
+    """Judge every bucket of both products once, as it closes, and publish each outlier with its chart's points.
+
+    If one log's files can land up to `max_lag` behind the other's, buckets wait for it, so none is judged half full.
+    """
     output_dir = output_folder(spark, output_dir)
     job_dir = f"{output_dir}/live_alerts"
     alerts, outbox = Journal(spark, f"{job_dir}/alerts", ALERTS), Outbox(spark, output_dir)
@@ -50,18 +54,23 @@ def stream_metric_alerts(
             alerts.add(raised.drop("points"), closing.batch_id)
             publish_verdicts(outbox, raised, f"batch-{closing.batch_id}")
 
-    close_buckets(spark, data_dir, job_dir, PRODUCTS, grace, every, raise_alerts)
+    close_buckets(spark, data_dir, job_dir, PRODUCTS, grace, every, raise_alerts, max_lag)
     return alerts.read().drop("day")
 
 
 def stream_alert_attachments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_lag: timedelta = NO_LAG,
+    every: str | None = None,
 ) -> DataFrame:
     """Run `stream_metric_alerts`, and return each alert's chart as a reader finds it by way of the outbox."""
     output_dir = output_folder(spark, output_dir)
-    alerts = stream_metric_alerts(spark, data_dir, output_dir, every=every).withColumnRenamed("period", "alert_period")
+    alerts = stream_metric_alerts(spark, data_dir, output_dir, max_lag=max_lag, every=every)
     charts = Outbox(spark, output_dir).charts("alert", CHARTS).drop("chart")
-    return charts.join(alerts, [*SERIES, "alert_period"], "left_semi")
+    return charts.join(alerts.withColumnRenamed("period", "alert_period"), [*SERIES, "alert_period"], "left_semi")
 
 
 def outages(buckets: DataFrame, end: Column) -> DataFrame:
@@ -94,11 +103,13 @@ def stream_outage_alerts(
     output_dir: str | None = None,
     *,
     grace: timedelta = GRACE,
+    max_lag: timedelta = NO_LAG,
     every: str | None = None,
 ) -> DataFrame:
     """Keep a table of the times when a product was silent, and alert once on each as its first bucket closes.
 
     Arrivals of either product move the clock. `other_events` shows whether the other product went on meanwhile.
+    A log whose files land up to `max_lag` behind the other's is not taken for silent.
     """
     output_dir = output_folder(spark, output_dir)
     job_dir = f"{output_dir}/live_outages"
@@ -114,5 +125,5 @@ def stream_outage_alerts(
             outbox.publish_alerts("outage", begun.withColumns({"metric": F.lit("outage"), "text": text}))
 
     table.create_if_absent()
-    close_buckets(spark, data_dir, job_dir, PRODUCTS, grace, every, note_outages)
+    close_buckets(spark, data_dir, job_dir, PRODUCTS, grace, every, note_outages, max_lag)
     return table.read().drop("day")

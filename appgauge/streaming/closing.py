@@ -5,8 +5,13 @@ period. Rows that arrive from then on, or whose file lands only after their buck
 
 A backlog is read in batches of bounded size, in which one log or file may run ahead of another. The clock is
 therefore held at the first arrival of the files that are still waiting, and the steps change no result.
+
+Where the logs are delivered independently, `max_lag` holds the clock at the slowest log, but never further than
+that behind the fastest. A log that lags by no more then loses no rows, and a silent one delays buckets by as much.
+The lag is rounded up to whole buckets.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -26,7 +31,7 @@ from appgauge.streaming.journal import Journal
 from appgauge.streaming.runner import for_each_batch
 from appgauge.workspace import materialize, output_folder
 
-GRACE = timedelta(minutes=10)
+GRACE, NO_LAG = timedelta(minutes=10), timedelta(0)
 
 _COUNTS = "events bigint, views bigint, likes bigint, messages bigint"
 BUCKETS = f"product string, period timestamp, active_users bigint, {_COUNTS}, day date"
@@ -61,11 +66,12 @@ class Closing:
 class _Progress:
     """Where a stream stands after a batch. A time is given as the number of the first bucket then still open.
 
-    `first_arrivals` has that of the first arrival of each waiting file, and None for a file with nothing to come.
+    For each product, `last_arrivals` has the time of the latest arrival read. `first_arrivals` has that of the first
+    arrival of each waiting file, and None for a file with nothing to come.
     """
 
     batch_id: int = -1
-    last_arrival: int = _BEFORE_ALL
+    last_arrivals: dict[str, int] = field(default_factory=dict)
     first_open: int = _BEFORE_ALL
     first_arrivals: dict[str, dict[str, int | None]] = field(default_factory=dict)
 
@@ -78,12 +84,15 @@ def close_buckets(
     grace: timedelta,
     every: str | None,
     on_closing: Callable[[Closing], None] | None = None,
+    max_lag: timedelta = NO_LAG,
 ) -> DataFrame:
     """Follow the products' logs, and return their closed buckets. `on_closing` must be safe to repeat.
 
     `job_dir` gets the tables `buckets` and `late_rows`. The only state is the counts per user of the buckets
     that are still open. Batches write it to two places in turn, so a replay finds its predecessor's intact.
     """
+    if max_lag < NO_LAG:
+        raise ValueError("The lag must not be negative.")
     logs = (
         stream_table(spark, data_dir, _LOG_OF[product]).withColumns(
             {"product": F.lit(product), "file": file_name(_LOG_OF[product])}
@@ -104,7 +113,7 @@ def close_buckets(
         is_late = slot_number("ts", BUCKET) < F.greatest(open_at_arrival, F.lit(before.first_open))
         now = _Progress(**states.get_json(f"{ours}.json") or {})
         if now.batch_id != batch_id:
-            now = _advance(before, batch, data_dir, products, open_at_arrival)
+            now = _advance(before, batch, data_dir, products, open_at_arrival, max_lag)
             states.put_json(f"{ours}.json", asdict(now))
         late_rows.add(batch.where(is_late).withColumn("day", utc_day("arrived_at")), batch_id, regroup=False)
 
@@ -137,9 +146,11 @@ def stream_closed_message_buckets(
     return as_message_buckets(close_buckets(spark, data_dir, job_dir, [MESSENGER], grace, every))
 
 
-def _advance(before: _Progress, batch: DataFrame, data_dir: str, products: Sequence[str], arrival: Column) -> _Progress:
+def _advance(
+    before: _Progress, batch: DataFrame, data_dir: str, products: Sequence[str], arrival: Column, max_lag: timedelta
+) -> _Progress:
     """Move the clock over a batch. A file that has landed but is not in a batch yet is looked at once."""
-    spark, first_arrivals = batch.sparkSession, {}
+    spark, first_arrivals, last_arrivals = batch.sparkSession, {}, {}
     read = batch.groupBy("product", "file").agg(F.max(arrival).alias("last")).collect()
     for product in products:
         log = _LOG_OF[product]
@@ -148,7 +159,9 @@ def _advance(before: _Progress, batch: DataFrame, data_dir: str, products: Seque
         if unknown := [name for name in landed if name not in known]:
             known |= read_files(spark, data_dir, log, unknown).groupBy(file_name(log)).agg(F.min(arrival)).collect()
         first_arrivals[product] = {name: known.get(name) for name in landed}
-    last_arrival = max([before.last_arrival, *(row.last for row in read)])
+        arrivals = (row.last for row in read if row.product == product)
+        last_arrivals[product] = max([before.last_arrivals.get(product, _BEFORE_ALL), *arrivals])
+    clock = max(min(last_arrivals.values()), max(last_arrivals.values()) - math.ceil(max_lag / BUCKET))
     waiting = [first for files in first_arrivals.values() for first in files.values() if first is not None]
-    first_open = max(before.first_open, min([last_arrival, *waiting]))
-    return _Progress(before.batch_id + 1, last_arrival, first_open, first_arrivals)
+    first_open = max(before.first_open, min([clock, *waiting]))
+    return _Progress(before.batch_id + 1, last_arrivals, first_open, first_arrivals)

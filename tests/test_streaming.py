@@ -134,6 +134,26 @@ def test_an_outage_is_announced_once_while_it_lasts_and_late_rows_do_not_undo_it
     assert values(spark.read.parquet(f"{output}/live_outages/late_rows"), "ts") == [(at("2024-01-25 12:20"),)]
 
 
+@pytest.mark.parametrize(("max_lag", "expected"), [(0, [("Messages", 1.0)]), (30, [])])
+def test_buckets_wait_for_a_lagging_log_if_asked_to(spark, inbox, output, max_lag, expected):
+    times = [at("2024-01-25 12:01") + minutes(15 * bucket + 4 * place) for bucket in range(10) for place in range(4)]
+    feed, messages = [view(1, ts) for ts in times], [message(1, 2, ts) for ts in times]
+    for delivery in ({"feed_actions": feed, "message_actions": messages[:-7]}, {"message_actions": messages[-7:]}):
+        alerts = stream_metric_alerts(spark, land(inbox, **delivery), output, max_lag=minutes(max_lag))
+    assert values(alerts, "metric", "value") == expected
+    assert spark.read.parquet(f"{output}/live_alerts/buckets").count() == 2 * 9
+
+
+def test_waiting_for_a_lagging_log_delays_an_outage_alert_by_no_more_than_the_lag(spark, inbox, output):
+    def deliver(hm):
+        data_dir = land(inbox, feed_actions=[view(1, f"2024-01-25 {hm}")])
+        return values(stream_outage_alerts(spark, data_dir, output, max_lag=minutes(30)), "product", "first_period")
+
+    land(inbox, message_actions=[message(1, 2)])
+    assert deliver("13:09") == []
+    assert deliver("13:10") == [("Messages", at("2024-01-25 12:15"))]
+
+
 def shuffled_rows(spark):
     """How many rows each stage so far has written to a shuffle, as Spark's listener recorded it."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
