@@ -6,13 +6,15 @@ records the bits set in all of its fingerprints (`ones`) and those set in none (
 upper nodes in the same way. Going down, the differences between two nodes can only accumulate, and once they
 exceed the distance, everything below the two is passed over.
 
-Fingerprints within distance d agree on at least one of d + 1 blocks of bits. Each is therefore entered once
-per block, and every value of a block is the root of its own `tree`. Trees are cut into pages of bounded size.
-Spark descends the levels above the pages, and a task descends those inside them.
+Fingerprints within distance d agree on at least m of d + m blocks of bits (Manku et al., 2007). Each is therefore
+entered once per choice of m blocks, and every value of those blocks is the root of its own `tree`. Trees are cut
+into pages of bounded size. Spark descends the levels above the pages, and a task descends those inside them.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -30,15 +32,19 @@ _ENTRIES_AT_ONCE = 1 << 17
 _NODE_PAIRS_AT_ONCE = 1 << 14
 
 
-def spanning_links(fingerprints: DataFrame, distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, distance: int, page_size: int = PAGE_SIZE, root_blocks: int | None = None
+) -> DataFrame:
     """Links `fingerprint`, `peer` that connect just what chains of steps of at most `distance` bits connect.
 
     The input's `fingerprint` values must be distinct. Each task reduces the matches that it finds to a
-    spanning forest, so a dense group does not yield all of its pairs.
+    spanning forest, so a dense group does not yield all of its pairs. `root_blocks` changes only the cost, and
+    is by default the cheapest for the number of fingerprints.
     """
     if not 0 <= distance < 32:
         raise ValueError("The distance must lie between 0 and 31 bits.")
-    entries = _with_gray_rank(fingerprints.select("fingerprint")).withColumn("tree", F.explode(_trees(distance + 1)))
+    trees = _trees(distance, root_blocks or cheapest_root_blocks(fingerprints.count(), distance, page_size))
+    entries = _with_gray_rank(fingerprints.select("fingerprint")).withColumn("tree", F.explode(trees))
     ordered = entries.repartitionByRange("tree", "rank").sortWithinPartitions("tree", "rank")
     cut = map_batches(
         ordered.select("tree", "fingerprint", F.spark_partition_id().alias("part")),
@@ -60,6 +66,21 @@ def spanning_links(fingerprints: DataFrame, distance: int, page_size: int = PAGE
     return links
 
 
+def cheapest_root_blocks(count: int, distance: int, page_size: int = PAGE_SIZE) -> int:
+    """How many blocks a root should fix so that the fewest of `count` evenly spread fingerprints are moved.
+
+    More blocks enter a fingerprint into more trees. They also make the trees smaller, and a page may have to
+    travel once for each page of its tree.
+    """
+
+    def moves(root_blocks: int) -> float:
+        blocks = distance + root_blocks
+        pages_per_tree = count / 2 ** (64 * root_blocks / blocks) / page_size
+        return math.comb(blocks, root_blocks) * max(pages_per_tree, 1)
+
+    return min(range(1, 65 - distance), key=moves)
+
+
 def _with_gray_rank(rows: DataFrame) -> DataFrame:
     """Add each fingerprint's place in the reflected Gray code, shifted so that signed numbers sort rightly."""
     rows = rows.withColumn("rank", F.col("fingerprint"))
@@ -68,10 +89,18 @@ def _with_gray_rank(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", F.col("rank").bitwiseXOR(-(2**63)))
 
 
-def _trees(blocks: int) -> Column:
+def _trees(distance: int, root_blocks: int) -> Column:
+    """For each choice of blocks, its number followed by their bits. Should these exceed 64, some trees merge."""
+    blocks = distance + root_blocks
     edges = [64 * block // blocks for block in range(blocks + 1)]
-    values = (F.shiftrightunsigned(F.shiftleft("fingerprint", a), 64 - (b - a)) for a, b in zip(edges, edges[1:]))
-    return F.array(*(value * blocks + block for block, value in enumerate(values)))
+    trees = []
+    for number, chosen in enumerate(combinations(zip(edges, edges[1:]), root_blocks)):
+        tree = F.lit(number).cast("long")
+        for start, end in chosen:
+            bits = F.shiftrightunsigned(F.shiftleft("fingerprint", start), 64 - (end - start))
+            tree = F.shiftleft(tree, end - start).bitwiseOR(bits)
+        trees.append(tree)
+    return F.array(*trees)
 
 
 def _cut_pages(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[tuple]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from appgauge.llm.gray_index import spanning_links
+from appgauge.llm.gray_index import cheapest_root_blocks, spanning_links
 from appgauge.llm.queries import near_copy_groups
 from appgauge.llm.simhash import drop_near_copies, near_copies
 from appgauge.operators import skew
@@ -60,17 +60,26 @@ def test_odd_rows_and_a_hot_group_of_near_copies(spark, monkeypatch):
     assert values(kept, "doc_id") == sorted({(group,) for _, _, group in expected})
 
 
-@pytest.mark.parametrize(("distance", "page_size"), [(3, 2048), (3, 5), (6, 16), (0, 5)])
-def test_the_index_loses_no_link_when_trees_span_many_pages(spark, distance, page_size):
+@pytest.mark.parametrize(
+    ("distance", "page_size", "root_blocks"),
+    [(3, 2048, None), (3, 5, None), (6, 16, None), (0, 5, None), (3, 5, 2), (3, 5, 3)],
+)
+def test_the_index_loses_no_link_when_trees_span_many_pages(spark, distance, page_size, root_blocks):
     rng = random.Random(distance)
     prints = [0, 2**64 - 1, 2**63, *(rng.getrandbits(48) for _ in range(150))]
     for _ in range(600):
         prints.append(rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, distance + 2))))
     signed = sorted(set(np.array(prints, np.uint64).view(np.int64).tolist()))
-    links = spanning_links(spark.createDataFrame([(each,) for each in signed], "fingerprint long"), distance, page_size)
+    fingerprints = spark.createDataFrame([(each,) for each in signed], "fingerprint long")
+    links = spanning_links(fingerprints, distance, page_size, root_blocks)
     assert groups_of(signed, values(links)) == groups_of(signed, close_pairs(signed, distance))
 
 
+def test_roots_widen_with_the_corpus_so_that_trees_stay_about_a_page_long():
+    assert [cheapest_root_blocks(count, 3) for count in (0, 10**8, 10**9, 10**11, 10**13)] == [1, 1, 2, 2, 3]
+    assert cheapest_root_blocks(10**13, 0) == 1
+
+
 def test_a_dense_group_yields_far_fewer_links_than_pairs(spark):
     links = values(spanning_links(spark.range(1024).toDF("fingerprint"), 3))
     assert len(groups_of(range(1024), links)[0]) == 1024
