@@ -1,12 +1,13 @@
 """Finding benchmark passages in training documents with spaced seeds, also where words were substituted.
 
 A spaced seed (Ma et al., "PatternHunter", 2002) hashes the words under the ones of a mask and ignores those
-under its zeros. The benchmark's seeds are joined with every document's, and around each hit the two texts are
-compared word by word. The benchmark is the small side of that join. It is broadcast in blocks of checked size,
-so the corpus is read once per block and never shuffled.
+under its zeros. The benchmark's seeds are joined with the documents', and around each hit the two texts are
+compared word by word.
+
+The number of passes over the corpus does not depend on the benchmark's size, and the corpus is never copied.
+A sieve of bounded size keeps most of its seeds out of the join, and only texts with a hit are shuffled.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,15 +20,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.llm.arrays import bounds_of, expand, mix, run_starts, run_sums, runs_within
-from appgauge.llm.corpus import text_bytes
-from appgauge.llm.tasks import add_text_columns
+from appgauge.llm.arrays import expand, mix
+from appgauge.llm.corpus import document_key, text_bytes
+from appgauge.llm.prefilter import Sieve, split_candidates
+from appgauge.llm.tasks import map_batches, pieces
 from appgauge.llm.words import Words, folded, pattern_hashes
-from appgauge.workspace import materialize, materialize_measured, release
+from appgauge.operators.ranking import first_per_group
+from appgauge.operators.skew import HotKeys
+from appgauge.workspace import materialize, materialize_counted, release
 
-# The index of a block takes about fifteen times its text.
-BLOCK_BYTES = 8 << 20
-_OVERLAPS = "array<struct<item_id: long, start: int, end: int, matched: int>>"
+LANE_SIZE = 1000
+_KEY = "struct<doc_id: long, text_hash: long>"
+# A document and an item, with the item's first word laid against the document's word number `shift`.
+_ALIGNMENT = ["key", "item", "shift"]
+_HITS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,11 @@ class OverlapRule:
         """The positions that each mask looks at."""
         return [[place for place, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
 
+    @property
+    def context(self) -> np.ndarray:
+        """The positions, counted from a seed's first word, of every window that holds the seed."""
+        return np.arange(min(seed[-1] for seed in self.seeds) + 1 - self.window, self.window)
+
     def matches_needed(self, item_words: int) -> int:
         """How many words of a window must match an item of this length."""
         length = min(item_words, self.window)
@@ -66,143 +77,145 @@ class OverlapRule:
 
 
 def find_benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), lane_size: int = LANE_SIZE
 ) -> DataFrame:
     """Add each document's `overlaps` with the items of `benchmark` (`item_id`, `text`), and if it is `contaminated`.
 
     An overlap names the item, the document's words from `start` up to `end` in their longest alignment, and how
-    many of those `matched`. Null and empty texts overlap nothing, on either side. A repeated item counts once,
-    and an item without an id is reported without one.
+    many words `matched` in its overlapping windows. `lane_size`, in seeds, changes only how the work is spread.
+
+    Null and empty texts overlap nothing, on either side. Repeated rows get equal results. A repeated item counts
+    once, and an item without an id is reported without one. Columns with the added names are replaced.
     """
-    docs = stored = docs.withColumn("overlaps", F.array().cast(_OVERLAPS))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            # Stored between blocks, so that a task holds one index at a time.
-            earlier, docs = stored, materialize(docs)
-            stored = docs
-            release(earlier)
-        search = partial(_add_overlaps, index=docs.sparkSession.sparkContext.broadcast(_SeedIndex(items, rule)))
-        docs = add_text_columns(docs, f"overlaps {_OVERLAPS}", search, F.col("overlaps"))
-    return docs.withColumns({"overlaps": F.sort_array("overlaps"), "contaminated": F.size("overlaps") > 0})
+    found = _overlaps_by_document(docs, benchmark, rule, lane_size)
+    keyed = docs.drop("overlaps", "contaminated").select(document_key().alias("key"), F.struct("*").alias("row"))
+    suspect, clean = split_candidates(keyed, "key", found)
+    judged = suspect.join(found, "key", "left").unionByName(clean, allowMissingColumns=True)
+    overlaps = F.coalesce("overlaps", F.array())
+    return judged.select("row.*", overlaps.alias("overlaps"), F.isnotnull("overlaps").alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that overlap no benchmark item, unchanged."""
-    judged = find_benchmark_overlaps(docs.select(F.struct("*").alias("row"), "text"), benchmark, rule)
-    return judged.where(~F.col("contaminated")).select("row.*")
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in blocks, each measured to exceed its longest item by at most `block_bytes`."""
-    size = F.length("text") + 8
-    items, measured = materialize_measured(
-        benchmark.select("item_id", text_bytes().alias("text")).distinct(), size=F.sum(size)
+    found = _overlaps_by_document(docs, benchmark, rule, LANE_SIZE)
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    suspect, clean = split_candidates(keyed, "key", found)
+    return suspect.join(found, "key", "left_anti").unionByName(clean).select("row.*")
+
+
+def _overlaps_by_document(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, lane_size: int) -> DataFrame:
+    """A stored table of the `key` and `overlaps` of each contaminated document."""
+    items = _Side(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule, rule.least_item_words)
+    corpus = _Side(docs, rule, sieve=docs.sparkSession.sparkContext.broadcast(Sieve.of(items.seeds, "seed")))
+    shared = materialize(corpus.lanes(lane_size, "doc_lanes").join(items.lanes(lane_size, "item_lanes"), "seed"))
+
+    # The two paddings differ, so that nothing matches beyond the end of a text.
+    ours = corpus.hits(shared.select("seed", "doc_lanes", "item_lanes"), padding=0).drop("n_words")
+    theirs = items.hits(shared.select("seed", "item_lanes", "doc_lanes"), padding=1)
+    theirs = theirs.toDF("item", "item_words", "item_context", "item_word", "seed", "other_lane", "lane")
+    hits = ours.join(theirs, ["seed", "lane", "other_lane"]).withColumn("shift", F.col("word") - F.col("item_word"))
+    matches = map_batches(
+        hits.select(*_ALIGNMENT, "word", "context", "item_context", "item_words"),
+        f"key {_KEY}, item {_KEY}, shift int, word int",
+        partial(_verify, rule=rule),
+    )
+    found = materialize(_longest_alignments(matches))
+    release(items.seeds, corpus.seeds, shared)
+    return found
+
+
+class _Side:
+    """The `texts` on one side of the join, and a stored table of their `seeds` with each one's first `word`."""
+
+    def __init__(self, rows: DataFrame, rule: OverlapRule, least_words: int = 0, sieve: Broadcast | None = None):
+        self.rule, self.texts = rule, rows.select(document_key().alias("key"), text_bytes().alias("text"))
+        list_seeds = partial(_list_seeds, rule=rule, least_words=least_words, sieve=sieve)
+        seeds = map_batches(self.texts, f"key {_KEY}, word int, seed long", list_seeds)
+        self.seeds, self.seed_count = materialize_counted(seeds)
+
+    def lanes(self, lane_size: int, name: str) -> DataFrame:
+        """Each `seed` with the number of lanes that its occurrences fill."""
+        return self.seeds.groupBy("seed").agg(F.ceil(F.count("*") / lane_size).cast("int").alias(name))
+
+    def hits(self, shared: DataFrame, padding: int) -> DataFrame:
+        """The occurrences of the `shared` seeds, each with the hashes of the words around it as its `context`.
+
+        `shared` gives a seed's number of lanes on this side and then on the other. An occurrence takes one `lane`
+        and is repeated for each `other_lane`, so that a phrase which is common on either side is spread over tasks.
+        """
+        hot = HotKeys.find(self.seeds, "seed", self.seed_count)
+        wanted = hot.join(self.seeds, shared.toDF("seed", "own_lanes", "other_lanes"))
+        lane = F.pmod(F.hash("key", "word"), F.col("own_lanes")).alias("lane")
+        listed = wanted.groupBy("key").agg(F.collect_set(F.struct("word", "seed", lane, "other_lanes")).alias("hits"))
+        listed = materialize(listed)
+        candidates, _ = split_candidates(self.texts, "key", listed)
+        hits = map_batches(
+            first_per_group(candidates, ["key"], ["text"]).join(listed, "key"),
+            f"key {_KEY}, n_words int, context array<long>, word int, seed long, lane int, other_lanes int",
+            partial(_cut_contexts, offsets=self.rule.context, padding=padding),
+        )
+        other_lane = F.explode(F.sequence(F.lit(0), F.col("other_lanes") - 1))
+        return hits.withColumn("other_lane", other_lane).drop("other_lanes")
+
+
+def _longest_alignments(matches: DataFrame) -> DataFrame:
+    """Each document's `overlaps`. Many hits report the same matching word, so words are first united as bits."""
+    word, bit = F.col("word"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("word") % 64)
+    alignments = (
+        matches.groupBy(*_ALIGNMENT, F.shiftright(word, 6))
+        .agg(F.min(word).alias("start"), F.max(word + 1).alias("end"), F.bit_count(F.bit_or(bit)).alias("matched"))
+        .groupBy(*_ALIGNMENT)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("matched").cast("int").alias("matched"))
     )
-    count = math.ceil((measured["size"] or 0) / block_bytes)
-
-    def block(count: int):
-        return F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-
-    overfull = (F.sum(size) - F.max(size) > block_bytes).alias("overfull")
-    while count > 1 and not items.groupBy(block(count)).agg(overfull).where("overfull").isEmpty():
-        count += 1 + count // 8
-    for number in range(count):
-        yield items.where(block(count) == number).toArrow()
-    release(items)
-
-
-def _add_overlaps(texts: list[bytes], earlier: pa.Array, index: Broadcast) -> list[list]:
-    overlaps = [[tuple(overlap.values()) for overlap in found] for found in earlier.to_pylist()]
-    for text, *overlap in index.value.search(texts):
-        overlaps[text].append(tuple(overlap))
-    return [overlaps]
-
-
-class _HashedTexts:
-    """The `hashes` of all folded words of some texts, and the text that is the `owner` of each."""
-
-    def __init__(self, texts: list[bytes]):
-        words = Words([folded(text) for text in texts])
-        self.hashes, self.bounds, self.counts = words.hashes(), words.bounds, words.counts
-        self.owner = np.repeat(np.arange(len(texts), dtype=np.int32), self.counts)
-
-    def seeds(self, rule: OverlapRule) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and first word of every seed that lies within one text."""
-        hashes, starts = [], []
-        for number, seed in enumerate(rule.seeds):
-            everywhere = pattern_hashes(self.hashes, seed)
-            starts.append(np.flatnonzero(self.owner[: len(everywhere)] == self.owner[seed[-1] :]))
-            hashes.append(mix(everywhere[starts[-1]] + number))
-        return np.concatenate(hashes), np.concatenate(starts)
-
-    def around(self, centres: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes at these offsets from each centre, and which of them belong to the centre's text."""
-        places, owner = centres[:, None] + offsets, self.owner[centres][:, None]
-        return self.hashes.take(places, mode="clip"), (places >= self.bounds[owner]) & (places < self.bounds[owner + 1])
-
-
-class _SeedIndex:
-    """The sorted seeds of a block of items, behind a table of their leading bits that turns most probes away."""
-
-    def __init__(self, items: pa.Table, rule: OverlapRule):
-        self.rule, self.item_ids = rule, items["item_id"].to_pylist()
-        self.items = _HashedTexts(items["text"].to_pylist())
-        by_length = np.array([rule.matches_needed(length) for length in range(rule.window + 1)])
-        self.needed = by_length[np.minimum(self.items.counts, rule.window)]
-
-        seeds, starts = self.items.seeds(rule)
-        order = np.argsort(seeds)
-        order = order[self.items.counts[self.items.owner[starts[order]]] >= rule.least_item_words]
-        self.seeds, self.starts = seeds[order], starts[order]
-        bits = len(order).bit_length() + 3
-        self.occupied, self.shift = np.zeros(1 << bits, bool), 64 - bits
-        self.occupied[self.seeds >> self.shift] = True
-
-    def search(self, texts: list[bytes]) -> Iterator[tuple]:
-        """The number of the text, item id, start, end and matched words of each overlap."""
-        docs = _HashedTexts(texts)
-        found = [_merge_stretches(self._verify(docs, *hits)) for hits in self._hits(docs)]
-        if not found:
-            return
-        text, item, shift, start, end = stretches = _merge_stretches(np.hstack(found))
-        longest_first = np.lexsort((start, start - end, item, text))
-        longest = longest_first[run_starts(text[longest_first], item[longest_first])]
-        text, item, shift, start, end = stretches[:, longest]
-        overlap, place = expand(end - start)
-        place += start[overlap]
-        equal = docs.hashes[place] == self.items.hashes[place - shift[overlap]]
-        matched, first_word = run_sums(equal.astype(np.int64), bounds_of(end - start)), docs.bounds[text]
-        yield from zip(text, (self.item_ids[i] for i in item), start - first_word, end - first_word, matched)
-
-    def _hits(self, docs: _HashedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first words, in the documents and in the items, of all equal seeds, in portions of bounded size."""
-        seeds, starts = docs.seeds(self.rule)
-        possible = self.occupied[(seeds >> self.shift).view(np.int64)]
-        seeds, starts = seeds[possible], starts[possible]
-        first = np.searchsorted(self.seeds, seeds)
-        counts = np.searchsorted(self.seeds, seeds, "right") - first
-        for portion in runs_within(counts, 1 << 14):
-            seed, place = expand(counts[portion])
-            if len(seed):
-                yield starts[portion][seed], self.starts[first[portion][seed] + place]
-
-    def _verify(self, docs: _HashedTexts, in_docs: np.ndarray, in_items: np.ndarray) -> np.ndarray:
-        """Rows of text, item, shift between the two, start and end, for hits near which enough words match."""
-        window = self.rule.window
-        offsets = np.arange(1 - window, window)
-        ours, in_text = docs.around(in_docs, offsets)
-        theirs, in_item = self.items.around(in_items, offsets)
-        equal, item = (ours == theirs) & in_text & in_item, self.items.owner[in_items]
-        enough = sliding_window_view(equal, window, axis=1).sum(axis=2) >= self.needed[item][:, None]
+    longest_first = [F.col("start") - F.col("end"), "start", F.desc("matched")]
+    longest = first_per_group(alignments, ["key", "item"], longest_first)
+    overlap = F.struct(F.col("item.doc_id").alias("item_id"), "start", "end", "matched")
+    return longest.groupBy("key").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
+
+
+def _folded_words(batch: pa.RecordBatch) -> Words:
+    return Words([folded(text) for text in batch["text"].to_pylist()])
+
+
+def _list_seeds(
+    batches: Iterator[pa.RecordBatch], rule: OverlapRule, least_words: int, sieve: Broadcast | None
+) -> Iterator[tuple]:
+    """The key, first word and hash of every seed that lies within a long enough text and passes the sieve."""
+    for batch in pieces(batches, "text"):
+        words = _folded_words(batch)
+        hashes = words.hashes()
+        for number, places in enumerate(rule.seeds):
+            seeds = mix(pattern_hashes(hashes, places) + number).view(np.int64)
+            starts = sieve.value.passing(seeds) if sieve else np.arange(len(seeds))
+            row = np.searchsorted(words.bounds, starts, "right") - 1
+            word, length = starts - words.bounds[row], words.counts[row]
+            fits = (word + places[-1] < length) & (length >= least_words)
+            yield batch["key"].take(row[fits]), word[fits], seeds[starts[fits]]
+
+
+def _cut_contexts(batches: Iterator[pa.RecordBatch], offsets: np.ndarray, padding: int) -> Iterator[tuple]:
+    """A row for each listed hit: its text's key and length, the word hashes at the offsets, and its own fields."""
+    for batch in pieces(batches, "text"):
+        words, listed = _folded_words(batch), batch["hits"].flatten()
+        hashes, (rows, _) = words.hashes().view(np.int64), expand(batch["hits"].value_lengths().to_numpy())
+        for start in range(0, len(listed), _HITS_AT_ONCE):
+            hits, row = listed[start : start + _HITS_AT_ONCE], rows[start : start + _HITS_AT_ONCE]
+            places, length = hits.field("word").to_numpy()[:, None] + offsets, words.counts[row]
+            around = hashes.take(words.bounds[row][:, None] + places, mode="clip")
+            around[(places < 0) | (places >= length[:, None])] = padding
+            contexts = pa.ListArray.from_arrays(np.arange(len(hits) + 1) * len(offsets), around.ravel())
+            yield batch["key"].take(row), length, contexts, *hits.flatten()
+
+
+def _verify(batches: Iterator[pa.RecordBatch], rule: OverlapRule) -> Iterator[tuple]:
+    """Each hit's alignment with every matching word of the windows around it in which enough words match."""
+    window, offsets = rule.window, rule.context
+    needed_by_length = np.array([rule.matches_needed(length) for length in range(window + 1)])
+    for batch in batches:
+        ours, theirs = (batch[side].flatten().to_numpy() for side in ("context", "item_context"))
+        equal = (ours == theirs).reshape(-1, len(offsets))
+        needed = needed_by_length.take(batch["item_words"].to_numpy(), mode="clip")
+        enough = sliding_window_view(equal, window, axis=1).sum(axis=2) >= needed[:, None]
         covered = sliding_window_view(np.pad(enough, [(0, 0), (window - 1, window - 1)]), window, axis=1).any(axis=2)
-        equal &= covered
-        start, end = in_docs + offsets[equal.argmax(axis=1)], in_docs + window - equal[:, ::-1].argmax(axis=1)
-        return np.stack([docs.owner[in_docs], item, in_docs - in_items, start, end])[:, enough.any(axis=1)]
-
-
-def _merge_stretches(stretches: np.ndarray) -> np.ndarray:
-    """One stretch for each text, item and shift, from their first start to their last end."""
-    stretches = stretches[:, np.lexsort(stretches[:3])]
-    first = run_starts(*stretches[:3])
-    start, end = np.minimum.reduceat(stretches[3], first), np.maximum.reduceat(stretches[4], first)
-    return np.vstack([stretches[:3, first], start, end])
+        hit, place = np.nonzero(equal & covered)
+        yield *batch.select(_ALIGNMENT).take(hit).columns, batch["word"].to_numpy()[hit] + offsets[place]

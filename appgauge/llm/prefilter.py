@@ -1,7 +1,9 @@
-"""Keeping texts out of a shuffle when a join concerns only some of them."""
+"""Keeping texts and hashes out of a shuffle when a join concerns only some of them."""
 
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from appgauge.workspace import materialize
 # The filter is broadcast as a table of two longs per word, so this bounds it at 128 MB of values.
 MOST_FILTER_WORDS = 1 << 23
 _KEYS_PER_WORD = 4
+_SIEVE_BITS = 6
 
 
 def split_candidates(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -19,11 +22,42 @@ def split_candidates(rows: DataFrame, column: str, keys: DataFrame) -> tuple[Dat
     word. Under one in a hundred other rows passes too, and more once the filter has reached its greatest size.
     """
     hashed, size = F.xxhash64(column), min(keys.count() // _KEYS_PER_WORD + 1, MOST_FILTER_WORDS)
-    word = F.shiftrightunsigned(hashed, 18) % size
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    word, bits = F.shiftrightunsigned(hashed, 18) % size, _chosen_bits(hashed, 3)
 
     words = materialize(keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
     probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
     passes = F.zeroifnull("filter_bits").bitwiseAND(bits) == bits
     return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter for tasks that make so many 64-bit hashes that these should not even become rows.
+
+    It has a word per hash, up to `MOST_FILTER_WORDS`. Until then, under one in ten thousand other hashes passes.
+    """
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: DataFrame, column: str) -> "Sieve":
+        """The sieve that every hash in this column of a stored table passes. Spark gathers its words."""
+        words = np.zeros(min(1 << hashes.count().bit_length(), MOST_FILTER_WORDS), np.int64)
+        word = F.shiftright(column, 6 * _SIEVE_BITS).bitwiseAND(len(words) - 1)
+        filled, bits = hashes.groupBy(word).agg(F.bit_or(_chosen_bits(F.col(column), _SIEVE_BITS))).toArrow().columns
+        words[filled.to_numpy()] = bits.to_numpy()
+        return cls(words)
+
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of the signed hashes that may be among the sieve's."""
+        places, words = np.arange(len(hashes)), self.words[(hashes >> 6 * _SIEVE_BITS) & (len(self.words) - 1)]
+        for _ in range(_SIEVE_BITS):
+            left = np.flatnonzero((words >> (hashes & 63)) & 1)
+            places, words, hashes = places[left], words[left], hashes[left] >> 6
+        return places
+
+
+def _chosen_bits(hashed: Column, count: int) -> Column:
+    """A word with the bits set whose numbers are the hash's last `count` groups of six bits."""
+    places = (F.shiftright(hashed, 6 * group).bitwiseAND(63).cast("int") for group in range(count))
+    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))

@@ -3,11 +3,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from appgauge.llm import prefilter
 from appgauge.llm.decontamination import OverlapRule, drop_contaminated, find_benchmark_overlaps
 from appgauge.llm.queries import benchmark_overlaps
 from appgauge.llm.words import folded
+from appgauge.operators import skew
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 from tests.support import records, values
 
@@ -33,15 +36,18 @@ def test_every_way_of_substituting_three_of_sixteen_words_is_found_and_four_are_
     assert values(found, "doc_id", "contaminated") == [(n, len(changed) == 3) for n, changed in enumerate(changes)]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 700])
-def test_altered_fragments_are_found_as_by_brute_force_in_any_number_of_blocks(spark, block_bytes):
+@pytest.mark.parametrize(("lane_size", "filter_words"), [(1000, 1 << 23), (2, 1)])
+def test_altered_fragments_are_found_as_by_brute_force_with_any_lanes_and_filters(
+    spark, monkeypatch, lane_size, filter_words
+):
+    monkeypatch.setattr(prefilter, "MOST_FILTER_WORDS", filter_words)
     rng, benchmark, texts = random.Random(0), [prose(n, 20 + 3 * n) for n in range(8)], []
     for number in range(120):
         fragment = rng.choice(benchmark).split()[rng.randint(0, 10) :]
         altered = " ".join("other" if rng.random() < 0.25 else word for word in fragment)
         texts.append(f"{prose(100 + number, number % 5)} {altered} {prose(300 + number, number % 3)}")
     docs, rows = documents(spark, enumerate(texts)), items(spark, enumerate(benchmark))
-    found = records(find_benchmark_overlaps(docs, rows, block_bytes=block_bytes))
+    found = records(find_benchmark_overlaps(docs, rows, lane_size=lane_size))
     expected = {
         (d, i) for d, text in enumerate(texts) for i, item in enumerate(benchmark) if overlaps_somewhere(text, item)
     }
@@ -58,6 +64,31 @@ def test_an_overlap_is_placed_in_words_whatever_the_case_and_punctuation(spark):
     assert found["overlaps"] == [{"item_id": 5, "start": 2, "end": 22, "matched": 19}]
 
 
+def test_a_phrase_that_opens_every_item_and_document_flags_only_the_real_quotations(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 10)
+    opening = "which of the following statements is not true"
+    benchmark = [(n, f"{opening} " + " ".join(f"item{n}word{place}" for place in range(72))) for n in range(30)]
+    texts = [(n, benchmark[n][1] if n % 7 == 0 else f"{opening} {prose(n, 30)}") for n in range(30)]
+    found = records(find_benchmark_overlaps(documents(spark, texts), items(spark, benchmark), lane_size=4))
+    whole = {"start": 0, "end": 80, "matched": 80}
+    expected = {n: [{"item_id": n, **whole}] if n % 7 == 0 else [] for n in range(30)}
+    assert {row["doc_id"]: row["overlaps"] for row in found} == expected
+
+
+def test_a_document_that_holds_the_whole_benchmark_gets_every_item_in_its_place(spark):
+    benchmark = [" ".join(f"item{n}word{place}" for place in range(30)) for n in range(300)]
+    docs = documents(spark, [(1, "\n".join(benchmark))])
+    (found,) = records(find_benchmark_overlaps(docs, items(spark, enumerate(benchmark))))
+    assert found["overlaps"] == [{"item_id": n, "start": 30 * n, "end": 30 * n + 30, "matched": 30} for n in range(300)]
+
+
+def test_the_sieve_passes_all_of_its_own_hashes_and_hardly_any_other(spark):
+    own, others = np.split(np.random.default_rng(0).integers(-(2**63), 2**63, 1_008_000), [8000])
+    sieve = prefilter.Sieve.of(spark.createDataFrame(own[:, None].tolist(), "seed long"), "seed")
+    assert sieve.passing(own).tolist() == list(range(len(own)))
+    assert len(sieve.passing(others)) < len(others) / 10_000
+
+
 def test_odd_rows_on_both_sides(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     eight_words = " ".join(prose(3, 70_000).split()[-8:])
