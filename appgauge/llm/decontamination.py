@@ -120,7 +120,7 @@ def _overlaps_by_document(docs: DataFrame, benchmark: DataFrame, rule: OverlapRu
         partial(_verify, rule=rule),
     )
     found = materialize(_longest_alignments(matches))
-    release(items.seeds, corpus.seeds, shared)
+    release(*items.stored, *corpus.stored, shared)
     return found
 
 
@@ -132,6 +132,7 @@ class _Side:
         list_seeds = partial(_list_seeds, rule=rule, least_words=least_words, sieve=sieve)
         seeds = map_batches(self.texts, f"key {_KEY}, word int, seed long", list_seeds)
         self.seeds, self.seed_count = materialize_counted(seeds)
+        self.stored = [self.seeds]
 
     def lanes(self, lane_size: int, name: str) -> DataFrame:
         """Each `seed` with the number of lanes that its occurrences fill."""
@@ -146,8 +147,9 @@ class _Side:
         hot = HotKeys.find(self.seeds, "seed", self.seed_count)
         wanted = hot.join(self.seeds, shared.toDF("seed", "own_lanes", "other_lanes"))
         lane = F.pmod(F.hash("key", "word"), F.col("own_lanes")).alias("lane")
-        listed = wanted.groupBy("key").agg(F.collect_set(F.struct("word", "seed", lane, "other_lanes")).alias("hits"))
-        listed = materialize(listed)
+        hit = F.struct("word", "seed", lane, "other_lanes")
+        listed = materialize(wanted.groupBy("key").agg(F.collect_set(hit).alias("hits")))
+        self.stored.append(listed)
         candidates, _ = split_candidates(self.texts, "key", listed)
         hits = map_batches(
             first_per_group(candidates, ["key"], ["text"]).join(listed, "key"),
@@ -164,6 +166,7 @@ def _longest_alignments(matches: DataFrame) -> DataFrame:
     alignments = (
         matches.groupBy(*_ALIGNMENT, F.shiftright(word, 6))
         .agg(F.min(word).alias("start"), F.max(word + 1).alias("end"), F.bit_count(F.bit_or(bit)).alias("matched"))
+        .repartition("key")
         .groupBy(*_ALIGNMENT)
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("matched").cast("int").alias("matched"))
     )
