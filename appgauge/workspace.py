@@ -5,7 +5,7 @@ Intermediate results are written there and not kept on executors, so losing an e
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -60,22 +60,22 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         files.delete(path, True)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once and return them with no lineage and with their true size known."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping | None = None) -> DataFrame:
+    """Compute `rows` once and return them with no lineage and with their true size known. `options` are Parquet's."""
     spark = rows.sparkSession
     path = f"{_scratch.get()}/{uuid.uuid4().hex}" if _scratch.get() else new_folder(spark, "step")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**options or {}).parquet(path, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(path)
     _stored_at[stored] = path
     return stored
 
 
 def materialize_measured(
-    rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping | None = None, **measures: Column
 ) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate the given aggregates over all rows in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(measures)), partition_by)
+    stored = materialize(rows.observe(observation, *named(measures)), partition_by, options)
     return stored, observation.get
 
 
