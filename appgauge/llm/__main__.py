@@ -13,7 +13,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = {job.__name__: job for job in JOBS}
     parser = argparse.ArgumentParser("appgauge.llm", description="Prepare a text corpus for training language models.")
     parser.add_argument("names", nargs="+", choices=jobs, metavar="NAME", help=f"any of {', '.join(jobs)}")
-    parser.add_argument("--input", required=True, help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("--input", required=True, help="the folder that holds the corpus tables")
     parser.add_argument("--output", required=True, help="the folder for the results")
     args, spark = parser.parse_args(argv), build_session()
     for name in args.names:

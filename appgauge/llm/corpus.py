@@ -10,7 +10,7 @@ from appgauge.sources.logs import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables `documents`, `labels` and `benchmark`."""
+    """One of the tables `documents`, `labels`, `benchmark`, `conversations` and `embeddings`."""
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -1,4 +1,4 @@
-"""Each operator applied to the whole `documents` table of a data folder, with one result row per document.
+"""Each operator applied to a whole table of a data folder. Those on `documents` give one row per document.
 
 The classifiers learn from `labels`, and decontamination searches for `benchmark`. A job that learns keeps one
 fold of the documents out of its training and marks it `held_out`, so that its result can be evaluated.
@@ -16,11 +16,14 @@ from appgauge.llm.decontamination import find_benchmark_overlaps
 from appgauge.llm.exact import exact_copies
 from appgauge.llm.language import identify_languages, train_language_identifier
 from appgauge.llm.language_model import score_texts, train_language_model
+from appgauge.llm.lines import LineRule, remove_repeated_lines
 from appgauge.llm.pseudonyms import pseudonymise
 from appgauge.llm.quality import FactorisationMachine, score_quality, train_quality_classifier
 from appgauge.llm.simhash import near_copies
 from appgauge.llm.substrings import remove_repeated_passages
 from appgauge.llm.toxicity import score_toxicity, train_toxicity_classifier
+from appgauge.llm.trie import prefix_trie, with_ending_digests
+from appgauge.llm.whitening import whiten
 from appgauge.workspace import release
 
 LEAST_QUALITY_SCORE = 0.3
@@ -103,6 +106,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, quality_model(spark, data_dir)), LEAST_QUALITY_SCORE)
 
 
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to the last of three or more that hold them, and a digest of the rest."""
+    cut = remove_repeated_lines(_texts(spark, data_dir), LineRule(least_length=20, least_documents=3, keep="largest"))
+    n_dropped = F.size("dropped_lines").cast("long").alias("n_dropped")
+    return cut.select("doc_id", "n_lines", n_dropped, F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the `conversations`, with how many share it and how much text that saves."""
+    return with_ending_digests(prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int = 32) -> DataFrame:
+    """Each of the `embeddings` on the first principal components, scaled to unit variance."""
+    return whiten(read_corpus_table(spark, data_dir, "embeddings"), components)[0]
+
+
 JOBS = (
     benchmark_overlaps,
     passage_deduplication,
@@ -114,6 +134,9 @@ JOBS = (
     document_perplexities,
     exact_copy_groups,
     quality_scores,
+    line_deduplication,
+    conversation_prefixes,
+    whitened_embeddings,
 )
 
 

@@ -27,3 +27,24 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+LINE_DEDUPLICATION_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), placed AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM placed
+), judged AS (
+    SELECT *, length(line_key) >= 20 AND count(DISTINCT doc_id) OVER holders >= 3
+              AND doc_id < max(doc_id) OVER holders AS dropped
+    FROM keyed
+    WINDOW holders AS (PARTITION BY line_key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""

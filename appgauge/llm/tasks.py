@@ -68,10 +68,12 @@ def add_columns(
     return rows.select(*others, F.inline(F.array(computed)))
 
 
-def map_batches(rows: DataFrame, columns: str, produce: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> DataFrame:
+def map_batches(
+    rows: DataFrame, columns: str | StructType, produce: Callable[[Iterator[pa.RecordBatch]], Iterable]
+) -> DataFrame:
     """Replace each partition by rows of `columns`. `produce` takes its batches and yields the columns' values."""
     prepare_session(rows.sparkSession)
-    schema = pa.schema(to_arrow_type(StructType.fromDDL(columns)))
+    schema = pa.schema(to_arrow_type(StructType.fromDDL(columns) if isinstance(columns, str) else columns))
 
     def produce_batches(batches):
         for values in produce(batches):

@@ -59,10 +59,10 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns)).to_pydict().values()))
 
 
-def run_corpus_sql(data_dir: str, query: str) -> pa.Table:
-    """A DuckDB query's result over a folder's documents."""
+def run_corpus_sql(data_dir: str, query: str, table: str = "documents") -> pa.Table:
+    """A DuckDB query's result over one of a folder's tables."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        database.register("documents", pq.read_table(Path(data_dir, "documents.parquet")))
+        database.register(table, pq.read_table(Path(data_dir, f"{table}.parquet")))
         return database.sql(query).to_arrow_table()
 
 
