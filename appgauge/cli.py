@@ -16,7 +16,8 @@ from appgauge.folders import Folder
 from appgauge.plans.schedule import ROUTINES, run_routines
 from appgauge.session import build_session
 from appgauge.sinks.tables import store
-from appgauge.sources.logs import check_tables
+from appgauge.sources.checks import check_tables
+from appgauge.sources.logs import input_database
 from appgauge.sources.schemas import TABLES, SchemaError
 from appgauge.workspace import scratch_space
 
@@ -94,7 +95,9 @@ def _read(text: str, kind: Any) -> Any:
 
 
 def _check_input(spark: SparkSession, source: str) -> None:
-    if not source.startswith("jdbc:"):
+    if database := input_database(source):
+        check_tables(spark, source, [table for table in TABLES if spark.catalog.tableExists(f"{database}.{table}")])
+    elif not source.startswith("jdbc:"):
         folder = Folder(spark, source)
         check_tables(spark, source, [table for table in TABLES if folder.has(f"{table}.parquet")])
 
@@ -118,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("names", nargs="+", choices=[*ROUTINES, *JOBS], metavar="NAME", help="a routine or a job")
-    parser.add_argument("--input", required=True, help="the folder that holds the input tables")
+    parser.add_argument("--input", required=True, help="the folder of the input tables, or catalog:DATABASE")
     parser.add_argument("--output", required=True, help="the folder for tables, checkpoints and the outbox")
     parser.add_argument("--clock", type=datetime.fromisoformat, help="the time of the run, in UTC (default: now)")
     parser.add_argument(

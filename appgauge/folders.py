@@ -3,8 +3,12 @@
 import json
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How a file system with checksums answers the reader of a file that is not fully written.
+_CUT_SHORT = ("ChecksumException", "EOFException")
+
 
 class Folder:
     """A folder that need not exist yet."""
@@ -50,7 +54,7 @@ class Folder:
         self.put(name, json.dumps(value).encode())
 
     def get_json(self, name: str) -> Any:
-        """What `put_json` wrote; None if it never began or a stop cut it short."""
+        """What `put_json` wrote; None if it never began, is still at work or was cut short by a stop."""
         if not self.has(name):
             return None
         file = self._files.open(self._to_path(self.path, name))
@@ -58,5 +62,9 @@ class Folder:
             return json.loads(file.readAllBytes())
         except json.JSONDecodeError:
             return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _CUT_SHORT:
+                return None
+            raise
         finally:
             file.close()

@@ -14,8 +14,12 @@ ROWS_PER_LANE = 100_000
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a table of narrow rows once, and mark it for broadcast only if its counted rows are few."""
-    lookup, size = materialize_counted(lookup)
-    return F.broadcast(lookup) if size <= MOST_BROADCAST_ROWS else lookup
+    return broadcast_if_few(*materialize_counted(lookup))
+
+
+def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of narrow rows for broadcast only if its known number of `rows` is small."""
+    return F.broadcast(lookup) if rows <= MOST_BROADCAST_ROWS else lookup
 
 
 @dataclass(frozen=True)
@@ -79,3 +83,10 @@ class HotKeys:
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         is_hot = F.col(self.column).eqNullSafe(F.col("hot_key"))
         return rows.join(F.broadcast(self.table), is_hot, "left").drop("hot_key").fillna(1, ["lanes"])
+
+
+def left_join_lookup(rows: DataFrame, lookup: DataFrame, column: str, lookup_rows: int) -> DataFrame:
+    """Attach a narrow table with one row per key: by broadcast if its known rows are few, else with hot keys split."""
+    if lookup_rows <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), column, "left")
+    return HotKeys.find(rows, column).join(rows, lookup, "left")

@@ -1,81 +1,83 @@
 """The alert rule on products and metrics that the caller defines."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from typing import TypedDict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.functions.periods import bucket_start
+from appgauge.clock import DEFAULT_CLOCK
 from appgauge.operators.fences import BASELINE_LENGTH, BORDER_FACTOR, is_outside, with_rolling_borders
+from appgauge.plans.alerts.defined import Product, current_points
 from appgauge.plans.alerts.metrics import SERIES
-from appgauge.plans.alerts.poll import describe_alerts, publish_verdicts, with_charts
-from appgauge.sinks.outbox import Outbox
+from appgauge.plans.alerts.poll import (
+    CHARTS,
+    describe_alerts,
+    latest_points,
+    poll_name,
+    poll_range,
+    publish_verdicts,
+    with_charts,
+)
+from appgauge.sinks.outbox import Outbox, alert_key
 from appgauge.sources.events import FEED, MESSENGER
-from appgauge.sources.logs import LOGS, read_table
-from appgauge.workspace import materialize, output_folder
+from appgauge.sources.logs import LOGS
+from appgauge.workspace import materialize, materialize_counted, output_folder, release
 
-
-class Product(TypedDict):
-    """The `logs` whose rows make a product, and its `metrics` as SQL aggregates over one bucket's rows."""
-
-    logs: Sequence[str]
-    metrics: Mapping[str, str]
-
-
-DEPTH_OF_USE: Mapping[str, Product] = {
+KIND = "custom_alert"
+DEPTH_OF_USE = {
     FEED: {
         "logs": ["feed_actions"],
-        "metrics": {
-            "posts_viewed": "count(DISTINCT if(action = 'view', post_id, NULL))",
-            "views_per_user": (
-                "try_divide(count_if(action = 'view'), count(DISTINCT if(action = 'view', user_id, NULL)))"
-            ),
-        },
+        "sums": {"views": "if(action = 'view', 1, 0)"},
+        "distinct": {"posts": "if(action = 'view', post_id, NULL)", "viewers": "if(action = 'view', user_id, NULL)"},
+        "metrics": {"posts_viewed": "posts", "views_per_user": "try_divide(views, viewers)"},
     },
     MESSENGER: {
         "logs": ["message_actions"],
-        "metrics": {
-            "receivers": "count(DISTINCT receiver_id)",
-            "messages_per_user": "count(*) / count(DISTINCT user_id)",
-        },
+        "sums": {"messages": "1"},
+        "distinct": {"receivers": "receiver_id", "senders": "user_id"},
+        "metrics": {"receivers": "receivers", "messages_per_user": "messages / senders"},
     },
-    "App": {"logs": LOGS, "metrics": {"active_users": "count(DISTINCT user_id)"}},
+    "App": {"logs": LOGS, "distinct": {"users": "user_id"}, "metrics": {"active_users": "users"}},
 }
 
 
-def defined_points(rows: DataFrame, product: str, metrics: Mapping[str, str]) -> DataFrame:
-    """The `value` of each of a product's metrics in every non-empty bucket of its rows, from one aggregation."""
-    points = (
-        F.struct(F.lit(name).alias("metric"), F.expr(aggregate).cast("double").alias("value"))
-        for name, aggregate in metrics.items()
-    )
-    buckets = rows.groupBy(bucket_start().alias("period")).agg(F.array(*points).alias("points"))
-    values = buckets.select("period", F.inline("points"))
-    return values.select(F.lit(product).alias("product"), "metric", "period", "value")
-
-
 def custom_metric_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    products: Mapping[str, Product] = DEPTH_OF_USE,
+    products: Mapping[str, Mapping] = DEPTH_OF_USE,
     baseline_length: int = BASELINE_LENGTH,
     factor: float = BORDER_FACTOR,
+    poll: bool = False,
+    clock: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Judge all history of the given products' metrics, and publish each outlier with its chart's points.
 
-    Every metric is a series of its own, so adding one changes no other's alerts.
+    `products` has the fields of each `Product` under its name. Every metric is a series of its own, so adding one
+    changes no other's alerts. A rerun publishes only the alerts that changed, and withdraws those that no longer fire.
+    With `poll`, only the latest finished bucket at `clock` is judged, as `metric_alerts` does for the usual metrics.
     """
+    output_dir, defined = output_folder(spark, output_dir), [Product(name, **products[name]) for name in products]
+    points, outbox = current_points(spark, data_dir, f"{output_dir}/defined_metrics", defined), Outbox(spark, output_dir)
+    if poll:
+        start, end = poll_range(clock)
+        points = points.where((F.col("period") >= start) & (F.col("period") < end))
+    judged = with_charts(with_rolling_borders(points, SERIES, baseline_length, factor))
+    judged = materialize(latest_points(judged) if poll else judged.where(is_outside()))
 
-    def points_of(name: str) -> DataFrame:
-        logs = (read_table(spark, data_dir, log) for log in products[name]["logs"])
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), logs)
-        return defined_points(rows, name, products[name]["metrics"])
-
-    points = with_rolling_borders(reduce(DataFrame.union, map(points_of, products)), SERIES, baseline_length, factor)
-    judged = materialize(with_charts(points))
-    publish_verdicts(Outbox(spark, output_folder(spark, output_dir)), judged, "history", "custom_alert")
+    compared = judged.join(_published(outbox, defined), [*SERIES, "period"], "left" if poll else "full")
+    changed, count = materialize_counted(compared.where(~F.col("points").eqNullSafe(F.col("published"))))
+    if count:
+        publish_verdicts(outbox, changed, poll_name(clock) if poll else "history", KIND)
+    release(changed)
     return describe_alerts(judged.where(is_outside())).drop("points", "deviation_pct")
+
+
+def _published(outbox: Outbox, products: Sequence[Product]) -> DataFrame:
+    """The chart points that are `published` with each alert on these products' metrics. They determine its text."""
+    keys = [f"{product.name}_{metric}" for product in products for metric in product.metrics]
+    points = F.sort_array(F.collect_list(F.struct("period", "value", "lower_border", "upper_border")))
+    charts = outbox.charts(KIND, CHARTS).where(alert_key().isin(keys)).groupBy(*SERIES, "alert_period")
+    return charts.agg(points.alias("published")).withColumnRenamed("alert_period", "period")

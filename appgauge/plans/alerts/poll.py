@@ -24,6 +24,17 @@ CHARTS = (
 )
 
 
+def poll_range(clock: datetime) -> tuple[datetime, datetime]:
+    """What a poll sees: from yesterday's midnight up to the start of the bucket that is still open."""
+    end = open_bucket(clock)
+    return midnight(end.date() - DAY), end
+
+
+def poll_name(clock: datetime) -> str:
+    """The name under which a poll's charts are stored."""
+    return f"{open_bucket(clock):%Y-%m-%dT%H%M}"
+
+
 def poll_points(
     feed: DataFrame,
     messages: DataFrame,
@@ -32,12 +43,11 @@ def poll_points(
     factor: float = BORDER_FACTOR,
     fill_gaps: bool = False,
 ) -> DataFrame:
-    """The points that a poll sees, from yesterday's midnight up to the open bucket, with their borders.
+    """The points in a poll's range, with their borders.
 
     Empty buckets have no point unless `fill_gaps` makes them zeros, which lets a poll see a total outage.
     """
-    end = open_bucket(clock)
-    start = midnight(end.date() - DAY)
+    start, end = poll_range(clock)
     buckets = bucket_counts(app_events(*(between_instants(log, start, end) for log in (feed, messages))))
     if fill_gaps:
         buckets = fill_empty_buckets(buckets, F.lit(start), F.lit(end - BUCKET))
@@ -77,18 +87,18 @@ def with_charts(points: DataFrame, count: int = CHART_POINTS) -> DataFrame:
     return points.withColumn("points", F.when(is_outside(), chart))
 
 
-def attach_charts(outbox: Outbox, judged: DataFrame, edition: str, kind: str = "alert") -> Attachment:
+def attach_charts(outbox: Outbox, judged: DataFrame, subject: str, kind: str = "alert") -> Attachment:
     """Store the charts that `with_charts` made."""
     charts = judged.select(
         alert_chart().alias("chart"), *SERIES, F.col("period").alias("alert_period"), F.inline("points")
     )
-    return outbox.attach(kind, f"{kind}_charts", edition, charts, ["chart", "period"])
+    return outbox.attach(f"{kind}_charts", subject, charts, ["chart", "period"])
 
 
-def publish_verdicts(outbox: Outbox, judged: DataFrame, edition: str, kind: str = "alert") -> None:
+def publish_verdicts(outbox: Outbox, judged: DataFrame, subject: str, kind: str = "alert") -> None:
     """Publish the outliers among points that come from `with_charts`, and withdraw any alerts on the others."""
     verdicts = describe_alerts(judged).withColumn("text", F.when(is_outside(), F.col("text")))
-    outbox.publish_alerts(kind, verdicts, attach_charts(outbox, judged, edition, kind).folder)
+    outbox.publish_alerts(kind, verdicts, attach_charts(outbox, judged, subject, kind).folder)
 
 
 def metric_alerts(
@@ -107,7 +117,7 @@ def metric_alerts(
     """
     points = poll_points(*read_logs(spark, data_dir), clock, baseline_length, factor, fill_gaps)
     latest = materialize(latest_points(with_charts(points)))
-    publish_verdicts(Outbox(spark, output_folder(spark, output_dir)), latest, _edition(clock))
+    publish_verdicts(Outbox(spark, output_folder(spark, output_dir)), latest, poll_name(clock))
     return describe_alerts(latest.drop("points").where(is_outside()))
 
 
@@ -124,9 +134,5 @@ def alert_chart_data(
     """Attach to each current alert the last 28 points of its metric with both borders."""
     points = poll_points(*read_logs(spark, data_dir), clock, baseline_length, factor, fill_gaps)
     outbox = Outbox(spark, output_folder(spark, output_dir))
-    charts = attach_charts(outbox, latest_points(with_charts(points)), _edition(clock)).rows
+    charts = attach_charts(outbox, latest_points(with_charts(points)), poll_name(clock)).rows
     return charts.select(*SERIES, "period", hour_minute("period").alias("hm"), "value", "lower_border", "upper_border")
-
-
-def _edition(clock: datetime) -> str:
-    return f"{open_bucket(clock):%Y-%m-%dT%H%M}"

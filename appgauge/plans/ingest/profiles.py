@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from appgauge.clock import DEFAULT_RUN_DATE, midnight
 from appgauge.functions.periods import utc_day
 from appgauge.operators.ranking import first_per_group
-from appgauge.sinks.tables import PartitionedTable, store
+from appgauge.sinks.switched import SwitchedTable
+from appgauge.sinks.tables import store
 from appgauge.sources.deliveries import pending_deliveries
 from appgauge.sources.events import read_events
 from appgauge.sources.schemas import ATTRIBUTE_COLUMNS, ATTRIBUTES
@@ -24,12 +25,12 @@ PROFILES = ", ".join(
 )
 
 
-def profile_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
+def profile_table(spark: SparkSession, output_dir: str) -> SwitchedTable:
     """The table of profiles. It may hold several rows of a user, which `current_profiles` resolves."""
-    return PartitionedTable(spark, f"{output_dir}/user_profiles", PROFILES, "shard")
+    return SwitchedTable(spark, f"{output_dir}/user_profiles", PROFILES, "shard")
 
 
-def upsert_profiles(events: DataFrame, table: PartitionedTable) -> None:
+def upsert_profiles(events: DataFrame, table: SwitchedTable) -> None:
     """Append what the events say of their users. Order and repeats of events do not matter.
 
     Stored files are left alone, until a shard has gathered enough changes to be compacted.
@@ -43,7 +44,7 @@ def upsert_profiles(events: DataFrame, table: PartitionedTable) -> None:
     table.append(_latest_values(sightings))
 
 
-def current_profiles(table: PartitionedTable) -> DataFrame:
+def current_profiles(table: SwitchedTable) -> DataFrame:
     """One row per user, with each attribute's latest non-null value."""
     return _latest_values(table.read()).select("user_id", *ATTRIBUTES, "first_seen", "last_seen")
 

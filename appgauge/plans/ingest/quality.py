@@ -8,8 +8,9 @@ from appgauge.functions.counts import named, sums
 from appgauge.functions.periods import bucket_start, seconds_between, shifted, utc_day
 from appgauge.operators.quantiles import exact_quantiles, value_counts
 from appgauge.sinks.tables import store
+from appgauge.sources.checks import check_tables
 from appgauge.sources.events import FEED, MESSENGER, read_events
-from appgauge.sources.logs import check_tables, read_logs
+from appgauge.sources.logs import read_logs
 from appgauge.workspace import output_folder
 
 

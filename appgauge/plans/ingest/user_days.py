@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.counts import sums
 from appgauge.functions.periods import utc_day, week_start
-from appgauge.sinks.tables import PartitionedTable
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources.deliveries import pending_deliveries
 from appgauge.workspace import materialize, output_folder, release
 
 USER_DAYS = "day date, user_id bigint, views bigint, likes bigint, messages_sent bigint, last_arrived_at timestamp"
 
 
-def merge_arrivals(events: DataFrame, table: PartitionedTable, name: str) -> None:
+def merge_arrivals(events: DataFrame, table: SwitchedTable, name: str) -> None:
     """Add events to the table, in one batch per week of arrival. Only the days that a batch touches are rewritten.
 
     A batch is recorded under `name` and its week, so a retry with the same events adds none of them twice.
@@ -32,13 +32,13 @@ def merge_arrivals(events: DataFrame, table: PartitionedTable, name: str) -> Non
 def user_day_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the log files that are new since the last run into the user-day table, and return it.
 
-    If files were rewritten, the days that they hold are emptied and counted afresh.
+    If files were rewritten or removed, the days that they hold or held are emptied and counted afresh.
     """
-    table = PartitionedTable(spark, f"{output_folder(spark, output_dir)}/user_days", USER_DAYS, "day")
+    table = SwitchedTable(spark, f"{output_folder(spark, output_dir)}/user_days", USER_DAYS, "day")
     for delivery in pending_deliveries(data_dir, table):
-        if delivery.may_repeat:
+        if delivery.need_recount:
             table.merge_once(f"{delivery.name}_emptied", delivery.days, lambda stored: stored.limit(0))
-        merge_arrivals(delivery.whole_days if delivery.may_repeat else delivery.events, table, delivery.name)
+        merge_arrivals(delivery.whole_days if delivery.need_recount else delivery.events, table, delivery.name)
     return table.read()
 
 

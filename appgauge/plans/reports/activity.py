@@ -4,7 +4,9 @@ A row is an entry: a user on one day under one operating system, gender, country
 reports count entries, so someone who switches devices during a day counts twice there.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from appgauge.clock import DAY, DEFAULT_RUN_DATE
 from appgauge.functions.periods import month_start, utc_day
 from appgauge.functions.ratios import ratio, round_half_even
 from appgauge.operators.credit import credit_to_first
+from appgauge.sources.by_user import read_user_logs
 from appgauge.sources.events import is_like, is_view
 from appgauge.sources.logs import days_before, read_logs
 
@@ -56,6 +59,14 @@ def daily_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def read_activity(
+    spark: SparkSession, data_dir: str, choose: Callable[[DataFrame], DataFrame] = lambda log: log
+) -> DataFrame:
+    """The `daily_activity` of an input's rows that `choose` picks by their time."""
+    parts = read_user_logs(spark, data_dir, choose)
+    return reduce(DataFrame.union, (daily_activity(part.feed, part.messages) for part in parts))
+
+
 def read_report_logs(spark: SparkSession, data_dir: str, run_date: date, days: int = REPORT_DAYS) -> list[DataFrame]:
     """The part of both logs that the app reports see: the last complete days before the run date."""
     return [days_before(log, run_date, days) for log in read_logs(spark, data_dir)]
@@ -74,4 +85,4 @@ def user_day_activity(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, days: int = REPORT_DAYS
 ) -> DataFrame:
     """Feed and messenger activity per feed user and day, for the days before the run date."""
-    return daily_activity(*read_report_logs(spark, data_dir, run_date, days))
+    return read_activity(spark, data_dir, lambda log: days_before(log, run_date, days))

@@ -49,15 +49,15 @@ def week_over_week_export(
 ) -> DataFrame:
     """Publish the weekly comparison, with a CSV file of its three rows and the data for its bar chart."""
     feed, messages = read_report_logs(spark, data_dir, run_date)
-    day, edition = latest_feed_day(feed, run_date), run_date - DAY
+    day, subject = latest_feed_day(feed, run_date), run_date - DAY
     outbox = Outbox(spark, output_folder(spark, output_dir))
-    kind = "week_comparison"
-    table, comparison = outbox.attach_csv(kind, "week_comparison", edition, compare_weeks(feed, messages, day))
-    change, _ = outbox.attach(kind, "week_changes", edition, relative_changes(comparison), ["metric"])
+    table, comparison = outbox.attach_csv("week_comparison", subject, compare_weeks(feed, messages, day))
+    change, _ = outbox.attach("week_changes", subject, relative_changes(comparison), ["metric"])
 
     title = F.lit(f"{monday_of(day)} to {day} against the same days a week earlier")
     text = labelled_lines(title, {label: percent_label(change) for label, change in _changes().items()})
-    outbox.publish_report(kind, edition, comparison.agg(text.alias("text")), {"table": table, "change": change})
+    message = comparison.agg(text.alias("text"))
+    outbox.publish_report("week_comparison", subject, message, {"table": table, "change": change})
     return comparison
 
 

@@ -11,6 +11,7 @@ from appgauge.functions.ratios import ratio, round_half_even
 from appgauge.functions.text import labelled_lines, number_label
 from appgauge.operators.audience import count_users
 from appgauge.sinks.outbox import Outbox
+from appgauge.sinks.tables import store
 from appgauge.sources.events import feed_events, is_like, is_view
 from appgauge.sources.logs import days_before, read_feed
 from appgauge.workspace import materialize, output_folder
@@ -30,7 +31,7 @@ def feed_figures_by_day(feed: DataFrame) -> DataFrame:
     return count_users(events, ["day"], ["views", "likes"], "dau").withColumn("ctr", feed_ctr())
 
 
-def feed_report(feed: DataFrame, run_date: date) -> DataFrame:
+def feed_report(feed: DataFrame, run_date: date, with_charts: bool = False) -> DataFrame:
     """Yesterday's figures and the message that states them. One row, also for a day without events."""
     day, trend_from = run_date - DAY, run_date - TREND_DAYS * DAY
     figures = days_before(feed, run_date).agg(
@@ -46,7 +47,7 @@ def feed_report(feed: DataFrame, run_date: date) -> DataFrame:
             "Views": number_label("views"),
             "Likes": number_label("likes"),
             "CTR": number_label(feed_ctr(), 3),
-            "Trend attached": F.lit(f"{trend_from} to {day}"),
+            "Trend attached" if with_charts else "Trend period": F.lit(f"{trend_from} to {day}"),
         },
     )
     return figures.withColumns({"ctr": feed_ctr(), "trend_from": F.lit(trend_from), "text": text})
@@ -58,20 +59,20 @@ def feed_daily_report(
     output_dir: str | None = None,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    with_charts: bool = False,
+    with_charts: bool = True,
 ) -> DataFrame:
     """Publish yesterday's daily active users, views, likes and click-through rate.
 
-    `with_charts` attaches each figure's series of the last week, for which a week is read and not only a day.
+    Each figure's series of the last week is attached. With `with_charts` off, only yesterday is read.
     """
     feed, outbox, charts = read_feed(spark, data_dir), Outbox(spark, output_folder(spark, output_dir)), {}
     if with_charts:
         trend = feed_figures_by_day(days_before(feed, run_date, TREND_DAYS))
         figures = [F.col(column).cast("double").alias(name) for name, column in CHARTED.items()]
         series = trend.unpivot("day", figures, "chart", "value")
-        folder, _ = outbox.attach("feed_report", "feed_charts", run_date - DAY, series, ["chart", "day"])
+        folder, _ = outbox.attach("feed_charts", run_date - DAY, series, ["chart", "day"])
         charts = {name: f"{folder}#{name}" for name in CHARTED}
-    report = materialize(feed_report(feed, run_date))
+    report = materialize(feed_report(feed, run_date, with_charts))
     outbox.publish_report("feed_report", run_date - DAY, report, charts)
     return report
 
@@ -86,5 +87,5 @@ def feed_weekly_trend(
 ) -> DataFrame:
     """Store the feed's figures for the last days, the data behind the feed report's charts, as one table."""
     trend = feed_figures_by_day(days_before(read_feed(spark, data_dir), run_date, days))
-    outbox = Outbox(spark, output_folder(spark, output_dir))
-    return outbox.attach("feed_report", "feed_trend", run_date - DAY, trend, ["day"]).rows
+    folder = f"{output_folder(spark, output_dir)}/attachments/feed_trend/{run_date - DAY}"
+    return store(trend.coalesce(1).sortWithinPartitions("day"), folder)

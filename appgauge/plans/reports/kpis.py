@@ -11,9 +11,9 @@ from appgauge.functions.counts import count_small_numbers, named
 from appgauge.functions.periods import week_start
 from appgauge.functions.ratios import percent, ratio, round_half_even
 from appgauge.functions.text import grouped_label, number_label, percent_label
-from appgauge.plans.reports.activity import daily_activity, latest_feed_day, read_report_logs
+from appgauge.plans.reports.activity import latest_feed_day, read_activity, read_report_logs
 from appgauge.sinks.outbox import Outbox
-from appgauge.sources.logs import between_days, read_logs
+from appgauge.sources.logs import between_days
 from appgauge.workspace import materialize, output_folder
 
 HOME_COUNTRY = "Russia"
@@ -128,13 +128,13 @@ def localized_app_report(
 
 def app_kpis_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight figures for every day, with all likes over all views beside the mean of per-user rates."""
-    days = daily_activity(*read_logs(spark, data_dir)).groupBy("day").agg(*named(key_figures()))
+    days = read_activity(spark, data_dir).groupBy("day").agg(*named(key_figures()))
     return days.withColumn("pooled_ctr", ratio("likes", "views"))
 
 
 def app_kpis_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight figures for every ISO week. A week belongs to the year that holds its Thursday."""
-    activity = daily_activity(*read_logs(spark, data_dir)).withColumn("week_start", week_start("day"))
+    activity = read_activity(spark, data_dir).withColumn("week_start", week_start("day"))
     return activity.groupBy("week_start").agg(
         F.year(F.date_add("week_start", 3)).alias("iso_year"),
         F.weekofyear("week_start").alias("iso_week"),
@@ -144,9 +144,9 @@ def app_kpis_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_activity(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    feed, messages = read_report_logs(spark, data_dir, run_date)
+    feed, _ = read_report_logs(spark, data_dir, run_date)
     day = latest_feed_day(feed, run_date)
-    return daily_activity(between_days(feed, day, day), between_days(messages, day, day))
+    return read_activity(spark, data_dir, lambda log: between_days(log, day, day))
 
 
 def _lines(figures: DataFrame, labels: Sequence[str], home_country: str) -> Column:

@@ -18,7 +18,7 @@ from appgauge.plans.reports.kpis import app_daily_report
 from appgauge.plans.segments.load import segment_etl_daily
 from appgauge.session import side_by_side
 from appgauge.sinks.outbox import Outbox
-from appgauge.sources.logs import check_tables
+from appgauge.sources.checks import check_tables
 from appgauge.workspace import output_folder, scratch_space
 
 Routine = Callable[[SparkSession, str, str, datetime], None]

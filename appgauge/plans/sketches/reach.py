@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from appgauge.functions.counts import sums
 from appgauge.functions.periods import month_start, utc_day, week_start
 from appgauge.operators.reshape import by_dimension
-from appgauge.sinks.tables import PartitionedTable, store
+from appgauge.sinks.switched import SwitchedTable
+from appgauge.sinks.tables import store
 from appgauge.sources.deliveries import pending_deliveries
 from appgauge.sources.events import message_sides
 from appgauge.sources.logs import read_messages
@@ -47,12 +48,12 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 def approx_segment_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small audience summary per day and segment, and answer days, weeks and months from those.
 
-    A later run rebuilds only the summaries of the days that new log files touch.
+    A later run rebuilds only the summaries of the days that new, changed or removed log files touch.
     """
     job_dir = f"{output_folder(spark, output_dir)}/segment_reach"
-    sketches = PartitionedTable(spark, f"{job_dir}/daily_sketches", DAILY_SKETCHES, "day")
+    sketches = SwitchedTable(spark, f"{job_dir}/daily_sketches", DAILY_SKETCHES, "day")
     for delivery in pending_deliveries(data_dir, sketches):
-        sketches.replace(daily_audience_sketches(delivery.whole_days))
+        sketches.replace(daily_audience_sketches(delivery.whole_days), delivery.days)
     return store(reach_from_sketches(sketches.read()), f"{job_dir}/reach")
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
-from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from appgauge.clock import midnight
 from appgauge.folders import Folder
 from appgauge.functions.periods import utc_day
-from appgauge.sinks.tables import PartitionedTable, store
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.workspace import materialize_measured, release
 
 CHANNELS = {
@@ -47,15 +46,17 @@ class Outbox:
 
     Each kind has its own folder, so jobs that publish different kinds can run at the same time.
 
-    A message's `attachments` map names to locations. A location is a folder with one Parquet or CSV file. If
-    several charts share the file, `#name` follows, and the attachment is the rows whose `chart` is that name.
-    Attachments are stored before their message, and never over a folder to which a message points.
+    A message's `attachments` map names to locations. A location is a folder of Parquet files or with one CSV file. If
+    several charts share it, `#name` follows, and the attachment is the rows whose `chart` is that name.
+
+    Every run stores its attachments as a new edition, which is never changed or removed, and then switches text and
+    locations with one write of the message. Until that write is complete, readers find the earlier message whole.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark, self._attachments = spark, Folder(spark, f"{output_dir}/attachments")
         self._tables = {
-            kind: PartitionedTable(spark, f"{output_dir}/outbox/kind={kind}", _MESSAGES, "day") for kind in CHANNELS
+            kind: SwitchedTable(spark, f"{output_dir}/outbox/kind={kind}", _MESSAGES, "day") for kind in CHANNELS
         }
 
     def publish_report(
@@ -97,17 +98,26 @@ class Outbox:
         self._tables[kind].rewrite(touched["days"], replaced)
         release(messages)
 
-    def attach(self, kind: str, name: str, edition: date | str, rows: DataFrame, order: Sequence[str]) -> Attachment:
-        """Store the few points of some charts, for messages of this kind, as one ordered file."""
-        folder = self._free_folder(kind, name, edition)
-        return Attachment(folder, store(rows.coalesce(1).sortWithinPartitions(*order), folder))
-
-    def attach_csv(self, kind: str, name: str, edition: date | str, rows: DataFrame) -> Attachment:
-        """Like `attach`, as a CSV file with a header and with the rows in their given order."""
-        folder = self._free_folder(kind, name, edition)
-        rows.coalesce(1).write.mode("overwrite").csv(folder, header=True)
+    def attach(self, name: str, subject: date | str, rows: DataFrame, order: Sequence[str]) -> Attachment:
+        """Store a new edition of some chart points. Those of one `chart`, or all if none is named, lie in one file."""
+        folder = self._new_edition(name, subject)
+        gathered = rows.repartition("chart") if "chart" in rows.columns else rows.coalesce(1)
+        gathered.sortWithinPartitions(*order).write.parquet(folder)
+        return Attachment(folder, self._spark.read.schema(rows.schema).parquet(folder))
+
+    def attach_csv(self, name: str, subject: date | str, rows: DataFrame) -> Attachment:
+        """Store a new edition of a few rows as one CSV file with a header, in their given order."""
+        folder = self._new_edition(name, subject)
+        rows.coalesce(1).write.csv(folder, header=True)
         return Attachment(folder, self._spark.read.csv(folder, rows.schema, header=True))
 
+    def register(self, name: str) -> None:
+        """Enter the outbox in Spark's catalog as a view of this name, over one table `<name>_<kind>` per kind."""
+        for kind, table in self._tables.items():
+            table.register(f"{name}_{kind}")
+        kinds = " UNION ALL ".join(f"SELECT '{kind}' AS kind, * FROM {name}_{kind}" for kind in CHANNELS)
+        self._spark.sql(f"CREATE VIEW IF NOT EXISTS IDENTIFIER(:name) AS {kinds}", {"name": name})
+
     def read(self) -> DataFrame:
         """All messages, without their attachments."""
         return self._messages(CHANNELS).select("channel", "kind", "period", "message_key", "text")
@@ -123,45 +133,35 @@ class Outbox:
         )
 
     def charts(self, kind: str, schema: str) -> DataFrame:
-        """The points of the named charts to which messages of one kind lead."""
-        links = self.links([kind]).select("chart", F.substring_index("folder", "/", -1).alias("edition"))
-        folders = self._folders(kind)
-        if not folders:
-            return self._spark.createDataFrame([], schema)
-        edition = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        points = self._spark.read.schema(schema).parquet(*folders).withColumn("edition", edition)
+        """The points of the charts to which the alerts of one kind lead."""
+        links = self.links([kind]).select("chart", _edition("folder"))
+        points = self._editions(f"{kind}_charts", "parquet", schema)
         return points.join(links, ["chart", "edition"], "left_semi").drop("edition")
 
     def attachment_sizes(self) -> DataFrame:
         """Every link, with the number of data rows, or `points`, that are found at its location."""
-        found = [self._spark.createDataFrame([], "folder string, chart string")]
-        for folder in self._folders(*CHANNELS):
-            is_csv = any(name.endswith(".csv") for name in Folder(self._spark, folder).names())
-            rows = self._spark.read.csv(folder, header=True) if is_csv else self._spark.read.parquet(folder)
-            found.append(rows.select(F.lit(folder), "chart" if "chart" in rows.columns else F.lit("")))
-        sizes = reduce(DataFrame.union, found).groupBy("folder", "chart").agg(F.count("*").alias("points"))
-        return self.links().join(sizes, ["folder", "chart"], "left").drop("folder", "chart").fillna(0, ["points"])
+        tables = self._editions(".", "csv", "first_field string").select(F.lit("").alias("chart"), "edition")
+        found = self._editions(".", "parquet", "chart string").fillna("").union(tables)
+        sizes = found.groupBy("edition", "chart").agg(F.count("*").alias("points"))
+        followed = self.links().select("*", _edition("folder")).join(sizes, ["edition", "chart"], "left")
+        return followed.drop("edition", "folder", "chart").fillna(0, ["points"])
 
     def _messages(self, kinds: Sequence[str]) -> DataFrame:
         return reduce(DataFrame.union, (self._tables[kind].read().withColumn("kind", F.lit(kind)) for kind in kinds))
 
-    def _folders(self, *kinds: str) -> list[str]:
-        return [folder for (folder,) in self.links(kinds).select("folder").distinct().collect()]
-
-    def _free_folder(self, kind: str, name: str, edition: date | str) -> str:
-        """A folder for an edition to which no message points.
-
-        A day's report is withdrawn until it is published again with its new attachments. Alerts may outlive a
-        rerun of their poll, so their charts go to a numbered folder beside the one in use.
-        """
-        first, table = f"{self._attachments.uri()}/{name}/{edition}", self._tables[kind]
-        if not self._attachments.has(f"{name}/{edition}"):
-            return first
-        table.recover()
-        taken = self._folders(kind)
-        if CHANNELS[kind] == "alerts":
-            candidates = chain([first], (f"{first}.{number}" for number in count(2)))
-            return next(folder for folder in candidates if folder not in taken)
-        if first in taken:
-            table.rewrite([edition], lambda stored: stored.where(F.size("attachments") == 0))
-        return first
+    def _new_edition(self, name: str, subject: date | str) -> str:
+        number = max(map(int, self._attachments.names(f"{name}/{subject}")), default=0) + 1
+        return f"{self._attachments.uri()}/{name}/{subject}/{number}"
+
+    def _editions(self, name: str, file_format: str, schema: str) -> DataFrame:
+        """In one scan, the rows of all stored attachments of a name and format, each with its `edition`."""
+        if not self._attachments.has(name):
+            return self._spark.createDataFrame([], f"{schema}, edition string").limit(0)
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_format}", "header": True}
+        rows = self._spark.read.load(f"{self._attachments.path}/{name}", file_format, schema, **options)
+        return rows.select("*", _edition(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")))
+
+
+def _edition(folder: Column | str) -> Column:
+    """The name, subject and number at the end of an attachment's folder."""
+    return F.substring_index(folder, "/", -3).alias("edition")

@@ -1,6 +1,6 @@
 """Result tables as plain Parquet folders that any reader can use."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appgauge.folders import Folder
-from appgauge.workspace import materialize_measured, release
-
-MOST_APPENDS = 24
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -22,8 +19,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table with one folder per value of `partition_by`, which is a date or a small integer.
+class Table:
+    """Rows laid out by `partition_by`, which is a date or a small integer and never null.
 
     A change reads and writes only the partitions that it touches. A table has one writer at a time.
     """
@@ -34,29 +31,49 @@ class PartitionedTable:
     partition_by: str
     sort_by: tuple[str, ...] = ()
 
-    def create_if_absent(self) -> None:
-        """Make an empty table unless there is one."""
-        self._no_rows().write.mode("ignore").partitionBy(self.partition_by).parquet(self.path)
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
-    def register(self, name: str) -> None:
-        """Make the table and its current partitions known to Spark's catalog, for SQL to query by name."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema}) "
-            f"USING parquet PARTITIONED BY ({self.partition_by}) LOCATION :path",
-            {"name": name, "path": self._folder.uri()},
-        )
-        self.spark.catalog.recoverPartitions(name)
+    @cached_property
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._columns)
+        return self.spark.range(1).select(*nulls).limit(0)
+
+    def _read(self, base: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
+        return reader.parquet(*folders).select(*self._columns.names)
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        return rows.to(self._columns).hint("rebalance", self.partition_by)
+
+    def _writer(self, rows: DataFrame, *further_levels: str) -> DataFrameWriter:
+        levels = [self.partition_by, *further_levels]
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*levels, *self.sort_by)
+        return rows.write.partitionBy(*levels)
+
+    def _write_empty(self, folder: str) -> None:
+        self._no_rows().drop(self.partition_by).write.parquet(folder, "overwrite")
+
+
+class PartitionedTable(Table):
+    """A table with one plain folder per partition, for what is written once or read as another job's input.
+
+    A reader may notice a change in progress. Tables that change while they are read are a `SwitchedTable`.
+    """
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions. What was never written reads as empty."""
         if partitions is None:
-            paths = [self.path] if self._folder.exists() else []
-        else:
-            paths = [f"{self.path}/{name}" for name in self._stored(partitions)]
-        if not paths:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self._columns.names)
+            return self._read(self.path, [self.path] if self._folder.exists() else [])
+        return self._read(self.path, [f"{self.path}/{name}" for name in self._stored(partitions)])
 
     def days(self) -> list[date]:
         """The stored partitions of a table that is partitioned by a date."""
@@ -64,122 +81,19 @@ class PartitionedTable:
         folders = [name for name in self._folder.names() if name.startswith(prefix)]
         return [date.fromisoformat(name.removeprefix(prefix)) for name in folders]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Unlike the other changes, a retry adds them again."""
-        self._writer(rows).mode("append").parquet(self.path)
-
     def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make `rows` the whole table. Turn `regroup` off to spare the shuffle if rows come nearly in order."""
-        self._writer(rows, regroup).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        writer = self._writer(self._regrouped(rows) if regroup else rows.to(self._columns))
+        writer.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
 
     def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
         """Swap in every partition that `rows` holds. Listed partitions that get no rows are left empty."""
         files_before = {name: self._folder.names(name) for name in self._stored(partitions)}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(self._regrouped(rows)).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         for name, files in files_before.items():
             if self._folder.names(name) == files:
-                self._no_rows().drop(self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{name}")
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert `rows`, each in place of any stored row with the same key. Keys must not be null."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `rows` touch by `combine(stored, rows)`, which must be safe to repeat."""
-        rows, touched = materialize_measured(rows.to(self._columns), partitions=F.collect_set(self.partition_by))
-        self.rewrite(touched["partitions"], lambda stored: combine(stored, rows))
-        release(rows)
-
-    def rewrite(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the given partitions by `change(their stored rows)`, which must be safe to repeat.
-
-        The stored rows are first set aside. If a stop interrupts the swap, the next rewrite puts them back.
-        """
-        self.recover()
-        if self._stored(partitions):
-            self._set_aside(partitions, "_merging")
-            self.replace(change(self._rows_aside()), partitions)
-            self._aside.mark("_merged")
-        elif partitions:
-            self.replace(change(self._no_rows()))
-
-    def recover(self) -> None:
-        """Undo a `rewrite` that a stop interrupted."""
-        if self._aside.has("_merging") and not self._aside.has("_merged"):
-            self.replace(self._rows_aside())
-            self._aside.mark("_merged")
-
-    def compact(self, partitions: Iterable, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """For a table of appended changes: `rewrite` those partitions that hold over `MOST_APPENDS` of them."""
-
-        def appends(value: object) -> int:
-            # After the task's number, Spark's file names hold an id of the write.
-            names = self._folder.names(f"{self.partition_by}={value}")
-            return len({name.split("-")[2] for name in names if name.startswith("part-")})
-
-        self.rewrite([value for value in partitions if appends(value) > MOST_APPENDS], resolve)
-
-    def merge_once(self, change: str, partitions: Sequence, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the given partitions by `combine(their stored rows)`, unless this change is already applied.
-
-        The stored rows are first set aside under the name of the change. After a stop, the same change
-        must be retried first; it starts from that copy again, so nothing is lost or added twice.
-        """
-        if self.has_applied(change):
-            return
-        if self.interrupted_change() != change:
-            self._set_aside(partitions, f"_change/{change}")
-        self.replace(combine(self._rows_aside()), partitions)
-        self.record(change)
-
-    def record(self, change: str) -> None:
-        """Note that a named change is complete."""
-        self._folder.mark(f"_applied/{change}")
-
-    def has_applied(self, change: str) -> bool:
-        """Whether a named change is complete."""
-        return self._folder.has(f"_applied/{change}")
-
-    def applied_changes(self) -> list[str]:
-        """The names of all complete changes."""
-        return self._folder.names("_applied")
-
-    def interrupted_change(self) -> str | None:
-        """The name of a `merge_once` that began and did not finish, if there is one."""
-        return next((change for change in self._aside.names("_change") if not self.has_applied(change)), None)
-
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
-
-    @cached_property
-    def _aside(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_aside/rows")
-
-    @cached_property
-    def _columns(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-    def _set_aside(self, partitions: Iterable, marker: str) -> None:
-        self.read(partitions).write.mode("overwrite").parquet(self._aside.path)
-        self._aside.mark(marker)
-
-    def _rows_aside(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._aside.path)
+                self._write_empty(f"{self.path}/{name}")
 
     def _stored(self, partitions: Iterable) -> list[str]:
         names = (f"{self.partition_by}={value}" for value in partitions)
         return [name for name in names if self._folder.has(name)]
-
-    def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._columns)
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
-        rows = rows.to(self._columns)
-        if regroup:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
-        return rows.write.partitionBy(self.partition_by)

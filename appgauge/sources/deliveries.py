@@ -1,88 +1,153 @@
 """Which files of the logs a table has taken in, so that an incremental job reads each exactly once.
 
 No time on a row can tell that: arrivals tie, one log lags the other, and files land long after their stamps.
+A ledger inside the table has each file's version and days, and Spark compares it with the files that are there.
 """
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.clock import DAY
-from appgauge.folders import Folder
 from appgauge.functions.periods import day_start, shifted, utc_day
-from appgauge.sinks.tables import PartitionedTable
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources.events import app_events
-from appgauge.sources.logs import LOGS, read_files, table_files
+from appgauge.sources.files import FILE_KEY, FileChoice, FileLedger, list_files
+from appgauge.sources.logs import LOGS
+from appgauge.workspace import materialize, materialize_measured, release
+
+# A file that has gone is entered without a size.
+_FACTS = "size bigint, modified bigint, days array<date>"
+_DELIVERY_NUMBERS = range(1 << 24)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The `files` of each log at one moment, and the `new_files` among them since the delivery before.
+    """The `new_files` since the delivery before, among all `files` of that moment, and the `days` that they change.
 
-    If files have also gone or changed, as when a log is compacted, the new ones `may_repeat` known rows.
+    If files have also gone or changed, as when a log is compacted, adding the new rows is not enough. The days
+    then include those that the old files held, and they `need_recount` from all their rows.
     """
 
-    spark: SparkSession
     data_dir: str
     number: int
-    files: dict[str, list[str]]
-    new_files: dict[str, list[str]]
-    may_repeat: bool
+    files: DataFrame
+    new_files: FileChoice
+    days: list[date]
+    need_recount: bool
 
     @property
     def name(self) -> str:
         """The name under which the table records the delivery."""
-        return f"delivery-{self.number}"
+        return _name(self.number)
+
+    @property
+    def replaces_days(self) -> bool:
+        """Whether nothing that is stored for the changed days can be built on."""
+        return self.need_recount or self.number == 1
 
     @property
     def events(self) -> DataFrame:
         """The events of the new files."""
-        return self._events_of(self.new_files)
-
-    @cached_property
-    def days(self) -> list[date]:
-        """The days on which those events fall."""
-        return sorted(day for (day,) in self.events.select(utc_day()).distinct().collect())
+        return app_events(*map(self.new_rows, LOGS))
 
     @property
     def whole_days(self) -> DataFrame:
-        """All events of those days, old and new."""
-        if self.new_files == self.files or not self.days:
-            return self.events
+        """All events of the changed days, old and new."""
+        return app_events(*map(self.rows_of_days, LOGS))
+
+    def new_rows(self, log: str) -> DataFrame:
+        """The rows of one log's new files."""
+        return self.new_files.rows(self.data_dir, log).drop("path")
+
+    def rows_of_days(self, log: str) -> DataFrame:
+        """One log's rows of the changed days. Only the files that hold any are opened."""
+        if self.number == 1 or not self.days:
+            return self.new_rows(log)
         first, last = (day_start(F.lit(day)) for day in (self.days[0], self.days[-1]))
         in_range = (F.col("ts") >= first) & (F.col("ts") < shifted(last, DAY))
-        return self._events_of(self.files).where(in_range & utc_day().isin(self.days))
+        return self._files_of_days.rows(self.data_dir, log).where(in_range & utc_day().isin(self.days)).drop("path")
 
-    def _events_of(self, files: dict[str, list[str]]) -> DataFrame:
-        return app_events(*(read_files(self.spark, self.data_dir, log, files[log]) for log in LOGS))
+    @cached_property
+    def _files_of_days(self) -> FileChoice:
+        return FileChoice.of(self.files.where(F.arrays_overlap("days", F.lit(self.days))))
 
 
-def pending_deliveries(data_dir: str, table: PartitionedTable) -> Iterator[Delivery]:
-    """A delivery that a stop interrupted, if any, and then one of the files that have landed since, if any.
+def pending_deliveries(data_dir: str, table: SwitchedTable, logs: Sequence[str] = LOGS) -> Iterator[Delivery]:
+    """A delivery that a stop interrupted, if any, and then one of the files that have changed since, if any.
 
-    The files are listed inside the table before a delivery is handed out, so a retry gets the same ones.
-    It is recorded as applied when the caller comes back for the next.
+    A delivery is entered in the ledger before it is handed out, so a retry gets the same files. It is recorded as
+    applied when the caller comes back for the next. If files have gone before the retry, the interrupted delivery
+    is given up, and the next one recounts its days.
     """
-    listings = Folder(table.spark, f"{table.path}/_deliveries")
-    applied = set(table.applied_changes())
-    for number in count(next(number for number in count(1) if f"delivery-{number}" not in applied)):
-        before = listings.get_json(f"{number - 1}.json") or {log: {} for log in LOGS}
-        interrupted = listings.get_json(f"{number}.json")
-        listing = interrupted or {log: table_files(table.spark, data_dir, log) for log in LOGS}
-        new_files = {log: sorted(dict(listing[log].items() - before[log].items())) for log in LOGS}
-        if not any(new_files.values()):
-            return
-        if not interrupted:
-            listings.put_json(f"{number}.json", listing)
-        may_repeat = any(before[log].items() - listing[log].items() for log in LOGS)
-        files = {log: sorted(listing[log]) for log in LOGS}
-        delivery = Delivery(table.spark, data_dir, number, files, new_files, may_repeat)
-        yield delivery
-        table.record(delivery.name)
-        if not interrupted:
+    ledger = FileLedger(table.spark, f"{table.path}/_ledger", _FACTS)
+    first = bisect_left(_DELIVERY_NUMBERS, True, lo=1, key=lambda number: not table.has_applied(_name(number)))
+    given_up = []
+    for number in count(first):
+        begun = ledger.folder(number - 1).get_json(f"_{_name(number)}.json")
+        files = _Comparison(data_dir, logs, ledger, number, is_entered=bool(begun))
+        delivery = files.resume(**begun) if begun else files.begin(given_up)
+        if begun and files.are_lost:
+            given_up.append(delivery)
+        elif delivery:
+            # The ledger now has a delivery that covers their days.
+            while given_up:
+                table.record(given_up.pop(0).name)
+            yield delivery
+            table.record(delivery.name)
+        release(*files.stored)
+        if not begun:
             return
+
+
+class _Comparison:
+    """The files that are there against the ledger, which has delivery `number` already if that `is_entered`."""
+
+    def __init__(self, data_dir: str, logs: Sequence[str], ledger: FileLedger, number: int, is_entered: bool):
+        self._data_dir, self._logs, self._ledger, self._number = data_dir, logs, ledger, number
+        version, is_present, step = F.struct("size", "modified"), F.isnotnull("path"), number - 1
+        is_same = is_present & version.eqNullSafe(F.col("known"))
+        is_new = is_same & (F.col("step") == step) if is_entered else is_present & ~is_same
+        entries = ledger.through(step if is_entered else step - 1).dropna(subset="size")
+        known = entries.select(*FILE_KEY, version.alias("known"), "days", "step")
+        files, found = materialize_measured(
+            list_files(known.sparkSession, data_dir, logs).join(known, FILE_KEY, "full"),
+            new=FileChoice.outline(is_new),
+            lost=F.count_if(F.isnotnull("known") & ~is_same),
+        )
+        self.stored, self.are_lost = [files], found["lost"] > 0
+        self._unchanged, self._changed = files.where(is_same), files.where(~is_same)
+        self._new = FileChoice(files.where(is_new), *found["new"])
+
+    def resume(self, days: Sequence[str], need_recount: bool) -> Delivery:
+        """The delivery as `begin` noted it."""
+        days = [date.fromisoformat(day) for day in days]
+        return Delivery(self._data_dir, self._number, self._unchanged, self._new, days, need_recount)
+
+    def begin(self, given_up: Sequence[Delivery]) -> Delivery | None:
+        """Find the days of the new files and enter the delivery in the ledger. None if nothing has changed."""
+        need_recount = self.are_lost or bool(given_up)
+        if not self._new.count and not need_recount:
+            return None
+        rows = (self._new.rows(self._data_dir, log).select("path", utc_day().alias("day")) for log in self._logs)
+        held = reduce(DataFrame.union, rows).distinct().groupBy("path").agg(F.collect_list("day").alias("days"))
+        changes = materialize(self._changed.withColumnRenamed("days", "days_before").join(held, "path", "left"))
+        self.stored.append(changes)
+        touched = changes.select(F.explode(F.flatten(F.array_compact(F.array("days", "days_before"))))).distinct()
+        days = sorted({day for (day,) in touched.collect()}.union(*(earlier.days for earlier in given_up)))
+
+        self._ledger.record(self._number - 1, changes, is_kept=F.isnotnull("size"))
+        begun = {"days": list(map(str, days)), "need_recount": need_recount}
+        self._ledger.folder(self._number - 1).put_json(f"_{_name(self._number)}.json", begun)
+        files = self._unchanged.unionByName(changes.dropna(subset="path"), allowMissingColumns=True)
+        return Delivery(self._data_dir, self._number, files, self._new, days, need_recount)
+
+
+def _name(number: int) -> str:
+    return f"delivery-{number}"

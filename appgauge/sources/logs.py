@@ -1,22 +1,34 @@
-"""The input tables, read from a folder in which each is a Parquet file or folder `<table>.parquet`."""
+"""The input tables, read from a folder in which each is a Parquet file or folder `<table>.parquet`.
+
+Batch jobs also take `catalog:<database>` for the folder, and then read the tables of that name in Spark's catalog.
+"""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.clock import DAY, as_utc, midnight
+from appgauge.clock import DAY, WEEK, as_utc, midnight
 from appgauge.folders import Folder
-from appgauge.sources.schemas import TABLES, require_columns
+from appgauge.sources.schemas import TABLES
 
 LOGS = ("feed_actions", "message_actions")
 # A stream works off a backlog in micro-batches of this size, so that a stop does not lose all progress.
 BATCH_BYTES = 256 << 30
+# A stream forgets, and no longer takes in, files that were modified this long before the newest that it has read.
+OLDEST_FILE = WEEK
+
+
+def input_database(data_dir: str) -> str | None:
+    """The catalog's database that an input names, or None if it is a folder."""
+    scheme, _, database = str(data_dir).partition(":")
+    return database if scheme == "catalog" else None
 
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
+    if input_database(data_dir):
+        raise ValueError("This job works on the files of the logs, so its input must be a folder.")
     return f"{data_dir}/{table}.parquet"
 
 
@@ -30,6 +42,8 @@ def rewritten_path(spark: SparkSession, data_dir: str, new_dir: str, table: str)
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema."""
+    if database := input_database(data_dir):
+        return spark.table(f"{database}.{table}")
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
@@ -48,29 +62,10 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
 
 
-def file_name(table: str) -> Column:
-    """The path of a row's file from its table on; empty if the table is one file."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(path, rf"^.*/{table}\.parquet(?=/)|^.*/{table}\.parquet$", "")
-
-
-def table_files(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
-    """The version, by size and time, of each of a table's files under its `file_name`. No file is opened."""
-    version = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
-    files = spark.read.load(table_path(data_dir, table), "binaryFile").select(file_name(table), version)
-    return dict(sorted(files.collect()))
-
-
-def read_files(spark: SparkSession, data_dir: str, table: str, names: Sequence[str]) -> DataFrame:
-    """The rows of some of a table's files."""
-    if not names:
-        return read_table(spark, data_dir, table).limit(0)
-    return spark.read.schema(TABLES[table]).parquet(*(table_path(data_dir, table) + name for name in names))
-
-
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", BATCH_BYTES)
+    limits = {"maxBytesPerTrigger": BATCH_BYTES, "maxFileAge": f"{OLDEST_FILE.days}d"}
+    reader = spark.readStream.schema(TABLES[table]).options(**limits)
     path = table_path(data_dir, table)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     return reader.parquet(path if Folder(spark, path).exists() else f"{data_dir}/{{{table}.parquet}}")
@@ -82,12 +77,6 @@ def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return feed, messages
 
 
-def check_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = LOGS) -> None:
-    """Fail if a stored table lacks a declared column, which Spark would otherwise read as nulls."""
-    for table in tables:
-        require_columns(table, spark.read.parquet(table_path(data_dir, table)).schema)
-
-
 def between_instants(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Rows with `start <= ts < end`. In a log laid out by `event_date`, other days are not even opened."""
     start, end = as_utc(start), as_utc(end)

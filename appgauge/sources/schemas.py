@@ -36,7 +36,7 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def require_columns(table: str, actual: StructType) -> None:
+def require_columns(table: str, actual: StructType, file: str | None = None) -> None:
     """Raise `SchemaError` unless `actual` has all of the table's declared columns. Others may be added."""
     found = {field.name: field.dataType.simpleString() for field in actual}
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(TABLES[table])}
@@ -46,4 +46,4 @@ def require_columns(table: str, actual: StructType) -> None:
         if found.get(name) != kind
     ]
     if faults:
-        raise SchemaError(f"{table}: {'; '.join(faults)}")
+        raise SchemaError(f"{file or table}: {'; '.join(faults)}")

@@ -4,6 +4,6 @@ Each job takes in what has landed since its checkpoint and returns its table. Wi
 '1 minute', it keeps running instead. Every write of a micro-batch can be repeated, so a job that is
 restarted after a stop loses no row and counts none twice.
 
-Jobs that accept rows however late keep their keys in Spark's RocksDB state store, without a watermark, so a
-micro-batch reads and shuffles only what belongs to its own keys. That state grows with the history.
+Jobs that accept rows however late keep their recent keys in Spark's RocksDB state store and reload older ones from
+a table, so a micro-batch shuffles only what belongs to its own keys, and the state does not grow with the history.
 """

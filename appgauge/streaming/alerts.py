@@ -1,4 +1,8 @@
-"""Alerts on buckets as they close: metrics outside their recent range, and products that fall silent."""
+"""Alerts on buckets as they close: metrics outside their recent range, and products that fall silent.
+
+A batch judges its own buckets against a small state that the batch before left: a list of the last points for each
+metric, and the last sign of life for each product. It never reads earlier buckets, however long a product was quiet.
+"""
 
 from datetime import timedelta
 
@@ -9,14 +13,15 @@ from appgauge.clock import BUCKET
 from appgauge.functions.counts import sum_if
 from appgauge.functions.periods import seconds_between, shifted, utc_day, utc_label
 from appgauge.operators.fences import BASELINE_LENGTH, BORDER_FACTOR, is_outside, with_rolling_borders
+from appgauge.operators.ranking import top_per_group
 from appgauge.plans.alerts.metrics import SERIES, metric_points
 from appgauge.plans.alerts.poll import CHART_POINTS, CHARTS, publish_verdicts, with_charts
 from appgauge.sinks.outbox import Outbox
-from appgauge.sinks.tables import PartitionedTable
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources.events import PRODUCTS
 from appgauge.streaming.closing import GRACE, NO_LAG, Closing, close_buckets
 from appgauge.streaming.journal import Journal
-from appgauge.workspace import materialize_counted, output_folder
+from appgauge.workspace import materialize_counted, materialize_measured, output_folder
 
 ALERTS = (
     "product string, metric string, period timestamp, value double, lower_border double, upper_border double, day date"
@@ -25,6 +30,14 @@ OUTAGES = (
     "product string, first_period timestamp, last_period timestamp, silent_buckets bigint, other_events bigint, "
     "recovered boolean, day date"
 )
+_RECENT_POINTS = "product string, metric string, recent array<struct<period: timestamp, value: double>>"
+_LAST_HEARD = "product string, last_heard timestamp, other_events bigint"
+
+
+def last_points(points: DataFrame, count: int) -> DataFrame:
+    """For each metric, its last `count` points as the list `recent`."""
+    last = top_per_group(points, SERIES, [F.desc("period")], count)
+    return last.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("period", "value"))).alias("recent"))
 
 
 def stream_metric_alerts(
@@ -47,11 +60,14 @@ def stream_metric_alerts(
     alerts, outbox = Journal(spark, f"{job_dir}/alerts", ALERTS), Outbox(spark, output_dir)
 
     def raise_alerts(closing: Closing) -> None:
-        recent = closing.recent_buckets(baseline_length + CHART_POINTS)
-        points = with_charts(with_rolling_borders(metric_points(recent, ["day"]), SERIES, baseline_length, factor))
-        raised, count = materialize_counted(points.where((F.col("period") >= closing.start) & is_outside()))
-        if count:
-            alerts.add(raised.drop("points"), closing.batch_id)
+        earlier = closing.carried(_RECENT_POINTS).select(*SERIES, F.inline("recent"))
+        points = with_rolling_borders(earlier.union(metric_points(closing.buckets)), SERIES, baseline_length, factor)
+        is_raised = (F.col("period") >= closing.start) & is_outside()
+        judged, found = materialize_measured(with_charts(points), alerts=F.count_if(is_raised))
+        closing.carry(last_points(judged, baseline_length + CHART_POINTS))
+        if found["alerts"]:
+            raised = judged.where(is_raised)
+            alerts.add(raised.drop("points").withColumn("day", utc_day("period")), closing.batch_id)
             publish_verdicts(outbox, raised, f"batch-{closing.batch_id}")
 
     close_buckets(spark, data_dir, job_dir, PRODUCTS, grace, every, raise_alerts, max_lag)
@@ -73,30 +89,38 @@ def stream_alert_attachments(
     return charts.join(alerts.withColumnRenamed("period", "alert_period"), [*SERIES, "alert_period"], "left_semi")
 
 
-def outages(buckets: DataFrame, end: Column) -> DataFrame:
-    """Each run of empty buckets that follows one of a product's `buckets`, up to its next or to `end`."""
-    is_own, in_order = F.col("product") == F.col("watched"), Window.partitionBy("watched").orderBy("period")
-    silent_from, resumed = shifted("period", BUCKET), F.lead("period").over(in_order)
-    silent_until = F.coalesce(resumed, end)
+def signs_of_life(buckets: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each bucket in which a product was `last_heard`, when it `resumed`, and the `other_events` in between.
+
+    `earlier` has such a row for each product's last bucket before these, with the other's events since then.
+    """
+    in_order, period = Window.partitionBy("product").orderBy("period"), F.col("period")
+    watched = buckets.select(F.explode(F.lit(list(PRODUCTS))).alias("watched"), "product", "period", "events")
+    is_own = F.col("product") == F.col("watched")
     return (
-        buckets.withColumn("watched", F.explode(F.lit(list(PRODUCTS))))
-        .withColumn("last_heard", F.max(F.when(is_own, F.col("period"))).over(in_order))
+        earlier.select("product", F.col("last_heard").alias("period"), F.lit(True).alias("is_own"), "other_events")
+        .union(watched.select("watched", "period", is_own, F.when(is_own, 0).otherwise(F.col("events"))))
+        .withColumn("last_heard", F.max(F.when(F.col("is_own"), period)).over(in_order))
         .dropna(subset="last_heard")
-        .groupBy("watched", "last_heard")
-        .agg(sum_if(F.col("period") > F.col("last_heard"), "events").alias("other_events"))
-        .withColumnRenamed("last_heard", "period")
-        .select(
-            F.col("watched").alias("product"),
-            silent_from.alias("first_period"),
-            shifted(silent_until, -BUCKET).alias("last_period"),
-            (seconds_between(silent_from, silent_until) / BUCKET.total_seconds()).cast("long").alias("silent_buckets"),
-            "other_events",
-            resumed.isNotNull().alias("recovered"),
-        )
-        .where(F.col("silent_buckets") > 0)
+        .groupBy("product", "last_heard")
+        .agg(sum_if(F.col("is_own") | (period > F.col("last_heard")), "other_events").alias("other_events"))
+        .withColumn("resumed", F.lead("last_heard").over(Window.partitionBy("product").orderBy("last_heard")))
     )
 
 
+def outages(signs: DataFrame, end: Column) -> DataFrame:
+    """Each run of empty buckets that follows one of the `signs_of_life`, up to the next or to `end`."""
+    silent_from, silent_until = shifted("last_heard", BUCKET), F.coalesce("resumed", end)
+    return signs.select(
+        "product",
+        silent_from.alias("first_period"),
+        shifted(silent_until, -BUCKET).alias("last_period"),
+        (seconds_between(silent_from, silent_until) / BUCKET.total_seconds()).cast("long").alias("silent_buckets"),
+        "other_events",
+        F.isnotnull("resumed").alias("recovered"),
+    ).where(F.col("silent_buckets") > 0)
+
+
 def stream_outage_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -113,10 +137,12 @@ def stream_outage_alerts(
     """
     output_dir = output_folder(spark, output_dir)
     job_dir = f"{output_dir}/live_outages"
-    table, outbox = PartitionedTable(spark, f"{job_dir}/outages", OUTAGES, "day"), Outbox(spark, output_dir)
+    table, outbox = SwitchedTable(spark, f"{job_dir}/outages", OUTAGES, "day"), Outbox(spark, output_dir)
 
     def note_outages(closing: Closing) -> None:
-        found = outages(closing.recent_buckets(1), closing.end)
+        signs = signs_of_life(closing.buckets, closing.carried(_LAST_HEARD))
+        closing.carry(signs.where(F.isnull("resumed")).drop("resumed"))
+        found = outages(signs, closing.end)
         changed, count = materialize_counted(found.where(shifted("last_period", BUCKET) >= closing.start))
         if count:
             table.upsert(changed.withColumn("day", utc_day("first_period")), ["product", "first_period"])

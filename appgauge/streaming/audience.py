@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.periods import utc_day
 from appgauge.plans.sketches.reach import user_sketch
-from appgauge.sinks.tables import PartitionedTable
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources.events import app_events
 from appgauge.sources.logs import stream_logs
 from appgauge.streaming.runner import for_each_batch
@@ -23,7 +23,7 @@ def stream_approx_active_users(
     enough to keep, so there is no watermark and late rows always count.
     """
     job_dir = f"{output_folder(spark, output_dir)}/live_audience"
-    table = PartitionedTable(spark, f"{job_dir}/windows", WINDOWS, "day")
+    table = SwitchedTable(spark, f"{job_dir}/windows", WINDOWS, "day")
     windows = (
         app_events(*stream_logs(spark, data_dir))
         .groupBy("product", F.window("ts", "1 hour", "15 minutes"))

@@ -14,7 +14,7 @@ from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import broadcast_if_small
 from appgauge.operators.spans import join_sessions, session_pieces
 from appgauge.plans.behaviour.journeys import SESSION_PAUSE
-from appgauge.sinks.tables import PartitionedTable
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources.events import feed_events, is_like, is_view
 from appgauge.sources.logs import stream_table
 from appgauge.streaming.journal import Journal
@@ -46,7 +46,7 @@ def stream_feed_sessions(
     that they supersede. A day is compacted once it has gathered many such changes.
     """
     job_dir = f"{output_folder(spark, output_dir)}/live_feed_sessions"
-    table = PartitionedTable(spark, f"{job_dir}/sessions", SESSIONS, "end_day", ("user_id",))
+    table = SwitchedTable(spark, f"{job_dir}/sessions", SESSIONS, "end_day", ("user_id",))
     counts = ("events", "views", "likes")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +54,6 @@ def stream_feed_sessions(
             return _latest_versions(versions.where(F.col("batch_id") < batch_id))
 
         pieces = materialize(session_pieces(batch, ["user_id"], pause, counts))
-        table.recover()
         days = _days_within_reach(table, pieces, pause)
         table.compact(days, before_this_batch)
         theirs = table.read(days).join(broadcast_if_small(pieces.select("user_id").distinct()), "user_id", "left_semi")
@@ -108,7 +107,7 @@ def stream_view_conversion(
     """
     job_dir = f"{output_folder(spark, output_dir)}/live_view_conversion"
     journal = Journal(spark, f"{job_dir}/journal", ACTIONS)
-    table = PartitionedTable(spark, f"{job_dir}/buckets", CONVERSIONS, "day")
+    table = SwitchedTable(spark, f"{job_dir}/buckets", CONVERSIONS, "day")
 
     def credit(batch: DataFrame, batch_id: int) -> None:
         earliest = F.min(F.unix_seconds(bucket_start(shifted("ts", -window))))
@@ -133,7 +132,7 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, ["user_id", "session_start", "session_end"], newest_first).where("is_current")
 
 
-def _days_within_reach(table: PartitionedTable, pieces: DataFrame, pause: timedelta) -> list[date]:
+def _days_within_reach(table: SwitchedTable, pieces: DataFrame, pause: timedelta) -> list[date]:
     """The days within a pause of any piece, and the later ones with a session that began by then."""
     first, last = slot_number(shifted("session_start", -pause), DAY), slot_number(shifted("session_end", pause), DAY)
     numbers = explode_range(pieces, "number", first, last).select(F.date_from_unix_date(F.col("number").cast("int")))

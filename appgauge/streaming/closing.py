@@ -9,6 +9,8 @@ therefore held at the first arrival of the files that are still waiting, and the
 Where the logs are delivered independently, `max_lag` holds the clock at the slowest log, but never further than
 that behind the fastest. A log that lags by no more then loses no rows, and a silent one delays buckets by as much.
 The lag is rounded up to whole buckets.
+
+Which files are read and which are waiting is kept in a ledger table, so a batch's progress is a few numbers.
 """
 
 import math
@@ -26,16 +28,19 @@ from appgauge.functions.counts import one_if, sums
 from appgauge.functions.periods import bucket_start, shifted, slot_number, slot_start, utc_day
 from appgauge.plans.alerts.metrics import BUCKET_COUNTS, as_message_buckets
 from appgauge.sources.events import FEED, MESSENGER, PRODUCTS, is_like, is_view
-from appgauge.sources.logs import LOGS, file_name, read_files, stream_table, table_files
+from appgauge.sources.files import FILE_KEY, FileChoice, FileLedger, file_facts, file_name, list_files
+from appgauge.sources.logs import LOGS, OLDEST_FILE, stream_table
 from appgauge.streaming.journal import Journal
 from appgauge.streaming.runner import for_each_batch
-from appgauge.workspace import materialize, output_folder
+from appgauge.workspace import materialize, materialize_measured, output_folder
 
 GRACE, NO_LAG = timedelta(minutes=10), timedelta(0)
 
 _COUNTS = "events bigint, views bigint, likes bigint, messages bigint"
 BUCKETS = f"product string, period timestamp, active_users bigint, {_COUNTS}, day date"
 _OPEN_USERS = f"product string, period timestamp, user_id bigint, {_COUNTS}"
+# `first_arrival` is null for a file with nothing more to come.
+_FILES = "modified bigint, first_arrival bigint"
 _LOG_OF = dict(zip(PRODUCTS, LOGS))
 # The number of a bucket some 250,000 years ago.
 _BEFORE_ALL = -(1 << 33)
@@ -43,37 +48,43 @@ _BEFORE_ALL = -(1 << 33)
 
 @dataclass(frozen=True)
 class Closing:
-    """What one batch closed: the buckets from `start` up to `end`. Those with rows are in `buckets` by now."""
+    """What one batch closed: the buckets from `start` up to `end`, of which `buckets` has those with rows.
+
+    Closings are numbered from 0, and each can hand a small table of state to the next.
+    """
 
-    buckets: Journal
+    buckets: DataFrame
     batch_id: int
     start: Column
     end: Column
+    number: int
+    state_dir: str
 
-    def recent_buckets(self, count: int) -> DataFrame:
-        """The newly closed buckets, and the days before them as far back as each product's last `count` lie."""
-        days = self.buckets.days()
-        first_new = next((place for place, day in enumerate(days) if self.buckets.has(day, self.batch_id)), len(days))
-        if first_new > 2:
-            recent = self.buckets.read(days[first_new - 2 :])
-            earlier = recent.where(F.col("period") < self.start).groupBy("product").count()
-            if earlier.where(F.col("count") >= count).count() == len(PRODUCTS):
-                return recent
-        return self.buckets.read()
+    def carried(self, schema: str) -> DataFrame:
+        """The state that the closing before this one left."""
+        spark = self.buckets.sparkSession
+        if not self.number:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet(f"{self.state_dir}/carried_{(self.number - 1) % 2}")
+
+    def carry(self, state: DataFrame) -> None:
+        """Leave state for the next closing. A replay of this one still finds what it was given."""
+        state.write.parquet(f"{self.state_dir}/carried_{self.number % 2}", "overwrite")
 
 
 @dataclass(frozen=True)
 class _Progress:
     """Where a stream stands after a batch. A time is given as the number of the first bucket then still open.
 
-    For each product, `last_arrivals` has the time of the latest arrival read. `first_arrivals` has that of the first
-    arrival of each waiting file, and None for a file with nothing to come.
+    For each product, `last_arrivals` has the time of the latest arrival read. `newest_file` is when the newest file
+    read was modified, in milliseconds, and `closings` counts the batches that have closed buckets.
     """
 
     batch_id: int = -1
     last_arrivals: dict[str, int] = field(default_factory=dict)
     first_open: int = _BEFORE_ALL
-    first_arrivals: dict[str, dict[str, int | None]] = field(default_factory=dict)
+    newest_file: int = 0
+    closings: int = 0
 
 
 def close_buckets(
@@ -88,20 +99,21 @@ def close_buckets(
 ) -> DataFrame:
     """Follow the products' logs, and return their closed buckets. `on_closing` must be safe to repeat.
 
-    `job_dir` gets the tables `buckets` and `late_rows`. The only state is the counts per user of the buckets
-    that are still open. Batches write it to two places in turn, so a replay finds its predecessor's intact.
+    `job_dir` gets the tables `buckets` and `late_rows`. The state is the ledger and the counts per user of the buckets
+    that are still open. Batches write those to two places in turn, so a replay finds its predecessor's intact.
     """
     if max_lag < NO_LAG:
         raise ValueError("The lag must not be negative.")
     logs = (
         stream_table(spark, data_dir, _LOG_OF[product]).withColumns(
-            {"product": F.lit(product), "file": file_name(_LOG_OF[product])}
+            {"product": F.lit(product), "log": F.lit(_LOG_OF[product]), **file_facts()}
         )
         for product in products
     )
     stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), logs)
     buckets, states = Journal(spark, f"{job_dir}/buckets", BUCKETS), Folder(spark, f"{job_dir}/state")
     late_rows = Journal(spark, f"{job_dir}/late_rows", f"{stream.schema.toNullable().toDDL()}, day date")
+    ledger = FileLedger(spark, f"{job_dir}/ledger", _FILES)
     open_at_arrival = slot_number(shifted("arrived_at", -grace), BUCKET)
     views, likes = (is_view(), is_like()) if FEED in products else (F.lit(False), F.lit(False))
     counted = {"events": F.lit(True), "views": views, "likes": likes, "messages": F.col("product") == MESSENGER}
@@ -113,7 +125,7 @@ def close_buckets(
         is_late = slot_number("ts", BUCKET) < F.greatest(open_at_arrival, F.lit(before.first_open))
         now = _Progress(**states.get_json(f"{ours}.json") or {})
         if now.batch_id != batch_id:
-            now = _advance(before, batch, data_dir, products, open_at_arrival, max_lag)
+            now = _advance(before, batch, ledger, data_dir, products, open_at_arrival, max_lag)
             states.put_json(f"{ours}.json", asdict(now))
         late_rows.add(batch.where(is_late).withColumn("day", utc_day("arrived_at")), batch_id, regroup=False)
 
@@ -125,9 +137,10 @@ def close_buckets(
         users.where(F.col("period") >= end).write.parquet(f"{states.path}/open_{ours}", "overwrite")
         if now.first_open > before.first_open:
             closed = users.where(F.col("period") < end).groupBy("product", "period", utc_day("period").alias("day"))
-            buckets.add(closed.agg(F.count("*").alias("active_users"), *sums(*BUCKET_COUNTS)), batch_id)
+            added = buckets.add(closed.agg(F.count("*").alias("active_users"), *sums(*BUCKET_COUNTS)), batch_id)
             if on_closing:
-                on_closing(Closing(buckets, batch_id, start, end))
+                stored = buckets.read_batch(batch_id, added["days"])
+                on_closing(Closing(stored, batch_id, start, end, before.closings, states.path))
 
     for_each_batch(stream, job_dir, take_in, every)
     return buckets.read()
@@ -147,21 +160,46 @@ def stream_closed_message_buckets(
 
 
 def _advance(
-    before: _Progress, batch: DataFrame, data_dir: str, products: Sequence[str], arrival: Column, max_lag: timedelta
+    before: _Progress,
+    batch: DataFrame,
+    ledger: FileLedger,
+    data_dir: str,
+    products: Sequence[str],
+    arrival: Column,
+    max_lag: timedelta,
 ) -> _Progress:
-    """Move the clock over a batch. A file that has landed but is not in a batch yet is looked at once."""
-    spark, first_arrivals, last_arrivals = batch.sparkSession, {}, {}
-    read = batch.groupBy("product", "file").agg(F.max(arrival).alias("last")).collect()
-    for product in products:
-        log = _LOG_OF[product]
-        known = before.first_arrivals.get(product, {}) | {row.file: None for row in read if row.product == product}
-        landed = table_files(spark, data_dir, log)
-        if unknown := [name for name in landed if name not in known]:
-            known |= read_files(spark, data_dir, log, unknown).groupBy(file_name(log)).agg(F.min(arrival)).collect()
-        first_arrivals[product] = {name: known.get(name) for name in landed}
-        arrivals = (row.last for row in read if row.product == product)
-        last_arrivals[product] = max([before.last_arrivals.get(product, _BEFORE_ALL), *arrivals])
+    """Move the clock over a batch and enter its files in the ledger. A file that waits is looked at once."""
+    batch_id, logs = before.batch_id + 1, [_LOG_OF[product] for product in products]
+    latest = {product: F.max(F.when(F.col("log") == _LOG_OF[product], F.col("last"))) for product in products}
+    read = batch.groupBy("log", "path", "modified").agg(F.max(arrival).alias("last"))
+    read, seen = materialize_measured(
+        read.withColumn("name", file_name(F.col("log"), "path")), newest=F.max("modified"), **latest
+    )
+    last_arrivals = {name: _greatest(before.last_arrivals.get(name, _BEFORE_ALL), seen[name]) for name in products}
+    newest_file = _greatest(before.newest_file, seen["newest"])
+
+    is_recent = F.col("modified") >= newest_file - OLDEST_FILE // timedelta(milliseconds=1)
+    landed = list_files(batch.sparkSession, data_dir, logs).where(is_recent).join(read, FILE_KEY, "left_anti")
+    known, is_unknown = ledger.through(batch_id - 1).drop("modified"), F.isnull("step")
+    waiting, found = materialize_measured(
+        landed.join(known, FILE_KEY, "left").where(is_unknown | F.isnotnull("first_arrival")),
+        unknown=FileChoice.outline(is_unknown),
+        first=F.min("first_arrival"),
+    )
+    entries, first_arrivals = read.select(*FILE_KEY, "modified", F.lit(None).alias("first_arrival")), [found["first"]]
+    if (unknown := FileChoice(waiting.where(is_unknown), *found["unknown"])).count:
+        rows = reduce(DataFrame.union, (unknown.rows(data_dir, log).select("path", "arrived_at") for log in logs))
+        firsts = rows.groupBy("path").agg(F.min(arrival).alias("first_arrival"))
+        looked_at = unknown.files.drop("first_arrival").join(firsts, "path", "left").select(*entries.columns)
+        looked_at, found = materialize_measured(looked_at, first=F.min("first_arrival"))
+        entries, first_arrivals = entries.union(looked_at), [*first_arrivals, found["first"]]
+    ledger.record(batch_id, entries, is_kept=is_recent)
+
     clock = max(min(last_arrivals.values()), max(last_arrivals.values()) - math.ceil(max_lag / BUCKET))
-    waiting = [first for files in first_arrivals.values() for first in files.values() if first is not None]
-    first_open = max(before.first_open, min([clock, *waiting]))
-    return _Progress(before.batch_id + 1, last_arrivals, first_open, first_arrivals)
+    first_open = max(before.first_open, min(time for time in (clock, *first_arrivals) if time is not None))
+    closings = before.closings + (first_open > before.first_open)
+    return _Progress(batch_id, last_arrivals, first_open, newest_file, closings)
+
+
+def _greatest(known: int, measured: int | None) -> int:
+    return known if measured is None else max(known, measured)

@@ -1,13 +1,18 @@
 """Messages on their way in: parsed from exports, and freed of redeliveries."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from appgauge.functions.periods import utc_day
+from appgauge.operators.skew import broadcast_if_small
 from appgauge.sources.exports import MESSAGE_LAYOUT, parse_exports, rejected_lines, valid_lines
 from appgauge.sources.logs import stream_table
 from appgauge.sources.schemas import MESSAGE_EVENT, MESSAGE_EVENT_FIELDS
 from appgauge.streaming.journal import Journal
-from appgauge.streaming.runner import for_each_batch, run_streams
+from appgauge.streaming.runner import run_streams
+from appgauge.streaming.tally import HORIZON, Tally, Touched
 from appgauge.workspace import output_folder
 
 
@@ -26,14 +31,30 @@ def stream_message_tsv_ingest(
 
 
 def stream_message_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon: timedelta = HORIZON,
+    every: str | None = None,
 ) -> DataFrame:
     """Pass each message on once, although the transport redelivers some, even days later.
 
-    The state store remembers every message, so a batch looks up only its own.
+    The state store remembers the messages within the `horizon`. An older one is looked up in the clean table's day.
     """
     job_dir = f"{output_folder(spark, output_dir)}/clean_messages"
     clean = Journal(spark, f"{job_dir}/messages", f"{MESSAGE_EVENT}, day date")
-    messages = stream_table(spark, data_dir, "message_actions").select(*MESSAGE_EVENT_FIELDS).dropDuplicates()
-    for_each_batch(messages.withColumn("day", utc_day()), job_dir, clean.add, every)
+    tally = Tally(["day", *MESSAGE_EVENT_FIELDS], ["copies"], horizon)
+
+    def pass_on(touched: Touched) -> None:
+        new = touched.live.where(F.col("copies") == F.col("total.copies")).select(*tally.key)
+        if touched.late_days:
+            late, sender_and_time = touched.late.select(*tally.key), ["user_id", "ts"]
+            passed = clean.read(touched.late_days, F.col("batch_id") < touched.batch_id)
+            alike = passed.join(broadcast_if_small(late.select(*sender_and_time)), sender_and_time, "left_semi")
+            new = new.union(late.subtract(alike.select(*tally.key)))
+        clean.add(new, touched.batch_id)
+
+    messages = stream_table(spark, data_dir, "message_actions").withColumns({"day": utc_day(), "copies": F.lit(1)})
+    tally.follow(tally.stamped(messages, F.col("ts")), messages, job_dir, pass_on, every)
     return clean.read().drop("day")

@@ -1,12 +1,11 @@
 """A table to which each micro-batch adds its rows exactly once."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.folders import Folder
 from appgauge.functions.counts import named
 from appgauge.sinks.tables import PartitionedTable
 
@@ -39,9 +38,13 @@ class Journal:
         """The days that have rows."""
         return self._table.days()
 
-    def has(self, day: date, batch_id: int) -> bool:
-        """Whether a batch stored rows on this day."""
-        return Folder(self._table.spark, self._table.path).has(f"{self._table.partition_by}={day}/batch_id={batch_id}")
+    def read_batch(self, batch_id: int, days: Sequence[date]) -> DataFrame:
+        """The rows that one batch stored on its `days`. No other batch's folders are listed."""
+        table = self._table
+        if not days:
+            return self.read([])
+        folders = (f"{table.path}/{table.partition_by}={day}/batch_id={batch_id}" for day in days)
+        return table.spark.read.schema(table.schema).option("basePath", table.path).parquet(*folders).drop("batch_id")
 
     def read(self, days: Iterable[date] | None = None, batches: Column | None = None) -> DataFrame:
         """The stored rows, or only those of some days, or of the batches whose `batch_id` meets a condition."""

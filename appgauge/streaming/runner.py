@@ -19,6 +19,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job emits anything when state expires, so that can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Hold the sketches of weeks of windows in memory, so that catching up does not sort the events.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -1,6 +1,7 @@
 """Builders for small input tables, and comparison of results with DuckDB."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -158,6 +159,31 @@ def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
         yield
 
 
+def forget_last_commits(output: str) -> None:
+    """Make every stream replay its last batch, as after a stop between its writes and its commit."""
+    for commits in Path(output).glob("**/checkpoints/*/commits"):
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for file in (commits / str(last), commits / f".{last}.crc"):
+            file.unlink(missing_ok=True)
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Blank some files for a while, keeping their sizes and times, so that a job fails if it opens any."""
+    originals = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+
+    def write_all(convert):
+        for file, (content, modified) in originals.items():
+            file.write_bytes(convert(content))
+            os.utime(file, ns=(modified, modified))
+
+    write_all(lambda content: bytes(len(content)))
+    try:
+        yield
+    finally:
+        write_all(bytes)
+
+
 def files_in(folder: str | Path) -> set[Path]:
     """The data files below a folder. Each write names its files anew, so these show what was rewritten."""
     return set(Path(folder).rglob("part-*"))

@@ -31,7 +31,8 @@ def test_a_restarted_run_completes_the_work_without_duplicates(spark, run, awkwa
     assert Outbox(spark, output).read().where("channel = 'reports'").count() == 2
     run(*ROUTINES)
     assert_same(Outbox(spark, output).read(), run_sql(awkward_dir, SCHEDULED_RUN_OUTBOX_SQL))
-    stored = spark.read.parquet(f"{output}/outbox")
+    Outbox(spark, output).register("restarted_outbox")
+    stored = spark.table("restarted_outbox")
     assert_same(stored.drop("day", "attachments"), Outbox(spark, output).read(), ignore=[])
     assert values(stored.where("size(attachments) = 0"), "kind") == [("app_report",)]
     assert_same(segment_table(spark, output).read(), run_sql(awkward_dir, SEGMENT_ETL_DAILY_SQL))

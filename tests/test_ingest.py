@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from appgauge.plans.ingest.compaction import feed_log_compaction
 from appgauge.plans.ingest.exports import feed_export_merge, feed_tsv_ingest, missing_events
 from appgauge.plans.ingest.extract import feed_user_day_extract, query_logs
-from appgauge.plans.ingest.profiles import user_profile_upsert
+from appgauge.plans.ingest.profiles import profile_table, user_profile_upsert
 from appgauge.plans.ingest.quality import event_log_validation
 from appgauge.plans.ingest.sql import USER_DAY_INCREMENTAL_MERGE_SQL, USER_PROFILE_UPSERT_SQL
 from appgauge.plans.ingest.user_days import user_day_incremental_merge
 from appgauge.plans.reports.feed import feed_daily_report
 from appgauge.sinks.delimited import read_tsv, write_tsv
-from appgauge.sinks.tables import PartitionedTable
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources.exports import FEED_LAYOUT, parse_exports, valid_lines
 from appgauge.sources.logs import LOGS, read_feed, read_table
 from appgauge.streaming.totals import stream_daily_kpis
@@ -136,7 +136,7 @@ def test_the_user_day_merge_survives_a_stop_and_rows_that_arrive_meanwhile(spark
     data_dir = land(inbox, **arrivals("2024-01-15", "2024-01-23 00:30"))
     user_day_incremental_merge(spark, data_dir, output)
     land(inbox, **arrivals("2024-01-23 00:30", "2024-01-24"))
-    with stopping_at(PartitionedTable, "record"):
+    with stopping_at(SwitchedTable, "record"):
         user_day_incremental_merge(spark, data_dir, output)
     land(inbox, **arrivals("2024-01-24", "2024-03-01"))
 
@@ -173,11 +173,14 @@ def test_tied_lagging_and_backdated_arrivals_and_renamed_files_equal_a_fresh_run
 
 
 def test_an_upsert_leaves_stored_profiles_untouched_until_they_are_compacted(spark, inbox, output, monkeypatch):
+    def current_files():
+        return set(profile_table(spark, output).read().inputFiles())
+
     user_profile_upsert(spark, land(inbox, feed_actions=[view(user) for user in range(40)]), output)
-    stored = files_in(output)
+    stored = current_files()
     user_profile_upsert(spark, land(inbox, feed_actions=[view(1, "2024-01-27", age=21)]), output)
-    assert stored < files_in(output) and len(files_in(output) - stored) == 1
+    assert stored < current_files() and len(current_files() - stored) == 1
 
-    monkeypatch.setattr("appgauge.sinks.tables.MOST_APPENDS", 1)
+    monkeypatch.setattr("appgauge.sinks.switched.MOST_APPENDS", 1)
     profiles = user_profile_upsert(spark, land(inbox, feed_actions=[view(1, "2024-01-26", age=99)]), output)
-    assert len(stored - files_in(output)) == 1 and values(profiles, "age") == [(20,)] * 39 + [(21,)]
+    assert len(stored - current_files()) == 1 and values(profiles, "age") == [(20,)] * 39 + [(21,)]

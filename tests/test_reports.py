@@ -99,7 +99,8 @@ def test_the_comparison_sees_only_the_last_15_days_even_if_the_latest_is_old(spa
 def test_the_comparison_is_one_ordered_csv_file_even_without_a_previous_week(spark, five_users, output):
     week_over_week_export(spark, five_users, output)
     week_over_week_export(spark, five_users, output)
-    (file,) = files_in(f"{output}/attachments/week_comparison")
+    folder = dict(values(Outbox(spark, output).links(), "attachment", "folder"))["table"]
+    (file,) = files_in(folder.removeprefix("file:"))
     rows = [line.split(",")[:3] for line in file.read_text().splitlines()]
     assert rows == [
         ["period_label", "active_users", "views"],

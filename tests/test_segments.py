@@ -12,7 +12,7 @@ from appgauge.plans.segments.metrics import segment_metrics
 from appgauge.plans.segments.sql import SEGMENT_BACKFILL_SQL, SEGMENT_ETL_DAILY_SQL, SEGMENT_METRICS_SQL
 from appgauge.plans.segments.sync import database_sync
 from appgauge.plans.segments.upkeep import reconcile_segments, repair_segments, segment_table_repair
-from appgauge.sinks.tables import PartitionedTable
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources.database import Database
 from appgauge.sources.logs import LOGS, read_logs, read_table
 from appgauge.sources.schemas import SEGMENT_COUNTS, SOURCE_NAMES
@@ -68,12 +68,12 @@ def test_every_dimension_has_the_same_totals(spark, awkward_dir):
 
 def test_a_rerun_replaces_its_day_and_no_other(spark, awkward_dir, empty_dir, output):
     segment_etl_daily(spark, awkward_dir, output, run_date=date(2024, 1, 25))
-    other_day = files_in(f"{output}/segments/event_date=2024-01-24")
+    other_day = files_in(f"{output}/segments/_sides/event_date=2024-01-24")
     first = values(segment_etl_daily(spark, awkward_dir, output))
     assert values(segment_etl_daily(spark, awkward_dir, output)) == first
     assert values(segment_etl_daily(spark, awkward_dir, output, append=True)) == sorted(first * 2)
     assert values(segment_etl_daily(spark, empty_dir, output)) == []
-    assert other_day and files_in(f"{output}/segments/event_date=2024-01-24") == other_day
+    assert other_day and files_in(f"{output}/segments/_sides/event_date=2024-01-24") == other_day
 
 
 def test_a_named_table_shows_every_loaded_day_to_sql(spark, awkward_dir, output):
@@ -83,9 +83,9 @@ def test_a_named_table_shows_every_loaded_day_to_sql(spark, awkward_dir, output)
 
 
 def test_a_stopped_backfill_goes_on_where_it_was(spark, awkward_dir, output):
-    with stopping_at(PartitionedTable, "replace", call=3):
+    with stopping_at(SwitchedTable, "replace", call=3):
         segment_backfill(spark, awkward_dir, output, days_per_step=20)
-    finished_day = files_in(f"{output}/segments/event_date=2024-01-02")
+    finished_day = files_in(f"{output}/segments/_sides/event_date=2024-01-02")
     assert finished_day and date(2024, 1, 25) not in segment_table(spark, output).days()
 
     resumed = segment_backfill(spark, awkward_dir, output, days_per_step=20)

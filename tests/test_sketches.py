@@ -62,7 +62,7 @@ def test_heavy_hitters_are_found_among_far_more_ids_than_counters(spark):
 
 def test_new_files_rebuild_only_the_sketches_of_their_own_days(spark, inbox, output):
     approx_segment_reach(spark, land(inbox, feed_actions=[view(1, "2024-01-24"), view(1)]), output)
-    untouched = files_in(f"{output}/segment_reach/daily_sketches/day=2024-01-24")
+    untouched = files_in(f"{output}/segment_reach/daily_sketches/_sides/day=2024-01-24")
     data_dir = land(inbox, feed_actions=[view(1), view(2)])
     assert_estimates(approx_segment_reach(spark, data_dir, output), run_sql(data_dir, EXACT_SEGMENT_REACH_SQL))
     assert untouched and untouched <= files_in(output)

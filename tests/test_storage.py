@@ -1,21 +1,24 @@
 """Tables lose nothing when a change is interrupted, and working space is shared by the cluster."""
 
-import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sinks.tables import PartitionedTable
 from appgauge.workspace import materialize, scratch_space, shared_folder
 from tests.support import files_in, stopping_at, values
 
+SCHEMA, FIRST_ROWS = "shard int, key string, total bigint", "(1, 'a', 1), (1, 'b', 2), (2, 'c', 3)"
+
 
 @pytest.fixture
 def table(spark, output):
-    table = PartitionedTable(spark, output, "shard int, key string, total bigint", "shard")
-    table.overwrite(rows(spark, "(1, 'a', 1), (1, 'b', 2), (2, 'c', 3)"))
+    table = SwitchedTable(spark, output, SCHEMA, "shard")
+    table.replace(rows(spark, FIRST_ROWS))
     return table
 
 
@@ -23,49 +26,92 @@ def rows(spark, tuples):
     return spark.sql(f"SELECT * FROM VALUES {tuples} AS rows(shard, key, total)")
 
 
-def lose_partition(table, value):
-    """What a stop between removing a partition and moving in its replacement leaves behind."""
-    shutil.rmtree(Path(table.path, f"shard={value}"))
+def totals(stored):
+    return dict(values(stored, "key", "total"))
+
+
+def add_ten(stored):
+    return stored.withColumn("total", stored.total + 10)
 
 
 def test_creating_a_table_keeps_one_that_exists(spark, table, tmp_path):
     table.create_if_absent()
     assert table.read().count() == 3
-    new = PartitionedTable(spark, str(tmp_path / "new"), table.schema, "shard")
+    new = SwitchedTable(spark, str(tmp_path / "new"), table.schema, "shard")
     assert new.read().isEmpty()
     new.create_if_absent()
     assert new.read().isEmpty() and new.read().dtypes == table.read().dtypes
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark, table):
-    untouched = files_in(f"{table.path}/shard=2")
+def test_a_plain_table_stays_plain_parquet_when_partitions_are_replaced_or_emptied(spark, output):
+    table = PartitionedTable(spark, output, SCHEMA, "shard")
+    table.overwrite(rows(spark, f"{FIRST_ROWS}, (3, 'd', 4)"))
+    table.replace(rows(spark, "(1, 'a', 7)"), [1, 3])
+    assert values(spark.read.parquet(output), "key", "total") == [("a", 7), ("c", 3)]
+
+
+def test_an_upsert_writes_only_its_partitions_and_each_only_once(spark, table):
+    before, old_reader = files_in(table.path), table.read()
     table.upsert(rows(spark, "(1, 'a', 7), (3, 'd', 8)"), ["key"])
-    assert values(spark.read.parquet(table.path), "key", "total") == [("a", 7), ("b", 2), ("c", 3), ("d", 8)]
-    assert files_in(f"{table.path}/shard=2") == untouched
+    assert values(table.read(), "key", "total") == [("a", 7), ("b", 2), ("c", 3), ("d", 8)]
+    assert sorted(file.parent.parent.name for file in files_in(table.path) - before) == ["shard=1", "shard=3"]
+    assert totals(old_reader) == {"a": 1, "b": 2, "c": 3}
 
 
-def test_any_later_upsert_restores_what_an_interrupted_one_lost(spark, table):
-    with stopping_at(PartitionedTable, "replace"):
-        table.upsert(rows(spark, "(1, 'a', 7)"), ["key"])
-    lose_partition(table, 1)
+def test_an_interrupted_upsert_is_never_seen_and_loses_nothing(spark, table):
+    with stopping_at(SwitchedTable, "_switch"):
+        table.upsert(rows(spark, "(1, 'a', 7), (3, 'x', 0)"), ["key"])
+    assert totals(table.read()) == {"a": 1, "b": 2, "c": 3}
     table.upsert(rows(spark, "(2, 'c', 9)"), ["key"])
-    assert values(table.read(), "key", "total") == [("a", 1), ("b", 2), ("c", 9)]
+    table.append(rows(spark, "(1, 'd', 4), (3, 'e', 5)"))
+    assert values(table.read(), "key", "total") == [("a", 1), ("b", 2), ("c", 9), ("d", 4), ("e", 5)]
+
 
+def test_a_switch_that_was_cut_short_did_not_happen(table):
+    table.rewrite([1, 2], add_ten)
+    note = Path(table.path, "_current/0.json")
+    note.write_bytes(note.read_bytes()[:20])
+    assert totals(table.read()) == {"a": 1, "b": 2, "c": 3}
 
-@pytest.mark.parametrize("is_half_swapped", [False, True])
-def test_an_interrupted_merge_is_applied_exactly_once(table, is_half_swapped):
-    def add_ten(stored):
-        return stored.withColumn("total", stored.total + 10)
 
-    with stopping_at(PartitionedTable, "record"):
+@pytest.mark.parametrize(("step", "is_applied"), [("_switch", False), ("record", True)])
+def test_an_interrupted_merge_is_applied_exactly_once(table, step, is_applied):
+    with stopping_at(SwitchedTable, step):
         table.merge_once("first", [1], add_ten)
-    if is_half_swapped:
-        lose_partition(table, 1)
-    assert table.interrupted_change() == "first"
-    for change in ("first", "first", "second"):
+    assert table.has_applied("first") == is_applied
+    for change in ("first", "first", "second", "first"):
         table.merge_once(change, [1], add_ten)
     assert values(table.read(), "key", "total") == [("a", 21), ("b", 22), ("c", 3)]
-    assert table.interrupted_change() is None
+
+
+def test_sql_readers_see_a_partitions_old_rows_or_its_new_ones_and_never_half(spark, table):
+    def version(number):
+        return spark.range(3000).selectExpr("1 AS shard", "string(id) AS key", f"{number} AS total")
+
+    def as_seen():
+        (row,) = spark.sql("SELECT count(*), min(total), max(total) FROM switched WHERE shard = 1").collect()
+        return tuple(row)
+
+    table.replace(version(0))
+    table.register("switched")
+    with ThreadPoolExecutor(1) as pool:
+        for number in (1, 2, 3):
+            writing, seen = pool.submit(table.replace, version(number)), set()
+            while not writing.done():
+                seen.add(as_seen())
+            writing.result()
+            assert seen <= {(3000, number - 1, number - 1), (3000, number, number)} and as_seen()[1] == number
+
+
+def test_the_catalog_catches_up_after_a_stop_and_refuses_a_name_in_use(spark, table, tmp_path):
+    table.register("lagging")
+    with stopping_at(SwitchedTable, "_announce", call=2):
+        table.rewrite([1], add_ten)
+    assert totals(spark.table("lagging")) == {"a": 1, "b": 2, "c": 3}
+    table.rewrite([2], lambda stored: stored.limit(0))
+    assert totals(spark.table("lagging")) == totals(table.read()) == {"a": 11, "b": 12}
+    with pytest.raises(ValueError, match="already has a table"):
+        SwitchedTable(spark, str(tmp_path / "other"), SCHEMA, "shard").register("lagging")
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

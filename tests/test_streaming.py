@@ -10,12 +10,12 @@ import pytest
 
 from appgauge.catalog import SUBJECTS
 from appgauge.session import side_by_side
-from appgauge.sinks import tables as table_sinks
+from appgauge.sinks import switched
 from appgauge.sinks.outbox import Outbox
-from appgauge.sinks.tables import PartitionedTable
+from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources import logs
 from appgauge.streaming.alerts import stream_alert_attachments, stream_metric_alerts, stream_outage_alerts
-from appgauge.streaming.behaviour import stream_feed_sessions, stream_view_conversion
+from appgauge.streaming.behaviour import SESSIONS, stream_feed_sessions, stream_view_conversion
 from appgauge.streaming.closing import stream_closed_message_buckets
 from appgauge.streaming.ingest import stream_message_dedup, stream_message_tsv_ingest
 from appgauge.streaming.sql import EXACT_HOURLY_USERS_SQL
@@ -27,6 +27,7 @@ from tests.support import (
     assert_same,
     at,
     files_in,
+    forget_last_commits,
     land,
     like,
     message,
@@ -41,14 +42,6 @@ DELIVERY_TIMES = {"feed_actions": "arrived_at", "message_actions": "arrived_at",
 CUTS = ["2023-01-01", "2024-01-03 00:10", "2024-01-26 05:20", "2024-01-26 11:05", "2025-01-01"]
 
 
-def forget_last_commits(output):
-    """Make every stream replay its last batch, as after a stop between its writes and its commit."""
-    for commits in Path(output).glob("**/checkpoints/*/commits"):
-        last = max(int(file.name) for file in commits.glob("[0-9]*"))
-        for file in (commits / str(last), commits / f".{last}.crc"):
-            file.unlink(missing_ok=True)
-
-
 @pytest.fixture(scope="module")
 def delivered(spark, tmp_path_factory):
     """The output folder and every stream's table after the awkward tables came in four deliveries."""
@@ -178,11 +171,11 @@ def test_a_small_batch_after_a_full_day_shuffles_only_its_own_keys(spark, inbox,
 
 
 def test_sessions_are_appended_and_compacted_without_changing_them(spark, inbox, output, monkeypatch):
-    monkeypatch.setattr(table_sinks, "MOST_APPENDS", 1)
-    file_counts = []
+    monkeypatch.setattr(switched, "MOST_APPENDS", 1)
+    table, file_counts = SwitchedTable(spark, f"{output}/live_feed_sessions/sessions", SESSIONS, "end_day"), []
     for hm in ("12:00", "13:00", "12:30"):
         sessions = stream_feed_sessions(spark, land(inbox, feed_actions=[view(1, f"2024-01-25 {hm}")]), output)
-        file_counts.append(len(files_in(f"{output}/live_feed_sessions/sessions/end_day=2024-01-25")))
+        file_counts.append(len(table.read().inputFiles()))
     assert values(sessions, "events") == [(3,)] and file_counts == [1, 2, 2]
 
 
@@ -215,7 +208,7 @@ def test_an_alert_that_a_stop_held_up_is_published_after_the_restart(spark, inbo
 def test_a_late_event_bridges_two_sessions_across_midnight_and_a_stop(spark, inbox, output):
     land(inbox, feed_actions=[view(1, "2024-01-24 23:20"), view(1, "2024-01-25 00:20")])
     assert stream_feed_sessions(spark, str(inbox), output).count() == 2
-    with stopping_at(PartitionedTable, "append"):
+    with stopping_at(SwitchedTable, "append"):
         stream_feed_sessions(spark, land(inbox, feed_actions=[like(1, "2024-01-24 23:50")]), output)
     stream_feed_sessions(spark, str(inbox), output)
     forget_last_commits(output)
@@ -226,7 +219,7 @@ def test_a_late_event_bridges_two_sessions_across_midnight_and_a_stop(spark, inb
 def test_a_very_late_event_rewrites_only_the_days_of_sessions_that_it_can_touch(spark, inbox, output):
     sleepless = [view(1, at("2024-01-10") + minutes(30 * index)) for index in range(5 * 48)]
     stream_feed_sessions(spark, land(inbox, feed_actions=[*sleepless, view(2, "2024-01-12 12:00")]), output)
-    untouched = files_in(f"{output}/live_feed_sessions/sessions/end_day=2024-01-12")
+    untouched = files_in(f"{output}/live_feed_sessions/sessions/_sides/end_day=2024-01-12")
     sessions = stream_feed_sessions(spark, land(inbox, feed_actions=[like(1, "2024-01-10 12:10")]), output)
     assert values(sessions, "user_id", "views", "likes") == [(1, 240, 1), (2, 1, 0)]
     assert untouched and untouched <= files_in(output)
@@ -251,7 +244,7 @@ def test_a_like_converts_a_view_of_the_day_before_whichever_comes_first(spark, i
 
 def test_messages_count_once_the_senders_feed_row_arrives_despite_a_stop(spark, inbox, output):
     assert stream_daily_kpis(spark, land(inbox, message_actions=[message(1, 2)] * 2), output).isEmpty()
-    with stopping_at(PartitionedTable, "replace"):
+    with stopping_at(SwitchedTable, "replace"):
         stream_daily_kpis(spark, land(inbox, feed_actions=[view(1)]), output)
     assert values(stream_daily_kpis(spark, str(inbox), output), "views", "messaging_users", "messages") == [(1, 1, 2)]
 
