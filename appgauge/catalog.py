@@ -4,10 +4,10 @@ from appgauge.plans.alerts import backtest, causes, custom, history, impact, pol
 from appgauge.plans.alerts import metrics as bucket_metrics
 from appgauge.plans.audience import engagement, lifecycle
 from appgauge.plans.behaviour import journeys, posts
-from appgauge.plans.ingest import compaction, exports, extract, profiles, quality, user_days
+from appgauge.plans.ingest import bucketing, compaction, erasure, exports, extract, profiles, quality, user_days
 from appgauge.plans.learning import likes, monitoring, recommendations, users
 from appgauge.plans.messenger import contacts, network
-from appgauge.plans.reports import activity, comparison, distortions, feed, kpis, markets
+from appgauge.plans.reports import activity, comparison, distortions, feed, kpis, markets, uncertainty
 from appgauge.plans.segments import cube, flows, load, sync, upkeep
 from appgauge.plans.segments import metrics as segment_metrics
 from appgauge.plans.sketches import distributions, reach
@@ -42,6 +42,7 @@ SUBJECTS = {
         markets.audience_shares,
         markets.per_user_ratios_by_market,
         markets.source_ctr_comparison,
+        uncertainty.ctr_confidence_intervals,
     ),
     "Alerts": (
         poll.metric_alerts,
@@ -69,6 +70,8 @@ SUBJECTS = {
         quality.arrival_lag_report,
         compaction.feed_log_compaction,
         compaction.message_log_compaction,
+        bucketing.log_bucketing,
+        erasure.dormant_user_erasure,
         user_days.user_day_incremental_merge,
         profiles.user_profile_upsert,
         profiles.user_profile_history,
@@ -85,6 +88,7 @@ SUBJECTS = {
         journeys.feed_to_messenger_funnel,
         posts.like_attribution,
         posts.top_posts_daily,
+        posts.post_lifecycle,
     ),
     "Messenger": (
         contacts.messenger_user_day,

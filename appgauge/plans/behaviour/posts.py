@@ -1,15 +1,22 @@
 """How posts are seen and liked."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from appgauge.functions.periods import seconds_between, utc_day
+from appgauge.clock import DAY, HOUR
+from appgauge.functions.counts import sums
+from appgauge.functions.periods import seconds_between, shifted, slot_number, utc_day
 from appgauge.functions.ratios import ratio
 from appgauge.operators.asof import distinct_instants, latest_before
 from appgauge.operators.ranking import top_per_group
 from appgauge.operators.skew import broadcast_if_small
+from appgauge.sinks.tables import store
 from appgauge.sources.events import is_like, is_view
 from appgauge.sources.logs import read_feed
+from appgauge.workspace import materialize, output_folder, release
+
+# After how many tenths of a post's views each duration ends.
+FADING_TENTHS = {"seconds_to_half": 5, "seconds_to_90_pct": 9}
 
 
 def like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +50,55 @@ def top_posts_daily(spark: SparkSession, data_dir: str, *, places: int = 10) ->
         .agg(F.count_distinct("user_id").alias("viewers"))
         .withColumn("ctr", ratio("likes", "views"))
     )
+
+
+def view_timing(instants: DataFrame) -> DataFrame:
+    """Per post, from its `views` at each `ts`: its first and last view, its first day's views and its fading times.
+
+    A post's views are summed by hour, and only the hours that hold a wanted rank or the end of the first day are
+    sorted, so a post that everyone sees is no more work for one task than three of its hours.
+    """
+    instants, of_post = instants.withColumn("hour", slot_number("ts", HOUR)), Window.partitionBy("post_id")
+    first_day_end = shifted("first_viewed_at", DAY)
+
+    def holds_rank(tenths: int) -> Column:
+        scaled_rank = tenths * F.col("total")
+        return (10 * F.col("before") < scaled_rank) & (scaled_rank <= 10 * (F.col("before") + F.col("views")))
+
+    hours = instants.groupBy("post_id", "hour").agg(*sums("views"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    hours = hours.withColumns(
+        {
+            "before": F.sum("views").over(of_post.orderBy("hour")) - F.col("views"),
+            "total": F.sum("views").over(of_post),
+            "first_viewed_at": F.min("first").over(of_post),
+            "last_viewed_at": F.max("last").over(of_post),
+            "next": F.lead("first").over(of_post.orderBy("hour")),
+        }
+    )
+    is_wanted = (F.col("first") < first_day_end) & (F.coalesce("next", first_day_end) >= first_day_end)
+    for tenths in FADING_TENTHS.values():
+        is_wanted |= holds_rank(tenths)
+    within_hour = F.sum("views").over(Window.partitionBy("post_id", "hour").orderBy("ts")) - F.col("views")
+    wanted = instants.join(hours.where(is_wanted).drop("views"), ["post_id", "hour"])
+    age = seconds_between("first_viewed_at", "ts")
+    return (
+        wanted.withColumn("before", F.col("before") + within_hour)
+        .groupBy("post_id", "first_viewed_at", "last_viewed_at")
+        .agg(
+            F.max(F.when(F.col("ts") < first_day_end, F.col("before") + F.col("views"))).alias("first_day_views"),
+            *(F.max(F.when(holds_rank(tenths), age)).alias(name) for name, tenths in FADING_TENTHS.items()),
+        )
+    )
+
+
+def post_lifecycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every post's lifetime audience and how fast its attention faded. A post without views has no times."""
+    feed = read_feed(spark, data_dir).dropna(subset="post_id").where(is_view() | is_like())
+    views, likes = F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")
+    people = (F.count_if(F.col(name) > 0).alias(who) for name, who in (("views", "viewers"), ("likes", "likers")))
+    audience = feed.groupBy("post_id", "user_id").agg(views, likes).groupBy("post_id").agg(*sums("views", "likes"), *people)
+    instants = materialize(feed.where(is_view()).groupBy("post_id", "ts").agg(views))
+    posts = audience.withColumn("ctr", ratio("likes", "views")).join(view_timing(instants), "post_id", "left")
+    stored = store(posts.fillna(0, ["first_day_views"]), f"{output_folder(spark, output_dir)}/post_lifecycle")
+    release(instants)
+    return stored

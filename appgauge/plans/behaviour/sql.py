@@ -53,3 +53,22 @@ posts AS (
 SELECT *, likes / views AS ctr,
        row_number() OVER (PARTITION BY day ORDER BY views DESC, likes DESC, post_id)::INT AS place
 FROM posts QUALIFY place <= 10"""
+
+POST_LIFECYCLE_SQL = """
+WITH posts AS (
+    SELECT post_id, count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes,
+           count(DISTINCT user_id) FILTER (action = 'view') AS viewers,
+           count(DISTINCT user_id) FILTER (action = 'like') AS likers,
+           list(ts ORDER BY ts) FILTER (action = 'view') AS times
+    FROM feed_actions
+    WHERE post_id IS NOT NULL AND action IN ('view', 'like')
+    GROUP BY post_id
+), aged AS (
+    SELECT *, [(epoch_us(ts) - epoch_us(times[1])) / 1e6 FOR ts IN times] AS ages FROM posts
+)
+SELECT post_id, views, likes, viewers, likers, likes / nullif(views, 0) AS ctr,
+       times[1] AS first_viewed_at, times[-1] AS last_viewed_at,
+       coalesce(len([age FOR age IN ages IF age < 86400]), 0) AS first_day_views,
+       ages[(views + 1) // 2] AS seconds_to_half, ages[(9 * views + 9) // 10] AS seconds_to_90_pct
+FROM aged
+"""

@@ -93,3 +93,42 @@ changes AS (
     QUALIFY ({_ATTRIBUTES}) IS DISTINCT FROM lag(({_ATTRIBUTES})) OVER (PARTITION BY user_id ORDER BY valid_from)
 )
 SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to FROM changes"""
+
+DORMANT_USER_ERASURE_SQL = """
+WITH logged AS (
+    SELECT 'Feednews' AS product, ts, user_id, NULL AS receiver_id FROM feed_actions
+    UNION ALL
+    SELECT 'Messages', ts, user_id, receiver_id FROM message_actions
+), dormant AS (
+    SELECT user_id FROM logged GROUP BY user_id HAVING max(ts) < TIMESTAMPTZ '2023-12-29 00:00:00+00'
+), marked AS (
+    SELECT *, user_id IN (FROM dormant) AS erased, coalesce(receiver_id IN (FROM dormant), false) AS cleared FROM logged
+)
+SELECT product, (ts AT TIME ZONE 'UTC')::DATE AS event_date,
+       count(*) FILTER (erased) AS rows_erased, count(DISTINCT user_id) FILTER (erased) AS users_erased,
+       count(*) FILTER (cleared AND NOT erased) AS receivers_cleared,
+       count(*) FILTER (NOT erased) AS rows_kept, count(DISTINCT user_id) FILTER (NOT erased) AS users_kept,
+       count(*) FILTER (product = 'Messages' AND NOT erased AND (cleared OR receiver_id IS NULL)) AS null_receivers
+FROM marked
+GROUP BY ALL
+"""
+
+LOG_BUCKETING_SQL = """
+WITH sides AS (
+    SELECT ts, user_id, 'feed' AS side FROM feed_actions
+    UNION ALL
+    SELECT ts, user_id, 'sent' FROM message_actions
+    UNION ALL
+    SELECT ts, receiver_id, 'received' FROM message_actions WHERE receiver_id IS NOT NULL
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY event_date) AS of_day, count(*) OVER (PARTITION BY event_date, user_id) AS own
+    FROM (SELECT *, (ts AT TIME ZONE 'UTC')::DATE AS event_date FROM sides)
+), judged AS (
+    SELECT *, own * greatest(ceil(max(of_day) OVER () / 5000000), 8) * 8 > of_day AS is_heavy FROM counted
+)
+SELECT event_date, count(*) FILTER (side = 'feed') AS feed_rows, count(*) FILTER (side = 'sent') AS messages_sent,
+       count(*) FILTER (side = 'received') AS messages_received, count(*) FILTER (is_heavy) AS heavy_rows,
+       count(DISTINCT user_id) FILTER (is_heavy) AS heavy_users
+FROM judged
+GROUP BY event_date
+"""

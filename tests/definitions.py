@@ -83,6 +83,9 @@ BATCH_DEFINITIONS = {
     "segment_metrics_all_users": segments_sql.SEGMENT_METRICS_ALL_USERS_SQL,
     "segment_cube": segments_sql.SEGMENT_CUBE_SQL,
     "segment_message_flows": segments_sql.SEGMENT_MESSAGE_FLOWS_SQL,
+    "post_lifecycle": behaviour_sql.POST_LIFECYCLE_SQL,
+    "dormant_user_erasure": ingest_sql.DORMANT_USER_ERASURE_SQL,
+    "log_bucketing": ingest_sql.LOG_BUCKETING_SQL,
 }
 
 STREAM_DEFINITIONS = {

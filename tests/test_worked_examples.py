@@ -293,3 +293,13 @@ def test_a_reply_comes_strictly_later_and_within_a_day(run):
     assert values(run("message_reply_times", [], asked + answers)) == [
         (DAY, 4, 2, 0.5, 84_600), (date(2024, 1, 26), 2, 0, 0, None)
     ]
+
+
+def test_a_posts_fading_times_are_those_of_real_views_and_its_first_day_ends_exactly(spark, inbox):
+    first = at("2024-01-20 10:30")
+    views = [view(age % 2, first + minutes(age)) for age in (0, 0, 1, 20, 45, 50, 1439, 1440, 1441, 3000, 9000)]
+    others = [like(7), like(7, post_id=2), view(8, post_id=None), view(8, post_id=3, action="View")]
+    assert values(JOBS["post_lifecycle"](spark, land(inbox, feed_actions=views + others))) == [
+        (1, 11, 1, 2, 1, 1 / 11, first, first + minutes(9000), 7, 50 * 60, 3000 * 60),
+        (2, 0, 1, 0, 1, None, None, None, 0, None, None),
+    ]
