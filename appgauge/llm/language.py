@@ -1,5 +1,7 @@
 """Language identification with averaged subword embeddings and a linear softmax (Joulin et al., 2017)."""
 
+import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -8,9 +10,11 @@ import numpy as np
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from appgauge.llm.corpus import balanced_sample
 from appgauge.llm.tasks import add_text_columns
+from appgauge.workspace import materialize_counted, release
 
 UNDETERMINED = "und"
 SUBWORD_LENGTHS = (2, 3, 4)
@@ -20,8 +24,9 @@ _TO_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for
 # 2^32 over the golden ratio, for multiplicative hashing.
 _STRIDE = 0x9E3779B1
 _SUBWORDS_AT_ONCE = 1 << 14
-# One training example averages at most so many subwords, drawn evenly from a whole document.
-_EXAMPLE_SUBWORDS = 1024
+# A step of training estimates a text's average from a fresh draw of 2^5 to 2^10 subwords, out of all that it has.
+_DRAW_EXPONENTS = (5, 10)
+_CALIBRATION_DRAWS = 5
 
 
 def subwords(text: bytes) -> np.ndarray:
@@ -70,36 +75,29 @@ def train_language_identifier(
 
     Four fifths of them train the model in `steps` steps of stochastic gradient descent. The rest calibrate it: the
     temperature makes scores honest probabilities, and the threshold is the least score from which on a share
-    `precision` of the answers is right. Examples are thinned to random sizes, so both hold for short texts too.
+    `precision` of the answers is right. Every step has its own draw from a whole text, which tasks make, so no text
+    leaves the executors. Draws are of random sizes, so that model and calibration hold for short texts too.
     """
-
-    def draw_subwords(texts):
-        return [[np.random.default_rng(0).permutation(subwords(text))[:_EXAMPLE_SUBWORDS].tolist() for text in texts]]
-
-    sample = balanced_sample(docs.select("doc_id", "text"), docs, "lang", sample_rows)
-    table = add_text_columns(sample, "subwords array<int>", draw_subwords).select("label", "subwords").toArrow()
-    examples = [(label, row.values.to_numpy()) for label, row in zip(table["label"].to_pylist(), table["subwords"])]
-    examples = sorted((pair for pair in examples if len(pair[1])), key=lambda pair: (pair[0], pair[1].tobytes()))
-    languages, first, labels = np.unique([label for label, _ in examples], return_index=True, return_inverse=True)
+    sample, sample_size = materialize_counted(balanced_sample(docs.select("doc_id", "text"), docs, "lang", sample_rows))
+    draw = partial(_draw_subwords, count=max(math.ceil(steps / 0.8 / max(sample_size, 1)), _CALIBRATION_DRAWS))
+    drawn = add_text_columns(sample, "draws array<binary>", draw).where(F.size("draws") > 0)
+    table = drawn.select("label", F.xxhash64("text").alias("order"), "draws").toArrow()
+    release(sample)
+    table = table.sort_by([("label", "ascending"), ("order", "ascending")])
+    languages, first, labels = np.unique(table["label"].to_pylist(), return_index=True, return_inverse=True)
     calibrates = (np.arange(len(labels)) - first[labels]) % 5 == 4
 
-    random = np.random.default_rng(0)
-
-    def draw(chosen: np.ndarray, count: int):
-        """Examples of two words' worth of subwords up to their full size."""
-        for number in random.choice(np.flatnonzero(chosen), count) if chosen.any() else ():
-            buckets = examples[number][1]
-            size = min(int(_EXAMPLE_SUBWORDS * 2 ** random.uniform(-5, 0)), len(buckets))
-            start = random.integers(len(buckets) - size + 1)
-            yield buckets[start : start + size], labels[number]
+    def examples(chosen: np.ndarray, each: int | None = None) -> list[tuple]:
+        rows = zip(table["draws"].filter(chosen).to_pylist(), labels[chosen])
+        return [(np.frombuffer(buckets, np.uint16), label) for draws, label in rows for buckets in draws[:each]]
 
     # Embeddings start at zero, so that subwords never seen in training speak for no language.
-    embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
+    random, embeddings = np.random.default_rng(0), np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     weights = random.normal(size=(dimensions, len(languages))).astype(np.float32)
-    model = LanguageIdentifier(languages.tolist(), embeddings, weights)
-    for step, (buckets, label) in enumerate(draw(~calibrates, steps)):
-        _descend(model, buckets, label, rate=1 - step / steps)
-    return _calibrated(model, list(draw(calibrates, 5 * calibrates.sum())), precision)
+    model, training = LanguageIdentifier(languages.tolist(), embeddings, weights), examples(~calibrates)
+    for step, number in enumerate(np.resize(random.permutation(len(training)), steps if training else 0)):
+        _descend(model, *training[number], rate=1 - step / steps)
+    return _calibrated(model, examples(calibrates, _CALIBRATION_DRAWS), precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
@@ -107,11 +105,21 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
 
     A rejected answer scores below the calibrated threshold, as text in an unknown script does. A null text, one
     without letters, and any text under a model that had nothing to learn from, is `und` with score 0 and rejected.
+    Of equally likely languages the first in code point order is named. A task's memory grows with its longest text.
     """
     identify = partial(_identify, model=docs.sparkSession.sparkContext.broadcast(model))
     return add_text_columns(docs, "lang_pred string, score double, rejected boolean", identify)
 
 
+def _draw_subwords(texts: list[bytes], count: int) -> list[list]:
+    def draws(text: bytes) -> list[bytes]:
+        buckets, random = subwords(text).astype(np.uint16), np.random.default_rng(zlib.crc32(text))
+        sizes = (2 ** random.uniform(*_DRAW_EXPONENTS, count)).astype(int).clip(max=len(buckets))
+        return [random.choice(buckets, size, replace=False).tobytes() for size in sizes if size]
+
+    return [list(map(draws, texts))]
+
+
 def _descend(model: LanguageIdentifier, buckets: np.ndarray, label: int, rate: float) -> None:
     average = model.average(buckets)
     error = model.probabilities(average).astype(np.float32)
