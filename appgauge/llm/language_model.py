@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 from appgauge.llm.arrays import bounds_of, mix, number_distinct, run_starts, run_sums, sort_order
 from appgauge.llm.corpus import text_bytes
 from appgauge.llm.parcels import PARCEL_COLUMNS, Inbox, Parcel, Topic, deliver, for_each_shard, report
-from appgauge.llm.seating import sample_tables
+from appgauge.llm.seating import LEAST_DISCOUNT, MOST_DISCOUNT, sample_tables
 from appgauge.llm.tasks import map_batches, pieces, quoted, short_lived_shuffles
 from appgauge.llm.words import Words
 from appgauge.workspace import materialize, materialize_counted, materialize_measured, release
@@ -36,6 +37,7 @@ from appgauge.workspace import materialize, materialize_counted, materialize_mea
 # A task needs about twenty times the text of its shard in memory.
 LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 8 << 20, 32 << 20
 UNIGRAM_SMOOTHING = 0.1
+SETTLED_CHANGE = 0.005
 # The token that ends a text. It is also the context of a text's first token.
 _END = 0
 _FINGERPRINT_BITS = 40
@@ -60,7 +62,8 @@ _KEYS, _BLOCK = Topic("keys", 1), Topic("block", 0)
 class Franchise:
     """The figures of a model that do not grow with the corpus.
 
-    `parents` holds the parent restaurant's total customers and tables in each retained sample.
+    `parents` holds the parent restaurant's total customers and tables in each retained sample, which are the last
+    of all `sweeps`.
     """
 
     shards: int
@@ -70,6 +73,7 @@ class Franchise:
     parent_discount: float
     strength: float
     parents: tuple[tuple[int, int], ...] = ()
+    sweeps: int = 0
 
     @property
     def words(self) -> Topic:
@@ -86,9 +90,12 @@ class PitmanYorModel:
 
 
 def train_language_model(
-    docs: DataFrame, burn_in: int = 3, samples: int = 3, strength: float = 1.0, shard_bytes: int | None = None
+    docs: DataFrame, burn_in: int = 1, samples: int = 3, strength: float = 1.0, shard_bytes: int | None = None
 ) -> PitmanYorModel:
-    """Count every token of every `text`, and keep the seatings of `samples` sweeps that follow `burn_in` others.
+    """Count every token of every `text`, and keep the seatings of `samples` sweeps once the chain has settled.
+
+    It has settled after at least `burn_in` sweeps, when a sweep no longer moves the numbers of tables on either level
+    by more than a share `SETTLED_CHANGE` or by more than chance would.
 
     Tokens are the words, with A to Z lower-cased, and one end per text; a null text has only the end. Repeated
     rows count each time. Both discounts are estimated from how many pairs and words were seen once and twice.
@@ -103,14 +110,15 @@ def train_language_model(
     with short_lived_shuffles(docs.sparkSession):
         counts = map_batches(texts, PARCEL_COLUMNS, partial(_count_pairs, shards=shards, block_bytes=shard_bytes))
         merge_pairs = partial(_merge_pairs, shards=shards, samples=samples)
-        counted, pair_figures = _store(deliver([_COUNTS.forwarded(counts, shards)], merge_pairs), 3)
-        vocabulary, word_figures = _store(deliver([_TALLIES.forwarded(counted, shards)], _merge_words), 3)
+        counted, pair_figures = _store(deliver([counts], shards, merge_pairs), 3)
+        vocabulary, word_figures = _store(deliver([_TALLIES.among(counted)], shards, _merge_words), 3)
         (tokens, *rare_pairs), (distinct, *rare_words) = pair_figures, word_figures
         discounts = _discount(*rare_pairs), _discount(*rare_words)
         franchise = Franchise(shards, int(tokens), int(distinct), *discounts, strength)
         franchise, seated, retained = _sample_seatings(franchise, counted, vocabulary, burn_in, samples)
         state = [_VOCABULARY.among(vocabulary), _DISHES.among(seated), *map(_SAMPLE.among, retained)]
-        parcels, _ = _store(deliver(state, partial(_summarise, franchise=franchise)).unionByName(_PAIRS.among(counted)))
+        summaries = deliver(state, shards, partial(_summarise, franchise=franchise))
+        parcels, _ = _store(summaries.unionByName(_PAIRS.among(counted)))
     release(counted, vocabulary, seated, *retained)
     return PitmanYorModel(franchise, parcels)
 
@@ -123,6 +131,7 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None
 
     Texts are stored in blocks. A block asks the shards once for each distinct word and pair in it, so that no
     shard's work follows a word's frequency. The answers are stored too, so the result no longer needs the model.
+    A task's memory grows with its longest text.
     """
     franchise, scores = model.franchise, StructType.fromDDL(_SCORES)
     carried = [name for name in docs.columns if name.lower() not in ("text", *scores.names)]
@@ -130,15 +139,15 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None
     pack = partial(_pack_blocks, block_bytes=block_bytes or _shard_bytes(6 * franchise.tokens))
     blocks, block_count = materialize_counted(map_batches(rows, PARCEL_COLUMNS, pack))
 
-    answers, parties = [], max(block_count, franchise.shards)
+    answers = []
     with short_lived_shuffles(docs.sparkSession):
         for records in (_PAIRS, franchise.words):
             keys = map_batches(blocks, PARCEL_COLUMNS, partial(_ask, shards=franchise.shards, records=records))
-            mail = [_KEYS.forwarded(keys, parties), records.among(model.parcels)]
-            replies = materialize(deliver(mail, partial(_answer, records=records)))
-            answers.append(_answers(records).forwarded(replies, parties))
+            mail = [keys, records.among(model.parcels)]
+            replies = materialize(deliver(mail, franchise.shards, partial(_answer, records=records)))
+            answers.append(replies)
     schema = StructType([*rows.drop("text").schema.toNullable(), *scores])
-    scored = for_each_shard([blocks, *answers], partial(_score_block, franchise=franchise), schema)
+    scored = for_each_shard([blocks, *answers], block_count, partial(_score_block, franchise=franchise), schema)
     return scored.toDF(*carried, *scores.names).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -149,23 +158,30 @@ def _sample_seatings(
 
     def seat_parent(sweep: int, earlier_tables: float) -> tuple[DataFrame, list[float]]:
         seat = partial(_seat_parent, franchise=franchise, sweep=sweep, earlier_tables=earlier_tables)
-        return _store(deliver([_VOCABULARY.among(vocabulary), _TABLES.forwarded(seated, franchise.shards)], seat), 3)
+        return _store(deliver([_VOCABULARY.among(vocabulary), _TABLES.among(seated)], franchise.shards, seat), 3)
 
-    retained, parents = [], []
-    drawn, (_, tables, mass) = seat_parent(0, franchise.distinct_tokens)
-    for sweep in range(burn_in + samples):
-        seat = partial(_seat_contexts, franchise=franchise, sweep=sweep, mass=mass, retain=sweep >= burn_in)
-        reseated, _ = _store(deliver([_DISHES.among(seated), _DRAWS.forwarded(drawn, franchise.shards)], seat))
+    retained, parents, is_settled = [], [], False
+    drawn, (*totals, mass) = seat_parent(0, franchise.distinct_tokens)
+    for sweep in count():
+        seat = partial(_seat_contexts, franchise=franchise, sweep=sweep, mass=mass, retain=is_settled)
+        reseated, _ = _store(deliver([_DISHES.among(seated), _DRAWS.among(drawn)], franchise.shards, seat))
         if sweep:
             release(seated)
         if not retained:
             release(drawn)
-        seated = reseated
-        drawn, (customers, tables, mass) = seat_parent(sweep + 1, tables)
-        if sweep >= burn_in:
+        seated, totals_before = reseated, totals
+        drawn, (*totals, mass) = seat_parent(sweep + 1, totals[1])
+        if is_settled:
             retained.append(drawn)
-            parents.append((int(customers), int(tables)))
-    return replace(franchise, parents=tuple(parents)), seated, retained
+            parents.append(tuple(map(int, totals)))
+        if len(retained) == samples:
+            break
+        is_settled |= sweep + 1 >= burn_in and all(map(_hardly_moved, totals_before, totals))
+    return replace(franchise, parents=tuple(parents), sweeps=sweep + 1), seated, retained
+
+
+def _hardly_moved(before: float, after: float) -> bool:
+    return abs(after - before) <= max(SETTLED_CHANGE * before, math.sqrt(before))
 
 
 def _shard_bytes(corpus_bytes: int) -> int:
@@ -174,8 +190,8 @@ def _shard_bytes(corpus_bytes: int) -> int:
 
 
 def _discount(seen_once: float, seen_twice: float) -> float:
-    """The estimate of Ney et al. (1994), kept clear of 0 and 1."""
-    return min(max((seen_once + 1) / (seen_once + 2 * seen_twice + 2), 0.05), 0.95)
+    """The estimate of Ney et al. (1994), kept within the range that the sampler covers."""
+    return min(max((seen_once + 1) / (seen_once + 2 * seen_twice + 2), LEAST_DISCOUNT), MOST_DISCOUNT)
 
 
 def _store(parcels: DataFrame, figures: int = 0) -> tuple[DataFrame, list[float]]:

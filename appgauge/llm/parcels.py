@@ -4,34 +4,30 @@ A Spark row for each word pair of a corpus would cost several times the text in
 that one shard sends to another on one topic travel as a single row: a compressed numpy array. A step of an
 algorithm groups such rows by `address` and handles each shard's records with array code.
 
-Among thousands of shards, the parcels from each to each would shrink to a few records. A sender with that many
-addresses makes bundles instead, and depots resort the bundles of many senders into one parcel per address.
+Parcels shrink as shards multiply. At worst each holds one record, so a shuffle never grows faster than the corpus.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from appgauge.llm.arrays import mix, run_starts
+from appgauge.llm.arrays import bounds_of, run_starts
 from appgauge.llm.tasks import prepare_session
 
 PARCEL_COLUMNS = "address long, origin long, size long, payload binary, figures array<double>, topic string"
-MOST_DIRECT_PARCELS = 512
-# The origin of a parcel from a depot. Each of its records then ends with its own origin.
-_MIXED = -1
 
 
 class Parcel(NamedTuple):
-    """`size` records for the shard `address`, or `figures` to be summed. A bundle has a negative address."""
+    """`size` records for the shard `address`, or `figures` to be summed."""
 
     address: int
     origin: int
@@ -61,31 +57,10 @@ class Topic:
         return Parcel(int(address), int(origin), data.shape[1], payload, None, self.name)
 
     def deal(self, origin: int, addresses: np.ndarray, *fields: np.ndarray) -> Iterator[Parcel]:
-        """Send records that are sorted by address. What this yields must pass through `forwarded`."""
-        if len(run_starts(addresses)) <= MOST_DIRECT_PARCELS:
-            return self._cut(origin, addresses, fields)
-        depots = -1 - (mix(addresses.view(np.uint64)) % MOST_DIRECT_PARCELS).view(np.int64)
-        order, labelled = np.argsort(depots, kind="stable"), [*fields, np.full(len(addresses), origin), addresses]
-        return self.widened(2)._cut(origin, depots[order], [field[order] for field in labelled])
-
-    def forwarded(self, parcels: DataFrame, parties: int) -> DataFrame:
-        """What at most `parties` senders dealt to at most as many addresses on this topic, with no bundles left."""
-        if parties <= MOST_DIRECT_PARCELS:
-            return self.among(parcels)
-
-        def resort(inbox: Inbox) -> Iterable[Parcel]:
-            if inbox.address >= 0:
-                return inbox.parcels(self)
-            records = inbox.read(self.widened(2))
-            *fields, addresses = records[:, np.argsort(records[-1], kind="stable")]
-            return self.widened(1)._cut(_MIXED, addresses, fields)
-
-        # A depot serves as many senders as a sender has bundles, so it gets about one shard's worth of records.
-        return deliver([self.among(parcels)], resort, F.pmod(F.xxhash64("origin"), parties // MOST_DIRECT_PARCELS + 1))
-
-    def widened(self, more_fields: int) -> "Topic":
-        """The same topic with further fields at the end."""
-        return replace(self, fields=self.fields + more_fields)
+        """A parcel for each address, from records that are sorted by address."""
+        cuts = [*run_starts(addresses).tolist(), len(addresses)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield self.pack(origin, addresses[start], *(field[start:end] for field in fields))
 
     def unpack(self, parcel: Parcel) -> np.ndarray:
         """The records of a parcel, with one row per field."""
@@ -98,11 +73,6 @@ class Topic:
         """The parcels of this topic."""
         return parcels.where(F.col("topic") == self.name)
 
-    def _cut(self, origin: int, addresses: np.ndarray, fields: Sequence[np.ndarray]) -> Iterator[Parcel]:
-        cuts = [*run_starts(addresses).tolist(), len(addresses)]
-        for start, end in zip(cuts, cuts[1:]):
-            yield self.pack(origin, addresses[start], *(field[start:end] for field in fields))
-
 
 def report(origin: int, *figures: float) -> Parcel:
     """A shard's part of some totals."""
@@ -123,31 +93,26 @@ class Inbox:
 
     def read(self, topic: Topic) -> np.ndarray:
         """All records of a topic, with one row per field, by origin and then in the order in which they were sent."""
-        origins, start = self._origins(topic), 0
-        records = np.empty((topic.fields, len(origins)), np.int64)
-        for parcel in self.parcels(topic):
-            unpacked = topic.widened(parcel.origin == _MIXED).unpack(parcel)
-            records[:, start : start + parcel.size] = unpacked[: topic.fields]
-            start += parcel.size
-        return records if (origins[:-1] <= origins[1:]).all() else records.take(origins.argsort(kind="stable"), axis=1)
+        bounds = bounds_of(np.array([parcel.size for parcel in self.parcels(topic)], np.int64))
+        records = np.empty((topic.fields, bounds[-1]), np.int64)
+        for parcel, start in zip(self.parcels(topic), bounds):
+            records[:, start : start + parcel.size] = topic.unpack(parcel)
+        return records
 
     def reply(self, question: Topic, answer: Topic, *fields: np.ndarray) -> Iterator[Parcel]:
         """Answer each record of `read(question)`. Every asker reads its answers in the order in which it asked."""
-        return answer.deal(self.address, np.sort(self._origins(question), kind="stable"), *fields)
-
-    def _origins(self, topic: Topic) -> np.ndarray:
-        each = (
-            topic.widened(1).unpack(parcel)[-1] if parcel.origin == _MIXED else np.full(parcel.size, parcel.origin)
-            for parcel in self.parcels(topic)
-        )
-        return np.concatenate([np.zeros(0, np.int64), *each])
+        origins, sizes = np.array([parcel[1:3] for parcel in self.parcels(question)], np.int64).reshape(-1, 2).T
+        return answer.deal(self.address, np.repeat(origins, sizes), *fields)
 
 
 def for_each_shard(
-    mail: Iterable[DataFrame], handle: Callable[[Inbox], pa.Table], schema: StructType, *split_by: Column
+    mail: Iterable[DataFrame], shards: int, handle: Callable[[Inbox], pa.Table], schema: StructType
 ) -> DataFrame:
-    """Bring each address's parcels together, and return the rows that `handle` makes of them."""
-    parcels = reduce(DataFrame.unionByName, mail)
+    """Bring each address's parcels together, and return the rows that `handle` makes of them.
+
+    The tasks grow in number with the `shards`, so that none gets more as the corpus grows.
+    """
+    parcels = reduce(DataFrame.unionByName, mail).repartition(max(shards, 1), "address")
     prepare_session(parcels.sparkSession)
 
     def open_and_handle(table: pa.Table) -> pa.Table:
@@ -155,10 +120,10 @@ def for_each_shard(
         pa.default_memory_pool().release_unused()
         return handle(Inbox(table))
 
-    return parcels.groupBy("address", *split_by).applyInArrow(open_and_handle, schema)
+    return parcels.groupBy("address").applyInArrow(open_and_handle, schema)
 
 
-def deliver(mail: list[DataFrame], handle: Callable[[Inbox], Iterable[Parcel]], *split_by: Column) -> DataFrame:
+def deliver(mail: list[DataFrame], shards: int, handle: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:
     """Bring each address's parcels together, and return the parcels that `handle` sends in turn."""
     schema = StructType.fromDDL(PARCEL_COLUMNS)
     row_type = to_arrow_type(schema)
@@ -166,4 +131,4 @@ def deliver(mail: list[DataFrame], handle: Callable[[Inbox], Iterable[Parcel]],
     def sent(inbox: Inbox) -> pa.Table:
         return pa.Table.from_struct_array(pa.array(list(handle(inbox)), row_type))
 
-    return for_each_shard(mail, sent, schema, *split_by)
+    return for_each_shard(mail, shards, sent, schema)

@@ -3,16 +3,24 @@
 Predictions depend on a seating only through the number of tables that serve each dish. Given the weight `a` of
 opening a table, c customers sit at t tables with probability proportional to S(c, t) a^t, where S are the
 generalised Stirling numbers of the discount (Teh, "A Bayesian Interpretation of Interpolated Kneser-Ney", 2006).
+
+Every dish is drawn from that distribution itself, however many customers it has. For few, all its values are listed.
+For many, a draw is made by rejection, which needs only a handful of them.
 """
 
+import math
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-from appgauge.llm.arrays import run_starts
+from appgauge.llm.arrays import run_starts, sigmoid
 
 # The Stirling numbers are tabulated up to so many customers of one dish.
 MOST_TABULATED = 512
+# The range in which the integral for the Stirling numbers is well behaved.
+LEAST_DISCOUNT, MOST_DISCOUNT = 0.5, 0.95
+_NEGLIGIBLE_LOG = -25
 
 
 def sample_tables(
@@ -27,8 +35,8 @@ def sample_tables(
         log_odds = _log_stirling(discount)[count, 1 : count + 1, None] + np.outer(range(count), np.log(weights[dishes]))
         cumulated = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
         tables[dishes] = 1 + (cumulated < random.random(len(dishes)) * cumulated[-1]).sum(axis=0)
-    crowded = customers > MOST_TABULATED
-    tables[crowded] = _sample_crowded(customers[crowded], weights[crowded], discount, random)
+    if (crowded := customers > MOST_TABULATED).any():
+        tables[crowded] = _sample_crowded(customers[crowded], weights[crowded], discount, random)
     return tables
 
 
@@ -45,18 +53,86 @@ def _log_stirling(discount: float) -> np.ndarray:
     return table
 
 
+def log_seatings(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """The logarithm of S(c, t) / (c - 1)!, for any number of customers.
+
+    By Lagrange inversion, that is the mean of u^t / (1 - (1 - u)^(1 / d))^c around a circle, over (t - 1)! d^t.
+    On the circle through the saddle point the mean does not cancel, and only an arc around that point counts.
+    """
+    c, t = customers.astype(float), tables.astype(float)
+
+    def log_term(radius: np.ndarray, angle: np.ndarray | float) -> np.ndarray:
+        log_rest = _log_one_minus(radius * np.exp(1j * angle)) / discount
+        log_below = np.where(log_rest.real < -1, _log_one_minus(np.exp(log_rest)), np.log(-np.expm1(log_rest)))
+        return t * (np.log(radius) + 1j * angle) - c * log_below
+
+    def is_inside_saddle(log_odds: np.ndarray) -> np.ndarray:
+        # Half a table less keeps the circle from shrinking to a point where everyone sits alone.
+        return c * np.exp(log_odds) > (t - 0.5) * discount * np.expm1(np.logaddexp(0, log_odds) / discount)
+
+    def still_counts(log_share: np.ndarray) -> np.ndarray:
+        return log_term(radius, math.pi * np.exp(log_share)).real > peak + _NEGLIGIBLE_LOG
+
+    radius = sigmoid(_bisect(is_inside_saddle, -35, 35))
+    peak = log_term(radius, 0.0).real
+    arc = math.pi * np.exp(_bisect(still_counts, -35, 0, steps=9))
+    nodes, node_weights = _quadrature(math.ceil(12 / (1 - discount)) + 24)
+    mean = node_weights @ np.exp(log_term(radius, np.outer(nodes, arc)) - peak).real * arc / math.pi
+    return peak + np.log(mean) - np.fromiter(map(math.lgamma, t), float) - t * math.log(discount)
+
+
 def _sample_crowded(
     customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """Draw from a binomial with the mean and variance that the distribution has at its saddle point.
+    """Draw by rejection. The distribution is log-concave, so the line through any two neighbours lies above it.
 
-    That point z solves customers = a z (1 - z)^(discount - 1). Its log odds are found by bisection.
+    One such line serves up to the estimated mean and another beyond. A poor estimate would only cost more tries.
     """
-    low, high = np.full(len(customers), -60.0), np.full(len(customers), 600.0)
-    for _ in range(40):
-        log_odds = (low + high) / 2
-        too_few = log_odds - discount * np.logaddexp(0, log_odds) < np.log(customers / weights)
-        low, high = np.where(too_few, log_odds, low), np.where(too_few, high, log_odds)
-    further = weights / discount * -np.expm1(-discount * np.logaddexp(0, low))
-    chance = np.clip(customers / (1 + (1 - discount) * np.exp(low)) / further, 1e-6, 1)
-    return np.minimum(1 + random.binomial(np.rint(further / chance).astype(np.int64), chance), customers)
+
+    def log_odds(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return log_seatings(customers[dishes], tables, discount) + tables * np.log(weights[dishes])
+
+    # The saddle point z solves customers = weight z (1 - z)^(discount - 1).
+    saddle = _bisect(lambda x: x - discount * np.logaddexp(0, x) < np.log(customers / weights), -60, 600, 50)
+    further = weights / discount * -np.expm1(-discount * np.logaddexp(0, saddle))
+    spread = np.sqrt(np.maximum(further - customers / (1 + (1 - discount) * np.exp(saddle)), 0))
+    left, middle, right = np.clip(1 + further + np.outer([-1, 0, 1], spread), 1, customers - 1).astype(np.int64)
+
+    waiting, anchors = np.arange(len(customers)), np.array([left, right])
+    heights, next_heights = log_odds(np.tile(waiting, 4), np.append(anchors, anchors + 1)).reshape(2, 2, -1)
+    slopes, sizes = next_heights - heights, np.array([middle, customers - middle])
+    tops = np.where(slopes > 0, [middle, customers], [np.ones_like(middle), middle + 1])
+    heights, falls = heights + slopes * (tops - anchors), np.maximum(np.abs(slopes), 1e-300)
+    log_masses = heights + np.log(np.expm1(-falls * sizes) / np.expm1(-falls))
+
+    tables = np.zeros_like(customers)
+    while len(waiting):
+        at = (random.random(len(waiting)) < sigmoid(log_masses[1] - log_masses[0])[waiting]).astype(int), waiting
+        steps = np.log1p(random.random(len(waiting)) * np.expm1(-falls[at] * sizes[at])) / -falls[at]
+        steps = np.minimum(steps.astype(np.int64), sizes[at] - 1)
+        tables[waiting] = tops[at] + np.where(slopes[at] > 0, -steps, steps)
+        shortfall = heights[at] - falls[at] * steps - log_odds(waiting, tables[waiting])
+        waiting = waiting[random.exponential(size=len(waiting)) < shortfall]
+    return tables
+
+
+def _bisect(is_too_low: Callable[[np.ndarray], np.ndarray], low: float, high: float, steps: int = 30) -> np.ndarray:
+    for _ in range(steps):
+        middle = (low + high) / 2
+        too_low = is_too_low(middle)
+        low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
+    return high
+
+
+def _log_one_minus(z: np.ndarray) -> np.ndarray:
+    """log(1 - z), without the loss of digits that numpy has for a small complex z."""
+    small = np.where(np.abs(z) < 0.5, z, 0)
+    log_size = np.where(small == z, np.log1p(np.abs(small) ** 2 - 2 * small.real) / 2, np.log(np.abs(1 - z)))
+    return log_size + 1j * np.angle(1 - z)
+
+
+@lru_cache(maxsize=4)
+def _quadrature(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre nodes and weights from 0 to 1, squared so that they crowd where the integrand has its peak."""
+    nodes, weights = np.polynomial.legendre.leggauss(count)
+    return ((nodes + 1) / 2) ** 2, weights * (nodes + 1) / 2

@@ -9,9 +9,9 @@ import pytest
 
 from appgauge.llm import seating
 from appgauge.llm.language_model import score_texts, train_language_model
-from appgauge.llm.parcels import MOST_DIRECT_PARCELS, PARCEL_COLUMNS, Topic, deliver, report
+from appgauge.llm.parcels import PARCEL_COLUMNS, Topic, deliver, report
 from appgauge.llm.queries import document_perplexities
-from appgauge.llm.seating import sample_tables
+from appgauge.llm.seating import log_seatings, sample_tables
 from tests.llm.support import ODD_ROWS, documents, ordered, stored_rows, with_clashing_columns
 from tests.support import records, values
 
@@ -48,25 +48,25 @@ def test_odd_rows_over_many_shards(spark, training):
     assert all(-math.inf < score <= 0 and extra == "extra" for score, extra in values(scored, "score", "a.b"))
 
 
-def test_more_shards_than_can_be_written_to_directly_give_the_same_scores(spark):
+def test_hundreds_of_shards_give_the_same_scores(spark):
     # No pair or word occurs twice, so there is only one seating and nothing is left to chance.
     words = [f"w{number}" for number in range(9000)]
     training = documents(spark, [(0, " ".join(words))])
     docs = documents(spark, [(0, " ".join(words[::-1] + words)), (1, " ".join(words[:9])), (2, " ".join(words[::2]))])
     few, many = (train_language_model(training, burn_in=0, samples=1, shard_bytes=size) for size in (10**6, 90))
-    assert many.franchise.shards > MOST_DIRECT_PARCELS
+    assert many.franchise.shards > 512
     assert values(score_texts(docs, many, block_bytes=90)) == values(score_texts(docs, few))
 
 
-def test_answers_return_through_depots_in_the_order_of_the_questions(spark):
-    parties, asked, answered = MOST_DIRECT_PARCELS + 20, Topic("asked", 1), Topic("answered", 1)
+def test_answers_return_in_the_order_of_the_questions(spark):
+    parties, asked, answered = 532, Topic("asked", 1), Topic("answered", 1)
     addresses = [np.arange(2 * parties if origin < 3 else 4) // 2 for origin in range(parties)]
     questions = [10_000 * origin + np.arange(len(to)) for origin, to in enumerate(addresses)]
     sent = [parcel for origin in range(parties) for parcel in asked.deal(origin, addresses[origin], questions[origin])]
 
-    mail = asked.forwarded(spark.createDataFrame(sent, PARCEL_COLUMNS), parties)
-    replies = deliver([mail], lambda inbox: inbox.reply(asked, answered, -inbox.read(asked)[0]))
-    read = deliver([answered.forwarded(replies, parties)], lambda box: [report(box.address, *box.read(answered)[0])])
+    mail = spark.createDataFrame(sent, PARCEL_COLUMNS)
+    replies = deliver([mail], 4, lambda inbox: inbox.reply(asked, answered, -inbox.read(asked)[0]))
+    read = deliver([replies], 4, lambda inbox: [report(inbox.address, *inbox.read(answered)[0])])
     assert values(read, "address", "figures") == [(origin, list(-each)) for origin, each in enumerate(questions)]
 
 
@@ -93,10 +93,11 @@ class Restaurant:
             self.parent.move(dish, change)
 
 
-def test_predictions_agree_with_reseating_one_customer_at_a_time(spark):
+@pytest.mark.parametrize("sweeps", [{}, {"burn_in": 4, "samples": 6}])
+def test_predictions_agree_with_reseating_one_customer_at_a_time(spark, sweeps):
     rng, words = random.Random(0), [f"w{rank}" for rank in range(40)]
     texts = [" ".join(rng.choices(words, [1 / (1 + rank) for rank in range(40)], k=20)) for _ in range(50)]
-    model = train_language_model(documents(spark, enumerate(texts[:40])), burn_in=4, samples=6, shard_bytes=1000)
+    model = train_language_model(documents(spark, enumerate(texts[:40])), shard_bytes=1000, **sweeps)
     franchise = model.franchise
 
     def pairs(text):
@@ -139,3 +140,31 @@ def test_crowded_dishes_continue_the_tabulated_distribution(weight):
     )
     assert approximate.mean() == pytest.approx(exact.mean(), rel=0.03)
     assert approximate.std() == pytest.approx(exact.std(), rel=0.1, abs=0.6)
+
+
+def log_stirling_row(customers, discount):
+    """The logarithms of S(customers, t) for every t from 1, by seating one customer after another."""
+    row = np.zeros(1)
+    for seated in range(1, customers):
+        joining = np.log(seated - discount * np.arange(1, seated + 1)) + row
+        row = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, row))
+    return row
+
+
+@pytest.mark.parametrize("discount", [0.5, 0.75, 0.95])
+@pytest.mark.parametrize("customers", [513, 4000])
+def test_crowded_dishes_are_drawn_from_the_distribution_that_the_recurrence_gives(customers, discount):
+    row, tables = log_stirling_row(customers, discount), np.arange(1, customers + 1)
+    integrated = log_seatings(np.full(customers, customers), tables, discount) + math.lgamma(customers)
+    assert np.abs(integrated - row).max() < 1e-6
+    for weight in (0.7, 30, 3000, 1e6):
+        odds = np.exp(row + tables * math.log(weight) - (row + tables * math.log(weight)).max())
+        drawn = sample_tables(np.full(2500, customers), np.full(2500, weight), discount, np.random.default_rng(0))
+        shares = np.bincount(drawn - 1, minlength=customers) / len(drawn)
+        assert np.abs(np.cumsum(shares - odds / odds.sum())).max() < 0.04
+
+
+def test_a_billion_customers_have_the_odds_of_the_closed_form():
+    customers, tables = np.full(4, 10**9), np.array([1, 1000, 10**6, 5 * 10**8])
+    ratios = log_seatings(customers, tables + 1, 0.5) - log_seatings(customers, tables, 0.5)
+    assert ratios == pytest.approx(np.log(4 * (customers - tables) / (2 * customers - tables - 1) / tables), abs=1e-4)
