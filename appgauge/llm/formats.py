@@ -26,6 +26,15 @@ _EVEN_IBAN_COUNTRIES = {
 }
 # The calling codes of one and of two digits outside North America. All others have three.
 _CALLING_CODE = r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# The calling codes whose national numbers have a fixed length, by that length.
+_NATIONAL_LENGTHS = {8: "45|47|65|852", 9: "27|31|33|34|40|41|48|61|351|375|380|420|421|998", 10: "7|30|44|52|90|91"}
+# The signs of an e-mail address that are permuted, as ranges in lower case: digits, and letters of the Latin, Greek,
+# Cyrillic, Hebrew and Arabic scripts. Then the same letters in upper case.
+_SIGN_RANGES = ("09", "az", "àö", "øþ", "αρ", "σω", "ая", "ѐџ", "\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a")
+_UPPER_RANGES = ("AZ", "ÀÖ", "ØÞ", "ΑΡ", "ΣΩ", "АЯ", "ЀЏ")
+_CARD_START = r"(?:2[2-7]|[3-6]\d)\d{2}"
+# More groups of four digits than a card has, of which the last does not begin a date.
+CARD_AMONG_NUMBERS = _CARD_START + r"(?:[ -]\d{4}){4,}(?![-/]\d\d[-/])"
 
 
 @dataclass(frozen=True)
@@ -91,13 +100,41 @@ def _card() -> Format:
 
     return Format(
         "card",
-        r"(?:2[2-7]|[3-6]\d)\d{2}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        _CARD_START + r"(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         lambda value: _with_luhn_digit(body(value)) == _digits(value),
         lambda value: _digit_fields(body(value).substr(3, 18)),
         lambda value, new: _with_last_digits(value, _with_luhn_digit(F.concat(value.substr(1, 2), _joined(new)))),
     )
 
 
+def split_at_cards(candidate: Column) -> Column:
+    """Cut a run of `CARD_AMONG_NUMBERS` around its valid cards, taking the leftmost of any that overlap.
+
+    Any other candidate is one piece.
+    """
+    group, card = len("0000 "), len("0000 0000 0000 0000")
+
+    def pieces(run: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.substring(run, start + 1, end - start).cast("string")
+
+        def is_card(start: Column) -> Column:
+            return let(between(start, start + card), lambda value: value.rlike(f"^{_CARD_START}") & CARD.is_valid(value))
+
+        def unless_overlapping(cuts: Column, start: Column) -> Column:
+            return F.when(start >= F.element_at(cuts, -1), F.concat(cuts, F.array(start, start + card))).otherwise(cuts)
+
+        def cut(cuts: Column) -> Column:
+            return F.transform(cuts, lambda start, n: between(start, F.coalesce(F.get(cuts, n + 1), F.length(run))))
+
+        starts = F.filter(F.sequence(F.lit(0), F.length(run) - card, F.lit(group)), is_card)
+        return F.aggregate(starts, F.array(F.lit(0)), unless_overlapping, cut)
+
+    # In bytes, a part of a long run is reached without counting the characters before it.
+    is_run = candidate.rlike(f"^{CARD_AMONG_NUMBERS}$")
+    return F.when(is_run, let(candidate.cast("binary"), pieces)).otherwise(F.array(candidate))
+
+
 def _iban() -> Format:
     """The country and all letters stay. The check digits, modulo 97, are computed anew."""
 
@@ -155,12 +192,24 @@ def _north_american_phone() -> Format:
 
 
 def _international_phone() -> Format:
-    """A plus and 8 to 15 digits. The calling code stays."""
+    """A plus, a calling code and a national number. The code stays, and so does a trunk prefix written as (0).
+
+    A number ends at its country's length. Where that varies, it ends with a group of six digits or more, or where a
+    shorter group would follow one of four or more, so that a number in the text after it is not taken in.
+    """
+    opening, digit = r"[ -]?(?:\(0\) ?)?+\(?\d", r"(?:\)?[ -]?\d)"
+    fixed = (f"(?:{codes}){opening}{digit}{{{length - 1}}}" for length, codes in _NATIONAL_LENGTHS.items())
+    further_digit = r"(?:(?:-|(?<!\d{4}) |(?<!\d{6}) (?=\d{4}))?\d)"
+    of_any_length = f"(?>{_CALLING_CODE}){opening}{digit}{{5}}{further_digit}{{0,7}}"
+
+    def national(value):
+        return F.regexp_replace(_digits(F.replace(value, F.lit("(0)"))), f"^(?:{_CALLING_CODE})", "")
+
     return Format(
         "phone",
-        r"\+[2-9](?:[ -]?\d){7,14}",
+        rf"\+(?=[2-9])(?:{'|'.join([*fixed, of_any_length])})",
         lambda _: F.lit(True),
-        lambda value: _digit_fields(F.regexp_replace(_digits(value), f"^(?:{_CALLING_CODE})", "")),
+        lambda value: _digit_fields(national(value)),
         lambda value, new: _with_last_digits(value, _joined(new)),
     )
 
@@ -181,19 +230,28 @@ def _ip_address() -> Format:
     )
 
 
-def _date(pattern: str, notation: str) -> Format:
-    """A real day between the first and the last date. It gets the same pseudonym in every notation."""
+def _date(pattern: str, *notations: str) -> Format:
+    """A real day between the first and the last date. It gets the same pseudonym in every notation.
+
+    The given notations differ in leading zeros, and the first in which the value is written is kept.
+    """
+
+    def parsed(value):
+        return F.try_to_date(value, min(notations, key=len))
+
+    def written_like(value, day):
+        fitting = (F.when(F.date_format(parsed(value), each) == value, F.date_format(day, each)) for each in notations)
+        return F.coalesce(*fitting)
 
     def is_valid(value):
-        day = F.try_to_date(value, notation)
-        return day.between(FIRST_DATE, LAST_DATE) & (F.date_format(day, notation) == value)
+        return parsed(value).between(FIRST_DATE, LAST_DATE)
 
     def fields(value):
-        day = F.datediff(F.try_to_date(value, notation), F.lit(FIRST_DATE))
+        day = F.datediff(parsed(value), F.lit(FIRST_DATE))
         return F.array(_field(day % _DATE_ROWS, 0, _DATE_ROWS), _field(F.floor(day / _DATE_ROWS), 0, _DATE_COLUMNS))
 
-    def write(_, new):
-        return F.date_format(F.date_add(F.lit(FIRST_DATE), new[0] + new[1] * _DATE_ROWS), notation)
+    def write(value, new):
+        return written_like(value, F.date_add(F.lit(FIRST_DATE), new[0] + new[1] * _DATE_ROWS))
 
     return Format("date", pattern, is_valid, fields, write)
 
@@ -229,32 +287,33 @@ def _day_first_date() -> Format:
 
 
 def _email() -> Format:
-    """Before the @, digits, letters and accented letters each become their like, in the same case. The domain stays."""
-    local_sign = r"[A-Za-z\dÀ-ÖØ-Þà-öø-þ](?=.*@)"
-    ranges = [(ord(low), ord(high) - ord(low) + 1) for low, high in ("09", "az", "àö", "øþ")]
+    """Before the @, each digit and letter becomes one of its own range, in the same case. The domain stays."""
+    local_sign = f"[{''.join(map('-'.join, _SIGN_RANGES + _UPPER_RANGES))}](?=.*@)"
+    ranges = [(ord(low), ord(high) - ord(low) + 1) for low, high in _SIGN_RANGES]
+    wide = r"À-ɏ\u0386-\u04ff\u05d0-\u05ea\u0621-\u064a"
 
     def field(sign):
         code = F.ascii(F.lower(sign))
         return F.coalesce(*(F.when(code < low + size, _field(code, low, size)) for low, size in ranges))
 
     def in_case_of(sign, code):
-        return F.char(code + F.ascii(sign) - F.ascii(F.lower(sign)))
+        return F.format_string("%c", code + F.ascii(sign) - F.ascii(F.lower(sign)))
 
     def write(value, new):
         return interleave(F.split(value, local_sign), F.zip_with(_each(value, local_sign), new, in_case_of))
 
     return Format(
         "email",
-        r"[\wÀ-ÿ][\wÀ-ÿ.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        rf"[\w{wide}][\w{wide}.%+-]{{0,63}}+@(?:[A-Za-z{wide}\d-]{{1,63}}\.){{1,8}}[A-Za-z{wide}]{{2,24}}",
         lambda _: F.lit(True),
         lambda value: F.transform(_each(value, local_sign), field),
         write,
     )
 
 
-EMAIL = _email()
+EMAIL, CARD = _email(), _card()
 NUMBERS_AND_DATES = (
-    _card(),
+    CARD,
     _iban(),
     _social_security_number(),
     _north_american_phone(),
@@ -262,12 +321,11 @@ NUMBERS_AND_DATES = (
     _ip_address(),
     _date(r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
     _date(r"\d{4}/\d{2}/\d{2}", "yyyy/MM/dd"),
-    _date(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
-    _date(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
-    _date(r"\d{1,2}/\d{1,2}/\d{4}", "M/d/yyyy"),
+    _date(r"\d{1,2}\.\d{1,2}\.\d{4}", "dd.MM.yyyy", "d.M.yyyy", "d.MM.yyyy", "dd.M.yyyy"),
+    _date(r"\d{1,2}/\d{1,2}/\d{4}", "MM/dd/yyyy", "M/d/yyyy", "M/dd/yyyy", "MM/d/yyyy"),
     _day_first_date(),
-    _date(_MONTH + r" \d{1,2}, \d{4}", "MMMM d, yyyy"),
-    _date(r"\d{1,2} " + _MONTH + r" \d{4}", "d MMMM yyyy"),
-    _date(_SHORT_MONTH + r" \d{1,2}, \d{4}", "MMM d, yyyy"),
-    _date(r"\d{1,2} " + _SHORT_MONTH + r" \d{4}", "d MMM yyyy"),
+    _date(_MONTH + r" \d{1,2}, \d{4}", "MMMM d, yyyy", "MMMM dd, yyyy"),
+    _date(r"\d{1,2} " + _MONTH + r" \d{4}", "d MMMM yyyy", "dd MMMM yyyy"),
+    _date(_SHORT_MONTH + r" \d{1,2}, \d{4}", "MMM d, yyyy", "MMM dd, yyyy"),
+    _date(r"\d{1,2} " + _SHORT_MONTH + r" \d{4}", "d MMM yyyy", "dd MMM yyyy"),
 )

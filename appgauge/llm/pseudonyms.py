@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.llm.corpus import let
-from appgauge.llm.formats import EMAIL, NUMBERS_AND_DATES, interleave
+from appgauge.llm.formats import CARD_AMONG_NUMBERS, EMAIL, NUMBERS_AND_DATES, interleave, split_at_cards
 
 FEISTEL_STEPS = 10
 _FORMATS = (EMAIL, *NUMBERS_AND_DATES)
 # A value is not part of a longer word or dotted number, but the time of day may follow a date.
 _CANDIDATE = (
     rf"(?<!\w)(?:{EMAIL.pattern}|(?=[\d+(A-Z])(?<!\d\.)"
-    rf"(?:{'|'.join(each.pattern for each in NUMBERS_AND_DATES)})(?:(?!\w|\.\d)|(?=T\d\d:)))"
+    rf"(?:{CARD_AMONG_NUMBERS}|{'|'.join(each.pattern for each in NUMBERS_AND_DATES)})(?:(?!\w|\.\d)|(?=T\d\d:)))"
 )
 
 
@@ -27,7 +27,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     It covers payment cards, IBANs, social security and phone numbers, IPv4 addresses, dates and e-mail addresses.
     Look-alikes that fail their check, such as 30 February, stay as they are, like all other text. A null text
     stays null and has no replacements. Each row is treated on its own. A hash of the key is part of the query
-    plan, so plans and event logs need the same protection as the key.
+    plan, so plans and event logs need the same protection as the key. A task's memory grows with its longest text.
     """
     return _replace_values(docs, key, direction=1)
 
@@ -35,8 +35,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def restore(docs: DataFrame, key: str) -> DataFrame:
     """Undo `pseudonymise` with the same key.
 
-    A pseudonym such as 5 May 1950 or 12/25/1950 does not show that its date was written in a short form. That date
-    comes back in the long form, with the month in full or with leading zeros.
+    A pseudonym such as 15 May 1950 or 12/25/1950 does not show how its date was abbreviated or padded, so that date
+    comes back in the usual form. A value cannot be restored if its pseudonym reads as another value: a card that
+    also passes the check together with a four-digit number before it, or a one-digit area code that becomes (0).
     """
     return _replace_values(docs, key, direction=-1)
 
@@ -71,9 +72,15 @@ def _replace_values(docs: DataFrame, key: str, direction: int) -> DataFrame:
     text, found = F.col("text"), F.col("replacements")
     candidates = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_CANDIDATE), 0)
     secret = F.sha2(F.lit(key), 256)
-    judged = docs.withColumn("replacements", F.transform(candidates, lambda value: _replace(value, secret, direction)))
-    rewritten = F.when(F.size(found) > 0, interleave(F.split(text, _CANDIDATE), found["value"])).otherwise(text)
-    return judged.withColumns({"text": rewritten, "replacements": F.filter(found, lambda one: one["kind"].isNotNull())})
+
+    def replaced_pieces(candidate: Column) -> Column:
+        return F.transform(split_at_cards(candidate), lambda piece: _replace(piece, secret, direction))
+
+    judged = docs.withColumn("replacements", F.transform(candidates, replaced_pieces))
+    written = F.transform(found, lambda pieces: F.array_join(pieces["value"], ""))
+    rewritten = F.when(F.size(found) > 0, interleave(F.split(text, _CANDIDATE), written)).otherwise(text)
+    valid = F.filter(F.flatten(found), lambda piece: piece["kind"].isNotNull())
+    return judged.withColumns({"text": rewritten, "replacements": valid})
 
 
 def _replace(value: Column, secret: Column, direction: int) -> Column:

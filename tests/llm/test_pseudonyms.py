@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -87,6 +88,12 @@ def test_a_neighbouring_word_or_year_does_not_hide_a_value(spark):
         "ES91 2100 0418 4502 0005 1332": "{} EUR",
         "4111 1111 1111 1111": "since 2024 {}",
         "2221 0000 0000 0009": "{} 2027",
+        "+49 30 1234567": "{} 24 hours",
+        "+49 30 123 4567": "{} 24 hours",
+        "+33 1 23 45 67 89": "{} 24 heures",
+        "+7 (495) 123-45-67": "тел. {} 9 утра",
+        "+44 (0)20 7946 0958": "({}) 2024",
+        "иван@example.org": "пишите: {}.",
     }
     rows = [(0, value) for value in settings] + [(1, setting.format(value)) for value, setting in settings.items()]
     texts = [row["text"] for row in records(pseudonymise(documents(spark, rows), KEY))]
@@ -95,6 +102,69 @@ def test_a_neighbouring_word_or_year_does_not_hide_a_value(spark):
     assert surrounded == [setting.format(new) for new, setting in zip(alone, settings.values())]
 
 
+def test_cards_are_found_among_other_groups_of_four_digits(spark, pseudonyms):
+    cards = VALUES["card"][1:3]
+    settings = ["order 4521 {0}", "4521 {0} {1} 0001 0002", "0001 " * 20_000 + "4521 " + "0001 " * 20_000 + "{1}"]
+    replaced = pseudonymise(documents(spark, enumerate(setting.format(*cards) for setting in settings)), KEY)
+    expected = [setting.format(*map(pseudonyms.get, cards)) for setting in settings]
+    assert values(replaced, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_brackets_trunk_prefixes_padding_and_case_do_not_break_a_link(spark):
+    phones = ["+7 (495) 123-45-67", "+74951234567", "+44 (0)20 7946 0958", "+442079460958"]
+    dates = {"2020-03-05": "%Y-%m-%d", "March 05, 2020": "%B %d, %Y", "5.3.2020": "%d.%m.%Y", "05 Mar 2020": "%d %b %Y"}
+    docs = documents(spark, enumerate([*phones, "Иван.Ёж@почта.рф", "иван.ёж@почта.рф", *dates]))
+    replaced = values(pseudonymise(docs, KEY), "doc_id", "text")
+    texts = [text for _, text in replaced]
+    assert [re.sub(r"\(0\)|[ ()-]", "", text) for text in texts[0:4:2]] == texts[1:4:2]
+    assert texts[4].lower() == texts[5] != "иван.ёж@почта.рф"
+    (day,) = {datetime.strptime(text, form) for text, form in zip(texts[6:], dates.values())}
+    assert day != datetime(2020, 3, 5)
+    assert values(restore(documents(spark, replaced[:6]), KEY), "doc_id", "text") == values(docs)[:6]
+
+
+def plain_feistel(kind, fields):
+    """New numbers for fields that are each given as a number and the range that holds it."""
+    numbers, tweak = [number - span.start for number, span in fields], sha256(KEY.encode()).hexdigest() + kind
+    for step in range(10):
+        seed = "|".join(map(str, [tweak, len(numbers), step, *numbers[1 - step % 2 :: 2]]))
+        for place in range(step % 2, len(numbers), 2):
+            shift = int(sha256(f"{seed}|{place}".encode()).hexdigest()[:15], 16)
+            numbers[place] = (numbers[place] + shift) % len(fields[place][1])
+    return [span[number] for number, (_, span) in zip(numbers, fields)]
+
+
+def in_their_ranges(numbers, *ranges):
+    return [(number, next(span for span in ranges if number in span)) for number in numbers]
+
+
+def plain_pseudonym(value):
+    """The pseudonym of an e-mail address in lower case, a phone number with +1, an IP address or a card."""
+    if "@" in value:
+        signs = in_their_ranges(map(ord, re.findall(r"[a-z\d](?=.*@)", value)), range(48, 58), range(97, 123))
+        new = iter(plain_feistel("email", signs))
+        return re.sub(r"[a-z\d](?=.*@)", lambda _: chr(next(new)), value)
+    numbers = list(map(int, re.findall(r"\d+", value)))
+    if value.startswith("+1"):
+        fields = [*in_their_ranges(numbers[1:3], range(200), range(200, 1000)), (numbers[3], range(10_000))]
+        return "+1 ({:03}) {:03}-{:04}".format(*plain_feistel("phone", fields))
+    if "." in value:
+        octets = in_their_ranges(numbers, range(10), range(10, 100), range(100, 256))
+        return ".".join(map(str, plain_feistel("ip_address", octets)))
+    body = value[:2] + "".join(map(str, plain_feistel("card", in_their_ranges(map(int, value[2:-1]), range(10)))))
+    return next(filter(passes_luhn, (f"{body}{check}" for check in range(10))))
+
+
+def test_the_query_equals_a_feistel_network_in_plain_python(spark, sample_dir, pseudonyms):
+    for value in ("4111111111111111", "+1 (848) 555-0173", "192.0.2.17", "10.255.100.9", "x1@example.org"):
+        assert pseudonyms[value] == plain_pseudonym(value)
+    contact = re.compile(r"\+1 \(\d{3}\) \d{3}-\d{4}|(?<!\S)[a-z\d.]+@[a-z.]+com")
+    found = {doc_id: contact.findall(text) for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text")}
+    replaced = values(pseudonymised_documents(spark, sample_dir, key=KEY), "doc_id", "text")
+    assert any(found.values())
+    assert all(contact.findall(text) == list(map(plain_pseudonym, found[doc_id])) for doc_id, text in replaced)
+
+
 def test_short_dates_are_linked_with_the_long_ones(spark):
     notations = {"1984-02-09": "%Y-%m-%d", "2/9/1984": "%m/%d/%Y", "Feb 9, 1984": "%b %d, %Y", "9 Feb 1984": "%d %b %Y"}
     replaced = values(pseudonymise(documents(spark, enumerate(notations)), KEY), "doc_id", "text")
