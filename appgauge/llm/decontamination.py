@@ -5,10 +5,11 @@ under its zeros. The benchmark's seeds are joined with the documents', and aroun
 compared word by word.
 
 The number of passes over the corpus does not depend on the benchmark's size, and the corpus is never copied.
-A sieve of bounded size keeps most of its seeds out of the join, and only texts with a hit are shuffled.
+A sieve of bounded size keeps most of its seeds out of the join, and only texts with a hit are shuffled. Where
+many items share a seed, as a common opening does, a hit meets only those with which it also shares a rare word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.llm.arrays import expand, mix
@@ -27,13 +28,17 @@ from appgauge.llm.tasks import map_batches, pieces
 from appgauge.llm.words import Words, folded, pattern_hashes
 from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import HotKeys
-from appgauge.workspace import materialize, materialize_counted, release
+from appgauge.workspace import materialize, materialize_measured, release
 
 LANE_SIZE = 1000
+# Beyond so many occurrences of a seed in the benchmark, a row per word of a hit's context is less than one per item.
+COMMON_SEED_ITEMS = 64
 _KEY = "struct<doc_id: long, text_hash: long>"
 # A document and an item, with the item's first word laid against the document's word number `shift`.
 _ALIGNMENT = ["key", "item", "shift"]
-_HITS_AT_ONCE = 1 << 13
+_HITS_AT_ONCE = 1 << 11
+# The two paddings differ, so that nothing matches beyond the end of a text.
+_DOCUMENT_PADDING, _ITEM_PADDING = 0, 1
 
 
 @dataclass(frozen=True)
@@ -41,17 +46,16 @@ class OverlapRule:
     """An overlap is a stretch of `window` words that equals an item's but for at most `substitutions` words.
 
     Case and punctuation are ignored. An item shorter than the window is compared as a whole, with proportionally
-    fewer substitutions. One of under `least_item_words` would match by chance and is not searched for.
-    The `masks` must leave no such overlap without a hit, which is checked.
+    fewer substitutions, and one that is shorter than every mask must match exactly. Even an item of one word is
+    searched for. The `masks` must leave no overlap without a hit, which is checked.
     """
 
     window: int = 16
     substitutions: int = 3
-    least_item_words: int = 8
     masks: tuple[str, ...] = ("1110111", "111000001011")
 
     def __post_init__(self):
-        if not (self._always_hits(self.window, self.substitutions) and self._always_hits(self.least_item_words, 0)):
+        if not self._always_hits(self.window, self.substitutions):
             raise ValueError("These masks would miss some overlaps.")
 
     @property
@@ -59,6 +63,11 @@ class OverlapRule:
         """The positions that each mask looks at."""
         return [[place for place, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
 
+    @property
+    def patterns(self) -> list[Sequence[int]]:
+        """The `seeds`, and then all positions of an item of each length that none of them fits."""
+        return [*self.seeds, *(range(last + 1) for last in range(min(seed[-1] for seed in self.seeds)))]
+
     @property
     def context(self) -> np.ndarray:
         """The positions, counted from a seed's first word, of every window that holds the seed."""
@@ -86,6 +95,7 @@ def find_benchmark_overlaps(
 
     Null and empty texts overlap nothing, on either side. Repeated rows get equal results. A repeated item counts
     once, and an item without an id is reported without one. Columns with the added names are replaced.
+    A task's memory grows with its longest text.
     """
     found = _overlaps_by_document(docs, benchmark, rule, lane_size)
     keyed = docs.drop("overlaps", "contaminated").select(document_key().alias("key"), F.struct("*").alias("row"))
@@ -105,13 +115,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 def _overlaps_by_document(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, lane_size: int) -> DataFrame:
     """A stored table of the `key` and `overlaps` of each contaminated document."""
-    items = _Side(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule, rule.least_item_words)
-    corpus = _Side(docs, rule, sieve=docs.sparkSession.sparkContext.broadcast(Sieve.of(items.seeds, "seed")))
-    shared = materialize(corpus.lanes(lane_size, "doc_lanes").join(items.lanes(lane_size, "item_lanes"), "seed"))
-
-    # The two paddings differ, so that nothing matches beyond the end of a text.
-    ours = corpus.hits(shared.select("seed", "doc_lanes", "item_lanes"), padding=0).drop("n_words")
-    theirs = items.hits(shared.select("seed", "item_lanes", "doc_lanes"), padding=1)
+    items = _Side(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule, range(len(rule.patterns)))
+    corpus = _Side(docs, rule, items.patterns, docs.sparkSession.sparkContext.broadcast(Sieve.of(items.seeds, "seed")))
+    both = corpus.lanes(lane_size, "doc_lanes").drop("count").join(items.lanes(lane_size, "item_lanes"), "seed")
+    both = both.withColumn("is_common", F.col("count") > COMMON_SEED_ITEMS)
+    shared, seen = materialize_measured(both, any_common=F.bool_or("is_common"))
+
+    ours = corpus.hits(shared.select("seed", "doc_lanes", "item_lanes", "is_common"), _DOCUMENT_PADDING)
+    theirs = items.hits(shared.select("seed", "item_lanes", "doc_lanes", "is_common"), _ITEM_PADDING)
+    if seen["any_common"]:
+        items.stored.append(theirs := materialize(theirs))
+        ours, theirs = _with_every_anchor(ours), _with_rarest_anchors(theirs, rule)
+    other_lane = F.explode(F.sequence(F.lit(0), F.col("other_lanes") - 1)).alias("other_lane")
+    ours = ours.select("key", "context", "word", "seed", "lane", other_lane)
+    theirs = theirs.select("key", "n_words", "context", "word", "seed", "lane", other_lane)
     theirs = theirs.toDF("item", "item_words", "item_context", "item_word", "seed", "other_lane", "lane")
     hits = ours.join(theirs, ["seed", "lane", "other_lane"]).withColumn("shift", F.col("word") - F.col("item_word"))
     matches = map_batches(
@@ -125,39 +142,73 @@ def _overlaps_by_document(docs: DataFrame, benchmark: DataFrame, rule: OverlapRu
 
 
 class _Side:
-    """The `texts` on one side of the join, and a stored table of their `seeds` with each one's first `word`."""
+    """The `texts` on one side of the join, and a stored table of their `seeds` with each one's first `word`.
+
+    `patterns` has the numbers of those of the rule's patterns that gave any seed.
+    """
 
-    def __init__(self, rows: DataFrame, rule: OverlapRule, least_words: int = 0, sieve: Broadcast | None = None):
+    def __init__(self, rows: DataFrame, rule: OverlapRule, patterns: Sequence[int], sieve: Broadcast | None = None):
         self.rule, self.texts = rule, rows.select(document_key().alias("key"), text_bytes().alias("text"))
-        list_seeds = partial(_list_seeds, rule=rule, least_words=least_words, sieve=sieve)
-        seeds = map_batches(self.texts, f"key {_KEY}, word int, seed long", list_seeds)
-        self.seeds, self.seed_count = materialize_counted(seeds)
-        self.stored = [self.seeds]
+        list_seeds = partial(_list_seeds, rule=rule, patterns=patterns, sieve=sieve)
+        seeds = map_batches(self.texts, f"key {_KEY}, word int, seed long, pattern int", list_seeds)
+        stored, found = materialize_measured(seeds, seeds=F.count("*"), patterns=F.collect_set("pattern"))
+        self.seeds, self.seed_count, self.patterns = stored.drop("pattern"), found["seeds"], list(found["patterns"])
+        self.stored = [stored]
 
     def lanes(self, lane_size: int, name: str) -> DataFrame:
-        """Each `seed` with the number of lanes that its occurrences fill."""
-        return self.seeds.groupBy("seed").agg(F.ceil(F.count("*") / lane_size).cast("int").alias(name))
+        """Each `seed` with the `count` of its occurrences and the number of lanes that they fill."""
+        return self.seeds.groupBy("seed").count().withColumn(name, F.ceil(F.col("count") / lane_size).cast("int"))
 
     def hits(self, shared: DataFrame, padding: int) -> DataFrame:
         """The occurrences of the `shared` seeds, each with the hashes of the words around it as its `context`.
 
-        `shared` gives a seed's number of lanes on this side and then on the other. An occurrence takes one `lane`
-        and is repeated for each `other_lane`, so that a phrase which is common on either side is spread over tasks.
+        `shared` gives a seed's number of lanes on this side and on the other, and whether it `is_common`. An occurrence
+        takes one `lane` and is to meet all `other_lanes`, so that a frequent phrase is spread over tasks.
         """
         hot = HotKeys.find(self.seeds, "seed", self.seed_count)
-        wanted = hot.join(self.seeds, shared.toDF("seed", "own_lanes", "other_lanes"))
+        wanted = hot.join(self.seeds, shared.toDF("seed", "own_lanes", "other_lanes", "is_common"))
         lane = F.pmod(F.hash("key", "word"), F.col("own_lanes")).alias("lane")
-        hit = F.struct("word", "seed", lane, "other_lanes")
+        hit = F.struct("word", "seed", lane, "other_lanes", "is_common")
         listed = materialize(wanted.groupBy("key").agg(F.collect_set(hit).alias("hits")))
         self.stored.append(listed)
         candidates, _ = split_candidates(self.texts, "key", listed)
-        hits = map_batches(
+        hit_columns = "word int, seed long, lane int, other_lanes int, is_common boolean"
+        return map_batches(
             first_per_group(candidates, ["key"], ["text"]).join(listed, "key"),
-            f"key {_KEY}, n_words int, context array<long>, word int, seed long, lane int, other_lanes int",
+            f"key {_KEY}, n_words int, context array<long>, {hit_columns}",
             partial(_cut_contexts, offsets=self.rule.context, padding=padding),
         )
-        other_lane = F.explode(F.sequence(F.lit(0), F.col("other_lanes") - 1))
-        return hits.withColumn("other_lane", other_lane).drop("other_lanes")
+
+
+def _anchors() -> Column:
+    """For each place of a hit's context, its seed extended by the word there."""
+    return F.transform("context", lambda word, place: F.xxhash64("seed", place, word))
+
+
+def _with_every_anchor(hits: DataFrame) -> DataFrame:
+    return hits.withColumn("seed", F.explode(F.when(F.col("is_common"), _anchors()).otherwise(F.array("seed"))))
+
+
+def _with_rarest_anchors(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Replace each common seed of an item by those of its anchors that the fewest other items have.
+
+    A window in which n words may differ cannot overlap unless one of any n + 1 of its words matches. So many are
+    chosen from every window around the seed, and no overlap is lost.
+    """
+    hit, common = ["key", "word", "seed"], hits.where("is_common")
+    places = common.select(*hit, "context", F.posexplode(_anchors()).alias("place", "anchor"))
+    places = places.where(F.col("context")[F.col("place")] != _ITEM_PADDING).drop("context")
+    ranked = places.join(places.groupBy("anchor").count(), "anchor").groupBy(*hit)
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "anchor", "place"))).alias("rarest_first"))
+    needed = F.lit([rule.matches_needed(n) for n in range(rule.window + 1)])[F.least("n_words", F.lit(rule.window))]
+
+    def of_window(start: Column) -> Column:
+        inside = F.filter("rarest_first", lambda each: each["place"].between(start, start + rule.window - 1))
+        return F.slice(inside["anchor"], 1, F.greatest(F.size(inside) - needed + 1, F.lit(0)))
+
+    chosen = F.flatten(F.transform(F.lit(list(range(len(rule.context) - rule.window + 1))), of_window))
+    anchored = common.join(ranked, hit).withColumn("seed", F.explode(F.array_distinct(chosen))).drop("rarest_first")
+    return anchored.unionByName(hits.where("NOT is_common"))
 
 
 def _longest_alignments(matches: DataFrame) -> DataFrame:
@@ -181,19 +232,22 @@ def _folded_words(batch: pa.RecordBatch) -> Words:
 
 
 def _list_seeds(
-    batches: Iterator[pa.RecordBatch], rule: OverlapRule, least_words: int, sieve: Broadcast | None
+    batches: Iterator[pa.RecordBatch], rule: OverlapRule, patterns: Sequence[int], sieve: Broadcast | None
 ) -> Iterator[tuple]:
-    """The key, first word and hash of every seed that lies within a long enough text and passes the sieve."""
+    """The key, first word, hash and pattern of every seed of the items or, given their sieve, of the documents."""
     for batch in pieces(batches, "text"):
         words = _folded_words(batch)
         hashes = words.hashes()
-        for number, places in enumerate(rule.seeds):
+        for number in patterns:
+            places = rule.patterns[number]
             seeds = mix(pattern_hashes(hashes, places) + number).view(np.int64)
             starts = sieve.value.passing(seeds) if sieve else np.arange(len(seeds))
             row = np.searchsorted(words.bounds, starts, "right") - 1
             word, length = starts - words.bounds[row], words.counts[row]
-            fits = (word + places[-1] < length) & (length >= least_words)
-            yield batch["key"].take(row[fits]), word[fits], seeds[starts[fits]]
+            fits = word + places[-1] < length
+            if not sieve and number >= len(rule.masks):
+                fits &= length == len(places)
+            yield batch["key"].take(row[fits]), word[fits], seeds[starts[fits]], np.full(fits.sum(), number)
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch], offsets: np.ndarray, padding: int) -> Iterator[tuple]:
@@ -214,7 +268,7 @@ def _verify(batches: Iterator[pa.RecordBatch], rule: OverlapRule) -> Iterator[tu
     """Each hit's alignment with every matching word of the windows around it in which enough words match."""
     window, offsets = rule.window, rule.context
     needed_by_length = np.array([rule.matches_needed(length) for length in range(window + 1)])
-    for batch in batches:
+    for batch in (whole.slice(at, _HITS_AT_ONCE) for whole in batches for at in range(0, len(whole), _HITS_AT_ONCE)):
         ours, theirs = (batch[side].flatten().to_numpy() for side in ("context", "item_context"))
         equal = (ours == theirs).reshape(-1, len(offsets))
         needed = needed_by_length.take(batch["item_words"].to_numpy(), mode="clip")

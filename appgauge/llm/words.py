@@ -14,15 +14,24 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _TO_FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _WIDE_PUNCTUATION = regex.compile(r"[^\x00-\x7F\p{L}\p{M}\p{N}]")
+# The characters of scripts that are written without spaces between words.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
+# None of them is short in UTF-8: their first byte is not among these.
+_IN_SHORT_CHARACTERS = bytes(range(0xE0))
 # 2^64 over the golden ratio: an odd multiplier whose multiples lie far apart.
 _STRIDE = 0x9E3779B97F4A7C15
 
 
 def folded(text: bytes) -> bytes:
-    """A text without differences of case and Unicode form, and with a space for all but letters and digits."""
+    """A text without differences of case and Unicode form, and with a space for all but letters and digits.
+
+    In scripts without spaces, each character becomes a word.
+    """
     if not text.isascii():
         plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
         text = _WIDE_PUNCTUATION.sub(" ", plain).encode()
+        if text.translate(None, _IN_SHORT_CHARACTERS):
+            text = _UNSPACED.sub(r" \g<0> ", text.decode()).encode()
     return text.translate(_TO_FOLDED)
 
 

@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from appgauge.llm import prefilter
+from appgauge.llm import decontamination, prefilter
 from appgauge.llm.decontamination import OverlapRule, drop_contaminated, find_benchmark_overlaps
 from appgauge.llm.queries import benchmark_overlaps
+from appgauge.llm.tasks import map_batches
 from appgauge.llm.words import folded
 from appgauge.operators import skew
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
@@ -36,10 +37,11 @@ def test_every_way_of_substituting_three_of_sixteen_words_is_found_and_four_are_
     assert values(found, "doc_id", "contaminated") == [(n, len(changed) == 3) for n, changed in enumerate(changes)]
 
 
-@pytest.mark.parametrize(("lane_size", "filter_words"), [(1000, 1 << 23), (2, 1)])
+@pytest.mark.parametrize(("lane_size", "filter_words", "common_from"), [(1000, 1 << 23, 64), (2, 1, 64), (2, 1, 0)])
 def test_altered_fragments_are_found_as_by_brute_force_with_any_lanes_and_filters(
-    spark, monkeypatch, lane_size, filter_words
+    spark, monkeypatch, lane_size, filter_words, common_from
 ):
+    monkeypatch.setattr(decontamination, "COMMON_SEED_ITEMS", common_from)
     monkeypatch.setattr(prefilter, "MOST_FILTER_WORDS", filter_words)
     rng, benchmark, texts = random.Random(0), [prose(n, 20 + 3 * n) for n in range(8)], []
     for number in range(120):
@@ -75,6 +77,35 @@ def test_a_phrase_that_opens_every_item_and_document_flags_only_the_real_quotati
     assert {row["doc_id"]: row["overlaps"] for row in found} == expected
 
 
+def test_ten_thousand_items_with_one_opening_are_not_paired_with_every_document_that_has_it(spark, monkeypatch):
+    def counting_pairs(rows, columns, produce):
+        if "item_context" in rows.columns:
+            pairs.append(rows.count())
+        return map_batches(rows, columns, produce)
+
+    pairs, opening = [], "which of the following statements is not true"
+    monkeypatch.setattr(decontamination, "map_batches", counting_pairs)
+    benchmark = [(n, f"{opening} " + " ".join(f"item{n}word{place}" for place in range(12))) for n in range(10_000)]
+    texts = [(n, benchmark[n][1] if n % 100 == 0 else f"{opening} {prose(n, 30)}") for n in range(2000)]
+    found = find_benchmark_overlaps(documents(spark, texts), items(spark, benchmark)).where("contaminated")
+    assert values(found.select("doc_id", "overlaps.item_id")) == [(n, [n]) for n in range(0, 2000, 100)]
+    assert pairs[0] < 1000
+
+
+def test_short_items_are_matched_whole_and_scripts_without_spaces_by_character(spark):
+    question, chinese = "What is the capital of France today?", "下列哪一项不是光合作用所需要的条件请从以下四个选项中选择"
+    benchmark = items(spark, [(1, question), (2, chinese), (3, "Name three primes")])
+    texts = [
+        f"Quiz: {question.upper()}",
+        f"问题{chinese.replace('需要', '必需')}答案",
+        "now name three primes.",
+        "name three odd primes and what is the capital of Spain today",
+        chinese[:10],
+    ]
+    found = find_benchmark_overlaps(documents(spark, enumerate(texts)), benchmark)
+    assert values(found.select("doc_id", "overlaps.item_id")) == [(0, [1]), (1, [2]), (2, [3]), (3, []), (4, [])]
+
+
 def test_a_document_that_holds_the_whole_benchmark_gets_every_item_in_its_place(spark):
     benchmark = [" ".join(f"item{n}word{place}" for place in range(30)) for n in range(300)]
     docs = documents(spark, [(1, "\n".join(benchmark))])
@@ -93,9 +124,9 @@ def test_odd_rows_on_both_sides(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     eight_words = " ".join(prose(3, 70_000).split()[-8:])
     benchmark = items(spark, [(1, None), (2, ""), (3, "two words"), (None, "again " * 20), (4, eight_words)])
-    clean = [row for row in values(docs) if row[0] not in (9, 10, 2**63 - 1)]
+    clean = [row for row in values(docs) if row[0] not in (5, 9, 10, 2**63 - 1)]
     assert values(drop_contaminated(docs, benchmark)) == clean
-    assert find_benchmark_overlaps(docs, benchmark).where("contaminated").count() == 3
+    assert find_benchmark_overlaps(docs, benchmark).where("contaminated").count() == 4
     assert values(drop_contaminated(docs, items(spark, []))) == values(docs)
     assert values(drop_contaminated(docs, items(spark, [(1, None)]))) == values(docs)
 
