@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes a DataFrame of documents with a `text` and, where documents are compared, an integer `doc_id`.
+Most take a DataFrame of documents with a `text` and, where documents are compared, an integer `doc_id`.
 Unless an operator says otherwise, a null text is an empty text, every input row gets its own result row,
 an empty table gives an empty result, and a result column replaces an input column of the same name.
+Texts are processed whole, so a task's memory grows with its longest text.
 `queries` applies the operators to the tables of a data folder. Nothing outside this package depends on it.
 """

@@ -9,7 +9,7 @@ from appgauge.llm.corpus import text_bytes
 from appgauge.llm.prefilter import split_candidates
 from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import HotKeys
-from appgauge.workspace import materialize, materialize_counted
+from appgauge.workspace import materialize, materialize_counted, release
 
 Keep = Literal["smallest", "largest"]
 _KEPT_ID = {"smallest": F.min, "largest": F.max}
@@ -40,10 +40,11 @@ def exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
 
     members, row_count = materialize_counted(hashed.select("doc_id", "hash", digest))
     large = HotKeys.find(members, "hash", row_count)
-    candidates, _ = split_candidates(hashed, "hash", _repeated_hashes(members))
+    candidates, _ = _split_by_repeats(hashed, members)
     groups = materialize(grouped(candidates).drop("content"))
     collisions = _repeated_hashes(groups)
     if collisions.isEmpty():
+        release(collisions)
         placed = large.join(members, groups, "left")
     else:
         contested = materialize(large.join(candidates, collisions.drop("count")))
@@ -58,7 +59,7 @@ def exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
 def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """One whole row for each distinct text: the one that `exact_copies` keeps, and only once if it is repeated."""
     hashed = _with_hash(docs.select(F.struct("*").alias("row"), text_bytes().alias("content")))
-    candidates, unique = split_candidates(hashed, "hash", _repeated_hashes(hashed))
+    candidates, unique = _split_by_repeats(hashed, hashed)
     order = [_ID_ORDER[keep]("row.doc_id"), F.xxhash64(F.col("row").cast("string"))]
     return first_per_group(candidates, ["hash", "content"], order).union(unique).select("row.*")
 
@@ -69,3 +70,11 @@ def _with_hash(rows: DataFrame) -> DataFrame:
 
 def _repeated_hashes(rows: DataFrame) -> DataFrame:
     return materialize(rows.groupBy("hash").count().where(F.col("count") > 1))
+
+
+def _split_by_repeats(rows: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may occur more than once, and the others."""
+    repeated = _repeated_hashes(hashes)
+    parts = split_candidates(rows, "hash", repeated)
+    release(repeated)
+    return parts

@@ -96,7 +96,8 @@ def train_quality_classifier(
     """Fit to at most `sample_rows` of the documents for which `labels` has a `quality` of 1 or 0, half of each.
 
     `metadata` names further columns to learn from: numbers by their magnitude, anything else by its value.
-    Both classes weigh the same. Without any labelled document, every text gets the score one half.
+    Both classes weigh the same, and a document with both labels is an example of each. Without any labelled
+    document, every text gets the score one half.
     """
     described = docs.select("doc_id", "text", _metadata_features(docs, metadata).alias("metadata"))
     sample = balanced_sample(described, labels.where(F.col("quality").isin(0, 1)), "quality", sample_rows)
@@ -115,7 +116,8 @@ def train_quality_classifier(
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """Add a `score` from 0 to 1 for each whole text: the probability that it is good, were both classes as common.
 
-    A text without words, also a null one, scores 0. A null in a metadata column adds no feature.
+    A text without words, also a null one, scores 0. A metadata column that is null or absent adds no feature.
+    A task's memory grows with its longest text.
     """
     score = partial(_score, model=docs.sparkSession.sparkContext.broadcast(model))
     return add_text_columns(docs, "score double", score, _metadata_features(docs, model.metadata))
@@ -123,7 +125,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, model: FactorisationMachine, least_score: float) -> DataFrame:
     """The rows that score at least `least_score`, unchanged."""
-    packed = docs.select(F.struct("*").alias("whole_row"), "text", *map(quoted, model.metadata))
+    metadata = (quoted(name) for name in model.metadata if name in docs.columns)
+    packed = docs.select(F.struct("*").alias("whole_row"), "text", *metadata)
     return score_quality(packed, model).where(F.col("score") >= least_score).select("whole_row.*")
 
 
@@ -172,7 +175,7 @@ def _metadata_features(docs: DataFrame, metadata: Sequence[str]) -> Column:
         bucket = F.pmod(F.hash(F.lit(name), value.cast("string")), F.lit(METADATA_BUCKETS))
         return F.when(value.isNotNull(), STATISTICS + bucket)
 
-    return F.array_compact(F.array(*map(feature, metadata)).cast("array<int>"))
+    return F.array_compact(F.array(*(feature(name) for name in metadata if name in docs.columns)).cast("array<int>"))
 
 
 def _fit(features: Features, good: np.ndarray, metadata: tuple, rank: int, steps: int) -> FactorisationMachine:

@@ -15,7 +15,7 @@ from appgauge.llm.tasks import add_text_columns
 from appgauge.operators.graphs import connected_components
 from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import HotKeys
-from appgauge.workspace import materialize, materialize_counted
+from appgauge.workspace import materialize, materialize_counted, release
 
 HASH_SEED = 42
 # So many bits still add up within 16-bit counters.
@@ -62,7 +62,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     members, _ = _group_members(docs, shingle_words, distance)
     kept = materialize(first_per_group(members, ["group"], [F.asc_nulls_last("key.doc_id"), "key"]).select("key"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    doubtful, staying = split_candidates(keyed, "key", materialize(members.select("key").exceptAll(kept)))
+    leaving = materialize(members.select("key").exceptAll(kept))
+    doubtful, staying = split_candidates(keyed, "key", leaving)
+    release(members, leaving)
     distinct = first_per_group(doubtful, ["key"], [F.xxhash64(F.col("row").cast("string"))])
     return distinct.join(kept, "key", "left_semi").unionByName(staying).select("row.*")
 
@@ -75,4 +77,6 @@ def _group_members(docs: DataFrame, shingle_words: int, distance: int) -> tuple[
     links = spanning_links(distinct, distance)
     components = connected_components(distinct.toDF("user_id"), links.toDF("user_id", "peer_id"))
     groups = materialize(components.select(F.col("user_id").alias("fingerprint"), F.col("component_id").alias("group")))
-    return materialize(HotKeys.find(members, "fingerprint", member_count).join(members, groups)), member_count
+    grouped = materialize(HotKeys.find(members, "fingerprint", member_count).join(members, groups))
+    release(members, distinct, links, components, groups)
+    return grouped, member_count

@@ -58,8 +58,7 @@ def add_columns(
                 values = compute(*(array[piece] for array in arrays))
                 typed = [pa.array(column, field.type) for column, field in zip(values, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
-        # The worker lives on, and Arrow would keep what it has freed.
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
 
     numbered = (column.alias(f"input_{number}") for number, column in enumerate(inputs))
     computed = F.arrow_udf(compute_pieces, schema)(F.struct(*numbered))
@@ -78,6 +77,7 @@ def map_batches(
     def produce_batches(batches):
         for values in produce(batches):
             yield pa.record_batch([pa.array(v, field.type) for v, field in zip(values, schema, strict=True)], schema)
+        _return_free_memory()
 
     return rows.mapInArrow(produce_batches, columns)
 
@@ -132,6 +132,12 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and both Arrow and the C library would keep what the task has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, unless it is installed there."""
     if spark.sparkContext in _supplied_contexts:
