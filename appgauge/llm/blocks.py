@@ -48,8 +48,9 @@ class TallMatrix:
     def of(cls, rows: DataFrame, origin: np.ndarray, block_values: int = BLOCK_VALUES) -> "TallMatrix":
         """The matrix of a table's one column of equally long arrays, less `origin`. Its blocks need no shuffle."""
         block_rows = max(block_values // len(origin), 1)
+        cut = partial(_cut_blocks, origin=origin, block_rows=block_rows, slab=SLAB_PARTITIONS)
         blocks, greatest = materialize_measured(
-            map_batches(rows, _BLOCKS, partial(_cut_blocks, origin=origin, block_rows=block_rows, slab=SLAB_PARTITIONS)),
+            map_batches(rows, _BLOCKS, cut),
             ["slab"],
             _SMALL_ROW_GROUPS,
             source=F.max("source"),

@@ -119,7 +119,7 @@ def split_at_cards(candidate: Column) -> Column:
             return F.substring(run, start + 1, end - start).cast("string")
 
         def is_card(start: Column) -> Column:
-            return let(between(start, start + card), lambda value: value.rlike(f"^{_CARD_START}") & CARD.is_valid(value))
+            return let(between(start, start + card), lambda each: each.rlike(f"^{_CARD_START}") & CARD.is_valid(each))
 
         def unless_overlapping(cuts: Column, start: Column) -> Column:
             return F.when(start >= F.element_at(cuts, -1), F.concat(cuts, F.array(start, start + card))).otherwise(cuts)

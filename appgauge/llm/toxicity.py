@@ -1,19 +1,25 @@
 """Toxicity by compression distance.
 
-One Zstandard dictionary is trained on toxic text and one on ordinary text. A window of a document is suspect if
-it compresses to almost nothing with the first and to clearly more with the second. A document is scored by the
-most suspect words in any passage of it, so that clean text around an insult neither hides it nor adds to it.
-
-Even a toxic document is ordinary but for a few words, and in a long window their few bytes of gain are lost
-in the variation of the rest. Windows are therefore short: each word, and its beginnings, which stand for other
-forms of the word. For the same reason, the toxic dictionary learns only from windows that toxic documents hold
-significantly more often than ordinary ones.
+Running text is cut into windows of two words. One Zstandard dictionary is trained on the windows of toxic
+documents and one on the windows of ordinary documents. A window's gain is its compressed length under the second
+less that under the first.
+
+Even a toxic document is ordinary but for a few words, so at first the two dictionaries differ mostly by chance. The
+pair is therefore trained again on the windows of each class that have gained most so far, several times over, and
+each time from another choice of the toxic documents. Gains that were luck cancel out and real ones add up, while ever
+fewer windows have to be compressed again. A document is scored by how many windows of its worst passage reach each of
+several calibrated gains.
+
+Zstandard spends three bytes on a match, which is all that a short word could save. Before compression, each letter is
+therefore spelled as four bytes that stand for its word up to there. A match is then a shared beginning of a word or a
+shared phrase, and is worth four times as much.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,95 +29,83 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.llm.arrays import expand, sigmoid
+from appgauge.llm.arrays import bounds_of, expand, mix, runs_within, sigmoid
 from appgauge.llm.corpus import balanced_sample, text_bytes
-from appgauge.llm.tasks import add_text_columns
+from appgauge.llm.tasks import PIECE_BYTES, add_text_columns
 from appgauge.llm.words import Words, folded
 
-# In bytes. A word that is longer than the last width, as in scripts without spaces, is cut into parts that long.
-WINDOW_WIDTHS = (4, 6, 8, 24)
-PASSAGE_WORDS = 1000
-DICTIONARY_BYTES = 1 << 16
+WINDOW_WORDS = 2
+PASSAGE_WINDOWS = 75
+# Within these bounds a dictionary is a hundredth of the toxic text, which is too little to learn it by heart.
+DICTIONARY_BYTES = (1 << 9, 1 << 14)
+RETRAININGS = 9
+# The share of the ordinary windows that goes on from one pair of dictionaries to the next.
+SURVIVING_SHARE = 0.6
+# The share of the toxic documents from which each toxic dictionary learns.
+CHOSEN_SHARE = 0.6
 CALIBRATION_FOLDS = 3
-LEAST_RATE_RATIO = 20
-# What a frame takes whose whole content is one match.
-_LEAST_FRAME_BYTES = 15
-_DICTIONARY_WINDOWS = DICTIONARY_BYTES // 24
-_COMPRESSION = {
-    "strategy": zstandard.STRATEGY_GREEDY,
-    "min_match": 6,
-    "search_log": 6,
-    "hash_log": 16,
-    "chain_log": 16,
-    "window_log": 17,
-    "write_dict_id": False,
-}
-
-
-class _Windows:
-    """The `distinct` windows of some texts. Each window is compressed once, however many words have it."""
+# The thresholds are the gains that these shares of ordinary windows exceed.
+FALSE_ALARM_RATES = (1e-2, 3e-3, 1e-3, 3e-4, 1e-4)
+# A number for each place in a word, modulo 64, and each byte. A letter is spelled as their sum up to there.
+LETTER_CODES = mix(np.arange(1, 1 + 64 * 256, dtype=np.uint64)).astype("<u4").reshape(64, 256)
+COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "min_match": 6, "hash_log": 16, "window_log": 17}
+_TRAINING = {"k": 56, "d": 8, "f": 20, "split_point": 1.0, "steps": 1, "level": 1}
+_LEAST_SAMPLES = 64
+
+
+class Windows:
+    """The `spelled` windows of some texts, with the number of each one's `text`. Every word is in one window."""
 
     def __init__(self, texts: Sequence[bytes]):
-        words = Words([folded(text) for text in texts])
-        numbered, widest = words.numbered(), WINDOW_WIDTHS[-1]
-        self.text_count, self._word_count = len(texts), len(numbered.dictionary)
-        self._word, self._text = numbered.indices.to_numpy(), np.repeat(np.arange(len(texts)), words.counts)
-
-        _, offsets, letters = numbered.dictionary.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[: self._word_count + 1]
-        self._word_of_part, place = expand(-(-np.diff(offsets) // widest))
-        cuts = np.append(offsets[self._word_of_part] + place * widest, offsets[-1])
-        parts = pa.Array.from_buffers(pa.large_binary(), len(place), [None, pa.py_buffer(cuts), letters])
-        windows = pa.concat_arrays([pc.binary_slice(parts, 0, width) for width in WINDOW_WIDTHS]).dictionary_encode()
-        self.distinct = windows.dictionary
-        self._windows_of_part = windows.indices.to_numpy().reshape(len(WINDOW_WIDTHS), len(parts))
-
-    def text_frequencies(self, chosen: np.ndarray) -> np.ndarray:
-        """For each distinct window, how many different words of the chosen texts have it, summed over those texts."""
-        pairs = np.sort((self._text << 32 | self._word)[chosen[self._text]])
-        by_word = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] & 0xFFFFFFFF, minlength=self._word_count)
-        is_new = np.diff(self._windows_of_part, axis=0, prepend=-1) != 0
-        weights = is_new * by_word[self._word_of_part]
-        return np.bincount(self._windows_of_part.ravel(), weights.ravel(), len(self.distinct))
-
-    def most_suspects(self, is_suspect: np.ndarray) -> np.ndarray:
-        """For each text, the most words with a suspect window that first appear within one passage."""
-        suspect_words = np.zeros(self._word_count, bool)
-        suspect_words[self._word_of_part[is_suspect[self._windows_of_part].any(axis=0)]] = True
-        places = np.flatnonzero(suspect_words[self._word])
-        _, first = np.unique(self._text[places] << 32 | self._word[places], return_index=True)
-        places = places[np.sort(first)]
-        spaced = places + self._text[places] * PASSAGE_WORDS
-        in_passage = np.searchsorted(spaced, spaced + PASSAGE_WORDS) - np.arange(len(places))
-        most = np.zeros(self.text_count, np.int64)
-        np.maximum.at(most, self._text[places], in_passage)
-        return most
+        parts = [_spell(texts[piece]) for piece in runs_within(np.array(list(map(len, texts))), PIECE_BYTES)]
+        spelled, counts = zip(*parts or [_spell([])])
+        self.spelled, self.counts = pa.concat_arrays(spelled), np.concatenate(counts)
+        self.text = np.repeat(np.arange(len(texts)), self.counts)
+
+    def evidence(self, gains: np.ndarray, thresholds: Sequence[float]) -> np.ndarray:
+        """A row for each text, to be weighed into log odds.
+
+        It has a 1, a discount for having many passages to choose the worst from, and for each threshold the logarithm
+        of the most windows in one passage that gain more.
+        """
+        most = np.zeros((len(thresholds), len(self.counts)), np.int64)
+        for counts, threshold in zip(most, thresholds):
+            places = np.flatnonzero(gains > threshold)
+            spaced = places + self.text[places] * PASSAGE_WINDOWS
+            in_passage = np.searchsorted(spaced, spaced + PASSAGE_WINDOWS) - np.arange(len(places))
+            np.maximum.at(counts, self.text[places], in_passage)
+        passages = np.maximum(self.counts / PASSAGE_WINDOWS, 1)
+        return np.column_stack([np.ones(len(passages)), -np.log(passages) / 2, *np.log1p(most)])
+
+
+class DictionaryPair(NamedTuple):
+    """Two dictionaries. A window goes on to the next pair if its gains so far reach `least_gain`."""
+
+    toxic: bytes
+    ordinary: bytes
+    least_gain: float = -np.inf
+
+    def gains(self, windows: pa.Array) -> np.ndarray:
+        """How many bytes shorter each window is with the toxic dictionary than with the ordinary one."""
+        listed = windows.to_numpy(zero_copy_only=False).tolist()
+        toxic, ordinary = (np.fromiter(map(len, map(_compressor(each), listed)), np.int64) for each in self[:2])
+        return ordinary - toxic
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The two dictionaries, the calibrated thresholds, and the logistic curve from suspect words to a score.
+    """The dictionaries, the calibrated `thresholds` of gain, and the logistic `curve` from evidence to a score."""
 
-    A window is suspect if it takes at most `most_bytes` with the toxic dictionary, beyond the least that any
-    frame takes, and at least `least_gain` more with the ordinary one.
-    """
-
-    toxic: bytes
-    ordinary: bytes
-    most_bytes: int
-    least_gain: int
-    intercept: float
-    slope: float
+    pairs: Sequence[DictionaryPair]
+    thresholds: np.ndarray
+    curve: np.ndarray
 
     def judge(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's score and number of suspect words."""
-        windows = _Windows(texts)
-        lengths = _compressed_lengths(self.toxic, windows.distinct)
-        is_suspect = lengths <= self.most_bytes
-        gains = _compressed_lengths(self.ordinary, windows.distinct.filter(is_suspect)) - lengths[is_suspect]
-        is_suspect[is_suspect] = gains >= self.least_gain
-        suspects = windows.most_suspects(is_suspect)
-        return sigmoid(self.intercept + self.slope * np.log1p(suspects)), suspects
+        """Each text's score, and the number of its windows that gain more than the middle threshold."""
+        windows = Windows(texts)
+        gains = total_gains(self.pairs, windows.spelled)
+        suspects = np.bincount(windows.text[gains > np.median(self.thresholds)], minlength=len(texts))
+        return sigmoid(windows.evidence(gains, self.thresholds) @ self.curve), suspects
 
 
 def train_toxicity_classifier(
@@ -119,103 +113,123 @@ def train_toxicity_classifier(
 ) -> ToxicityClassifier:
     """Fit to at most `sample_rows` documents for which `labels` has a `toxic` of 1 or 0, half of each.
 
-    Of those, only texts of up to `sample_row_bytes` are used, which bounds the sample's size. Scores are
-    calibrated for the share of toxic documents among all labels. Without toxic examples nothing is suspect.
+    Of those, only texts of up to `sample_row_bytes` are used, each whole, which bounds the sample's size. A text that
+    was drawn with both labels is left out. Scores are calibrated for the share of toxic documents among all
+    labels. Without examples of both classes, every text gets about that share.
     """
     labels = labels.where(F.col("toxic").isin(0, 1))
     short = docs.select("doc_id", "text").where(F.length(text_bytes()) <= sample_row_bytes)
     sample = balanced_sample(short, labels, "toxic", sample_rows).select(text_bytes().alias("text"), "label")
     # Copies of a text would fall into different folds and flatter the calibration.
-    table = sample.distinct().withColumn("order", F.xxhash64("text", "label")).toArrow().sort_by("order")
+    distinct = sample.groupBy("text").agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
+    table = distinct.dropna().withColumn("order", F.xxhash64("text", "label")).toArrow().sort_by("order")
     (toxic_share,) = labels.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 3)).first()
     return fit_to_texts(table["text"].to_pylist(), table["label"].to_numpy() == 1, toxic_share)
 
 
 def fit_to_texts(texts: Sequence[bytes], is_toxic: np.ndarray, toxic_share: float) -> ToxicityClassifier:
     """Train the dictionaries, and calibrate with each text judged by dictionaries that have not seen it."""
-    windows, fold = _Windows(texts), np.arange(len(texts)) % CALIBRATION_FOLDS
-    suspects = {thresholds: np.zeros(len(texts)) for thresholds in product(range(5), range(1, 6))}
-    for held_out in (fold == number for number in range(CALIBRATION_FOLDS)):
-        toxic, ordinary = _train_dictionaries(windows, is_toxic & ~held_out, ~is_toxic & ~held_out)
-        lengths, gains = np.full(len(windows.distinct), np.inf), np.zeros(len(windows.distinct))
-        present = windows.text_frequencies(held_out) > 0
-        lengths[present] = _compressed_lengths(toxic, windows.distinct.filter(present))
-        short = lengths <= max(suspects)[0]
-        gains[short] = _compressed_lengths(ordinary, windows.distinct.filter(short)) - lengths[short]
-        for (most_bytes, least_gain), counts in suspects.items():
-            counts[held_out] = windows.most_suspects((lengths <= most_bytes) & (gains >= least_gain))[held_out]
+    windows = Windows(texts)
+    in_toxic, gains = is_toxic[windows.text], np.zeros(len(windows.text))
+    for held_out in (windows.text % CALIBRATION_FOLDS == fold for fold in range(CALIBRATION_FOLDS)):
+        pairs = _train_pairs(windows.spelled.filter(~held_out), windows.text[~held_out], is_toxic)
+        gains[held_out] = total_gains(pairs, windows.spelled.filter(held_out))
+    thresholds = np.array([max(_exceeded_by(rate, gains[~in_toxic]), 0) for rate in FALSE_ALARM_RATES])
 
     class_sizes = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
-    weights = np.where(is_toxic, toxic_share, 1 - toxic_share) * len(texts) / class_sizes
-    curves = {thresholds: _logistic_fit(np.log1p(counts), is_toxic, weights) for thresholds, counts in suspects.items()}
-    best = min(curves, key=curves.get)
-    return ToxicityClassifier(*_train_dictionaries(windows, is_toxic, ~is_toxic), *best, *curves[best][1:])
+    weights = np.where(is_toxic, toxic_share, 1 - toxic_share) * len(texts) / class_sizes * (class_sizes < len(texts))
+    curve = _logistic_fit(windows.evidence(gains, thresholds), is_toxic, weights, toxic_share)
+    return ToxicityClassifier(_train_pairs(windows.spelled, windows.text, is_toxic), thresholds, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityClassifier) -> DataFrame:
-    """Add each whole text's probability `score` of being toxic, and the `suspect_words` in its worst passage.
+    """Add each whole text's probability `score` of being toxic, and its number of `suspect_windows`.
 
-    A null or empty text has no suspect words, and the low score of any other text without them.
+    A null or empty text has no windows, and the low score of any other text in which none gains enough.
+    A task's memory grows with its longest text.
     """
     judge = partial(_judge, model=docs.sparkSession.sparkContext.broadcast(model))
-    return add_text_columns(docs, "score double, suspect_words long", judge, piece_bytes=4 << 20)
+    return add_text_columns(docs, "score double, suspect_windows long", judge, piece_bytes=4 * PIECE_BYTES)
+
+
+def total_gains(pairs: Sequence[DictionaryPair], windows: pa.Array) -> np.ndarray:
+    """Each window's gains summed over all pairs; minus infinity for one that falls short on the way."""
+    numbered = windows.dictionary_encode()
+    gains = np.zeros(len(numbered.dictionary))
+    for pair in pairs:
+        left = np.isfinite(gains)
+        gains[left] += pair.gains(numbered.dictionary.filter(left))
+        gains[gains < pair.least_gain] = -np.inf
+    return gains[numbered.indices.to_numpy()]
+
+
+def _spell(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The windows of the texts, with a space after each word, and how many each text has."""
+    words = Words([folded(text) for text in texts])
+    lengths = words.ends - words.starts + 1
+    (word, place), starts = expand(lengths), bounds_of(lengths)
+    letters = np.frombuffer(words.data, np.uint8)[words.starts[word] + place]
+    sums = np.insert(LETTER_CODES[place & 63, letters].cumsum(dtype="<u4"), 0, 0)
+    codes = sums[1:] - np.repeat(sums[starts[:-1]], lengths)
+
+    counts = -(-words.counts // WINDOW_WORDS)
+    text, number = expand(counts)
+    cuts = codes.itemsize * np.append(starts[words.bounds[text] + number * WINDOW_WORDS], starts[-1])
+    return pa.Array.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(cuts), pa.py_buffer(codes)]), counts
 
 
 def _judge(texts: list[bytes], model: Broadcast) -> tuple[np.ndarray, np.ndarray]:
     return model.value.judge(texts)
 
 
-def _framed(windows: pa.Array) -> list[bytes]:
-    """Marks at both ends make a whole match cheaper than a partial one. Without the padding, a word is stored raw."""
-    return [b"\1\2\3%b \0\0\0\0\0\0\0\0\0\0\0\0" % window for window in windows.to_pylist()]
+def _train_pairs(windows: pa.Array, text: np.ndarray, is_toxic: np.ndarray) -> list[DictionaryPair]:
+    pairs, gains, in_toxic, random = [], np.zeros(len(windows)), is_toxic[text], np.random.default_rng(0)
+    size = int(np.clip(pc.binary_length(windows).to_numpy()[in_toxic].sum() // 100, *DICTIONARY_BYTES))
+    for number in range(1 + RETRAININGS):
+        left = np.isfinite(gains)
+        toxic_texts = random.permutation(np.unique(text[left & in_toxic]))
+        is_chosen = np.isin(text, toxic_texts[: math.ceil(CHOSEN_SHARE * len(toxic_texts))])
+        toxic, ordinary = windows.filter(left & is_chosen), windows.filter(left & ~in_toxic)
+        if not len(toxic) or not len(ordinary):
+            break
+        pair = DictionaryPair(_train_dictionary(toxic, size), _train_dictionary(ordinary, size))
+        gains[left] += total_gains([pair], windows.filter(left))
+        pairs.append(pair._replace(least_gain=_exceeded_by(SURVIVING_SHARE ** (number + 1), gains[~in_toxic])))
+        gains[gains < pairs[-1].least_gain] = -np.inf
+    return pairs
+
 
+def _train_dictionary(windows: pa.Array, size: int) -> bytes:
+    """The trainer takes one piece from each stretch of its samples, so they are shuffled. Too few are repeated."""
+    order = np.random.default_rng(0).permutation(max(len(windows), _LEAST_SAMPLES)) % len(windows)
+    samples = windows.take(order).to_numpy(zero_copy_only=False).tolist()
+    return zstandard.train_dictionary(size, samples, **_TRAINING).as_bytes()
 
-@lru_cache(maxsize=2)
+
+@lru_cache(maxsize=2 * (1 + RETRAININGS))
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
-    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
-    prepared = zstandard.ZstdCompressionDict(dictionary)
+    """A dictionary counts as plain content, because its code tables say nothing about spelled text."""
+    parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    prepared = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
 
 
-def _compressed_lengths(dictionary: bytes, windows: pa.Array) -> np.ndarray:
-    """The bytes that each window takes beyond the least that any frame takes."""
-    lengths = np.fromiter(map(len, map(_compressor(dictionary), _framed(windows))), np.int64, len(windows))
-    return lengths - _LEAST_FRAME_BYTES
-
-
-def _train_dictionaries(windows: _Windows, toxic_texts: np.ndarray, ordinary_texts: np.ndarray) -> list[bytes]:
-    """A window is toxic evidence if its rate is far higher in toxic texts and a likelihood ratio bears that out."""
-    toxic, ordinary = windows.text_frequencies(toxic_texts), windows.text_frequencies(ordinary_texts)
-    expected, observed = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2), toxic / np.maximum(toxic + ordinary, 1)
-    surprise = toxic * np.log(observed / expected + 1e-9) + ordinary * np.log((1 - observed) / (1 - expected) + 1e-9)
-    is_far_higher = toxic / expected >= LEAST_RATE_RATIO * ordinary / (1 - expected)
-    # The more windows could be surprising by chance, the more surprise is asked of each.
-    is_evidence = is_far_higher & (surprise >= np.log1p(np.count_nonzero(toxic > 1)))
-    dictionaries = []
-    for frequencies in (toxic * is_evidence, ordinary * ~is_evidence):
-        commonest = np.argsort(-frequencies, kind="stable")[: min(np.count_nonzero(frequencies), _DICTIONARY_WINDOWS)]
-        dictionaries.append(_train_dictionary(_framed(windows.distinct.take(commonest))))
-    return dictionaries
-
-
-def _train_dictionary(samples: list[bytes]) -> bytes:
-    """The trainer wants at least some samples and some kilobytes, so a few windows are repeated."""
-    samples = samples or [bytes(16)]
-    repeated = samples * (1 + 500 // len(samples))
-    return zstandard.train_dictionary(DICTIONARY_BYTES, repeated, k=4096, d=8, split_point=1.0, level=5).as_bytes()
+def _exceeded_by(share: float, gains: np.ndarray) -> float:
+    return float(np.quantile(gains, 1 - share, method="higher")) if len(gains) else 0.0
 
 
-def _logistic_fit(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
-    """The loss, intercept and slope of a logistic curve. A weak prior, of a rising curve, keeps them finite."""
-    design, prior, firmness = np.column_stack([np.ones(len(values)), values]), np.array([-1.0, 1.0]), 0.05
-    curve = np.zeros(2)
-    for _ in range(100):
+def _logistic_fit(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, share: float) -> np.ndarray:
+    """The intercept and slopes of a logistic curve. A weak prior, of a rising curve, keeps them finite."""
+    slopes = [1 / len(FALSE_ALARM_RATES)] * len(FALSE_ALARM_RATES)
+    prior, firmness = np.array([np.log(share / (1 - share)), 1, *slopes]), 0.2
+    curve = prior.copy()
+    for _ in range(200):
         predicted = sigmoid(design @ curve)
         gradient = design.T @ (weights * (predicted - labels)) + firmness * (curve - prior)
-        curvature = design.T * (weights * predicted * (1 - predicted)) @ design + firmness * np.eye(2)
+        curvature = design.T * (weights * predicted * (1 - predicted)) @ design + firmness * np.eye(len(curve))
         step = np.linalg.solve(curvature, gradient)
-        curve -= step / max(1, np.abs(step).max())
+        curve -= step / max(1, np.abs(design @ step).max(initial=0))
         if np.abs(step).max() < 1e-6:
-            return float(weights @ np.logaddexp(0, np.where(labels, -1, 1) * (design @ curve))), *curve.tolist()
+            return curve
     raise ArithmeticError("The calibration curve did not converge.")

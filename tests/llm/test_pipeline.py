@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from appgauge.llm import __main__ as command_line
 from appgauge.llm.corpus import read_corpus_table
-from appgauge.llm.queries import JOBS
-from tests.llm.support import ODD_ROWS, documents, stored_rows, with_clashing_columns
+from appgauge.llm.quality import score_quality
+from appgauge.llm.queries import JOBS, quality_model
+from tests.llm.support import ODD_ROWS, documents, ordered, stored_rows, with_clashing_columns
 from tests.support import values
 
 
@@ -21,7 +22,7 @@ def survivors(spark, sample_dir):
 @pytest.fixture(scope="module")
 def empty_corpus_dir(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for table in ("documents", "labels", "benchmark"):
+    for table in ("documents", "labels", "benchmark", "conversations", "embeddings"):
         read_corpus_table(spark, sample_dir, table).limit(0).write.parquet(f"{folder}/{table}.parquet")
     return str(folder)
 
@@ -46,12 +47,31 @@ def test_each_stage_removes_its_own_kind_of_document(spark, sample_dir, survivor
     assert left == [[2, 3, 4, 5, 6], [3, 4, 5, 6], [3, 4, 6], [3, 4], [3, 4]]
 
 
+# The places in `ODD_ROWS` of the rows that each stage keeps. Those of the classifier follow from its scores.
+ODD_SURVIVORS = {
+    "quality_classifier": None,
+    "exact_dedup": [1, 2, 3, 4, 5, 6, 8, 12, 13, 14, 15],
+    "simhash_near_dedup": [0, 3, 4, 5, 6, 11, 12, 13, 14],
+    "benchmark_decontamination": range(len(ODD_ROWS)),
+}
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
-def test_a_filtering_stage_returns_odd_rows_unchanged(spark, sample_dir, name):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS))
-    docs = docs.withColumns({"n_chars": F.length("text"), "tags": F.create_map(F.lit("a"), F.lit(1))})
+def test_a_filtering_stage_returns_exactly_its_odd_rows_unchanged(spark, sample_dir, name):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS)).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
     assert kept.dtypes == docs.dtypes and set(values(kept.drop("tags"))) <= set(values(docs.drop("tags")))
+    if ODD_SURVIVORS[name]:
+        expected = ordered(ODD_ROWS[place] for place in ODD_SURVIVORS[name])
+    else:
+        expected = values(score_quality(docs, quality_model(spark, sample_dir)).where("score >= 0.3"), "doc_id", "text")
+    assert expected and values(kept, "doc_id", "text") == expected
+
+
+def test_the_last_stage_gives_every_odd_row_back_from_its_tokens(spark, sample_dir):
+    tokens = corpus_pipeline.tokenise(spark, with_clashing_columns(documents(spark, ODD_ROWS)), sample_dir)
+    expected = ordered((doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in ODD_ROWS)
+    assert values(tokens, "doc_id", "decoded_sha256") == expected
 
 
 def test_the_command_line_stores_a_result_under_the_jobs_name(spark, sample_dir, output, monkeypatch):
