@@ -60,13 +60,14 @@ def custom_metric_alerts(
     With `poll`, only the latest finished bucket at `clock` is judged, as `metric_alerts` does for the usual metrics.
     """
     output_dir, defined = output_folder(spark, output_dir), [Product(name, **products[name]) for name in products]
-    points, outbox = current_points(spark, data_dir, f"{output_dir}/defined_metrics", defined), Outbox(spark, output_dir)
+    points = current_points(spark, data_dir, f"{output_dir}/defined_metrics", defined)
     if poll:
         start, end = poll_range(clock)
         points = points.where((F.col("period") >= start) & (F.col("period") < end))
     judged = with_charts(with_rolling_borders(points, SERIES, baseline_length, factor))
     judged = materialize(latest_points(judged) if poll else judged.where(is_outside()))
 
+    outbox = Outbox(spark, output_dir)
     compared = judged.join(_published(outbox, defined), [*SERIES, "period"], "left" if poll else "full")
     changed, count = materialize_counted(compared.where(~F.col("points").eqNullSafe(F.col("published"))))
     if count:

@@ -131,4 +131,5 @@ def _merged(products: Sequence[Product], delivery: Delivery, table: SwitchedTabl
         touched = united(table.read(delivery.days).join(buckets, _BUCKET, "left_semi"))
         release(new)
     values = touched.groupBy(*_BUCKET, "figure").agg((cardinality() + F.zeroifnull(F.sum("total"))).alias("value"))
-    return values.groupBy(*_BUCKET).agg(F.map_from_entries(F.collect_list(F.struct("figure", "value"))).alias("figures"))
+    figures = F.map_from_entries(F.collect_list(F.struct("figure", "value")))
+    return values.groupBy(*_BUCKET).agg(figures.alias("figures"))

@@ -65,7 +65,8 @@ def view_timing(instants: DataFrame) -> DataFrame:
         scaled_rank = tenths * F.col("total")
         return (10 * F.col("before") < scaled_rank) & (scaled_rank <= 10 * (F.col("before") + F.col("views")))
 
-    hours = instants.groupBy("post_id", "hour").agg(*sums("views"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    span = F.min("ts").alias("first"), F.max("ts").alias("last")
+    hours = instants.groupBy("post_id", "hour").agg(*sums("views"), *span)
     hours = hours.withColumns(
         {
             "before": F.sum("views").over(of_post.orderBy("hour")) - F.col("views"),
@@ -96,7 +97,8 @@ def post_lifecycle(spark: SparkSession, data_dir: str, output_dir: str | None =
     feed = read_feed(spark, data_dir).dropna(subset="post_id").where(is_view() | is_like())
     views, likes = F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")
     people = (F.count_if(F.col(name) > 0).alias(who) for name, who in (("views", "viewers"), ("likes", "likers")))
-    audience = feed.groupBy("post_id", "user_id").agg(views, likes).groupBy("post_id").agg(*sums("views", "likes"), *people)
+    by_user = feed.groupBy("post_id", "user_id").agg(views, likes)
+    audience = by_user.groupBy("post_id").agg(*sums("views", "likes"), *people)
     instants = materialize(feed.where(is_view()).groupBy("post_id", "ts").agg(views))
     posts = audience.withColumn("ctr", ratio("likes", "views")).join(view_timing(instants), "post_id", "left")
     stored = store(posts.fillna(0, ["first_day_views"]), f"{output_folder(spark, output_dir)}/post_lifecycle")

@@ -87,7 +87,7 @@ def _heavy_users(feed: DataFrame, sides: DataFrame, buckets: int | None) -> tupl
 
 def _declare(spark: SparkSession, database: str, folder: Folder, buckets: int) -> None:
     """Enter the four tables, with any days that the folder holds already, and the two views that unite them."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": folder.uri()})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": folder.uri()})
     folder.put_json("_buckets.json", buckets)
     by_day = "OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY (event_date)"
     layouts = {BUCKETED_TABLES: f"{by_day} CLUSTERED BY ({USER_COLUMN}) INTO {buckets} BUCKETS", HEAVY_TABLES: by_day}

@@ -2,7 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder, which
 supplies `labels` and `benchmark`. All stages but the last return rows of their input unchanged, with any extra
-columns. A null text counts as empty, and an empty table passes through every stage.
+columns. A null text counts as empty, and an empty table passes through every stage. Documents may
+lack `n_chars`, which the classifier then does without. In every stage, a task's memory grows with its longest text.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -70,7 +70,8 @@ def test_a_poll_judges_the_last_finished_bucket_and_leaves_other_alerts_alone(sp
     def poll(hm, *rows):
         data_dir, clock = land(inbox, feed_actions=rows), at(f"2024-01-26 {hm}")
         alerts = custom_metric_alerts(spark, data_dir, output, products=USERS, poll=True, clock=clock)
-        return values(alerts, "value"), [f"{period:%H:%M}" for (period,) in values(Outbox(spark, output).read(), "period")]
+        published = values(Outbox(spark, output).read(), "period")
+        return values(alerts, "value"), [f"{period:%H:%M}" for (period,) in published]
 
     assert poll("11:14", *audiences([2, 2, 2, 2, 2, 9, 1], "2024-01-26 09:30")) == ([(9,)], ["10:45"])
     assert poll("11:15") == ([(1,)], ["10:45", "11:00"])
