@@ -16,14 +16,15 @@ shared phrase, and is worth four times as much.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -51,6 +52,7 @@ LETTER_CODES = mix(np.arange(1, 1 + 64 * 256, dtype=np.uint64)).astype("<u4").re
 COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "min_match": 6, "hash_log": 16, "window_log": 17}
 _TRAINING = {"k": 56, "d": 8, "f": 20, "split_point": 1.0, "steps": 1, "level": 1}
 _LEAST_SAMPLES = 64
+_REMEMBERED_WINDOWS = 1 << 22
 
 
 class Windows:
@@ -87,8 +89,13 @@ class DictionaryPair(NamedTuple):
 
     def gains(self, windows: pa.Array) -> np.ndarray:
         """How many bytes shorter each window is with the toxic dictionary than with the ordinary one."""
-        listed = windows.to_numpy(zero_copy_only=False).tolist()
-        toxic, ordinary = (np.fromiter(map(len, map(_compressor(each), listed)), np.int64) for each in self[:2])
+        if not len(windows):
+            return np.zeros(0, np.int64)
+        _, bounds, content = windows.buffers()
+        bounds = np.frombuffer(bounds, np.int64, len(windows) + 1, 8 * windows.offset)
+        segments = zstandard.BufferWithSegments(content, np.column_stack([bounds[:-1], np.diff(bounds)]).tobytes())
+        frames = (_compressor(dictionary).multi_compress_to_buffer(segments) for dictionary in self[:2])
+        toxic, ordinary = (np.fromiter(map(len, each), np.int64, len(windows)) for each in frames)
         return ordinary - toxic
 
 
@@ -103,10 +110,24 @@ class ToxicityClassifier:
     def judge(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's score, and the number of its windows that gain more than the middle threshold."""
         windows = Windows(texts)
-        gains = total_gains(self.pairs, windows.spelled)
+        gains = self._gains(windows.spelled)
         suspects = np.bincount(windows.text[gains > np.median(self.thresholds)], minlength=len(texts))
         return sigmoid(windows.evidence(gains, self.thresholds) @ self.curve), suspects
 
+    def _gains(self, windows: pa.Array) -> np.ndarray:
+        """`total_gains`, without compressing again what this worker has seen lately, as told by a 64-bit hash."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, windows.to_numpy(zero_copy_only=False)), np.uint64)
+        slots = hashes % _REMEMBERED_WINDOWS
+        found = self._remembered[slots]
+        is_new = found["hash"] != hashes
+        found["hash"], found["gain"][is_new] = hashes, total_gains(self.pairs, windows.filter(is_new))
+        self._remembered[slots[is_new]] = found[is_new]
+        return found["gain"]
+
+    @cached_property
+    def _remembered(self) -> np.ndarray:
+        return np.zeros(_REMEMBERED_WINDOWS, [("hash", np.uint64), ("gain", np.float32)])
+
 
 def train_toxicity_classifier(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 2400, sample_row_bytes: int = 8192
@@ -207,12 +228,12 @@ def _train_dictionary(windows: pa.Array, size: int) -> bytes:
 
 
 @lru_cache(maxsize=2 * (1 + RETRAININGS))
-def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """A dictionary counts as plain content, because its code tables say nothing about spelled text."""
     parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
     prepared = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
-    return zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
+    return zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters)
 
 
 def _exceeded_by(share: float, gains: np.ndarray) -> float:
