@@ -2,9 +2,9 @@
 
 `BlockMatrix.multiply` brings all blocks behind one part of the product into one task's memory, and cuts the product
 into a square grid of parts. Left to itself, it would compute the one block of a scatter matrix in one task, and
-a product that is one block wide in only as many tasks as its grid has rows. It also lists the index of every block
-on the driver. So the first product is split along its inner dimension, the second is spread over a whole grid, and
-the matrix is multiplied in slabs of a bounded number of partitions.
+a product that is one block wide in only as many tasks as its grid has rows. It also collects every block's index.
+So the first product is split along its inner dimension, the second is spread over a whole grid, and the matrix is
+multiplied in slabs of a bounded number of partitions.
 """
 
 import math
