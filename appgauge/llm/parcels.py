@@ -24,6 +24,7 @@ from appgauge.llm.arrays import bounds_of, run_starts
 from appgauge.llm.tasks import prepare_session
 
 PARCEL_COLUMNS = "address long, origin long, size long, payload binary, figures array<double>, topic string"
+SHARDS_PER_TASK = 4
 
 
 class Parcel(NamedTuple):
@@ -112,7 +113,10 @@ def for_each_shard(
 
     The tasks grow in number with the `shards`, so that none gets more as the corpus grows.
     """
-    parcels = reduce(DataFrame.unionByName, mail).repartition(max(shards, 1), "address")
+    tasks = shards // SHARDS_PER_TASK + 1
+    # Dealing addresses in turn fills the tasks evenly, which hashing them would not. A block's address has two halves.
+    task = F.pmod(F.col("address") + F.shiftright("address", 32), F.lit((1 << 31) - 1)).cast("int")
+    parcels = reduce(DataFrame.unionByName, mail).withColumn("task", task).repartitionById(tasks, "task")
     prepare_session(parcels.sparkSession)
 
     def open_and_handle(table: pa.Table) -> pa.Table:
@@ -120,7 +124,7 @@ def for_each_shard(
         pa.default_memory_pool().release_unused()
         return handle(Inbox(table))
 
-    return parcels.groupBy("address").applyInArrow(open_and_handle, schema)
+    return parcels.groupBy("task", "address").applyInArrow(open_and_handle, schema)
 
 
 def deliver(mail: list[DataFrame], shards: int, handle: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:

@@ -61,23 +61,29 @@ def log_seatings(customers: np.ndarray, tables: np.ndarray, discount: float) ->
     """
     c, t = customers.astype(float), tables.astype(float)
 
-    def log_term(radius: np.ndarray, angle: np.ndarray | float) -> np.ndarray:
-        log_rest = _log_one_minus(radius * np.exp(1j * angle)) / discount
-        log_below = np.where(log_rest.real < -1, _log_one_minus(np.exp(log_rest)), np.log(-np.expm1(log_rest)))
-        return t * (np.log(radius) + 1j * angle) - c * log_below
+    def term(radius: np.ndarray, angle: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of the integrand's size, and its angle. Half angles avoid all cancellation."""
+        bulge = 2 * radius * np.sin(angle / 2) ** 2
+        log_power = (np.log1p(-radius) + np.log1p(2 * bulge / (1 - radius) ** 2) / 2) / discount
+        turn = np.arctan2(radius * np.sin(angle), 1 - radius + bulge) / discount
+        power, gap = np.exp(log_power), -np.expm1(log_power)
+        bulge = 2 * power * np.sin(turn / 2) ** 2
+        log_size = t * np.log(radius) - c * np.log(gap**2 + 2 * bulge) / 2
+        return log_size, t * angle - c * np.arctan2(power * np.sin(turn), gap + bulge)
 
     def is_inside_saddle(log_odds: np.ndarray) -> np.ndarray:
         # Half a table less keeps the circle from shrinking to a point where everyone sits alone.
         return c * np.exp(log_odds) > (t - 0.5) * discount * np.expm1(np.logaddexp(0, log_odds) / discount)
 
     def still_counts(log_share: np.ndarray) -> np.ndarray:
-        return log_term(radius, math.pi * np.exp(log_share)).real > peak + _NEGLIGIBLE_LOG
+        return term(radius, math.pi * np.exp(log_share))[0] > peak + _NEGLIGIBLE_LOG
 
     radius = sigmoid(_bisect(is_inside_saddle, -35, 35))
-    peak = log_term(radius, 0.0).real
+    peak, _ = term(radius, 0.0)
     arc = math.pi * np.exp(_bisect(still_counts, -35, 0, steps=9))
     nodes, node_weights = _quadrature(math.ceil(12 / (1 - discount)) + 24)
-    mean = node_weights @ np.exp(log_term(radius, np.outer(nodes, arc)) - peak).real * arc / math.pi
+    log_sizes, angles = term(radius, np.outer(nodes, arc))
+    mean = node_weights @ (np.exp(log_sizes - peak) * np.cos(angles)) * arc / math.pi
     return peak + np.log(mean) - np.fromiter(map(math.lgamma, t), float) - t * math.log(discount)
 
 
@@ -124,13 +130,6 @@ def _bisect(is_too_low: Callable[[np.ndarray], np.ndarray], low: float, high: fl
     return high
 
 
-def _log_one_minus(z: np.ndarray) -> np.ndarray:
-    """log(1 - z), without the loss of digits that numpy has for a small complex z."""
-    small = np.where(np.abs(z) < 0.5, z, 0)
-    log_size = np.where(small == z, np.log1p(np.abs(small) ** 2 - 2 * small.real) / 2, np.log(np.abs(1 - z)))
-    return log_size + 1j * np.angle(1 - z)
-
-
 @lru_cache(maxsize=4)
 def _quadrature(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Gauss-Legendre nodes and weights from 0 to 1, squared so that they crowd where the integrand has its peak."""
