@@ -76,14 +76,14 @@ class Closing:
 class _Progress:
     """Where a stream stands after a batch. A time is given as the number of the first bucket then still open.
 
-    For each product, `last_arrivals` has the time of the latest arrival read. `newest_file` is when the newest file
-    read was modified, in milliseconds, and `closings` counts the batches that have closed buckets.
+    For each product, `last_arrivals` has the time of the latest arrival read. For each log, `newest_files` has when
+    the newest file read was modified, in milliseconds. `closings` counts the batches that have closed buckets.
     """
 
     batch_id: int = -1
     last_arrivals: dict[str, int] = field(default_factory=dict)
     first_open: int = _BEFORE_ALL
-    newest_file: int = 0
+    newest_files: dict[str, int] = field(default_factory=dict)
     closings: int = 0
 
 
@@ -170,15 +170,15 @@ def _advance(
 ) -> _Progress:
     """Move the clock over a batch and enter its files in the ledger. A file that waits is looked at once."""
     batch_id, logs = before.batch_id + 1, [_LOG_OF[product] for product in products]
-    latest = {product: F.max(F.when(F.col("log") == _LOG_OF[product], F.col("last"))) for product in products}
+    latest = {product: _greatest_in(_LOG_OF[product], "last") for product in products}
+    latest |= {log: _greatest_in(log, "modified") for log in logs}
     read = batch.groupBy("log", "path", "modified").agg(F.max(arrival).alias("last"))
-    read, seen = materialize_measured(
-        read.withColumn("name", file_name(F.col("log"), "path")), newest=F.max("modified"), **latest
-    )
+    read, seen = materialize_measured(read.withColumn("name", file_name(F.col("log"), "path")), **latest)
     last_arrivals = {name: _greatest(before.last_arrivals.get(name, _BEFORE_ALL), seen[name]) for name in products}
-    newest_file = _greatest(before.newest_file, seen["newest"])
+    newest_files = {log: _greatest(before.newest_files.get(log, 0), seen[log]) for log in logs}
 
-    is_recent = F.col("modified") >= newest_file - OLDEST_FILE // timedelta(milliseconds=1)
+    newest_of_log = F.coalesce(*(F.when(F.col("log") == log, newest) for log, newest in newest_files.items()))
+    is_recent = F.col("modified") >= newest_of_log - OLDEST_FILE // timedelta(milliseconds=1)
     landed = list_files(batch.sparkSession, data_dir, logs).where(is_recent).join(read, FILE_KEY, "left_anti")
     known, is_unknown = ledger.through(batch_id - 1).drop("modified"), F.isnull("step")
     waiting, found = materialize_measured(
@@ -198,7 +198,11 @@ def _advance(
     clock = max(min(last_arrivals.values()), max(last_arrivals.values()) - math.ceil(max_lag / BUCKET))
     first_open = max(before.first_open, min(time for time in (clock, *first_arrivals) if time is not None))
     closings = before.closings + (first_open > before.first_open)
-    return _Progress(batch_id, last_arrivals, first_open, newest_file, closings)
+    return _Progress(batch_id, last_arrivals, first_open, newest_files, closings)
+
+
+def _greatest_in(log: str, column: str) -> Column:
+    return F.max(F.when(F.col("log") == log, F.col(column)))
 
 
 def _greatest(known: int, measured: int | None) -> int:

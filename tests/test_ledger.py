@@ -15,10 +15,11 @@ from appgauge.plans.ingest.user_days import user_day_incremental_merge
 from appgauge.plans.schedule import scheduled_run_outbox
 from appgauge.plans.sketches.reach import approx_segment_reach
 from appgauge.sinks.switched import SwitchedTable
-from appgauge.sources import files
+from appgauge.sources import files, logs
 from appgauge.sources.checks import check_tables
 from appgauge.sources.files import FileChoice, FileLedger, list_files
 from appgauge.sources.schemas import SchemaError
+from appgauge.streaming.alerts import stream_metric_alerts
 from appgauge.streaming.closing import stream_closed_message_buckets
 from tests.support import assert_same, at, files_in, land, message, run_sql, stopping_at, unreadable, values, view
 
@@ -80,6 +81,16 @@ def test_a_file_too_old_for_the_stream_does_not_hold_its_clock(spark, inbox, out
     assert values(stream_closed_message_buckets(spark, data_dir, output), "hm") == [("12:00",)]
 
 
+def test_one_logs_old_backlog_holds_the_clock_although_the_other_logs_files_are_new(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(logs, "BATCH_BYTES", 1)
+    land(inbox, feed_actions=[view(1)], message_actions=[message(1, 2, "2024-01-25 15:00")])
+    land(inbox, feed_actions=[view(2)])
+    for file in files_in(inbox / "feed_actions.parquet"):
+        os.utime(file, (0, time.time() - 30 * 86_400))
+    stream_metric_alerts(spark, str(inbox), output)
+    assert values(spark.read.parquet(f"{output}/live_alerts/buckets"), "product", "views") == [("Feednews", 2)]
+
+
 def test_a_log_may_be_compacted_between_a_stop_and_its_retry(spark, inbox, output):
     user_day_incremental_merge(spark, land(inbox, feed_actions=[view(1)]), output)
     land(inbox, feed_actions=[view(1), view(2, "2024-01-02")], message_actions=[message(3, 1, "2024-01-03")])
