@@ -66,9 +66,9 @@ def dormant_user_erasure(
         users = spark.read.schema("user_id bigint").parquet(f"{erasure.path}/users")
         erase = partial(_erase, users=users, change=f"erasure-{cutoff}")
         side_by_side(spark, [partial(erase, tables[name], plan.where(F.col("product") == name)) for name in tables])
-        # The list of the erased users is the last place that names them.
-        store(spark.createDataFrame([], users.schema).limit(0), f"{erasure.path}/users")
         erasure.mark("_finished")
+    # The list of the erased users is the last place that names them.
+    store(spark.range(0).toDF("user_id"), f"{erasure.path}/users")
 
     feed, messages = (_kept(product, table.read()) for product, table in tables.items())
     account = plan.join(feed.union(messages), ["product", "event_date"], "left").fillna(0)

@@ -80,9 +80,11 @@ class SwitchedTable(Table):
         """Switch in every partition that `rows` holds. Listed partitions that get no rows are left empty."""
         note = self._settled()
         written = self._write(rows, note, is_idle=True)
-        emptied = (note.sides.keys() & map(str, partitions)) - written
+        # An interrupted append may have left rows in a partition that is not noted yet.
+        unwritten = set(map(str, partitions)) - written
+        emptied = {value for value in unwritten if self._folder.has(f"_sides/{self.partition_by}={value}")}
         for value in emptied:
-            self._write_empty(self._side(value, 1 - note.sides[value]))
+            self._write_empty(self._side(value, 1 - note.sides.get(value, 0)))
         self._switch(note, {value: 1 - note.sides.get(value, 0) for value in written | emptied}, change)
 
     def rewrite(self, partitions: Sequence, change: Change) -> None:
@@ -163,6 +165,8 @@ class SwitchedTable(Table):
 
     def _put(self, note: _Note) -> _Note:
         """Two files take turns, so a note that a stop cuts short leaves the one before it in force."""
+        if not note.number and any(name.startswith(f"{self.partition_by}=") for name in self._folder.names()):
+            raise ValueError(f"{self.path} holds a plain table, which would be lost from view. Load it into a new one.")
         note = replace(note, number=note.number + 1)
         self._folder.put_json(f"_current/{note.number % 2}.json", asdict(note))
         return note

@@ -47,6 +47,8 @@ def test_a_plain_table_stays_plain_parquet_when_partitions_are_replaced_or_empti
     table = PartitionedTable(spark, output, SCHEMA, "shard")
     table.overwrite(rows(spark, f"{FIRST_ROWS}, (3, 'd', 4)"))
     table.replace(rows(spark, "(1, 'a', 7)"), [1, 3])
+    with pytest.raises(ValueError, match="plain table"):
+        SwitchedTable(spark, output, SCHEMA, "shard").create_if_absent()
     assert values(spark.read.parquet(output), "key", "total") == [("a", 7), ("c", 3)]
 
 
@@ -67,6 +69,14 @@ def test_an_interrupted_upsert_is_never_seen_and_loses_nothing(spark, table):
     assert values(table.read(), "key", "total") == [("a", 1), ("b", 2), ("c", 9), ("d", 4), ("e", 5)]
 
 
+def test_emptying_a_partition_also_drops_what_an_interrupted_append_left_there(spark, table):
+    with stopping_at(SwitchedTable, "_switch"):
+        table.append(rows(spark, "(3, 'x', 0)"))
+    table.rewrite([3], lambda stored: stored.limit(0))
+    table.append(rows(spark, "(3, 'e', 5)"))
+    assert totals(table.read([3])) == {"e": 5}
+
+
 def test_a_switch_that_was_cut_short_did_not_happen(table):
     table.rewrite([1, 2], add_ten)
     note = Path(table.path, "_current/0.json")
