@@ -43,15 +43,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     spark = build_session()
+    routines = [name for name in args.names if name in ROUTINES]
     try:
         _check_input(spark, args.input)
+        if routines:
+            run_routines(spark, args.input, args.output, clock, routines)
+        for job in jobs:
+            run_job(spark, job, args.input, args.output, options[job])
     except SchemaError as error:
         parser.exit(1, f"{error}\n")
-    routines = [name for name in args.names if name in ROUTINES]
-    if routines:
-        run_routines(spark, args.input, args.output, clock, routines)
-    for job in jobs:
-        run_job(spark, job, args.input, args.output, options[job])
 
 
 def run_job(spark: SparkSession, job: Job, source: str, output: str, options: Mapping[str, Any]) -> None:

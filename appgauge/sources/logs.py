@@ -3,20 +3,21 @@
 Batch jobs also take `catalog:<database>` for the folder, and then read the tables of that name in Spark's catalog.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.clock import DAY, WEEK, as_utc, midnight
+from appgauge.clock import DAY, as_utc, midnight
 from appgauge.folders import Folder
+from appgauge.sources.guards import read_guarded
 from appgauge.sources.schemas import TABLES
 
 LOGS = ("feed_actions", "message_actions")
 # A stream works off a backlog in micro-batches of this size, so that a stop does not lose all progress.
 BATCH_BYTES = 256 << 30
-# A stream forgets, and no longer takes in, files that were modified this long before the newest that it has read.
-OLDEST_FILE = WEEK
+OLDEST_FILE_SETTING = "spark.appgauge.streams.oldestFileDays"
+_DAYS_IN_A_MILLENNIUM = 365_000
 
 
 def input_database(data_dir: str) -> str | None:
@@ -62,13 +63,21 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
 
 
+def oldest_file(spark: SparkSession) -> timedelta:
+    """A stream forgets, and no longer takes in, files that were modified this long before the newest that it has read.
+
+    There is no such limit unless the session sets one, because a file that is moved or restored keeps its old time.
+    """
+    return DAY * int(spark.conf.get(OLDEST_FILE_SETTING, None) or _DAYS_IN_A_MILLENNIUM)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table as a stream of the files that land in it."""
-    limits = {"maxBytesPerTrigger": BATCH_BYTES, "maxFileAge": f"{OLDEST_FILE.days}d"}
-    reader = spark.readStream.schema(TABLES[table]).options(**limits)
+    """An input table as a stream of the files that land in it. It stops at a file that lacks a column in use."""
+    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=f"{oldest_file(spark).days}d")
     path = table_path(data_dir, table)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
-    return reader.parquet(path if Folder(spark, path).exists() else f"{data_dir}/{{{table}.parquet}}")
+    files = path if Folder(spark, path).exists() else f"{data_dir}/{{{table}.parquet}}"
+    return read_guarded(TABLES[table], lambda schema: reader.schema(schema).parquet(files))
 
 
 def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

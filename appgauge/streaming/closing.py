@@ -29,7 +29,7 @@ from appgauge.functions.periods import bucket_start, shifted, slot_number, slot_
 from appgauge.plans.alerts.metrics import BUCKET_COUNTS, as_message_buckets
 from appgauge.sources.events import FEED, MESSENGER, PRODUCTS, is_like, is_view
 from appgauge.sources.files import FILE_KEY, FileChoice, FileLedger, file_facts, file_name, list_files
-from appgauge.sources.logs import LOGS, OLDEST_FILE, stream_table
+from appgauge.sources.logs import LOGS, oldest_file, stream_table
 from appgauge.streaming.journal import Journal
 from appgauge.streaming.runner import for_each_batch
 from appgauge.workspace import materialize, materialize_measured, output_folder
@@ -178,7 +178,7 @@ def _advance(
     newest_files = {log: _greatest(before.newest_files.get(log, 0), seen[log]) for log in logs}
 
     newest_of_log = F.coalesce(*(F.when(F.col("log") == log, newest) for log, newest in newest_files.items()))
-    is_recent = F.col("modified") >= newest_of_log - OLDEST_FILE // timedelta(milliseconds=1)
+    is_recent = F.col("modified") >= newest_of_log - oldest_file(batch.sparkSession) // timedelta(milliseconds=1)
     landed = list_files(batch.sparkSession, data_dir, logs).where(is_recent).join(read, FILE_KEY, "left_anti")
     known, is_unknown = ledger.through(batch_id - 1).drop("modified"), F.isnull("step")
     waiting, found = materialize_measured(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from appgauge.session import is_local
+from appgauge.sources.guards import reporting_absent_columns
 from appgauge.workspace import scratch_space
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -41,8 +42,9 @@ def run_streams(
                 checkpoint = f"{job_dir}/checkpoints/{name}"
                 queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
         is_done = any if every else all
-        while not is_done([query.awaitTermination(1) for query in queries]):
-            continue
+        with reporting_absent_columns():
+            while not is_done([query.awaitTermination(1) for query in queries]):
+                continue
     finally:
         for query in queries:
             query.stop()

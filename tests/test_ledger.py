@@ -73,12 +73,14 @@ def test_chosen_files_are_read_exactly_even_if_their_outline_fits_others(spark,
     assert values(chosen.rows(str(inbox), "feed_actions"), "user_id") == [(0,), (2,)]
 
 
-def test_a_file_too_old_for_the_stream_does_not_hold_its_clock(spark, inbox, output):
+def test_a_file_too_old_for_the_stream_does_not_hold_its_clock(spark, inbox, output, request):
+    spark.conf.set(logs.OLDEST_FILE_SETTING, "7")
+    request.addfinalizer(lambda: spark.conf.unset(logs.OLDEST_FILE_SETTING))
     stream_closed_message_buckets(spark, land(inbox, message_actions=[message(1, 2)]), output)
     land(inbox, message_actions=[message(2, 1)])
     os.utime(max(files_in(inbox / "message_actions.parquet")), (0, time.time() - 30 * 86_400))
     data_dir = land(inbox, message_actions=[message(1, 2, "2024-01-25 13:00")])
-    assert values(stream_closed_message_buckets(spark, data_dir, output), "hm") == [("12:00",)]
+    assert values(stream_closed_message_buckets(spark, data_dir, output), "hm", "messages") == [("12:00", 1)]
 
 
 def test_one_logs_old_backlog_holds_the_clock_although_the_other_logs_files_are_new(spark, inbox, output, monkeypatch):
