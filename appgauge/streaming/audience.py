@@ -3,15 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.functions.periods import utc_day
+from appgauge.functions.counts import sums
+from appgauge.functions.periods import bucket_start, utc_day
 from appgauge.plans.sketches.reach import user_sketch
 from appgauge.sinks.switched import SwitchedTable
 from appgauge.sources.events import app_events
 from appgauge.sources.logs import stream_logs
 from appgauge.streaming.runner import for_each_batch
-from appgauge.workspace import output_folder
+from appgauge.workspace import materialize_measured, output_folder
 
-WINDOWS = "product string, window_start timestamp, events bigint, approx_users bigint, day date"
+WINDOWS = "product string, window_start timestamp, events bigint, approx_users bigint, users binary, day date"
+
+
+def window_parts(events: DataFrame) -> DataFrame:
+    """The `events` and a sketch of the `users` of each quarter hour, once for each of the four hours that hold it."""
+    quarters = events.groupBy("product", bucket_start().alias("period")).agg(
+        F.count("*").alias("events"), user_sketch().alias("users")
+    )
+    parts = quarters.withColumn("window_start", F.window("period", "1 hour", "15 minutes")["start"])
+    return parts.withColumn("day", utc_day("window_start")).drop("period")
+
+
+def merged_windows(parts: DataFrame) -> DataFrame:
+    """One row per product and window, with its `approx_users`. Merged windows can be merged again with new parts."""
+    windows = parts.groupBy("day", "product", "window_start")
+    merged = windows.agg(*sums("events"), F.hll_union_agg("users").alias("users"))
+    return merged.withColumn("approx_users", F.hll_sketch_estimate("users"))
 
 
 def stream_approx_active_users(
@@ -19,20 +36,19 @@ def stream_approx_active_users(
 ) -> DataFrame:
     """Estimate each product's users over a sliding hour.
 
-    The state is one sketch of bounded size per window, however many users there are. That is small
-    enough to keep, so there is no watermark and late rows always count.
+    Each window's sketch, of bounded size however many users there are, is stored beside its figures. A batch is merged
+    exactly once into the days that it touches. So executors hold no state between batches, and late rows always count.
     """
     job_dir = f"{output_folder(spark, output_dir)}/live_audience"
     table = SwitchedTable(spark, f"{job_dir}/windows", WINDOWS, "day")
-    windows = (
-        app_events(*stream_logs(spark, data_dir))
-        .groupBy("product", F.window("ts", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("events"), F.hll_sketch_estimate(user_sketch()).alias("approx_users"))
-        .withColumns({"window_start": F.col("window.start"), "day": utc_day("window.start")})
-    )
 
-    def store_changed(changed: DataFrame, _: int) -> None:
-        table.upsert(changed.repartition("day"), ["product", "window_start"])
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        parts, touched = materialize_measured(window_parts(batch), days=F.collect_set("day"))
+
+        def with_parts(stored: DataFrame) -> DataFrame:
+            return merged_windows(parts.unionByName(stored.drop("approx_users")))
+
+        table.merge_once(f"batch-{batch_id}", touched["days"], with_parts)
 
-    for_each_batch(windows, job_dir, store_changed, every, "update")
-    return table.read().drop("day")
+    for_each_batch(app_events(*stream_logs(spark, data_dir)).select("product", "ts", "user_id"), job_dir, merge, every)
+    return table.read().drop("users", "day")
