@@ -3,20 +3,25 @@
 The vectors are centred and cut into blocks. Their transpose times themselves is the scatter matrix, which has
 only as many rows as a vector has dimensions and is decomposed locally. A second block product with the scaled
 eigenvectors projects every vector, so that the components are uncorrelated and have unit variance.
+
+A fit can be stored and applied to other vectors, so that later documents and search queries land in the same space.
 """
 
+import io
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appgauge.folders import Folder
 from appgauge.llm.blocks import BLOCK_VALUES, TallMatrix
 from appgauge.llm.tasks import map_batches, quoted
 
 _LOW_HALF = (1 << 32) - 1
+_FIT_FILE = "whitening.npz"
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,23 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The fit that `write` stored in a folder."""
+        stored = np.load(io.BytesIO(spark.read.load(f"{folder}/{_FIT_FILE}", "binaryFile").first()["content"]))
+        return cls(**{name: values if values.ndim else values.item() for name, values in stored.items()})
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the fit, bit for bit, on any of Spark's file systems. Its size depends on the dimensions alone."""
+        content = io.BytesIO()
+        np.savez(content, **asdict(self))
+        Folder(spark, folder).put(_FIT_FILE, content.getvalue())
+
+    @property
+    def mean(self) -> np.ndarray:
+        """What is subtracted from a vector to centre it."""
+        return self.sums / max(self.count, 1)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -69,20 +91,23 @@ def whiten(
     A caller who already has the vectors' `count_and_sums` passes them as `totals` to spare a scan.
     """
     count, sums = totals or count_and_sums(vectors, column)
-    # The ids go through the product as further columns, which spares joining them to its rows afterwards.
-    halves = [half for name in ids for half in _halves(quoted(name).cast("long"))]
-    extended = F.concat(quoted(column).cast("array<double>"), F.array(*halves).cast("array<double>"))
-    usable = vectors.where(is_finite(quoted(column)) & (F.size(quoted(column)) == len(sums)))
-    origin = np.append(sums / max(count, 1), np.zeros(len(halves)))
-    centred = TallMatrix.of(usable.select(extended.alias("values")), origin, block_values)
+    centred = _centred(vectors, column, ids, sums / max(count, 1), block_values)
     fit = _decompose(count, sums, centred.scatter()[: len(sums), : len(sums)], components)
+    return _projected(centred, fit, ids), fit
 
-    size, found = fit.matrix.shape
-    factor = np.zeros((centred.width, found + len(halves)))
-    factor[:size, :found], factor[size:, found:] = fit.matrix, np.eye(len(halves))
-    values = F.col("values")
-    whole_ids = (_whole(values[found + 2 * n], values[found + 2 * n + 1]).alias(name) for n, name in enumerate(ids))
-    return centred.times(factor).select(*whole_ids, F.slice(values, 1, found).alias("whitened")), fit
+
+def apply_whitening(
+    vectors: DataFrame,
+    fit: Whitening,
+    column: str = "embedding",
+    ids: Sequence[str] = ("vec_id",),
+    block_values: int = BLOCK_VALUES,
+) -> DataFrame:
+    """Each vector's `ids` and `whitened` array under an earlier fit, whose mean and components stay as they are.
+
+    Rows are treated as by `whiten`, except that a vector must have the fitted length. A fit of nothing keeps no row.
+    """
+    return _projected(_centred(vectors, column, ids, fit.mean, block_values), fit, ids)
 
 
 def identity_error(whitened: DataFrame) -> float:
@@ -106,6 +131,23 @@ def count_and_sums(vectors: DataFrame, column: str = "embedding") -> tuple[int,
     return count, np.array(sums, float)
 
 
+def _centred(vectors: DataFrame, column: str, ids: Sequence[str], mean: np.ndarray, block_values: int) -> TallMatrix:
+    """The usable vectors less the mean. Their ids follow as further columns, which spares a join after the product."""
+    halves = [half for name in ids for half in _halves(quoted(name).cast("long"))]
+    extended = F.concat(quoted(column).cast("array<double>"), F.array(*halves).cast("array<double>"))
+    usable = vectors.where(is_finite(quoted(column)) & (F.size(quoted(column)) == len(mean)))
+    return TallMatrix.of(usable.select(extended.alias("values")), np.append(mean, np.zeros(len(halves))), block_values)
+
+
+def _projected(centred: TallMatrix, fit: Whitening, ids: Sequence[str]) -> DataFrame:
+    size, found = fit.matrix.shape
+    factor = np.zeros((centred.width, found + 2 * len(ids)))
+    factor[:size, :found], factor[size:, found:] = fit.matrix, np.eye(2 * len(ids))
+    values = F.col("values")
+    whole_ids = (_whole(values[found + 2 * n], values[found + 2 * n + 1]).alias(name) for n, name in enumerate(ids))
+    return centred.times(factor).select(*whole_ids, F.slice(values, 1, found).alias("whitened"))
+
+
 def _decompose(count: int, sums: np.ndarray, scatter: np.ndarray, components: int | None) -> Whitening:
     covariance = scatter / max(count, 1)
     variances, directions = np.linalg.eigh(covariance)

@@ -5,7 +5,7 @@ import pytest
 
 from appgauge.llm import blocks
 from appgauge.llm.queries import whitened_embeddings
-from appgauge.llm.whitening import identity_error, whiten
+from appgauge.llm.whitening import Whitening, apply_whitening, identity_error, whiten
 from tests.llm.support import ordered, stored_rows, with_clashing_columns
 
 
@@ -71,6 +71,26 @@ def test_equal_vectors_get_empty_arrays_and_an_empty_table_stays_empty(spark, co
     assert fit.count == count and identity_error(whitened) == 0
 
 
+def test_a_stored_fit_puts_other_vectors_into_the_same_space(spark, output):
+    fitted, others = correlated(200, 6, offset=1e6), correlated(30, 6, offset=1e6 + 3)
+    whitened, fit = whiten(table(spark, enumerate(fitted.tolist())), components=4)
+    fit.write(spark, output)
+    stored = Whitening.read(spark, output)
+    assert stored.count == 200 and np.array_equal(stored.explained, fit.explained)
+
+    unusable = [None, [np.nan] * 6, *[[1.0] * 5] * 300]
+    rows = table(spark, enumerate([*fitted.tolist(), *others.tolist(), *unusable]))
+    applied = by_id(apply_whitening(rows, stored, block_values=80))
+    matrix, *_ = np.linalg.lstsq(fitted - fitted.mean(axis=0), brute_force(fitted, 4)[0])
+    assert applied[:200] == pytest.approx(by_id(whitened), abs=1e-12)
+    assert applied[200:] == pytest.approx((others - fitted.mean(axis=0)) @ matrix, abs=1e-7)
+
+
+def test_a_fit_of_nothing_can_be_stored_and_keeps_no_row(spark, output):
+    whiten(table(spark, []))[1].write(spark, output)
+    assert apply_whitening(table(spark, [(1, []), (2, [1.0])]), Whitening.read(spark, output)).isEmpty()
+
+
 def test_the_identity_error_is_measured_on_the_given_rows(spark):
     vectors = correlated(30, 3, offset=2.0)
     rows = table(spark, enumerate(vectors.tolist())).withColumnRenamed("embedding", "whitened")
