@@ -72,7 +72,7 @@ class Delivery:
             return self.new_rows(log)
         first, last = (day_start(F.lit(day)) for day in (self.days[0], self.days[-1]))
         in_range = (F.col("ts") >= first) & (F.col("ts") < shifted(last, DAY))
-        return self._files_of_days.rows(self.data_dir, log).where(in_range & utc_day().isin(self.days)).drop("path")
+        return self._files_of_days.rows(self.data_dir, log, in_range & utc_day().isin(self.days)).drop("path")
 
     @cached_property
     def _files_of_days(self) -> FileChoice:

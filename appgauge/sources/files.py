@@ -15,7 +15,9 @@ from appgauge.folders import Folder
 from appgauge.functions.counts import named
 from appgauge.operators.ranking import first_per_group
 from appgauge.operators.skew import broadcast_if_few
-from appgauge.sources.logs import read_table, table_path
+from appgauge.sources.guards import read_guarded
+from appgauge.sources.logs import table_path
+from appgauge.sources.schemas import TABLES
 
 FILE_KEY = ["log", "name"]
 STEPS_PER_SNAPSHOT = 16
@@ -68,15 +70,23 @@ class FileChoice:
         """All these files."""
         return cls(files, *files.agg(cls.outline(F.lit(True))).first()[0])
 
-    def rows(self, data_dir: str, log: str) -> DataFrame:
-        """The rows of exactly the chosen files of one log, each with its file's `path`."""
-        rows = read_table(self.files.sparkSession, data_dir, log).withColumns(file_facts()).drop("size")
-        if not self.count:
-            return rows.drop("modified").limit(0)
-        slots = F.split(F.lit(" ".join(map(str, self.slots))), " ").cast("array<int>")
-        outlined = F.col("modified").between(self.earliest, self.latest) & F.array_contains(slots, _slot("path"))
+    def rows(self, data_dir: str, log: str, is_wanted: Column | bool = True) -> DataFrame:
+        """The rows of exactly the chosen files of one log, each with its file's `path`.
+
+        `is_wanted` is pushed down to the scan. Using a column that a file lacks fails the query, with the file's name.
+        """
+
+        def outlined(schema: StructType) -> DataFrame:
+            rows = self.files.sparkSession.read.schema(schema).parquet(table_path(data_dir, log))
+            rows = rows.withColumns(file_facts()).where(F.lit(is_wanted))
+            if not self.count:
+                return rows.limit(0)
+            slots = F.split(F.lit(" ".join(map(str, self.slots))), " ").cast("array<int>")
+            in_span = F.col("modified").between(self.earliest, self.latest)
+            return rows.where(in_span & F.array_contains(slots, _slot("path")))
+
         paths = broadcast_if_few(self.files.select("path"), self.count)
-        return rows.where(outlined).drop("modified").join(paths, "path", "left_semi")
+        return read_guarded(TABLES[log], outlined).drop("size", "modified").join(paths, "path", "left_semi")
 
 
 class FileLedger:

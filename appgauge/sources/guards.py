@@ -1,4 +1,4 @@
-"""Stopping a stream at a file that lacks a column, however long after the stream's start that file lands.
+"""Stopping a stream or an incremental job at a file that lacks a column, whenever that file lands.
 
 Spark would read such a column as nulls, and the job would store figures that are too low. So every column gets a
 default that marks it as absent, and the scan fails where it meets the mark. This takes no pass of its own, and a

@@ -73,6 +73,14 @@ def test_chosen_files_are_read_exactly_even_if_their_outline_fits_others(spark,
     assert values(chosen.rows(str(inbox), "feed_actions"), "user_id") == [(0,), (2,)]
 
 
+def test_a_condition_on_the_chosen_files_rows_reaches_the_scan(spark, inbox, capsys):
+    data_dir = land(inbox, feed_actions=[view(1)])
+    chosen = FileChoice.of(list_files(spark, data_dir, ["feed_actions"]))
+    chosen.rows(data_dir, "feed_actions", F.col("user_id") > 7).select("action").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThan(user_id,7)" in plan and "ReadSchema: struct<user_id:bigint,action:string>" in plan
+
+
 def test_a_file_too_old_for_the_stream_does_not_hold_its_clock(spark, inbox, output, request):
     spark.conf.set(logs.OLDEST_FILE_SETTING, "7")
     request.addfinalizer(lambda: spark.conf.unset(logs.OLDEST_FILE_SETTING))
@@ -137,6 +145,20 @@ def test_a_faulty_file_among_sound_ones_is_refused_by_name_before_anything_is_wr
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize(("job", "column"), [(user_day_incremental_merge, "action"), (approx_segment_reach, "os")])
+def test_an_incremental_job_takes_in_a_faulty_file_only_once_it_is_mended(spark, inbox, output, job, column):
+    job(spark, land(inbox, feed_actions=[view(1)]), output)
+    data_dir = land(inbox, feed_actions=[view(1), view(2, os="Android")])
+    # This faulty file is made up for the test.
+    faulty = inbox / "feed_actions.parquet/part-0001.parquet"
+    sound = pq.read_table(faulty)
+    pq.write_table(sound.drop_columns(column), faulty)
+    with pytest.raises(Exception, match=f"{faulty}: {column} should be string but is missing"):
+        job(spark, data_dir, output)
+    pq.write_table(sound, faulty)
+    assert_same(job(spark, data_dir, output), job(spark, data_dir))
+
+
 def test_sound_files_pass_on_their_footers_alone_and_extreme_values_are_no_fault(spark, inbox):
     land(inbox, feed_actions=[view(1, action=None)])
     (file,) = files_in(inbox / "feed_actions.parquet")
