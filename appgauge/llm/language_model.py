@@ -9,7 +9,7 @@ therefore spread over shards by their hashes, however frequent a context is, and
 shards of pairs to those of words and back. A pair seen once has one table for good and takes no part.
 Counts and seatings stay in the shared folder, and only totals leave the executors.
 
-Words are told apart by 64-bit hashes, and the pairs of one shard by 40 bits.
+Words are told apart by 64-bit hashes. Pairs are counted by both of their words, and looked up in a shard by 40 bits.
 """
 
 import math
@@ -242,10 +242,18 @@ def _sum_by(number: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
 
 
 def _add_up_pairs(shards: int, context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The distinct keys of some pairs in order, with their context, word and total count."""
+    """The key, context, word and total count of each distinct pair, in the order of the keys."""
     keys = _pair_keys(context, word, shards)
     order = sort_order(keys)
-    starts = run_starts(keys[order])
+    starts = run_starts(context[order], word[order])
+    run_keys = keys[order[starts]]
+    shared = np.unique(run_keys[1:][run_keys[1:] == run_keys[:-1]])
+    if len(shared):
+        # The occurrences of different pairs with one key may lie mixed.
+        places = np.flatnonzero(np.isin(keys[order], shared))
+        mixed = order[places]
+        order[places] = mixed[np.lexsort((word[mixed], context[mixed], keys[mixed]))]
+        starts = run_starts(context[order], word[order])
     counts = run_sums(counts[order], np.append(starts, len(keys)))
     order = order[starts]
     return [keys[order], context[order], word[order], counts]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from appgauge.llm import seating
-from appgauge.llm.language_model import score_texts, train_language_model
+from appgauge.llm.language_model import _add_up_pairs, score_texts, train_language_model
 from appgauge.llm.parcels import PARCEL_COLUMNS, Topic, deliver, report
 from appgauge.llm.queries import document_perplexities
 from appgauge.llm.seating import log_seatings, sample_tables
@@ -48,6 +48,21 @@ def test_odd_rows_over_many_shards(spark, training):
     assert all(-math.inf < score <= 0 and extra == "extra" for score, extra in values(scored, "score", "a.b"))
 
 
+def test_pairs_with_similar_keys_keep_their_own_words(spark):
+    # Made-up words, chosen so that the hashes of both pairs end in the same 40 bits.
+    texts = ["w1606 w1379", "w833 w1414", "w833 w1414"]
+    docs = documents(spark, enumerate(texts))
+    scored = score_texts(docs, train_language_model(docs, burn_in=0, samples=1))
+    counts = Counter(token for text in texts for token in tokens_of(text))
+    expected = [(doc_id, *unigram_figures(text, counts, counts.total())) for doc_id, text in enumerate(texts)]
+    assert values(scored, "doc_id", "n_tokens", "n_known", "base_score") == [pytest.approx(row) for row in expected]
+
+
+def test_pairs_with_the_same_key_are_counted_apart():
+    keys, *pairs = _add_up_pairs(1, np.array([1, 2, 1, 2]), np.array([7, 4, 7, 4]), np.array([1, 10, 2, 20]))
+    assert keys[0] == keys[1] and sorted(zip(*pairs)) == [(1, 7, 3), (2, 4, 30)]
+
+
 def test_hundreds_of_shards_give_the_same_scores(spark):
     # No pair or word occurs twice, so there is only one seating and nothing is left to chance.
     words = [f"w{number}" for number in range(9000)]
