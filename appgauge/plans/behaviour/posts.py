@@ -11,6 +11,7 @@ from appgauge.operators.asof import distinct_instants, latest_before
 from appgauge.operators.ranking import top_per_group
 from appgauge.operators.skew import broadcast_if_small
 from appgauge.sinks.tables import store
+from appgauge.sizing import compute_in_bounded_tasks
 from appgauge.sources.events import is_like, is_view
 from appgauge.sources.logs import read_feed
 from appgauge.workspace import materialize, output_folder, release
@@ -23,12 +24,13 @@ def like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each like to the same user's latest view of the post, which shows time to like and likes without a view."""
     on_posts = read_feed(spark, data_dir).dropna(subset="post_id")
     pair = ["user_id", "post_id"]
-    return latest_before(distinct_instants(on_posts, pair, is_probe=is_like(), is_target=is_view()), pair).select(
+    likes = latest_before(distinct_instants(on_posts, pair, is_probe=is_like(), is_target=is_view()), pair).select(
         *pair,
         F.col("ts").alias("liked_at"),
         F.col("matched_ts").alias("viewed_at"),
         seconds_between("matched_ts", "ts").alias("seconds_to_like"),
     )
+    return compute_in_bounded_tasks(likes, on_posts)
 
 
 def top_posts_daily(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from appgauge.functions.ratios import ratio
 from appgauge.operators.asof import next_within
 from appgauge.operators.quantiles import exact_quantiles, value_counts
 from appgauge.plans.segments.metrics import PROFILE
+from appgauge.sizing import bounded_tasks
 from appgauge.sources.events import message_sides
 from appgauge.sources.logs import read_messages
 
@@ -67,8 +68,8 @@ def contact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_reply_times(spark: SparkSession, data_dir: str, *, patience: timedelta = DAY) -> DataFrame:
     """Per day, how many messages were answered within `patience`, and the exact median wait for an answer."""
     # Seen from the sender, the reply to a message is the next one received from the same peer.
-    messages = between_users(read_messages(spark, data_dir)).select("user_id", "receiver_id", "ts").distinct()
-    sides = message_sides(messages).select(
+    messages = between_users(read_messages(spark, data_dir)).select("user_id", "receiver_id", "ts")
+    sides = message_sides(messages.distinct()).select(
         "user_id",
         "peer_id",
         "ts",
@@ -76,7 +77,8 @@ def message_reply_times(spark: SparkSession, data_dir: str, *, patience: timedel
         (F.col("messages_received") == 1).alias("is_target"),
     )
     sent = next_within(sides, ["user_id", "peer_id"], patience, strict=True).withColumn("day", utc_day())
-    waits = value_counts(sent, ["day"], seconds_between("ts", "matched_ts"))
+    with bounded_tasks(spark, messages):
+        waits = value_counts(sent, ["day"], seconds_between("ts", "matched_ts"))
     return (
         waits.groupBy("day")
         .agg(F.sum("weight").alias("messages"), sum_if(F.col("value").isNotNull(), "weight").alias("replied"))

@@ -41,6 +41,15 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     )
 
 
+def configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    """Change settings of a running session. None removes a setting."""
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

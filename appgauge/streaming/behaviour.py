@@ -15,6 +15,7 @@ from appgauge.operators.skew import broadcast_if_small
 from appgauge.operators.spans import join_sessions, session_pieces
 from appgauge.plans.behaviour.journeys import SESSION_PAUSE
 from appgauge.sinks.switched import SwitchedTable
+from appgauge.sizing import bounded_tasks
 from appgauge.sources.events import feed_events, is_like, is_view
 from appgauge.sources.logs import stream_table
 from appgauge.streaming.journal import Journal
@@ -117,12 +118,15 @@ def stream_view_conversion(
         since = datetime.fromtimestamp(added["since"], timezone.utc)
         actions = journal.read(day for day in journal.days() if day >= since.date())
         buckets = view_conversions(actions.where(F.col("ts") >= since), window)
-        table.upsert(buckets.withColumn("day", utc_day("period")), ["period"])
+        with bounded_tasks(spark, actions):
+            table.upsert(buckets.withColumn("day", utc_day("period")), ["period"])
 
     in_time = F.col("arrived_at") <= shifted("ts", greatest_lag)
     is_usable = F.col("post_id").isNotNull() & (is_view() | is_like())
     feed = stream_table(spark, data_dir, "feed_actions").where(in_time & is_usable)
-    for_each_batch(feed.select("ts", "user_id", "post_id", "action", utc_day().alias("day")), job_dir, credit, every)
+    feed = feed.select("ts", "user_id", "post_id", "action", utc_day().alias("day"))
+    with bounded_tasks(spark):
+        for_each_batch(feed, job_dir, credit, every)
     return table.read().drop("day")
 
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from appgauge.session import is_local
+from appgauge.session import configure, is_local
 from appgauge.sources.guards import reporting_absent_columns
 from appgauge.workspace import scratch_space
 
@@ -72,15 +72,7 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
         lent[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
     before = {key: spark.conf.get(key, None) for key in lent}
     try:
-        _configure(spark, lent)
+        configure(spark, lent)
         yield
     finally:
-        _configure(spark, before)
-
-
-def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for key, value in settings.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+        configure(spark, before)
