@@ -15,6 +15,7 @@ SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
 BOUNDED_JOBS = [
     "stream_view_conversion",
     "like_attribution",
+    "segment_metric_alerts",
 ]
 
 
