@@ -40,7 +40,7 @@ def _label_links(graph: Graph, circles: DataFrame) -> DataFrame:
     """Each link with the `circle` of its user, and the circle of its peer with that circle's `founder_degree`."""
     peers = graph.send(circles.select("user_id", F.struct("*").alias("peer"))).select("user_id", "peer.*")
     peers = peers.toDF("user_id", "peer_id", "peer_circle", "founder_degree")
-    return materialize(graph.hubs.join(peers, circles.select("user_id", "circle")))
+    return materialize(graph.hubs.merge_join(peers, circles.select("user_id", "circle")))
 
 
 def _scaled_modularity(labelled: DataFrame, size: int) -> int:
@@ -66,7 +66,8 @@ def _best_bridges(labelled: DataFrame, size: int) -> DataFrame:
         .agg(F.count("*").alias("links"), F.min(F.struct("user_id", "peer_id")).alias("bridge"))
     )
     large = HotKeys.find(labelled, "circle", size)
-    weighed = large.on("peer_circle").join(large.join(neighbours, volumes), volumes.toDF("peer_circle", "peer_volume"))
+    weighed = large.merge_join(neighbours, volumes)
+    weighed = large.on("peer_circle").merge_join(weighed, volumes.toDF("peer_circle", "peer_volume"))
     gains = weighed.withColumn("gain", F.col("links") - F.col("volume") * F.col("peer_volume") / F.lit(size))
     best = first_per_group(gains.where(F.col("gain") > 0), ["circle"], [F.desc("gain"), "peer_circle"])
     return best.select("bridge.*")

@@ -2,6 +2,7 @@
 
 A link leads from `user_id` to `peer_id`. Each pass is written to the shared folder, which keeps plans
 short and lets a lost executor cost only the pass at hand. Users with very many links are split into lanes.
+Tables of users are joined by merging. Their files are so small that Spark would broadcast them anew in every pass.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -36,8 +37,8 @@ class Graph:
 
     def send(self, users: DataFrame) -> DataFrame:
         """Deliver each user's row to all their peers, who become its `user_id`."""
-        delivered = self._placed.join(self.hubs.repeat(users), self.hubs.join_key).drop(*self.hubs.join_key)
-        return delivered.withColumnRenamed("peer_id", "user_id")
+        delivered = self._placed.join(self.hubs.repeat(users).hint("merge"), self.hubs.join_key)
+        return delivered.drop(*self.hubs.join_key).withColumnRenamed("peer_id", "user_id")
 
 
 def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
@@ -57,8 +58,9 @@ def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
 
     roots = stars.select(F.col("high").alias("user_id"), F.col("low").alias("component_id"))
     sizes = roots.groupBy("component_id").agg((F.count("*") + 1).alias("component_size"))
-    members = users.join(roots, "user_id", "left").withColumn("component_id", F.coalesce("component_id", "user_id"))
-    return HotKeys.find(roots, "component_id", size).join(members, sizes, "left").fillna(1, ["component_size"])
+    members = users.join(roots.hint("merge"), "user_id", "left")
+    members = members.withColumn("component_id", F.coalesce("component_id", "user_id"))
+    return HotKeys.find(roots, "component_id", size).merge_join(members, sizes, "left").fillna(1, ["component_size"])
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -97,7 +99,7 @@ def _star_pass(stars: DataFrame, size: int) -> DataFrame:
     parents = stars.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")
     lifted = (
         HotKeys.find(stars, "low", size)
-        .join(stars, parents, "left")
+        .merge_join(stars, parents, "left")
         .groupBy("high", F.coalesce("parent", "low").alias("low"))
         .agg(F.bool_or(F.col("parent").isNotNull()).alias("moved"))
     )

@@ -80,6 +80,10 @@ class HotKeys:
         """An inner or left join of `rows` with a table that has one row per key."""
         return self.split(rows).join(self.repeat(lookup), self.join_key, how).drop("lane")
 
+    def merge_join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Like `join`, but `lookup` is never broadcast, which would first gather all of it in one process."""
+        return self.split(rows).join(self.repeat(lookup).hint("merge"), self.join_key, how).drop("lane")
+
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         is_hot = F.col(self.column).eqNullSafe(F.col("hot_key"))
         return rows.join(F.broadcast(self.table), is_hot, "left").drop("hot_key").fillna(1, ["lanes"])

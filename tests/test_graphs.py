@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from appgauge.operators import skew
 from appgauge.operators.communities import find_communities
@@ -96,6 +97,21 @@ def test_planted_circles_are_found_although_a_hub_links_them_all(spark):
     assert all(found[user] == circle[0] for circle in circles for user in circle)
 
 
+def test_no_pass_broadcasts_a_table_of_users(spark, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **kwargs):
+        writer._df.explain()
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    found = find_communities(both_ways(spark, [*combinations(range(5), 2), *combinations(range(5, 10), 2), (4, 5)]))
+    assert values(found, "component_id") == [(0,)] * 5 + [(5,)] * 5
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_communities_of_the_sample_are_modular_connected_and_repeatable(spark, sample_dir):
     members = values(contact_communities(spark, sample_dir))
     assert values(contact_communities(spark, sample_dir)) == members
