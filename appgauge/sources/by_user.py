@@ -5,7 +5,7 @@ that are bucketed alike by user, where a user's feed rows and both sides of thei
 shuffle. The few users who would overfill a bucket lie in plain tables, and are summed in many tasks as usual.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,11 @@ def read_user_logs(
     return [UserLogs(read(feed), _sent(read(sides)), read(sides)) for feed, sides in (BUCKETED_TABLES, HEAVY_TABLES)]
 
 
+def scans_of(parts: Sequence[UserLogs]) -> list[DataFrame]:
+    """The feed rows and the message sides of every part."""
+    return [log for part in parts for log in (part.feed, part.sides)]
+
+
 def _sent(sides: DataFrame) -> DataFrame:
     sent = sides.where(F.col("messages_sent") == 1).drop("messages_sent", "messages_received")
     return sent.withColumnRenamed("peer_id", "receiver_id")

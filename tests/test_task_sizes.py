@@ -16,6 +16,8 @@ BOUNDED_JOBS = [
     "stream_view_conversion",
     "like_attribution",
     "segment_metric_alerts",
+    "segment_late_restatement",
+    "segment_metrics_all_users",
 ]
 
 
