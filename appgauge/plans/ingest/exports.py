@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from appgauge.functions.periods import slot_number, utc_day
 from appgauge.operators.skew import broadcast_if_small
 from appgauge.sinks.tables import PartitionedTable, store
+from appgauge.sizing import LOG_SHUFFLE_BYTES, bounded_tasks
 from appgauge.sources.exports import FEED_LAYOUT, parse_exports, rejected_lines, valid_lines
 from appgauge.sources.logs import read_feed, read_table, rewritten_path
 from appgauge.sources.schemas import FEED_EVENT, FEED_EVENT_FIELDS, TABLES
@@ -60,11 +61,13 @@ def feed_export_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     table = PartitionedTable(spark, rewritten_path(spark, data_dir, job_dir, "feed_actions"), schema, "event_date")
 
     log = read_feed(spark, data_dir).select(*FEED_EVENT_FIELDS, "arrived_at")
-    inserted = missing_events(log, valid_lines(_parse_feed_exports(spark, data_dir)))
-    inserted = inserted.withColumns({"from_export": F.lit(True), "event_date": utc_day()})
+    exports = read_table(spark, data_dir, "feed_exports")
     existing = log.withColumns({"from_export": F.lit(False), "event_date": utc_day()})
-    # The log lies in order of arrival, so it is written where it is read; only the new rows are regrouped.
-    table.overwrite(existing.unionByName(inserted.hint("rebalance", "event_date")), regroup=False)
+    with bounded_tasks(spark, log, exports, shuffle_bytes=LOG_SHUFFLE_BYTES):
+        inserted = missing_events(log, valid_lines(parse_exports(exports, FEED_LAYOUT)))
+        inserted = inserted.withColumns({"from_export": F.lit(True), "event_date": utc_day()})
+        # The log lies in order of arrival, so it is written where it is read; only the new rows are regrouped.
+        table.overwrite(existing.unionByName(inserted.hint("rebalance", "event_date")), regroup=False)
     days = table.read().groupBy(F.col("event_date").alias("day"))
     counts = days.agg(
         F.count_if(~F.col("from_export")).alias("existing_rows"),

@@ -18,6 +18,7 @@ BOUNDED_JOBS = [
     "segment_metric_alerts",
     "segment_late_restatement",
     "segment_metrics_all_users",
+    "feed_export_merge",
 ]
 
 
