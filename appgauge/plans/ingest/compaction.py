@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.periods import utc_day
 from appgauge.sinks.tables import PartitionedTable
+from appgauge.sizing import LOG_SHUFFLE_BYTES, bounded_tasks
 from appgauge.sources.logs import between_days, read_table, rewritten_path
 from appgauge.sources.schemas import FEED_EVENT_FIELDS, MESSAGE_EVENT_FIELDS, TABLES
 from appgauge.workspace import output_folder
@@ -43,8 +44,10 @@ def _compact(
     schema = f"event_date date, {TABLES[name]}, copies bigint"
     path = rewritten_path(spark, data_dir, f"{output_dir}/compacted", name)
     table = PartitionedTable(spark, path, schema, "event_date", sort_by=("ts",))
-    if day:
-        table.replace(merge_copies(between_days(log, day, day), fields), [day])
-    else:
-        table.overwrite(merge_copies(log, fields))
+    log = between_days(log, day, day) if day else log
+    with bounded_tasks(spark, log, shuffle_bytes=LOG_SHUFFLE_BYTES):
+        if day:
+            table.replace(merge_copies(log, fields), [day])
+        else:
+            table.overwrite(merge_copies(log, fields))
     return table.read()

@@ -19,6 +19,7 @@ BOUNDED_JOBS = [
     "segment_late_restatement",
     "segment_metrics_all_users",
     "feed_export_merge",
+    "feed_log_compaction",
 ]
 
 
