@@ -10,6 +10,7 @@ from appgauge.functions.counts import sums
 from appgauge.functions.periods import utc_day
 from appgauge.operators.audience import count_users
 from appgauge.plans.segments.metrics import PROFILE
+from appgauge.sizing import SHUFFLE_BYTES, compute_in_bounded_tasks
 from appgauge.sources.events import ACTIVITY_COUNTS, read_events
 
 
@@ -38,4 +39,6 @@ def activity_cube(events: DataFrame, dimensions: Sequence[str] = PROFILE) -> Dat
 
 def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily users, views, likes and messages for every combination of gender, age and operating system."""
-    return activity_cube(read_events(spark, data_dir))
+    events = read_events(spark, data_dir)
+    # A task holds each shuffled row once per slice, so it gets fewer of them than usual.
+    return compute_in_bounded_tasks(activity_cube(events), events, shuffle_bytes=SHUFFLE_BYTES // 4)

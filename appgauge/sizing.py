@@ -42,9 +42,9 @@ def bounded_tasks(spark: SparkSession, *scans: DataFrame, shuffle_bytes: int = S
             yield
 
 
-def compute_in_bounded_tasks(result: DataFrame, *scans: DataFrame) -> DataFrame:
+def compute_in_bounded_tasks(result: DataFrame, *scans: DataFrame, shuffle_bytes: int = SHUFFLE_BYTES) -> DataFrame:
     """Materialize a result of the `scans`. A lazy one would run under the settings of whoever reads it."""
-    with bounded_tasks(result.sparkSession, *scans):
+    with bounded_tasks(result.sparkSession, *scans, shuffle_bytes=shuffle_bytes):
         return materialize(result)
 
 

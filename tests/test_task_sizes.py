@@ -20,6 +20,7 @@ BOUNDED_JOBS = [
     "segment_metrics_all_users",
     "feed_export_merge",
     "feed_log_compaction",
+    "segment_cube",
 ]
 
 
