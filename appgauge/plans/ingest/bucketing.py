@@ -21,6 +21,7 @@ from appgauge.sources.schemas import ATTRIBUTE_COLUMNS, ATTRIBUTES
 from appgauge.workspace import materialize, materialize_measured, output_folder, release
 
 LEAST_BUCKETS, ROWS_PER_BUCKET = 8, 5_000_000
+ROWS_PER_WRITER = 1_000_000
 # A user is heavy on a day on which they alone would fill more than one in so many parts of a bucket.
 PARTS_OF_A_BUCKET = 8
 
@@ -59,12 +60,14 @@ def log_bucketing(
     feed, messages = (log.withColumn("event_date", utc_day()) for log in logs)
     sources = feed, message_sides(messages)
 
-    heavy_users, buckets = _heavy_users(*sources, folder.get_json("_buckets.json") or buckets)
+    heavy_users, buckets, writers = _heavy_users(*sources, folder.get_json("_buckets.json") or buckets)
     _declare(spark, database, folder, buckets)
+    # Each bucket of each day is one file. Dealing them in turn fills the tasks evenly, which hashing would not.
+    file_number = F.unix_date("event_date").cast("long") * buckets + F.pmod(F.hash("user_id"), F.lit(buckets))
+    writer = F.pmod(file_number, F.lit(writers)).cast("int")
     inserts = []
     for rows, bucketed, heavy in zip(sources, BUCKETED_TABLES, HEAVY_TABLES):
-        bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
-        ordinary = rows.join(heavy_users, _USER_DAY, "left_anti").repartition(buckets, "event_date", bucket)
+        ordinary = rows.join(heavy_users, _USER_DAY, "left_anti").repartitionById(writers, writer)
         of_heavy_users = rows.join(heavy_users, _USER_DAY, "left_semi").hint("rebalance", "event_date")
         inserts += [partial(_insert, ordinary, f"{database}.{bucketed}", day)]
         inserts += [partial(_insert, of_heavy_users, f"{database}.{heavy}", day)]
@@ -72,17 +75,18 @@ def log_bucketing(
     return _daily_counts(spark, database, day)
 
 
-def _heavy_users(feed: DataFrame, sides: DataFrame, buckets: int | None) -> tuple[DataFrame, int]:
-    """The user-days that stay out of the buckets, and the number of buckets."""
+def _heavy_users(feed: DataFrame, sides: DataFrame, buckets: int | None) -> tuple[DataFrame, int, int]:
+    """The user-days that stay out of the buckets, the number of buckets, and the number of tasks to write them."""
     users = materialize(feed.select(*_USER_DAY).union(sides.select(*_USER_DAY)).groupBy(*_USER_DAY).count())
     days = users.groupBy("event_date").agg(F.sum("count").alias("rows"))
-    days, measured = materialize_measured(days, days=F.count("*"), busiest=F.max("rows"))
+    days, measured = materialize_measured(days, days=F.count("*"), busiest=F.max("rows"), total=F.sum("rows"))
     buckets = buckets or max(math.ceil((measured["busiest"] or 0) / ROWS_PER_BUCKET), LEAST_BUCKETS)
+    writers = max(min(math.ceil((measured["total"] or 0) / ROWS_PER_WRITER), measured["days"] * buckets), buckets)
     shares = users.join(broadcast_if_few(days, measured["days"]), "event_date")
     is_heavy = F.col("count") * buckets * PARTS_OF_A_BUCKET > F.col("rows")
     heavy = broadcast_if_small(shares.where(is_heavy).select(*_USER_DAY))
     release(users, days)
-    return heavy, buckets
+    return heavy, buckets, writers
 
 
 def _declare(spark: SparkSession, database: str, folder: Folder, buckets: int) -> None:

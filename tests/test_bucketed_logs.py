@@ -1,12 +1,15 @@
 """Jobs on logs in the catalog give the same results, and meet a user's rows without shuffling them."""
 
 import re
+from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from appgauge.catalog import JOBS
+from appgauge.plans.ingest import bucketing
 from appgauge.plans.ingest.bucketing import log_bucketing
 from appgauge.plans.reports.activity import daily_activity, user_day_activity
 from appgauge.plans.segments.metrics import segments_of_parts
@@ -60,6 +63,16 @@ def test_one_day_is_reloaded_alone_also_under_a_catalog_that_never_saw_the_other
     assert_same(user_day_activity(spark, "catalog:second"), user_day_activity(spark, data_dir))
 
 
+def test_a_long_history_is_written_by_more_tasks_with_one_file_per_day_and_bucket(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(bucketing, "ROWS_PER_WRITER", 100)
+    land(inbox, feed_actions=[view(user, f"2024-01-{day}") for day in range(10, 22) for user in range(100)])
+    assert values(log_bucketing(spark, str(inbox), output, buckets=2), "feed_rows") == [(100,)] * 12
+    files, rows_per_task = files_in(f"{output}/logs_by_user/feed_by_user"), Counter()
+    for file in files:
+        rows_per_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert len(files) == 12 * 2 and max(rows_per_task.values()) < 150
+
+
 def test_what_needs_files_or_would_overwrite_its_input_refuses_the_catalog(spark, bucketed):
     with pytest.raises(ValueError, match="must be a folder"):
         JOBS["stream_feed_buckets"](spark, bucketed)
