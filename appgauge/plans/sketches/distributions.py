@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from appgauge.functions.counts import sums
 from appgauge.functions.periods import seconds_between, utc_day
 from appgauge.operators.asof import next_within
-from appgauge.sizing import compute_in_bounded_tasks
 from appgauge.sources.events import is_view
 from appgauge.sources.logs import read_feed, read_logs
 
@@ -26,15 +25,15 @@ MERGE_GROUPS = 256
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles, per day and operating system, of the seconds from a view to the same user's next one."""
-    feed = read_feed(spark, data_dir)
     views = (
-        feed.where(is_view())
+        read_feed(spark, data_dir)
+        .where(is_view())
         .groupBy("user_id", "ts")
         .agg(F.min("os").alias("os"))
         .withColumns({"is_probe": F.lit(True), "is_target": F.lit(True)})
     )
     quantiles = F.percentile_approx("dwell", list(DWELL_QUANTILES.values()), QUANTILE_ACCURACY)
-    dwells = (
+    return (
         next_within(views, ["user_id"], LONGEST_DWELL, strict=True)
         .withColumn("dwell", seconds_between("ts", "matched_ts"))
         .dropna(subset="dwell")
@@ -44,7 +43,6 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             *(quantiles[index].alias(name) for index, name in enumerate(DWELL_QUANTILES)),
         )
     )
-    return compute_in_bounded_tasks(dwells, feed)
 
 
 def heavy_hitters(ids: DataFrame, share: float) -> DataFrame:
