@@ -14,7 +14,7 @@ from appgauge.operators.fences import BASELINE_LENGTH, BORDER_FACTOR, is_outside
 from appgauge.operators.reshape import by_dimension, by_metric
 from appgauge.operators.spans import number_spans
 from appgauge.plans.alerts.metrics import SERIES, bucket_counts, fill_empty_buckets, metric_points
-from appgauge.sizing import compute_in_bounded_tasks
+from appgauge.sizing import partitions_for
 from appgauge.sources.events import read_events
 
 MONITORED_DIMENSIONS = ("os", "country", "source")
@@ -79,12 +79,11 @@ def segment_metric_alerts(
     users = (
         events.groupBy("product", bucket_start().alias("period"), "user_id", *dimensions)
         .agg(*sums("events"))
-        .repartition("product", "period", "user_id")
+        .repartition(partitions_for(events), "product", "period", "user_id")
     )
     segment = ["product", "dimension", "dimension_value"]
     members = by_dimension(users, dimensions, ["product", "period", "user_id", "events"])
     buckets = count_users(members.dropna(subset="dimension_value"), [*segment, "period"], ["events"])
-    buckets = compute_in_bounded_tasks(buckets, events)
     points = by_metric(buckets, ["events", "active_users"], [*segment, "period"]).select(
         *segment, "metric", "period", F.col("value").cast("double")
     )

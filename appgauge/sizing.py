@@ -48,6 +48,12 @@ def compute_in_bounded_tasks(result: DataFrame, *scans: DataFrame, shuffle_bytes
         return materialize(result)
 
 
+def partitions_for(scan: DataFrame) -> int:
+    """A number of shuffle partitions in proportion to a scan, for results that stay lazy."""
+    with bounded_tasks(scan.sparkSession):
+        return max(PARTITIONS_PER_SCAN_TASK * scan.rdd.getNumPartitions(), 1)
+
+
 @contextmanager
 def _limits(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
     """Blocks of several threads may overlap. The strictest limits hold, and the last to end restores the session."""
