document_perplexities (op8): keep the model in buckets by shard

Symptom: Training and scoring shuffled more than ten times the bytes of the documents.
Evidence: Every Gibbs sweep reshuffled the seatings and the vocabulary, and scoring reshuffled the pair and word records, although none of them ever changes shard.
Fix: Store each step bucketed by its shard's task and shuffle only the messages between shards to it. Shards are still dealt evenly, four to a task. The job now needs a short-lived entry in the catalog for each such table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 969 -> 1029 s, shuffle 6.15 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 6.94 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9408 -> 9756 s, shuffle 63.99 -> 41.00 GB, spill 0.00 -> 0.00 GB, read 74.35 -> 67.65 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 0.6 GB of input CPU 374 -> 375 s, shuffle 1.67 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.95 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,7 +7,7 @@ The seating is sampled by blocked Gibbs sweeps. Two auxiliary draws make all dis
 gamma variable per context for its taste for new tables, and the parent's distribution. Word pairs and words are
 therefore spread over shards by their hashes, however frequent a context is, and a sweep goes once from the
 shards of pairs to those of words and back. A pair seen once has one table for good and takes no part.
-Counts and seatings stay in the shared folder, and only totals leave the executors.
+Counts and seatings stay in the shared folder, bucketed by shard, and only totals leave the executors.
 
 Words are told apart by 64-bit hashes. Pairs are counted by both of their words, and looked up in a shard by 40 bits.
 """
@@ -28,11 +28,11 @@ from pyspark.sql.types import StructType
 
 from appgauge.llm.arrays import bounds_of, mix, number_distinct, run_starts, run_sums, sort_order
 from appgauge.llm.corpus import text_bytes
-from appgauge.llm.parcels import PARCEL_COLUMNS, Inbox, Parcel, Topic, deliver, for_each_shard, report
+from appgauge.llm.parcels import PARCEL_COLUMNS, Homes, Inbox, Parcel, Topic, deliver, for_each_shard, report
 from appgauge.llm.seating import LEAST_DISCOUNT, MOST_DISCOUNT, sample_tables
 from appgauge.llm.tasks import map_batches, pieces, quoted, short_lived_shuffles
 from appgauge.llm.words import Words
-from appgauge.workspace import materialize, materialize_counted, materialize_measured, release
+from appgauge.workspace import materialize, materialize_counted, release
 
 # A task needs about twenty times the text of its shard in memory.
 LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 8 << 20, 32 << 20
@@ -83,10 +83,11 @@ class Franchise:
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """The totals, and the stored `parcels` with the records of all words and pairs."""
+    """The totals, and the `parcels` with the records of all words and pairs, stored in their shards' `homes`."""
 
     franchise: Franchise
     parcels: DataFrame
+    homes: Homes
 
 
 def train_language_model(
@@ -106,21 +107,22 @@ def train_language_model(
     size = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 1
     shard_bytes = shard_bytes or _shard_bytes(size)
     shards = math.ceil(size / shard_bytes)
+    homes = Homes(docs.sparkSession, shards)
 
     with short_lived_shuffles(docs.sparkSession):
         counts = map_batches(texts, PARCEL_COLUMNS, partial(_count_pairs, shards=shards, block_bytes=shard_bytes))
         merge_pairs = partial(_merge_pairs, shards=shards, samples=samples)
-        counted, pair_figures = _store(deliver([counts], shards, merge_pairs), 3)
-        vocabulary, word_figures = _store(deliver([_TALLIES.among(counted)], shards, _merge_words), 3)
+        counted, pair_figures = _store(deliver([counts], shards, merge_pairs), homes, 3)
+        vocabulary, word_figures = _store(deliver([_TALLIES.among(counted)], shards, _merge_words), homes, 3)
         (tokens, *rare_pairs), (distinct, *rare_words) = pair_figures, word_figures
         discounts = _discount(*rare_pairs), _discount(*rare_words)
         franchise = Franchise(shards, int(tokens), int(distinct), *discounts, strength)
-        franchise, seated, retained = _sample_seatings(franchise, counted, vocabulary, burn_in, samples)
-        state = [_VOCABULARY.among(vocabulary), _DISHES.among(seated), *map(_SAMPLE.among, retained)]
-        summaries = deliver(state, shards, partial(_summarise, franchise=franchise))
-        parcels, _ = _store(summaries.unionByName(_PAIRS.among(counted)))
+        franchise, seated, retained = _sample_seatings(franchise, homes, counted, vocabulary, burn_in, samples)
+        mail, kept = list(map(_SAMPLE.among, retained)), [_VOCABULARY.among(vocabulary), _DISHES.among(seated)]
+        summaries = deliver(mail, shards, partial(_summarise, franchise=franchise), homes, kept)
+        parcels, _ = _store(summaries.unionByName(_PAIRS.among(counted).select(*summaries.columns)), homes)
     release(counted, vocabulary, seated, *retained)
-    return PitmanYorModel(franchise, parcels)
+    return PitmanYorModel(franchise, parcels, homes)
 
 
 def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None = None) -> DataFrame:
@@ -143,8 +145,8 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None
     with short_lived_shuffles(docs.sparkSession):
         for records in (_PAIRS, franchise.words):
             keys = map_batches(blocks, PARCEL_COLUMNS, partial(_ask, shards=franchise.shards, records=records))
-            mail = [keys, records.among(model.parcels)]
-            replies = materialize(deliver(mail, franchise.shards, partial(_answer, records=records)))
+            answer, kept = partial(_answer, records=records), [records.among(model.parcels)]
+            replies = materialize(deliver([keys], franchise.shards, answer, model.homes, kept))
             answers.append(replies)
     schema = StructType([*rows.drop("text").schema.toNullable(), *scores])
     scored = for_each_shard([blocks, *answers], block_count, partial(_score_block, franchise=franchise), schema)
@@ -152,19 +154,21 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int | None
 
 
 def _sample_seatings(
-    franchise: Franchise, seated: DataFrame, vocabulary: DataFrame, burn_in: int, samples: int
+    franchise: Franchise, homes: Homes, seated: DataFrame, vocabulary: DataFrame, burn_in: int, samples: int
 ) -> tuple[Franchise, DataFrame, list[DataFrame]]:
     """Run the sweeps. Returns the totals with their `parents`, the last seating, and each sample's word records."""
 
     def seat_parent(sweep: int, earlier_tables: float) -> tuple[DataFrame, list[float]]:
         seat = partial(_seat_parent, franchise=franchise, sweep=sweep, earlier_tables=earlier_tables)
-        return _store(deliver([_VOCABULARY.among(vocabulary), _TABLES.among(seated)], franchise.shards, seat), 3)
+        mail, kept = [_TABLES.among(seated)], [_VOCABULARY.among(vocabulary)]
+        return _store(deliver(mail, franchise.shards, seat, homes, kept), homes, 3)
 
     retained, parents, is_settled = [], [], False
     drawn, (*totals, mass) = seat_parent(0, franchise.distinct_tokens)
     for sweep in count():
         seat = partial(_seat_contexts, franchise=franchise, sweep=sweep, mass=mass, retain=is_settled)
-        reseated, _ = _store(deliver([_DISHES.among(seated), _DRAWS.among(drawn)], franchise.shards, seat))
+        mail, kept = [_DRAWS.among(drawn)], [_DISHES.among(seated)]
+        reseated, _ = _store(deliver(mail, franchise.shards, seat, homes, kept), homes)
         if sweep:
             release(seated)
         if not retained:
@@ -194,12 +198,10 @@ def _discount(seen_once: float, seen_twice: float) -> float:
     return min(max((seen_once + 1) / (seen_once + 2 * seen_twice + 2), LEAST_DISCOUNT), MOST_DISCOUNT)
 
 
-def _store(parcels: DataFrame, figures: int = 0) -> tuple[DataFrame, list[float]]:
+def _store(parcels: DataFrame, homes: Homes, figures: int = 0) -> tuple[DataFrame, list[float]]:
     """Store parcels by topic, and sum the figures that the shards reported."""
-    if not figures:
-        return materialize(parcels, ["topic"]), []
     sums = {f"figure_{number}": F.sum(F.col("figures")[number]) for number in range(figures)}
-    stored, measured = materialize_measured(parcels, ["topic"], **sums)
+    stored, measured = homes.store(parcels, **sums)
     return stored, [measured.get(name) or 0 for name in sums]
 
 

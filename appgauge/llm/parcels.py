@@ -5,23 +5,25 @@ that one shard sends to another on one topic travel as a single row: a compresse
 algorithm groups such rows by `address` and handles each shard's records with array code.
 
 Parcels shrink as shards multiply. At worst each holds one record, so a shuffle never grows faster than the corpus.
+What a shard sends to itself is stored in a bucket of its own task, and later steps read it there without a shuffle.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from appgauge.llm.arrays import bounds_of, run_starts
 from appgauge.llm.tasks import prepare_session
+from appgauge.workspace import materialize_bucketed
 
 PARCEL_COLUMNS = "address long, origin long, size long, payload binary, figures array<double>, topic string"
 SHARDS_PER_TASK = 4
@@ -106,17 +108,51 @@ class Inbox:
         return answer.deal(self.address, np.repeat(origins, sizes), *fields)
 
 
+class Homes:
+    """A fixed task for each of some shards, with a bucket for what they store."""
+
+    def __init__(self, spark: SparkSession, shards: int):
+        # Spark would not match a shuffle into a single partition with a single bucket.
+        self.tasks = max(_tasks_for(shards), 2)
+        # Spark finds a bucket by hashing. With one key that hashes to each bucket, shards can still be dealt in turn.
+        candidates = spark.range(64 * self.tasks, numPartitions=1)
+        keys = candidates.groupBy(F.pmod(F.hash("id"), F.lit(self.tasks))).agg(F.min("id").alias("key"))
+        self._keys = F.lit(sorted(row.key for row in keys.collect())).cast("array<long>")
+
+    def store(self, parcels: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Store parcels by topic in the buckets of their origins, and evaluate the given aggregates over them."""
+        homed = parcels.withColumn("task", self._task("origin"))
+        return materialize_bucketed(homed, "task", self.tasks, ["topic"], **measures)
+
+    def gather(self, mail: DataFrame, kept: Sequence[DataFrame]) -> DataFrame:
+        """Shuffle the `mail` to the `kept` parcels, which shards have sent to themselves and `store` has stored."""
+        arrived = mail.withColumn("task", self._task("address")).repartition(self.tasks, "task")
+        return reduce(DataFrame.unionByName, kept, arrived)
+
+    def _task(self, shard: str) -> Column:
+        return self._keys[F.col(shard) % F.size(self._keys)]
+
+
 def for_each_shard(
-    mail: Iterable[DataFrame], shards: int, handle: Callable[[Inbox], pa.Table], schema: StructType
+    mail: Iterable[DataFrame],
+    shards: int,
+    handle: Callable[[Inbox], pa.Table],
+    schema: StructType,
+    homes: Homes | None = None,
+    kept: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Bring each address's parcels together, and return the rows that `handle` makes of them.
 
-    The tasks grow in number with the `shards`, so that none gets more as the corpus grows.
+    The tasks grow in number with the `shards`, so that none gets more as the corpus grows. Parcels that are `kept`
+    in the shards' `homes` join the mail there.
     """
-    tasks = shards // SHARDS_PER_TASK + 1
-    # Dealing addresses in turn fills the tasks evenly, which hashing them would not. A block's address has two halves.
-    task = F.pmod(F.col("address") + F.shiftright("address", 32), F.lit((1 << 31) - 1)).cast("int")
-    parcels = reduce(DataFrame.unionByName, mail).withColumn("task", task).repartitionById(tasks, "task")
+    parcels = reduce(DataFrame.unionByName, (each.select(*Parcel._fields) for each in mail))
+    if kept:
+        parcels = homes.gather(parcels, kept)
+    else:
+        # Dealing addresses in turn fills the tasks evenly, unlike hashing them. A block's address has two halves.
+        task = F.pmod(F.col("address") + F.shiftright("address", 32), F.lit((1 << 31) - 1)).cast("int")
+        parcels = parcels.withColumn("task", task).repartitionById(_tasks_for(shards), "task")
     prepare_session(parcels.sparkSession)
 
     def open_and_handle(table: pa.Table) -> pa.Table:
@@ -127,7 +163,13 @@ def for_each_shard(
     return parcels.groupBy("task", "address").applyInArrow(open_and_handle, schema)
 
 
-def deliver(mail: list[DataFrame], shards: int, handle: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:
+def deliver(
+    mail: list[DataFrame],
+    shards: int,
+    handle: Callable[[Inbox], Iterable[Parcel]],
+    homes: Homes | None = None,
+    kept: Sequence[DataFrame] = (),
+) -> DataFrame:
     """Bring each address's parcels together, and return the parcels that `handle` sends in turn."""
     schema = StructType.fromDDL(PARCEL_COLUMNS)
     row_type = to_arrow_type(schema)
@@ -135,4 +177,8 @@ def deliver(mail: list[DataFrame], shards: int, handle: Callable[[Inbox], Iterab
     def sent(inbox: Inbox) -> pa.Table:
         return pa.Table.from_struct_array(pa.array(list(handle(inbox)), row_type))
 
-    return for_each_shard(mail, shards, sent, schema)
+    return for_each_shard(mail, shards, sent, schema, homes, kept)
+
+
+def _tasks_for(shards: int) -> int:
+    return shards // SHARDS_PER_TASK + 1

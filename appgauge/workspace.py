@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.counts import named
 from appgauge.session import is_local
+from appgauge.sinks.catalog import declare_table
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -85,6 +86,29 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
+def materialize_bucketed(
+    rows: DataFrame, bucket_by: str, buckets: int, partition_by: Sequence[str] = (), **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Like `materialize_measured`, in buckets, so that later steps can group the rows by that column without a shuffle.
+
+    Spark writes and reads buckets only through its catalog, so the table has a name there until this call ends.
+    """
+    spark, observation, step = rows.sparkSession, Observation(), uuid.uuid4().hex
+    path = f"{_scratch.get()}/{step}" if _scratch.get() else new_folder(spark, "step")
+    name = f"spark_catalog.default.appgauge_step_{step}"
+    writer = (rows.observe(observation, *named(measures)) if measures else rows).write.bucketBy(buckets, bucket_by)
+    try:
+        writer.saveAsTable(name, "parquet", partitionBy=list(partition_by) or None, path=path)
+        spark.sql(f"DROP TABLE {name}")
+        # Declared without partitions, the table finds them in its folder and stays readable without the catalog.
+        declare_table(spark, name, path, rows.schema.toDDL(), f"CLUSTERED BY ({bucket_by}) INTO {buckets} BUCKETS")
+        stored = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _stored_at[stored] = path
+    return stored, observation.get if measures else {}
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `materialize` returned. Any other DataFrame is left alone."""
     for table in tables:

@@ -2,14 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from appgauge.llm import seating
+from appgauge.llm import language_model, seating
 from appgauge.llm.language_model import _add_up_pairs, score_texts, train_language_model
-from appgauge.llm.parcels import PARCEL_COLUMNS, Topic, deliver, report
+from appgauge.llm.parcels import PARCEL_COLUMNS, SHARDS_PER_TASK, Homes, Topic, deliver, report
 from appgauge.llm.queries import document_perplexities
 from appgauge.llm.seating import log_seatings, sample_tables
 from tests.llm.support import ODD_ROWS, documents, ordered, stored_rows, with_clashing_columns
@@ -85,6 +87,42 @@ def test_answers_return_in_the_order_of_the_questions(spark):
     assert values(read, "address", "figures") == [(origin, list(-each)) for origin, each in enumerate(questions)]
 
 
+def test_kept_parcels_meet_their_mail_in_evenly_filled_tasks(spark):
+    shards, own, sent = 43, Topic("own", 1), Topic("sent", 1)
+    parcels = [own.pack(shard, shard, [shard]) for shard in range(shards)]
+    parcels += [sent.pack(shard, shard + 1, [shard]) for shard in range(shards - 1)]
+    homes, tables = Homes(spark, shards), spark.catalog.listTables()
+    stored, _ = homes.store(spark.createDataFrame(parcels, PARCEL_COLUMNS))
+    assert spark.catalog.listTables() == tables
+
+    def tell(inbox):
+        return [report(inbox.address, TaskContext.get().partitionId(), *inbox.read(own)[0], *inbox.read(sent)[0])]
+
+    told = values(deliver([sent.among(stored)], shards, tell, homes, [own.among(stored)]), "address", "figures")
+    assert [figures[1:] for _, figures in told] == [[0], *([shard, shard - 1] for shard in range(1, shards))]
+    assert max(Counter(figures[0] for _, figures in told).values()) == SHARDS_PER_TASK
+
+
+def test_dishes_words_and_pairs_are_never_shuffled_once_they_are_stored(spark, monkeypatch):
+    stayed, moved = set(), set()
+
+    def note_topics(node, is_shuffled=False):
+        if node.nodeName().startswith("Scan parquet"):
+            (moved if is_shuffled else stayed).update(re.findall(r"topic#\d+ = (\w+)", node.toString()))
+        for number in range(node.children().size()):
+            note_topics(node.children().apply(number), is_shuffled or node.nodeName() == "Exchange")
+
+    def deliver_and_note(*arguments):
+        delivered = deliver(*arguments)
+        note_topics(delivered._jdf.queryExecution().executedPlan().initialPlan())
+        return delivered
+
+    monkeypatch.setattr(language_model, "deliver", deliver_and_note)
+    docs = documents(spark, [*ODD_ROWS[:10], *enumerate(["to be or not to be"] * 30)])
+    score_texts(docs, train_language_model(docs, burn_in=0, samples=1, shard_bytes=100))
+    assert stayed >= {"dishes", "vocabulary", "pairs", "words"} and moved and not stayed & moved
+
+
 class Restaurant:
     """Explicit tables, at which customers sit down and stand up one at a time."""
 
