document_perplexities (op8): name the words once, not in every sweep

Symptom: With the model kept in buckets, the sweeps still shuffled about as many bytes as twice the documents.
Evidence: Each sweep sent a 64-bit word hash with every pair of table counts, always the same words in the same order. The hashes were most of those messages.
Fix: The word shards note once which word each record is about and keep that in their buckets. Sweeps send only the counts, and scores are unchanged bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 969 -> 1029 s, shuffle 6.15 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 6.94 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9408 -> 9756 s, shuffle 63.99 -> 41.00 GB, spill 0.00 -> 0.00 GB, read 74.35 -> 67.65 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 0.6 GB of input CPU 374 -> 375 s, shuffle 1.67 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.95 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -47,10 +47,12 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _COUNTS = Topic("counts", 3, recur=True)
 # Context, word, customers, and tables summed over the samples, of the pairs seen more than once.
 _DISHES = Topic("dishes", 4, recur=True)
-# Word, count, and the pairs seen once that begin and that end with it.
-_TALLIES, _VOCABULARY = Topic("tallies", 4), Topic("vocabulary", 4)
-# Word, and the tables of dishes in its restaurant and of dishes that serve it. The reply has both auxiliary draws.
-_TABLES, _DRAWS = Topic("tables", 3), Topic("draws", 1)
+# Word, count, and the pairs seen once that begin and that end with it. A tally also says if a dish has the word.
+_TALLIES, _VOCABULARY = Topic("tallies", 5), Topic("vocabulary", 4)
+# The tables of dishes in a word's restaurant and of dishes that serve it. The reply has both auxiliary draws.
+_TABLES, _DRAWS = Topic("tables", 2), Topic("draws", 1)
+# The place in the vocabulary of the word that each record of tables is about. It is the same in every sweep.
+_PLACES = Topic("places", 1)
 # In the order of the vocabulary: the tables of a word's restaurant, and its customers and tables in the parent.
 _SAMPLE = Topic("sample", 3)
 # Key, customers, and tables summed over the samples.
@@ -160,7 +162,7 @@ def _sample_seatings(
 
     def seat_parent(sweep: int, earlier_tables: float) -> tuple[DataFrame, list[float]]:
         seat = partial(_seat_parent, franchise=franchise, sweep=sweep, earlier_tables=earlier_tables)
-        mail, kept = [_TABLES.among(seated)], [_VOCABULARY.among(vocabulary)]
+        mail, kept = [_TABLES.among(seated)], [_VOCABULARY.among(vocabulary), _PLACES.among(vocabulary)]
         return _store(deliver(mail, franchise.shards, seat, homes, kept), homes, 3)
 
     retained, parents, is_settled = [], [], False
@@ -282,8 +284,8 @@ class _Menu:
         return [_sum_by(number, amounts, len(self.words)) for number in (self.context, self.word)]
 
     def tell(self, topic: Topic, origin: int, shards: int, *fields: np.ndarray) -> Iterator[Parcel]:
-        """Send a record to each word's shard."""
-        return topic.deal(origin, _word_shards(self.words, shards), self.words, *fields)
+        """Send a record to each word's shard, in the order of the words."""
+        return topic.deal(origin, _word_shards(self.words, shards), *fields)
 
 
 def _merge_pairs(inbox: Inbox, shards: int, samples: int) -> Iterator[Parcel]:
@@ -291,7 +293,8 @@ def _merge_pairs(inbox: Inbox, shards: int, samples: int) -> Iterator[Parcel]:
     once, menu = counts == 1, _Menu(context, word)
     yield report(shard, counts.sum(), once.sum(), (counts == 2).sum())
     yield _PAIRS.pack(shard, shard, keys[once], counts[once], counts[once] * samples)
-    yield from menu.tell(_TALLIES, shard, shards, menu.totals(counts)[1], *menu.totals(once))
+    in_a_dish = sum(menu.totals(~once)) > 0
+    yield from menu.tell(_TALLIES, shard, shards, menu.words, menu.totals(counts)[1], *menu.totals(once), in_a_dish)
 
     context, word, counts = context[~once], word[~once], counts[~once]
     menu = _Menu(context, word)
@@ -301,18 +304,18 @@ def _merge_pairs(inbox: Inbox, shards: int, samples: int) -> Iterator[Parcel]:
 
 
 def _merge_words(inbox: Inbox) -> Iterator[Parcel]:
-    tallied, *tallies = inbox.read(_TALLIES)
+    tallied, *tallies, in_a_dish = inbox.read(_TALLIES)
     words, number = np.unique(tallied, return_inverse=True)
     counts, *single_pairs = (_sum_by(number, tally, len(words)) for tally in tallies)
     yield report(inbox.address, len(words), (counts == 1).sum(), (counts == 2).sum())
     yield _VOCABULARY.pack(inbox.address, inbox.address, words, counts, *single_pairs)
+    yield _PLACES.pack(inbox.address, inbox.address, number[in_a_dish > 0])
 
 
 def _seat_parent(inbox: Inbox, franchise: Franchise, sweep: int, earlier_tables: float) -> Iterator[Parcel]:
     """Reseat the parent's customers, and draw each word's taste for new tables and unnormalised parent probability."""
     shard, strength, discount = inbox.address, franchise.strength, franchise.parent_discount
-    (words, _, *single_pairs), (asked, *reported) = inbox.read(_VOCABULARY), inbox.read(_TABLES)
-    number = np.searchsorted(words, asked)
+    (words, _, *single_pairs), (number,), reported = map(inbox.read, (_VOCABULARY, _PLACES, _TABLES))
     own_tables, customers = (fixed + _sum_by(number, more, len(words)) for fixed, more in zip(single_pairs, reported))
 
     # Seeds follow from the sweep and the shard, so that a repeated task repeats its draws.

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from appgauge.llm import language_model, seating
 from appgauge.llm.language_model import _add_up_pairs, score_texts, train_language_model
@@ -123,6 +124,21 @@ def test_dishes_words_and_pairs_are_never_shuffled_once_they_are_stored(spark, m
     assert stayed >= {"dishes", "vocabulary", "pairs", "words"} and moved and not stayed & moved
 
 
+def test_a_sweep_shuffles_its_counts_without_the_words(spark, monkeypatch):
+    sent = []
+
+    def deliver_and_weigh(mail, *arguments):
+        tables = mail[0].where(F.col("topic") == "tables")
+        sent.extend(values(tables.groupBy("topic").agg(F.sum(F.length("payload")), F.sum("size"))))
+        return deliver(mail, *arguments)
+
+    monkeypatch.setattr(language_model, "deliver", deliver_and_weigh)
+    text = " ".join(f"w{number}" for number in range(3000))
+    train_language_model(documents(spark, [(0, text), (1, text), (2, None)]), burn_in=0, samples=1)
+    # A word's hash alone would take eight bytes.
+    assert sent and all(size < 2 * words for _, size, words in sent)
+
+
 class Restaurant:
     """Explicit tables, at which customers sit down and stand up one at a time."""
 
