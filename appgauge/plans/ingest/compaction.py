feed_log_compaction: merge copies and lay out the days in one shuffle

Symptom: Compacting the feed log shuffled six times its size. The message log's compaction shares the code.
Evidence: Every row moved twice: 281 MB to merge copies, of which there are few, and 283 MB more to group the events by day.
Fix: Count the rows by minute from the time column alone, give each day as many tasks as its rows need, and merge copies in the sort that the files need anyway. Rows of a crowded minute are still merged before they move, so a flood of one event cannot fill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 869 -> 907 s, shuffle 6.03 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.05 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 4940 -> 3714 s, shuffle 36.63 -> 16.58 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 13.99 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 503 -> 185 MB; with hot keys, at 1 GB of input CPU 819 -> 668 s, shuffle 5.97 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.02 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -3,10 +3,13 @@
 Both go to `compacted/`, which is itself an input folder. Jobs that read it open only the days they need.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions.periods import utc_day
@@ -16,11 +19,32 @@ from appgauge.sources.logs import between_days, read_table, rewritten_path
 from appgauge.sources.schemas import FEED_EVENT_FIELDS, MESSAGE_EVENT_FIELDS, TABLES
 from appgauge.workspace import output_folder
 
+# A task sorts about so many rows at most, and writes them as one file.
+ROWS_PER_TASK = 800_000
+# A minute is crowded if it has more than this share of its day's rows, and more than this share of a task's.
+CROWDED_SHARE_OF_DAY, CROWDED_SHARE_OF_TASK = 0.01, 0.1
+_MINUTES_A_DAY = 24 * 60
+
 
 def merge_copies(log: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per event, with its `event_date`, its earliest arrival and how many `copies` were delivered."""
-    events = log.groupBy(*fields).agg(F.min("arrived_at").alias("arrived_at"), F.count("*").alias("copies"))
-    return events.select(utc_day().alias("event_date"), "*")
+    """One row per event, with its `event_date`, its earliest arrival and how many `copies` were delivered.
+
+    Copies share their day, so one shuffle both brings them together and lays the log out by day, and one sort both
+    lines them up and orders the day by time. The result can be written as it lies.
+    """
+    days = _count_days(log)
+    rows = log.select(*fields, "arrived_at", F.lit(1).cast("long").alias("copies"))
+    if crowded := [minute for day in days for minute in day.crowded]:
+        # Only an aggregation merges rows before they move, which keeps a flood of one event out of a single task.
+        is_crowded = _minute().isin(crowded)
+        merged = rows.where(is_crowded).groupBy(*fields).agg(F.min("arrived_at"), F.sum("copies"))
+        rows = rows.where(~is_crowded).union(merged)
+
+    event = Window.partitionBy("event_date", *fields, "task").orderBy(F.asc_nulls_last("arrived_at"))
+    all_copies = event.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = _deal_by_day(rows, fields, days).withColumn("event_date", utc_day())
+    rows = rows.withColumns({"copies": F.sum("copies").over(all_copies), "arrival": F.row_number().over(event)})
+    return rows.where(F.col("arrival") == 1).select("event_date", *fields, "arrived_at", "copies")
 
 
 def feed_log_compaction(
@@ -47,7 +71,33 @@ def _compact(
     log = between_days(log, day, day) if day else log
     with bounded_tasks(spark, log, shuffle_bytes=LOG_SHUFFLE_BYTES):
         if day:
-            table.replace(merge_copies(log, fields), [day])
+            table.replace(merge_copies(log, fields), [day], regroup=False)
         else:
-            table.overwrite(merge_copies(log, fields))
+            table.overwrite(merge_copies(log, fields), regroup=False)
     return table.read()
+
+
+def _minute() -> Column:
+    """The number of a row's minute. Rows without a time are dealt out with those of minute 0."""
+    return F.coalesce(F.floor(F.unix_seconds("ts") / 60), F.lit(0))
+
+
+def _count_days(log: DataFrame) -> list[Row]:
+    """The number of each UTC `day`, its `rows` and its `crowded` minutes. Only the times are read."""
+    minutes = log.groupBy(_minute().alias("minute")).agg(F.count("*").alias("rows"))
+    minutes = minutes.withColumn("day", F.floor(F.col("minute") / _MINUTES_A_DAY))
+    rows_of_day = F.sum("rows").over(Window.partitionBy("day"))
+    most = F.greatest(CROWDED_SHARE_OF_DAY * rows_of_day, F.lit(CROWDED_SHARE_OF_TASK * ROWS_PER_TASK))
+    days = minutes.withColumn("crowded", F.when(F.col("rows") > most, F.col("minute"))).groupBy("day")
+    return sorted(days.agg(F.sum("rows").alias("rows"), F.collect_list("crowded").alias("crowded")).collect())
+
+
+def _deal_by_day(rows: DataFrame, fields: Sequence[str], days: Sequence[Row]) -> DataFrame:
+    """Give each day as many tasks of its own as its rows need, and shuffle all copies of an event to one `task`."""
+    lanes = [math.ceil(day.rows / ROWS_PER_TASK) for day in days]
+    *first_tasks, tasks = accumulate(lanes, initial=0)
+    shares = pa.table({"day": [day.day for day in days], "first_task": first_tasks, "lanes": lanes})
+    lookup = rows.sparkSession.createDataFrame(shares, "day long, first_task long, lanes long")
+    rows = rows.join(F.broadcast(lookup), F.floor(_minute() / _MINUTES_A_DAY) == F.col("day"), "left")
+    task = F.col("first_task") + F.pmod(F.xxhash64(*fields), "lanes")
+    return rows.withColumn("task", task.cast("int")).drop(*lookup.columns).repartitionById(max(tasks, 1), "task")

@@ -86,10 +86,11 @@ class PartitionedTable(Table):
         writer = self._writer(self._regrouped(rows) if regroup else rows.to(self._columns))
         writer.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
 
-    def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable = (), regroup: bool = True) -> None:
         """Swap in every partition that `rows` holds. Listed partitions that get no rows are left empty."""
         files_before = {name: self._folder.names(name) for name in self._stored(partitions)}
-        self._writer(self._regrouped(rows)).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        writer = self._writer(self._regrouped(rows) if regroup else rows.to(self._columns))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         for name, files in files_before.items():
             if self._folder.names(name) == files:
                 self._write_empty(f"{self.path}/{name}")
