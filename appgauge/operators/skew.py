dormant_user_erasure: read each stored day only as often as needed

Symptom: An erasure read almost five times as many rows as the logs hold, and repeated several of its stages.
Evidence: Each affected day was read, shuffled and written a second time only to replace its idle side. Planning searched feed days after the cutoff, where no dormant user has a row. The users were counted four times, and with many users every join looked for hot keys anew.
Fix: Wipe the idle sides in one small write, plan the feed from the days before the cutoff, and count the users and each column's hot keys once. The full copy and the final read-back are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1042 -> 1033 s, shuffle 5.30 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.69 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8251 -> 4353 s, shuffle 46.70 -> 37.70 GB, spill 1.28 -> 0.29 GB, read 33.89 -> 18.78 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 1444 -> 909 MB; with hot keys, at 1 GB of input CPU 1331 -> 683 s, shuffle 5.37 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.65 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,7 +1,9 @@
 """Joins in which a few keys, such as an automated account or a pinned post, hold much of one side."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +91,23 @@ class HotKeys:
         return rows.join(F.broadcast(self.table), is_hot, "left").drop("hot_key").fillna(1, ["lanes"])
 
 
-def left_join_lookup(rows: DataFrame, lookup: DataFrame, column: str, lookup_rows: int) -> DataFrame:
-    """Attach a narrow table with one row per key: by broadcast if its known rows are few, else with hot keys split."""
+def hot_keys_of(rows: DataFrame) -> Callable[[str], HotKeys]:
+    """The hot keys of a column by its name. They are looked for when first needed, and only once."""
+    row_count = cache(rows.count)
+    return cache(lambda column: HotKeys.find(rows, column, row_count()))
+
+
+def left_join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    column: str,
+    lookup_rows: int,
+    hot_keys: Callable[[str], HotKeys] | None = None,
+) -> DataFrame:
+    """Attach a narrow table with one row per key: by broadcast if its known rows are few, else with hot keys split.
+
+    Several joins on the rows of one table, or on some of them, can share the table's `hot_keys`.
+    """
     if lookup_rows <= MOST_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), column, "left")
-    return HotKeys.find(rows, column).join(rows, lookup, "left")
+    return (hot_keys or hot_keys_of(rows))(column).join(rows, lookup, "left")

@@ -1,5 +1,6 @@
 """Erasing long-inactive users from stored copies of both logs, with an account of every row removed or changed."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
@@ -10,11 +11,11 @@ from appgauge.clock import DAY, DEFAULT_RUN_DATE, midnight
 from appgauge.folders import Folder
 from appgauge.functions.counts import sums
 from appgauge.functions.periods import utc_day
-from appgauge.operators.skew import left_join_lookup
+from appgauge.operators.skew import HotKeys, hot_keys_of, left_join_lookup
 from appgauge.session import side_by_side
-from appgauge.sinks.switched import SwitchedTable
+from appgauge.sinks.switched import Change, SwitchedTable
 from appgauge.sinks.tables import store
-from appgauge.sources.events import PRODUCTS
+from appgauge.sources.events import FEED, PRODUCTS
 from appgauge.sources.logs import LOGS, read_table
 from appgauge.sources.schemas import TABLES
 from appgauge.workspace import output_folder
@@ -54,22 +55,34 @@ def dormant_user_erasure(
     tables = {product: stored_log(spark, output_dir, log) for product, log in zip(PRODUCTS, LOGS)}
     side_by_side(spark, [partial(_copy_once, data_dir, *each, database) for each in zip(LOGS, tables.values())])
 
-    erasure = Folder(spark, f"{output_dir}/erasures/{cutoff}")
-    if not erasure.has("_planned"):
-        users = dormant_users(*(table.read() for table in tables.values()), midnight(cutoff))
-        users = store(users, f"{erasure.path}/users")
-        feed, messages = (_plan(product, _marked(table.read(), users)) for product, table in tables.items())
-        store(feed.union(messages), f"{erasure.path}/plan")
-        erasure.mark("_planned")
-    plan = spark.read.schema(_PLAN).parquet(f"{erasure.path}/plan")
+    erasures = Folder(spark, f"{output_dir}/erasures")
+    erasure = Folder(spark, f"{erasures.path}/{cutoff}")
     if not erasure.has("_finished"):
+        logs = {product: table.read() for product, table in tables.items()}
+        if not erasure.has("_planned"):
+            store(dormant_users(*logs.values(), midnight(cutoff)), f"{erasure.path}/users")
         users = spark.read.schema("user_id bigint").parquet(f"{erasure.path}/users")
-        erase = partial(_erase, users=users, change=f"erasure-{cutoff}")
-        side_by_side(spark, [partial(erase, tables[name], plan.where(F.col("product") == name)) for name in tables])
+        # From the latest cutoff of any erasure on, no feed day names a dormant user, and none has been emptied.
+        is_spared = F.col("event_date") >= date.fromisoformat(max(erasures.names()))
+        logs[FEED] = logs[FEED].where(~is_spared)
+        marked = partial(_marked, users=users, count=users.count())
+        marks = {product: partial(marked, hot_keys=hot_keys_of(log)) for product, log in logs.items()}
+
+        if not erasure.has("_planned"):
+            feed, messages = (_plan(product, marks[product](log)) for product, log in logs.items())
+            spared = _blank_plan(FEED, tables[FEED]).where(is_spared)
+            store(feed.union(spared).union(messages), f"{erasure.path}/plan")
+            erasure.mark("_planned")
+        plan = spark.read.schema(_PLAN).parquet(f"{erasure.path}/plan")
+        affected = plan.where(F.col("rows_erased") + F.col("receivers_cleared") > 0).collect()
+        days = {name: [row.event_date for row in affected if row.product == name] for name in tables}
+        erase = partial(_erase, change=f"erasure-{cutoff}")
+        side_by_side(spark, [partial(erase, tables[name], days[name], marks[name]) for name in tables])
         erasure.mark("_finished")
     # The list of the erased users is the last place that names them.
     store(spark.range(0).toDF("user_id"), f"{erasure.path}/users")
 
+    plan = spark.read.schema(_PLAN).parquet(f"{erasure.path}/plan")
     feed, messages = (_kept(product, table.read()) for product, table in tables.items())
     account = plan.join(feed.union(messages), ["product", "event_date"], "left").fillna(0)
     return store(account, f"{erasure.path}/account")
@@ -81,13 +94,12 @@ def _copy_once(data_dir: str, log: str, table: SwitchedTable, database: str | No
         table.register(f"{database}.{log}")
 
 
-def _marked(log: DataFrame, users: DataFrame) -> DataFrame:
-    """Add whether each row `is_erased` and whether its receiver `is_cleared`."""
-    count = users.count()
+def _marked(log: DataFrame, users: DataFrame, count: int, hot_keys: Callable[[str], HotKeys]) -> DataFrame:
+    """Add whether each row `is_erased` and whether its receiver `is_cleared`. There are `count` users."""
     for column, mark in (("user_id", "is_erased"), ("receiver_id", "is_cleared")):
         if column in log.columns:
             lookup = users.select(F.col("user_id").alias(column), F.lit(True).alias(mark))
-            log = left_join_lookup(log, lookup, column, count).fillna(False, [mark])
+            log = left_join_lookup(log, lookup, column, count, hot_keys).fillna(False, [mark])
         else:
             log = log.withColumn(mark, F.lit(False))
     return log
@@ -102,17 +114,22 @@ def _plan(product: str, marked: DataFrame) -> DataFrame:
     )
 
 
-def _erase(table: SwitchedTable, plan: DataFrame, users: DataFrame, change: str) -> None:
+def _blank_plan(product: str, table: SwitchedTable) -> DataFrame:
+    """A plan that changes nothing on any stored day. No row of the table is read."""
+    days = F.explode(F.lit(list(table.locations())).cast("array<date>")).alias("event_date")
+    zeros = (F.lit(0).alias(name) for name in ("rows_erased", "users_erased", "receivers_cleared"))
+    return table.spark.range(1, numPartitions=1).select(F.lit(product).alias("product"), days, *zeros)
+
+
+def _erase(table: SwitchedTable, days: list[date], mark: Change, change: str) -> None:
     def without_users(stored: DataFrame) -> DataFrame:
-        kept = _marked(stored, users).where(~F.col("is_erased"))
+        kept = mark(stored).where(~F.col("is_erased"))
         receivers = {name: F.when(~F.col("is_cleared"), F.col(name)) for name in kept.columns if name == "receiver_id"}
         return kept.withColumns(receivers)
 
-    naming_a_user = plan.where(F.col("rows_erased") + F.col("receivers_cleared") > 0)
-    if days := [day for (day,) in naming_a_user.select("event_date").collect()]:
+    if days:
         table.merge_once(change, days, without_users)
-        # A day's earlier version stays on its idle side until the day is written again.
-        table.merge_once(f"{change}_both_sides", days, lambda stored: stored)
+        table.forget_once(f"{change}_both_sides", days)
 
 
 def _kept(product: str, log: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from appgauge.folders import Folder
 from appgauge.sinks.catalog import declare_table
@@ -114,6 +115,17 @@ class SwitchedTable(Table):
             self.replace(combine(self.read(partitions)), partitions, change)
             self.record(change)
 
+    def forget_once(self, change: str, partitions: Sequence) -> None:
+        """As a named change, wipe the earlier rows of stored partitions, which would stay on their idle sides."""
+        if not self.has_applied(change):
+            note = self._settled()
+            # One write replaces only the folders for which it has a row, so each idle side gets a blank one.
+            values = F.lit(list(map(str, partitions))).cast(ArrayType(self._columns[self.partition_by].dataType))
+            blanks = self.spark.range(1, numPartitions=1).select(F.explode(values).alias(self.partition_by))
+            self._write(blanks.unionByName(self._no_rows(), allowMissingColumns=True), note, is_idle=True)
+            self._switch(note, {}, change)
+            self.record(change)
+
     def record(self, change: str) -> None:
         """Note that a named change is complete."""
         self._folder.mark(f"_applied/{change}")

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from appgauge.operators import skew
+from appgauge.plans.ingest import erasure
 from appgauge.plans.ingest.erasure import dormant_user_erasure, stored_log
 from appgauge.sinks.switched import SwitchedTable
-from tests.support import files_in, land, message, stopping_at, values, view
+from tests.support import files_in, land, message, records, stopping_at, values, view
 
 ACCOUNT = [
     ("Feednews", date(2023, 12, 20), 3, 2, 0, 0, 0, 0),
@@ -54,3 +55,36 @@ def test_a_resumed_erasure_clears_receivers_whose_own_rows_are_gone(spark, data_
     assert [stored_log(spark, output, log).read().count() for log in ("feed_actions", "message_actions")] == [2, 5]
     assert values(dormant_user_erasure(spark, data_dir, output)) == ACCOUNT
     assert ids_in_any_file(output) == {3, 4, 9}
+
+
+def test_later_feed_days_are_not_searched_and_no_day_is_stored_twice(spark, data_dir, output, monkeypatch):
+    searched, plan = {}, erasure._plan
+
+    def note_days(product, marked):
+        searched[product] = {day for (day,) in values(marked, "event_date")}
+        return plan(product, marked)
+
+    monkeypatch.setattr(erasure, "_plan", note_days)
+    assert values(dormant_user_erasure(spark, data_dir, output)) == ACCOUNT
+    assert searched["Feednews"] == {date(2023, 12, 20), date(2023, 12, 28)}
+    stored = [row for file in files_in(f"{output}/stored_logs") for row in records(pq.ParquetFile(file).read())]
+    assert sum(row["ts"] is not None for row in stored) == sum(day[5] for day in ACCOUNT)
+
+
+def test_hot_keys_are_looked_for_once_for_each_column(spark, data_dir, output, monkeypatch):
+    columns, find = [], skew.HotKeys.find
+
+    def note_column(rows, column, *row_count):
+        columns.append(column)
+        return find(rows, column, *row_count)
+
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew.HotKeys, "find", note_column)
+    assert values(dormant_user_erasure(spark, data_dir, output)) == ACCOUNT
+    assert sorted(columns) == ["receiver_id", "user_id", "user_id"]
+
+
+def test_a_day_that_a_later_cutoff_has_emptied_is_not_in_a_new_account(spark, data_dir, output):
+    dormant_user_erasure(spark, data_dir, output)
+    account = dormant_user_erasure(spark, data_dir, output, idle_days=60)
+    assert values(account) == [(*day[:2], 0, 0, 0, *day[5:]) for day in ACCOUNT if day[5]]
